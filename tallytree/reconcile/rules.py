@@ -44,7 +44,7 @@ def subtree_variance(name: str, variance: Weight = None) -> Rule:
 def projection(name: str, variance: Weight = None, base: Column | str = "base") -> Rule:
     """The half of `least_squares` that moves the forecasts, given `subtree_variance`."""
     own, base = _weight(variance), as_column(base)
-    below, summed = F.col(f"{name}_below"), children_sum(f"{name}_estimate")
+    below, summed = F.col(f"{name}_below"), or_zero(children_sum(f"{name}_estimate"))
     pull = or_zero(at_parent(f"{name}_pull"))
     return Rule(
         up={f"{name}_estimate": F.coalesce(base + (summed - base) * own / (own + below), base)},
