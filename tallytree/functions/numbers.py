@@ -39,8 +39,7 @@ def or_zero(value: Column | str) -> Column:
 
 def squared(value: Column | str) -> Column:
     """The value times itself."""
-    value = as_column(value)
-    return value * value
+    return F.pow(value, 2)
 
 
 def finite_sum(value: Column | str) -> Column:

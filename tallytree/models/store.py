@@ -17,7 +17,7 @@ from tallytree.operators.encoding import fit_codes
 from tallytree.operators.features import FEATURES, LAGS, is_modelled, model_input, series_status
 from tallytree.operators.preparation import HOLIDAY_FIELDS
 from tallytree.sources.outputs import Outputs
-from tallytree.sources.scratch import materialize_measured
+from tallytree.sources.scratch import materialize, measured
 
 # Models are stored in waves of about this many series, which is the most that a stop can lose.
 SERIES_PER_WAVE = 1_000_000
@@ -61,7 +61,7 @@ class SeriesModels:
         else:
             marks = recipe | {"codes": f"models/codes-{uuid.uuid4().hex}"}
             self._outputs.save(marks["codes"], fit_codes(panel, HOLIDAY_FIELDS))
-        statuses, found = materialize_measured(statuses, pending=F.count_if(is_modelled()))
+        statuses, found = measured(materialize, statuses, pending=F.count_if(is_modelled()))
         self._outputs.report("skipped_levels", statuses.where(~is_modelled()))
 
         waves = max(ceil(found["pending"] / series_per_wave), 0 if resumes else 1)

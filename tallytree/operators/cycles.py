@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.operators.joins import stack
-from tallytree.sources.scratch import materialize_measured
+from tallytree.sources.scratch import materialize, measured
 
 # At most this many undecided edges are finished in a single task.
 EDGES_PER_TASK = 100_000
@@ -23,13 +23,13 @@ def nodes_on_cycles(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     decides a large part of the edges, and the rest are ranked anew.
     """
     found = []
-    edges, left = materialize_measured(edges.select("parent", "node"), count=F.count("*"))
+    edges, left = measured(materialize, edges.select("parent", "node"), count=F.count("*"))
     while left["count"] > edges_per_task:
         ranks = _lowest_ranks(edges, seed=len(found))
         parents = ranks.withColumnRenamed("node", "parent")
         agreeing = edges.join(ranks, "node").join(parents, ["parent", "upstream", "downstream"])
         judged = agreeing.selectExpr("parent", "node", "upstream = downstream AS on_cycle")
-        judged, left = materialize_measured(judged, count=F.count_if(~F.col("on_cycle")))
+        judged, left = measured(materialize, judged, count=F.count_if(~F.col("on_cycle")))
         found.append(judged.where("on_cycle").select("node"))
         edges = judged.where("NOT on_cycle").drop("on_cycle")
     found.append(edges.coalesce(1).mapInPandas(_finish, "node string"))
@@ -53,7 +53,7 @@ def _lowest_ranks(edges: DataFrame, seed: int) -> DataFrame:
             .groupBy("side", "node")
             .agg(F.min("lowest").alias("lowest"), F.min("before").alias("before"))
         )
-        state, step = materialize_measured(merged, changed=F.count_if(F.expr("lowest != before")))
+        state, step = measured(materialize, merged, changed=F.count_if(F.expr("lowest != before")))
         changed = step["changed"]
     return state.groupBy("node").pivot("side", ["upstream", "downstream"]).agg(F.min("lowest.name"))
 

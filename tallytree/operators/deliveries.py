@@ -7,27 +7,23 @@ from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
 from tallytree.functions.labels import is_well_formed, label_position, tier_name
-from tallytree.functions.numbers import finite, is_finite
+from tallytree.functions.numbers import is_finite
 from tallytree.operators.histories import pack, unpack
 from tallytree.operators.joins import named
 from tallytree.operators.sweep import Tree, connected, with_child_count
-from tallytree.sources.scratch import materialize, materialize_measured
+from tallytree.sources.scratch import checkpoint, materialize, measured
 
 # Each plan is a hierarchy of its own: total, classes, items.
 PLAN_TREE = Tree(keys=("plan_id",), height=2)
+DAILY_TREE = PLAN_TREE.per("date")
 CELL_KEY = ("plan_id", "date", "level")
 
 
-def finite_values(forecasts: DataFrame) -> DataFrame:
-    """Rename `predictions` to `base`, and make it and `unit_sales` null unless finite."""
-    values = {"unit_sales": finite("unit_sales"), "base": finite("predictions")}
-    return forecasts.withColumns(values).drop("predictions")
-
-
 def forecast_errors(forecasts: DataFrame, keys: Sequence[str] = PLAN_TREE.keys) -> DataFrame:
     """The distinct rows with both values, and their `error`, partitioned by series."""
-    rows = finite_values(forecasts).where("unit_sales IS NOT NULL AND base IS NOT NULL")
-    return unpack(pack(rows, [*keys, "level"])).withColumn("error", F.expr("unit_sales - base"))
+    scored = forecasts.where(is_finite("unit_sales") & is_finite("predictions"))
+    rows = scored.withColumn("error", F.expr("unit_sales - predictions"))
+    return unpack(pack(rows, [*keys, "level"], ["date", "error"]))
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -36,11 +32,11 @@ def placed(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(valid, at) for name, at in label_position().items()})
 
 
-def forecast_cells(forecasts: DataFrame, *carried: str) -> DataFrame:
-    """The distinct cells with a finite forecast and a well-formed label, placed in their tree."""
-    rows = forecasts.where(is_finite("predictions") & is_well_formed("level"))
-    cells = rows.select(*CELL_KEY, F.col("predictions").alias("base"), *carried).distinct()
-    return cells.withColumns(label_position())
+def forecast_series(forecasts: DataFrame, *carried: str) -> DataFrame:
+    """Store the well-formed series packed, with their finite forecasts and without actuals."""
+    rows = forecasts.where(is_finite("predictions")).withColumnRenamed("predictions", "base")
+    series = placed(pack(rows, PLAN_TREE.node_key, ["date", "base", *carried]))
+    return checkpoint(series).where("depth IS NOT NULL")
 
 
 def delivered_series(forecasts: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:
@@ -49,17 +45,24 @@ def delivered_series(forecasts: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:
     `history` holds the rows with both values and `incomplete` the others. `n_rows` counts the rows
     as delivered, repeats included.
     """
-    series = placed(pack(finite_values(forecasts), tree.node_key, F.count("*").alias("n_rows")))
-    complete = "row.unit_sales IS NOT NULL AND row.base IS NOT NULL"
-    series = series.withColumns(
+    rows = forecasts.withColumnRenamed("predictions", "base")
+    actual, base = (f"abs(row.{name}) < double('inf')" for name in ("unit_sales", "base"))
+    incomplete = f"""
+        transform(filter(history, row -> ({actual} AND {base}) IS NOT TRUE), row -> struct(
+            row.date,
+            if({actual}, row.unit_sales, NULL) AS unit_sales,
+            if({base}, row.base, NULL) AS base
+        ))
+    """
+    series = placed(pack(rows, tree.node_key, n_rows=F.count("*"))).withColumns(
         {
-            "has_conflict": F.size("history") > F.size(F.array_distinct("history.date")),
-            "history": F.expr(f"filter(history, row -> {complete})"),
-            "incomplete": F.expr(f"filter(history, row -> NOT ({complete}))"),
+            "has_conflict": F.expr("size(history) > size(array_distinct(history.date))"),
+            "history": F.expr(f"filter(history, row -> {actual} AND {base})"),
+            "incomplete": F.expr(incomplete),
         }
     )
     example = F.min(F.when(F.col("has_conflict"), F.concat_ws(", ", *tree.node_key)))
-    series, found = materialize_measured(series, count=F.count_if("has_conflict"), example=example)
+    series, found = measured(checkpoint, series, count=F.count_if("has_conflict"), example=example)
     if found["count"]:
         raise InputError(
             f"{found['count']} series have different rows for one date, such as {found['example']}"

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytree.functions.numbers import or_zero
 from tallytree.operators.cycles import nodes_on_cycles
+from tallytree.operators.grid import fill_calendar
+from tallytree.operators.histories import pack
 from tallytree.operators.joins import named, stack
 from tallytree.operators.sweep import Tree
-from tallytree.sources.scratch import materialize, materialize_measured
+from tallytree.sources.scratch import materialize, measured
 
 
 def mentions(declared: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def rooted_nodes(links: DataFrame, paths: bool = False) -> tuple[DataFrame, Tree
         ancestors = stack([*rooted, state]).selectExpr("node AS ahead", *handed)
         rooted.append(state.where("ahead IS NULL"))
         jumped = state.join(ancestors, "ahead").select("node", "parent", *named(step))
-        state, found = materialize_measured(jumped, deepest=deepest)
+        state, found = measured(materialize, jumped, deepest=deepest)
         reach, height = reach * 2, found["deepest"] or height
     nodes = stack([*rooted, state.where("ahead IS NULL")]).drop("ahead")
     return nodes, Tree(keys=(), height=height, node="node")
@@ -89,11 +92,14 @@ def faulty_nodes(declared: DataFrame) -> DataFrame:
     return faulty.join(cyclic, "node", "left").select("node", problem.alias("problem"), "n_parents")
 
 
-def node_time_grid(rooted: DataFrame, forecasts: DataFrame, **measures: Column) -> DataFrame:
-    """Every rooted node at every `ts` of the forecasts, with aggregates of its forecast rows.
+def aligned_nodes(rooted: DataFrame, forecasts: DataFrame, **measures: Column) -> DataFrame:
+    """Store every rooted node with a vector per measure, over all `ts` of the forecasts.
 
-    Only the forecast horizon is gathered into one value. Measures are null without a row.
+    A measure aggregates the node's forecast rows at that time, and is 0 where it would be null. The
+    rows are in depth order, so that reading one tier can skip the others.
     """
-    horizon = forecasts.agg(F.collect_set("ts")).scalar()
-    cells = rooted.withColumn("ts", horizon).withColumn("ts", F.explode("ts"))
-    return cells.join(forecasts.groupBy("node", "ts").agg(*named(measures)), ["node", "ts"], "left")
+    sums = forecasts.groupBy("node", "ts").agg(*named({n: or_zero(m) for n, m in measures.items()}))
+    series = rooted.join(pack(sums, ["node"], ["ts", *measures]), "node", "left")
+    horizon = forecasts.select("ts").distinct().agg(F.collect_list("ts")).scalar()
+    series = series.withColumns({"calendar": horizon, "history": F.coalesce("history", F.array())})
+    return materialize(fill_calendar(series).drop("is_filled").sortWithinPartitions("depth"))

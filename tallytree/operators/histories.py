@@ -1,27 +1,34 @@
-"""Series packed into one row each, and the complete grid of series by dates.
+"""Series packed into one row each.
 
-A packed series holds its rows in `history`, an array of (date, unit_sales, base). That array has
-one element per day, so it is bounded by the calendar however many series there are. Packing takes
-one shuffle, after which error weights and missing dates are found without another.
+A packed series holds its rows in `history`, an array of (date, unit_sales, base). That array is
+bounded by the calendar, however many series there are. Packing takes one shuffle, which also drops
+repeated rows, and whatever depends on a single series is then computed without another.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.numbers import as_variance, or_zero, squared
-from tallytree.operators.joins import salted_join
-from tallytree.operators.sweep import Tree
+from tallytree.functions.numbers import VARIANCE_FLOOR, as_variance, squared
+from tallytree.functions.vectors import with_formulas
+from tallytree.operators.joins import named
 
 RowValue = Callable[[Column], Column]
 
 
-def pack(rows: DataFrame, series_key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per series, with its distinct rows in date order as `history`."""
-    history = F.sort_array(F.collect_set(F.struct("date", "unit_sales", "base")))
-    return rows.groupBy(*series_key).agg(history.alias("history"), *aggregates)
+def pack(
+    rows: DataFrame,
+    series_key: Sequence[str],
+    fields: Sequence[str] = ("date", "unit_sales", "base"),
+    **aggregates: Column,
+) -> DataFrame:
+    """One row per series, with its distinct `fields` as `history`, in order of the first."""
+    history = F.sort_array(F.collect_set(F.struct(*fields)))
+    return rows.groupBy(*series_key).agg(*named({"history": history, **aggregates}))
 
 
 def unpack(series: DataFrame) -> DataFrame:
@@ -54,27 +61,20 @@ def error_variance(through: date | None = None) -> Column:
     return as_variance(history_mean(lambda row: squared(row_error(row)), through))
 
 
-def with_calendar(series: DataFrame, tree: Tree, source: DataFrame | None = None) -> DataFrame:
-    """Add `calendar`: the dates on which any series of the same tree has a row.
+def with_rolling_variance(grid: DataFrame, window_days: int) -> DataFrame:
+    """Add to aligned series the vector `w`: each date's `error_variance` over the days before."""
 
-    `source` can name a table with the same dates that is cheaper to read than `series`.
-    """
-    source = series if source is None else source
-    dates = source.select(*tree.keys, F.explode("history.date").alias("date"))
-    calendars = dates.groupBy(*tree.keys).agg(F.collect_set("date").alias("calendar"))
-    if not tree.keys:
-        return series.withColumn("calendar", calendars.scalar())
-    return salted_join(series, calendars, tree.keys, [tree.node])
+    def trailing_mean(day: np.ndarray, loss: np.ndarray) -> np.ndarray:
+        first, end = np.searchsorted(day, day - window_days), np.arange(len(day))
+        seen = np.column_stack([np.nan_to_num(loss), ~np.isnan(loss)])
+        total, count = np.add.reduceat(seen, np.column_stack([first, end]).ravel())[::2].T
+        return np.where((first < end) & (count > 0), total / np.maximum(count, 1), 1.0)
 
+    @F.pandas_udf("array<double>")
+    def trailing_variance(days: pd.Series, losses: pd.Series) -> pd.Series:
+        means = map(trailing_mean, days, losses)
+        return pd.Series([np.maximum(mean, VARIANCE_FLOOR) for mean in means])
 
-def fill_grid(series: DataFrame) -> DataFrame:
-    """One row per series and date of its history or `calendar`.
-
-    A date without a row counts as unsold: `unit_sales` and `base` are 0 and `is_filled` is true.
-    """
-    known = F.col("history.date")
-    dates = F.concat(known, F.array_except("calendar", known)).alias("date")
-    values = [F.col(f"history.{name}").alias(name) for name in ("unit_sales", "base")]
-    cells = series.select("*", F.inline(F.arrays_zip(dates, *values))).drop("history", "calendar")
-    filled = {name: or_zero(name) for name in ("unit_sales", "base")}
-    return cells.withColumns({**filled, "is_filled": F.isnull("base")})
+    loss = "if(is_filled, double('nan'), (unit_sales - base) * (unit_sales - base))"
+    inputs = with_formulas(grid, {"_day": "unix_date(date)", "_loss": loss})
+    return inputs.withColumn("w", trailing_variance("_day", "_loss")).drop("_day", "_loss")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
 from tallytree.functions.numbers import finite, quoted
-from tallytree.operators.histories import with_calendar
+from tallytree.functions.vectors import to_cells, with_formulas
+from tallytree.operators.grid import align
 from tallytree.operators.sweep import Tree
 
 
@@ -24,12 +25,9 @@ def to_matrices(series: DataFrame, tree: Tree) -> DataFrame:
 
     A row holds all series of its tree because that is the export format; no other job uses it.
     """
-    known = F.col("history.date")
-    dates = F.concat(known, F.array_except("calendar", known)).alias("date")
-    cells = with_calendar(series, tree).select(
-        *tree.node_key, F.inline(F.arrays_zip(dates, F.col("history").alias("row")))
-    )
-    entries = F.sort_array(F.collect_list(F.struct(tree.node, "row.base", "row.unit_sales")))
+    values = {name: f"if(is_filled, NULL, {name})" for name in ("base", "unit_sales")}
+    cells = to_cells(with_formulas(align(series, tree), values), *tree.node_key, "date", *values)
+    entries = F.sort_array(F.collect_list(F.struct(tree.node, *values)))
     rows = cells.groupBy(*tree.keys, "date").agg(entries.alias("entries"))
     return rows.selectExpr(
         *tree.keys,

@@ -3,21 +3,20 @@
 Going up, a parent sees the sums of its children's values, which is a grouped sum that combines
 within each task first. Going down, a child sees its parent's values, which is a join that adaptive
 execution can split. No task ever holds a whole tree, or all children of one parent.
+
+A node's values may be single numbers or vectors with an element per date. With vectors, a series
+crosses each shuffle as one row, and whatever does not depend on the date is computed only once.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.operators.joins import stack
-from tallytree.sources.scratch import materialize
-
-# Tiers computed in one query plan before the lineage is cut.
-TIERS_PER_PLAN = 4
-
-_CHILDREN, _PARENT = "__children", "__parent"
+from tallytree.functions.vectors import names_in, vector_columns, vector_sum, with_formulas
+from tallytree.operators.joins import named, stack
+from tallytree.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -49,27 +48,27 @@ class Tree:
 
 @dataclass(frozen=True)
 class Rule:
-    """Double columns to add to every node.
+    """SQL formulas for double columns to add to every node; `_names` are left out of the result.
 
-    `up` columns may use `children_sum` of any `up` column. `down` columns may use the `up` columns,
-    their `children_sum`, and `at_parent` of any `down` column.
+    `up` formulas may use `children_sum` of any `up` column, and are never null. `down` formulas may
+    also use the `up` columns themselves, and `at_parent` of any `down` column.
     """
 
-    up: Mapping[str, Column] = field(default_factory=dict)
-    down: Mapping[str, Column] = field(default_factory=dict)
+    up: Mapping[str, str] = field(default_factory=dict)
+    down: Mapping[str, str] = field(default_factory=dict)
 
     def __add__(self, other: "Rule") -> "Rule":
         return Rule({**self.up, **other.up}, {**self.down, **other.down})
 
 
-def children_sum(name: str) -> Column:
-    """The sum of an `up` column over the node's children; null at a leaf."""
-    return F.col(name + _CHILDREN)
+def children_sum(name: str) -> str:
+    """In a formula, the sum of an `up` column over the node's children; null at a leaf."""
+    return f"{name}__children"
 
 
-def at_parent(name: str) -> Column:
-    """The parent's value of a `down` column; null at a root."""
-    return F.col(name + _PARENT)
+def at_parent(name: str) -> str:
+    """In a formula, the parent's value of a `down` column; null at a root."""
+    return f"{name}__parent"
 
 
 def sweep(nodes: DataFrame, tree: Tree, rule: Rule) -> DataFrame:
@@ -78,21 +77,23 @@ def sweep(nodes: DataFrame, tree: Tree, rule: Rule) -> DataFrame:
     `nodes` is filtered once per tier, so it should be a stored table. A rule with `down` columns
     drops the nodes that lack an ancestor.
     """
+    passes = _Passes(nodes, tree, rule)
     tiers = [_tier(nodes, depth) for depth in range(tree.height + 1)]
     if rule.up:
-        tiers = _pass_up(tiers, tree, rule)
+        tiers = passes.up(tiers)
     if rule.down:
-        tiers = _pass_down(tiers, tree, rule)
-    return stack(tiers).select(*dict.fromkeys([*nodes.columns, *rule.up, *rule.down]))
+        tiers = passes.down(tiers)
+    return stack(tier.selectExpr(*passes.result) for tier in tiers)
 
 
 def connected(nodes: DataFrame, tree: Tree) -> DataFrame:
     """The nodes of a stored table whose ancestors are all present."""
-    tiers = [_tier(nodes, 0)]
+    anchored = nodes.withColumn("_anchor", F.expr(f"if(depth = 0, {tree.node}, parent)"))
+    reached = _tier(nodes, 0)
     for depth in range(1, tree.height + 1):
-        parents = tiers[-1].selectExpr(*tree.keys, f"{tree.node} AS parent")
-        tiers.append(_tier(nodes, depth).join(parents, tree.parent_key, "left_semi"))
-    return stack(tiers)
+        anchors = reached.selectExpr(*tree.keys, f"{tree.node} AS _anchor")
+        reached = anchored.where(f"depth <= {depth}").join(anchors, anchors.columns, "left_semi")
+    return reached.drop("_anchor")
 
 
 def with_child_count(nodes: DataFrame, tree: Tree) -> DataFrame:
@@ -106,35 +107,47 @@ def _tier(nodes: DataFrame, depth: int) -> DataFrame:
     return nodes.where(f"depth = {depth}")
 
 
-def _with_nulls(tier: DataFrame, names: Mapping[str, Column], suffix: str) -> DataFrame:
-    return tier.selectExpr("*", *(f"double(NULL) AS {name}{suffix}" for name in names))
-
-
-def _pass_up(tiers: list[DataFrame], tree: Tree, rule: Rule) -> list[DataFrame]:
-    sums = [F.sum(name).alias(name + _CHILDREN) for name in rule.up]
-    parent = F.col("parent").alias(tree.node)
-    done = {tree.height: _with_nulls(tiers[-1], rule.up, _CHILDREN).withColumns(rule.up)}
-    unsaved = []
-    for depth in reversed(range(tree.height)):
-        below = done[depth + 1].groupBy(*tree.keys, parent).agg(*sums)
-        done[depth] = tiers[depth].join(below, tree.node_key, "left").withColumns(rule.up)
-        unsaved.append(depth)
-        if len(unsaved) == TIERS_PER_PLAN or (depth == 0 and rule.down):
-            saved = materialize(stack(done[each] for each in unsaved))
-            done.update({each: _tier(saved, each) for each in unsaved})
-            unsaved = []
-    return [done[depth] for depth in range(tree.height + 1)]
-
-
-def _pass_down(tiers: list[DataFrame], tree: Tree, rule: Rule) -> list[DataFrame]:
-    handed = [f"{tree.node} AS parent", *(f"{name} AS {name}{_PARENT}" for name in rule.down)]
-    above = _with_nulls(tiers[0], rule.down, _PARENT).withColumns(rule.down)
-    saved, unsaved = [], [above]
-    for depth in range(1, tree.height + 1):
-        parents = above.selectExpr(*tree.keys, *handed)
-        above = tiers[depth].join(parents, tree.parent_key).withColumns(rule.down)
-        unsaved.append(above)
-        if depth % TIERS_PER_PLAN == 0 and depth < tree.height:
-            saved.append(materialize(stack(unsaved)))
-            above, unsaved = _tier(saved[-1], depth), []
-    return saved + unsaved
+class _Passes:
+    """The two passes of one rule over one table."""
+
+    def __init__(self, nodes: DataFrame, tree: Tree, rule: Rule):
+        self.tree, self.rule = tree, rule
+        uses = {name: names_in(formula) for name, formula in {**rule.up, **rule.down}.items()}
+        used = set().union(*uses.values())
+        self.result = list(dict.fromkeys(nodes.columns + [n for n in uses if n[0] != "_"]))
+        self.handed = [name for name in rule.down if at_parent(name) in used]
+        self.vectors = set(vector_columns(nodes)) & used
+        self.axis = min(self.vectors, default=None)
+        for _ in uses:
+            for name in [name for name in uses if uses[name] & self.vectors]:
+                self.vectors |= {name, children_sum(name), at_parent(name)}
+
+    def up(self, tiers: list[DataFrame]) -> list[DataFrame]:
+        sums = {
+            children_sum(name): vector_sum(name) if name in self.vectors else F.sum(name)
+            for name in self.rule.up
+        }
+        parent = F.col("parent").alias(self.tree.node)
+        done = [with_formulas(self._with_nulls(tiers[-1], list(sums)), self.rule.up, self.axis)]
+        for tier in reversed(tiers[:-1]):
+            below = done[0].groupBy(*self.tree.keys, parent).agg(*named(sums))
+            joined = tier.join(below.hint("shuffle_hash"), self.tree.node_key, "left")
+            done.insert(0, checkpoint(with_formulas(joined, self.rule.up, self.axis)))
+        return done
+
+    def down(self, tiers: list[DataFrame]) -> list[DataFrame]:
+        kept = list(dict.fromkeys(self.result + self.handed))
+        handed = [f"{name} AS {at_parent(name)}" for name in self.handed]
+        roots = self._with_nulls(tiers[0], [at_parent(name) for name in self.handed])
+        done = [with_formulas(roots, self.rule.down, self.axis)]
+        for tier in tiers[1:]:
+            parents = done[-1].selectExpr(*self.tree.keys, f"{self.tree.node} AS parent", *handed)
+            joined = tier.join(parents, self.tree.parent_key)
+            solved = with_formulas(joined, self.rule.down, self.axis).selectExpr(*kept)
+            # The last two tiers are cheaper to evaluate where they are used than to store.
+            done.append(checkpoint(solved) if len(done) < self.tree.height - 1 else solved)
+        return done
+
+    def _with_nulls(self, tier: DataFrame, names: list[str]) -> DataFrame:
+        kinds = {name: "array<double>" if name in self.vectors else "double" for name in names}
+        return tier.selectExpr("*", *(f"CAST(NULL AS {kinds[name]}) AS {name}" for name in names))

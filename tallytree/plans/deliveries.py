@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytree.functions.vectors import to_cells
 from tallytree.operators.deliveries import (
     CELL_KEY,
     PLAN_TREE,
@@ -12,12 +13,14 @@ from tallytree.operators.deliveries import (
     delivered_series,
     delivery_counts,
     label_hierarchy,
+    observed_series,
     rejected_rows,
-    usable_series,
 )
-from tallytree.operators.histories import error_variance, fill_grid, with_calendar
+from tallytree.operators.grid import align
+from tallytree.operators.histories import error_variance
 from tallytree.operators.reshaping import to_columns, to_matrices
 from tallytree.operators.revisions import apply_revisions, in_force, latest_revisions, unrevised
+from tallytree.operators.sweep import connected
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
@@ -31,16 +34,21 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_series(Inputs(spark, data_dir).read("team_forecasts"))
 
 
-def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed series that form each plan's tree."""
-    return usable_series(read_deliveries(spark, data_dir))
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed series with a well-formed label and a row that can be scored."""
+    return observed_series(read_deliveries(spark, data_dir))
 
 
-def read_weighted_nodes(
+def read_weighted_series(
     spark: SparkSession, data_dir: str, through: date | None = None
 ) -> DataFrame:
-    """`read_nodes` with each series' error variance `w`, over all dates or up to one."""
-    return read_nodes(spark, data_dir).withColumn("w", error_variance(through))
+    """`read_series` with each one's error variance `w`, over all dates or up to a given one."""
+    return read_series(spark, data_dir).withColumn("w", error_variance(through))
+
+
+def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_series` without those that lack an ancestor, for steps that do not drop them anyway."""
+    return connected(read_series(spark, data_dir), PLAN_TREE)
 
 
 def validate_forecast_files(
@@ -63,8 +71,8 @@ def hierarchy_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each plan's grid of dates by series for a backtest, taking gaps as unsold."""
-    grid = fill_grid(with_calendar(read_weighted_nodes(spark, data_dir), PLAN_TREE))
-    return grid.select(*CELL_KEY, "parent", "unit_sales", "base", "w", "is_filled")
+    grid = align(read_nodes(spark, data_dir).withColumn("w", error_variance()), PLAN_TREE)
+    return to_cells(grid, *CELL_KEY, "parent", "unit_sales", "base", "w", "is_filled")
 
 
 def pivot_forecasts_wide(

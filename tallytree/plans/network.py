@@ -1,16 +1,17 @@
 """Jobs on declared hierarchies of any depth, such as a delivery network."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
 from tallytree.functions.numbers import finite, is_finite
+from tallytree.functions.vectors import to_cells, with_formulas
 from tallytree.operators.edges import (
+    aligned_nodes,
     faulty_nodes,
     leaf_ancestors,
     left_out,
     node_table,
-    node_time_grid,
     parent_links,
     rooted_nodes,
 )
@@ -61,9 +62,9 @@ def deep_tree_ols(spark: SparkSession, data_dir: str, output_dir: str | None = N
     outputs.report("nodes_left_out", left_out(links, nodes))
     outputs.report("nodes_without_forecasts", nodes.join(named, "node", "left_anti"))
     outputs.report("forecasts_without_node", named.join(nodes, "node", "left_anti"))
-    cells = _stored_cells(nodes, forecasts, base=F.sum(finite("yhat")))
-    solved = sweep(cells, tree.per("ts"), bottom_up("bottom_up") + least_squares("reconciled"))
-    return solved.select("node", "ts", "base", "bottom_up", "reconciled")
+    series = aligned_nodes(nodes, forecasts, base=F.sum(finite("yhat")))
+    solved = sweep(series, tree, bottom_up("bottom_up") + least_squares("reconciled"))
+    return to_cells(solved, "node", "ts", "base", "bottom_up", "reconciled")
 
 
 def deep_tree_wls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,20 +72,19 @@ def deep_tree_wls(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, tree = rooted_nodes(_links(spark, data_dir))
     usable = is_finite("yhat") & (finite("error_var") > 0)
     base, variance = (F.sum(F.when(usable, F.col(name))) for name in ("yhat", "error_var"))
-    cells = _stored_cells(nodes, _forecasts(spark, data_dir), base=base, w=variance)
+    series = aligned_nodes(nodes, _forecasts(spark, data_dir), base=base, w=variance)
     rule = least_squares("reconciled", "w") + remaining_variance("variance", "w", "w")
-    solved = sweep(cells.fillna({"w": 1.0}), tree.per("ts"), rule)
-    return solved.selectExpr(
-        "node", "ts", "base", "w", "reconciled", "least(variance, w) AS reconciled_var"
-    )
+    solved = sweep(with_formulas(series, {"w": "if(w > 0, w, 1)"}), tree, rule)
+    cells = to_cells(solved, "node", "ts", "base", "w", "reconciled", "variance")
+    return cells.withColumn("reconciled_var", F.least("variance", "w")).drop("variance")
 
 
 def deep_tree_top_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide each root's forecast down its tree in proportion to the children's own forecasts."""
     nodes, tree = rooted_nodes(_links(spark, data_dir))
-    cells = _stored_cells(nodes, _forecasts(spark, data_dir), base=F.sum(finite("yhat")))
-    solved = divide_by_forecasts(cells, tree.per("ts"))
-    return solved.select("node", "ts", "depth", "base", "reconciled")
+    series = aligned_nodes(nodes, _forecasts(spark, data_dir), base=F.sum(finite("yhat")))
+    solved = divide_by_forecasts(series, tree)
+    return to_cells(solved, "node", "ts", "depth", "base", "reconciled")
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +93,3 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read("node_forecasts")
-
-
-def _stored_cells(nodes: DataFrame, forecasts: DataFrame, **measures: Column) -> DataFrame:
-    """The grid in depth order, so that reading one tier can skip the others."""
-    cells = node_time_grid(nodes, forecasts, **measures).fillna({"base": 0.0})
-    return materialize(cells.sortWithinPartitions("depth"))

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tallytree.functions.labels import label_position, tier_name
 from tallytree.operators.deliveries import (
     CELL_KEY,
+    DAILY_TREE,
     PLAN_TREE,
     all_rows,
+    observed_series,
     rejected_rows,
-    usable_series,
 )
+from tallytree.operators.grid import grid_cells
 from tallytree.operators.histories import error_variance
 from tallytree.operators.joins import salted_join
 from tallytree.operators.revisions import apply_revisions, latest_revisions, unrevised
 from tallytree.plans.deliveries import read_deliveries
-from tallytree.plans.reconciliation import DAILY_TREE, sweep_grid
-from tallytree.reconcile.backtest import METHODS, reconcile_grid, require_coherent, stored_grid
+from tallytree.reconcile.backtest import METHODS, THREE_METHODS, require_coherent
 from tallytree.reconcile.daily import reconcile_each_date
 from tallytree.reconcile.rules import least_squares
 from tallytree.sources.outputs import Outputs
@@ -37,9 +38,10 @@ def publish_reconciled(
     """
     delivered, outputs = read_deliveries(spark, data_dir), Outputs(spark, output_dir)
     outputs.report("rejected_rows", rejected_rows(delivered))
-    grid = stored_grid(usable_series(delivered).withColumn("w", error_variance()), PLAN_TREE)
-    described = [*CELL_KEY, tier_name().alias("tier"), "unit_sales", "base", "is_filled"]
-    rows = reconcile_grid(grid, PLAN_TREE).unpivot(described, list(METHODS), "method", "reconciled")
+    series = observed_series(delivered).withColumns({"w": error_variance(), "tier": tier_name()})
+    described = ["tier", "unit_sales", "base", "is_filled"]
+    cells = grid_cells(series, PLAN_TREE, THREE_METHODS, [*described, *METHODS])
+    rows = cells.unpivot([*CELL_KEY, *described], list(METHODS), "method", "reconciled")
     rows = rows.select(*CELL_KEY, "method", "tier", "unit_sales", "base", "reconciled", "is_filled")
 
     def check(written: DataFrame) -> None:
@@ -65,8 +67,8 @@ def reconcile_future(
     coming = F.filter(all_rows(), lambda row: (row["date"] > last_actual) & row["base"].isNotNull())
     delivered = read_deliveries(spark, data_dir)
     series = delivered.withColumns({"w": error_variance(last_actual), "history": coming})
-    cells = sweep_grid(usable_series(series), least_squares("reconciled", "w"))
-    rows = materialize(cells.select(*CELL_KEY, "base", "w", "reconciled", "is_filled"))
+    rule, shown = least_squares("reconciled", "w"), ["base", "w", "reconciled", "is_filled"]
+    rows = materialize(grid_cells(observed_series(series), PLAN_TREE, rule, shown))
     table = Outputs(spark, output_dir).table("future_forecasts", by_period(period))
     table.replace(rows.select(*DAILY_TREE.keys), rows)
     return rows

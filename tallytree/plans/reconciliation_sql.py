@@ -1,6 +1,14 @@
 """What the reconciliation jobs return, in DuckDB's SQL."""
 
-from tallytree.plans.shared_sql import LEAF_SUMS, PLAN_GRID, least_squares, query, three_methods
+from tallytree.plans.shared_sql import (
+    DELIVERED,
+    LEAF_SUMS,
+    PLAN_GRID,
+    connected,
+    least_squares,
+    query,
+    three_methods,
+)
 
 _SOLVED = f"{PLAN_GRID}, {three_methods('plan_id')}"
 
@@ -76,3 +84,17 @@ MAPPED_FORECASTS = query(
     FROM grid LEFT JOIN mapped USING (plan_id, date, level)
     """,
 )
+
+DAYS_WITHIN_WEEKS = query(
+    DELIVERED,
+    """
+    weeks AS (
+        SELECT plan_id, date_trunc('week', date)::DATE AS week_start, level, parent, depth,
+            if(depth = 2, date, NULL) AS day, sum(base) AS base
+        FROM delivered GROUP BY ALL
+    )
+    """,
+    connected("weeks", "plan_id, week_start"),
+    least_squares("reconciled", "kept", "plan_id, week_start"),
+    "SELECT plan_id, week_start, level, day AS date, base, reconciled FROM with_reconciled",
+)

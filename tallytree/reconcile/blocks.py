@@ -15,10 +15,18 @@ CELLS_PER_BLOCK = 500_000
 
 
 def with_blocks(
-    members: DataFrame, keys: Sequence[str], member: str, per_block: Column | int
+    members: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    per_block: Column | int,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Hash each group's members, one row each, into `n_blocks` blocks of about a given size."""
-    sizes = members.groupBy(*keys).agg(F.count("*").alias("_members"))
+    """Hash each group's members, one row each, into `n_blocks` blocks of about a given size.
+
+    `counted` can name a table with the same members that is cheaper to read.
+    """
+    counted = members if counted is None else counted
+    sizes = counted.groupBy(*keys).agg(F.count("*").alias("_members"))
     rows = salted_join(members, sizes, keys, [member])
     rows = rows.withColumn("n_blocks", F.ceil(F.col("_members") / per_block)).drop("_members")
     return rows.withColumn("block", F.pmod(F.xxhash64(member), F.col("n_blocks")))

@@ -1,13 +1,40 @@
-"""OLS on whatever forecasts are there, where each period has a tree of its own."""
+"""OLS on whatever forecasts are there, where each day or week has a tree of its own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE, forecast_cells
-from tallytree.operators.joins import stack
-from tallytree.operators.sweep import sweep
-from tallytree.reconcile.rules import least_squares
-from tallytree.sources.scratch import materialize
+from tallytree.functions.vectors import to_cells, with_formulas
+from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE, forecast_series
+from tallytree.operators.grid import sweep_grid
+from tallytree.reconcile.rules import least_squares_of_present
+
+# A packed series' weeks, with the sum of their forecasts and how many leaves or nodes that is.
+_WEEKLY_HISTORY = """
+transform(
+    transform(
+        array_distinct(days.week_start), week -> filter(days, day -> day.week_start = week)
+    ),
+    week -> struct(
+        week[0].week_start AS week_start,
+        aggregate(week.base, 0D, (total, base) -> total + base) AS base,
+        double(if(is_daily, size(week), 1)) AS n_nodes
+    )
+)
+"""
+
+# The days of an item share their week's move equally.
+_RECONCILED_NODES = """
+if(
+    is_daily,
+    transform(days, day -> struct(
+        day.week_start AS week_start, day.date AS date, day.base AS base,
+        day.base + move[array_position(week_start, day.week_start) - 1] AS reconciled
+    )),
+    transform(week_start, (week, i) -> struct(
+        week AS week_start, date(NULL) AS date, base[i] AS base, reconciled[i] AS reconciled
+    ))
+)
+"""
 
 
 def reconcile_each_date(forecasts: DataFrame, *carried: str) -> DataFrame:
@@ -15,18 +42,25 @@ def reconcile_each_date(forecasts: DataFrame, *carried: str) -> DataFrame:
 
     A series whose class or total has no forecast that day is left out.
     """
-    cells = materialize(forecast_cells(forecasts, *carried))
-    solved = sweep(cells, PLAN_TREE.per("date"), least_squares("reconciled"))
-    return solved.select(*CELL_KEY, "base", "reconciled", *carried)
+    rule = least_squares_of_present("reconciled", "if(is_filled, 0D, 1D)")
+    solved = sweep_grid(forecast_series(forecasts, *carried), PLAN_TREE, rule)
+    cells = to_cells(solved, *CELL_KEY, "base", "reconciled", *carried)
+    return cells.where("reconciled IS NOT NULL")
 
 
-def reconcile_days_with_weeks(daily_items: DataFrame, weekly_parents: DataFrame) -> DataFrame:
-    """Make daily item forecasts add up to weekly class and total forecasts.
+def reconcile_days_with_weeks(forecasts: DataFrame) -> DataFrame:
+    """Make daily item forecasts add up to weekly class and total forecasts, weeks from Monday.
 
-    Both tables have `plan_id`, `level`, `parent`, `depth` and `base`; the first has `date` and the
-    second `week_start`, a Monday. Each day of an item is a leaf under its class's week.
+    A class or total has one forecast per week, the sum of whatever rows it delivered for it, and a
+    null `date` in the result. Each day of an item is a leaf under its class's week.
     """
-    days = daily_items.withColumn("week_start", F.trunc("date", "week"))
-    cells = materialize(stack([days, weekly_parents]))
-    solved = sweep(cells, PLAN_TREE.per("week_start"), least_squares("reconciled"))
-    return solved.select("plan_id", "week_start", "level", "date", "base", "reconciled")
+    days = "transform(history, day -> struct(trunc(day.date, 'week') AS week_start, day.date, day.base))"
+    series = forecast_series(forecasts).withColumns(
+        {"days": F.expr(days), "is_daily": F.col("depth") == PLAN_TREE.height}
+    )
+    weekly = series.withColumn("history", F.expr(_WEEKLY_HISTORY))
+    solved = sweep_grid(weekly, PLAN_TREE, least_squares_of_present("reconciled", "n_nodes"))
+    solved = with_formulas(solved, {"move": "try_divide(reconciled - base, n_nodes)"})
+    nodes = solved.selectExpr("plan_id", "level", f"inline({_RECONCILED_NODES})")
+    nodes = nodes.where("reconciled IS NOT NULL")
+    return nodes.select("plan_id", "week_start", "level", "date", "base", "reconciled")

@@ -1,7 +1,7 @@
 """Reconciliation with a hand-set sparse matrix from all base forecasts to the leaves.
 
 Entries are rows of (tree keys, leaf_level, source_level, weight), and repeated entries add up.
-`nodes` is a stored table of connected packed series with their `n_children`.
+`nodes` is a stored table of the connected series' labels with their `n_children`.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.labels import TOTAL, label_position, parent_label
 from tallytree.functions.numbers import finite, or_zero
-from tallytree.operators.histories import fill_grid, unpack, with_calendar
+from tallytree.functions.vectors import vector_sum, with_formulas
 from tallytree.operators.joins import stack
 from tallytree.operators.sweep import Rule, Tree, at_parent, children_sum, sweep
 from tallytree.reconcile.rules import bottom_up
-from tallytree.sources.scratch import materialize
+from tallytree.sources.scratch import checkpoint, materialize
 
 # How far a combined weight may be from 0 or 1 and still count as such.
 _WEIGHT_TOLERANCE = 1e-9
@@ -39,16 +39,18 @@ def unmapped_leaves(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFram
     return leaves.join(_weights(vetted, tree), leaves.columns, "left_anti")
 
 
-def apply_mapping(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
-    """The grid with `reconciled`: each leaf is a weighted sum of bases, each parent its leaves'."""
-    sources = nodes.selectExpr(*tree.keys, "level AS source_level", "history")
+def apply_mapping(vetted: DataFrame, grid: DataFrame, tree: Tree) -> DataFrame:
+    """Add `reconciled` to stored aligned series: a weighted sum of bases per leaf, summed up."""
+    sources = grid.selectExpr(*tree.keys, "level AS source_level", "base")
+    entries = materialize(_weights(vetted, tree)).join(sources, [*tree.keys, "source_level"])
     mapped = (
-        unpack(_weights(vetted, tree).join(sources, [*tree.keys, "source_level"]))
-        .groupBy(*tree.keys, F.col("leaf_level").alias("level"), "date")
-        .agg(F.sum(F.col("weight") * F.col("base")).alias("mapped"))
+        with_formulas(entries, {"part": "weight * base"})
+        .groupBy(*tree.keys, F.col("leaf_level").alias("level"))
+        .agg(vector_sum("part").alias("mapped"))
     )
-    grid = fill_grid(with_calendar(nodes, tree)).join(mapped, [*tree.node_key, "date"], "left")
-    return sweep(materialize(grid), tree.per("date"), bottom_up("reconciled", or_zero("mapped")))
+    nothing = F.array_repeat(F.lit(0.0), F.size("base"))
+    nodes = grid.join(mapped, tree.node_key, "left").withColumn("mapped", F.nvl("mapped", nothing))
+    return sweep(checkpoint(nodes), tree, bottom_up("reconciled", "mapped"))
 
 
 def mapping_bias(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
@@ -71,10 +73,8 @@ def mapping_bias(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
         .join(nodes.select(*tree.node_key, "n_children"), tree.node_key)
         .withColumns(label_position())
     )
-    rule = Rule(
-        up={"one": F.lit(1.0), "n_involved": children_sum("one")},
-        down={"received": F.col("weight") + or_zero(at_parent("received"))},
-    )
+    received = f"weight + coalesce({at_parent('received')}, 0)"
+    rule = Rule(up={"_one": "1D"}, down={"n_involved": children_sum("_one"), "received": received})
     swept = sweep(materialize(involved), small, rule)
     is_own = F.col("level") == F.col("leaf_level")
     feeds_others = ~is_own & ~F.col("n_involved").eqNullSafe(F.col("n_children"))

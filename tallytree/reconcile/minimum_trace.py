@@ -15,72 +15,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import as_variance, squared
-from tallytree.operators.histories import fill_grid, history_sum, row_error, with_calendar
+from tallytree.functions.vectors import vector_sum, with_formulas
+from tallytree.operators.grid import align
+from tallytree.operators.histories import history_sum, row_error
 from tallytree.operators.sweep import Tree, sweep
-from tallytree.reconcile.blocks import CELLS_PER_BLOCK, cross_products, dense, with_blocks
+from tallytree.reconcile.blocks import CELLS_PER_BLOCK, with_blocks
 from tallytree.reconcile.rules import least_squares
-from tallytree.sources.scratch import materialize
+from tallytree.sources.scratch import checkpoint
 
 
 def minimum_trace(
     series: DataFrame, tree: Tree, shrinkage: float = 0.5, cells_per_block: int = CELLS_PER_BLOCK
 ) -> DataFrame:
-    """The grid of connected packed series with `reconciled`. A shrinkage of 1 ignores correlation."""
+    """Connected packed series, aligned and with `reconciled`. Shrinkage 1 ignores correlations."""
     if not 0 < shrinkage <= 1:
         raise ValueError("The shrinkage must be above 0 and at most 1")
-    n_dates = F.size("calendar")
-    variance = as_variance(history_sum(lambda row: squared(row_error(row))) / n_dates)
-    series = materialize(with_calendar(series, tree).withColumn("w", variance))
-    series = with_blocks(series, tree.keys, tree.node, cells_per_block / n_dates)
-    grid = materialize(fill_grid(series).withColumn("error", F.expr("unit_sales - base")))
-    rule = least_squares("wls", "w") + least_squares("wls_error", "w", "error")
-    cells = sweep(grid, tree.per("date"), rule).selectExpr(
-        *tree.node_key,
-        "block",
-        "unix_date(date) AS day",
-        "base",
-        "wls",
-        "wls_error",
-        "error - wls_error AS error_left",
-        "base - wls AS base_left",
-        "(error - wls_error) / w AS weighted",
-    )
-    cells = materialize(cells)
-    corrected = _subtract_mix(cells, _error_mix(cells, tree, shrinkage), tree)
-    date = F.date_from_unix_date("day").alias("date")
-    return corrected.select(*tree.keys, date, tree.node, "base", "reconciled")
-
-
-def _error_mix(cells: DataFrame, tree: Tree, shrinkage: float) -> DataFrame:
-    """Z of each tree, flattened, with rows and columns in date order."""
-    keys = list(tree.keys)
-    products = {"left": ("weighted", "error_left"), "right": ("weighted", "base_left")}
-    systems = cross_products(cells, keys, tree.node, "day", products)
-
-    def solve(key: tuple, system: pd.DataFrame) -> pd.DataFrame:
-        i, j = (pd.factorize(system[axis], sort=True)[0] for axis in ("i", "j"))
-        left, right = dense(system, i, j, "left"), dense(system, i, j, "right")
-        scale = (1 - shrinkage) / (shrinkage * len(left))
-        mix = np.linalg.solve(np.eye(len(left)) + scale * left, scale * right)
-        return pd.DataFrame({**dict(zip(keys, key)), "mix": [mix.ravel()]})
-
-    schema = cells.selectExpr(*keys, "array(base) AS mix").schema
-    return systems.groupBy(*keys).applyInPandas(solve, schema)
-
-
-def _subtract_mix(cells: DataFrame, mixes: DataFrame, tree: Tree) -> DataFrame:
+    loss = history_sum(lambda row: squared(row_error(row)))
+    grid = align(series.withColumn("loss", loss), tree)
+    grid = checkpoint(grid.withColumn("w", as_variance(F.col("loss") / F.size("date"))))
+    rule = least_squares("wls", "w") + least_squares("wls_error", "w", "unit_sales - base")
+    solved = sweep(grid, tree, rule)
+    per_block = cells_per_block / F.size("date")
+    solved = checkpoint(with_blocks(solved, tree.keys, tree.node, per_block, counted=grid))
+    return _subtract_mix(solved, _error_mix(solved, tree, shrinkage), tree)
+
+
+def _error_mix(solved: DataFrame, tree: Tree, shrinkage: float) -> DataFrame:
+    """Z of each tree, flattened, once for each of its blocks."""
+    keys = [*tree.keys, "n_blocks"]
+
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        errors, bases = np.stack(block["error_left"]), np.stack(block["base_left"])
+        system = (errors / block[["w"]].to_numpy()).T @ np.hstack([errors, bases])
+        return block[keys].head(1).assign(system=[system.ravel()])
+
+    def solve(system: np.ndarray) -> np.ndarray:
+        n_dates = round((len(system) / 2) ** 0.5)
+        scaled = system.reshape(n_dates, -1) * (1 - shrinkage) / (shrinkage * n_dates)
+        left, right = np.hsplit(scaled, 2)
+        return np.linalg.solve(np.eye(n_dates) + left, right).ravel()
+
+    @F.pandas_udf("array<double>")
+    def solve_each(systems: pd.Series) -> pd.Series:
+        return systems.map(solve)
+
+    left = {"error_left": "unit_sales - base - wls_error", "base_left": "base - wls"}
+    blocks = with_formulas(solved, left).select(*keys, "block", "w", *left).groupBy(*keys, "block")
+    partial = blocks.applyInPandas(multiply, solved.selectExpr(*keys, "wls AS system").schema)
+    systems = partial.groupBy(*keys).agg(vector_sum("system").alias("system"))
+    mixes = systems.withColumn("mix", solve_each("system"))
+    return mixes.selectExpr(*tree.keys, "explode(sequence(0, n_blocks - 1)) AS block", "mix")
+
+
+def _subtract_mix(solved: DataFrame, mixes: DataFrame, tree: Tree) -> DataFrame:
     """PB - (PE)Z, one block of series at a time."""
-    node, block_key, kept = tree.node, [*tree.keys, "block"], [*tree.node_key, "day", "base"]
-    blocks = cells.select(*block_key).distinct()
-    mixes = materialize(blocks.join(mixes, list(tree.keys)))
-
-    def subtract(block: pd.DataFrame, own_mix: pd.DataFrame) -> pd.DataFrame:
-        rows, _ = pd.factorize(block[node])
-        days, calendar = pd.factorize(block["day"], sort=True)
-        mix = own_mix["mix"].iloc[0].reshape(len(calendar), -1)
-        correction = dense(block, rows, days, "wls_error") @ mix
-        return block[kept].assign(reconciled=block["wls"] - correction[rows, days])
-
-    schema = cells.selectExpr(*kept, "wls AS reconciled").schema
-    groups = cells.select(*kept, "block", "wls", "wls_error").groupBy(*block_key)
-    return groups.cogroup(mixes.groupBy(*block_key)).applyInPandas(subtract, schema)
+    block_key, kept = [*tree.keys, "block"], [*tree.node_key, "days", "base"]
+
+    def subtract(block: pd.DataFrame, mix: pd.DataFrame) -> pd.DataFrame:
+        errors = np.stack(block["wls_error"])
+        correction = errors @ mix["mix"].iloc[0].reshape(errors.shape[1], -1)
+        return block[kept].assign(reconciled=list(np.stack(block["wls"]) - correction))
+
+    # Day numbers cross into Python as one buffer, where dates would become an object each.
+    solved = with_formulas(solved, {"days": "unix_date(date)"})
+    schema = solved.selectExpr(*kept, "wls AS reconciled").schema
+    blocks = solved.select(*kept, "block", "wls", "wls_error").groupBy(*block_key)
+    corrected = blocks.cogroup(mixes.groupBy(*block_key)).applyInPandas(subtract, schema)
+    return with_formulas(corrected, {"date": "date_from_unix_date(days)"}).drop("days")

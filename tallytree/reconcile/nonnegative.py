@@ -3,35 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.operators.joins import salted_join, stack
-from tallytree.operators.sweep import Tree, sweep
-from tallytree.reconcile.rules import least_squares
-from tallytree.sources.scratch import materialize_measured
+from tallytree.functions.vectors import with_formulas
+from tallytree.operators.sweep import Tree, sweep, with_child_count
+from tallytree.reconcile.rules import EQUAL, least_squares
+from tallytree.sources.scratch import checkpoint, measured
 
 
-def nonnegative_least_squares(
-    cells: DataFrame, tree: Tree, variance: str | None = None
-) -> DataFrame:
-    """Add `reconciled`, the closest coherent values that are all at least 0, to stored cells.
+def nonnegative_least_squares(series: DataFrame, tree: Tree, variance: str = EQUAL) -> DataFrame:
+    """Add `reconciled`, the closest coherent values that are at least 0, to stored aligned series.
 
-    Leaves that come out negative are pinned to 0, and their tree is solved again. On a tree,
+    Leaves that come out negative are pinned to 0, and the trees are solved again. On a tree,
     raising one leaf only ever lowers the others, so a pinned leaf never needs releasing and the
-    result is the exact minimiser (Chandrasekaran, 1970). Finished trees drop out at every step.
+    result is the exact minimiser (Chandrasekaran, 1970). It takes a handful of steps.
     """
-    is_pinned = F.col("is_pinned")
-    weight = F.when(is_pinned, 0.0).otherwise(F.col(variance) if variance else 1.0)
-    rule = least_squares("free", weight, F.when(is_pinned, 0.0).otherwise(F.col("base")))
-    outcome = [
-        F.greatest("free", F.lit(0.0)).alias("reconciled"),
-        (F.isnull("free_below") & (F.col("free") < 0)).alias("is_negative"),
-    ]
-    finished, unsolved = [], cells.withColumn("is_pinned", F.lit(False))
+    rule = least_squares("reconciled", f"if(is_free, {variance}, 0)", "if(is_free, base, 0)")
+    pinning = {
+        "is_free": "is_free AND (n_children > 0 OR reconciled >= 0)",
+        "reconciled": "greatest(reconciled, 0)",
+    }
+    is_open = (F.col("n_children") == 0) & (F.array_min("reconciled") < 0)
+    nodes = with_child_count(series, tree)
+    nodes = checkpoint(nodes.withColumn("is_free", F.expr("array_repeat(true, size(base))")))
     while True:
-        solved = sweep(unsolved, tree, rule).select(*cells.columns, "is_pinned", *outcome)
-        solved, found = materialize_measured(solved, negative=F.count_if("is_negative"))
-        if not found["negative"]:
-            return stack([*finished, solved]).select(*cells.columns, "reconciled")
-        open_trees = solved.where("is_negative").select(*tree.keys).distinct()
-        finished.append(salted_join(solved, open_trees, tree.keys, [tree.node], "left_anti"))
-        unsolved = salted_join(solved, open_trees, tree.keys, [tree.node], "left_semi")
-        unsolved = unsolved.selectExpr(*cells.columns, "is_pinned OR is_negative AS is_pinned")
+        solved = sweep(nodes.drop("reconciled"), tree, rule).withColumn("is_open", is_open)
+        nodes, found = measured(checkpoint, with_formulas(solved, pinning), open=F.count_if("is_open"))
+        if not found["open"]:
+            return nodes.select(*series.columns, "reconciled")

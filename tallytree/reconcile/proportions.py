@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallytree.functions.vectors import vector_sum, with_formulas
 from tallytree.operators.sweep import Rule, Tree, at_parent, sweep
 from tallytree.sources.scratch import materialize
 
 
-def divide_by_forecasts(cells: DataFrame, tree: Tree) -> DataFrame:
-    """Add `reconciled`: each root's base, divided at every node as its children's bases are.
+def divide_by_forecasts(series: DataFrame, tree: Tree) -> DataFrame:
+    """Add `reconciled` to stored aligned series: the root's base, divided as children's bases are.
 
-    A negative base counts as 0, and children share equally if none is above 0.
+    A negative base counts as 0, and children share equally if none is above 0. The proportions of
+    all tiers come from one grouped sum, so no pass up the tree is needed.
     """
-    claim = F.greatest("base", F.lit(0.0))
-    families = cells.groupBy(*tree.keys, F.col("parent").alias(tree.node))
-    families = families.agg(F.sum(claim).alias("claims"), F.count("*").alias("heirs"))
-    nodes = materialize(cells.join(families, tree.node_key, "left"))
-    proportion = F.coalesce(F.try_divide(claim, at_parent("claims")), 1 / at_parent("heirs"))
+    claim = "greatest(base, 0)"
+    families = (
+        with_formulas(series, {"claim": claim})
+        .groupBy(*tree.keys, F.col("parent").alias(tree.node))
+        .agg(vector_sum("claim").alias("claims"), F.count("*").alias("heirs"))
+    )
+    nodes = materialize(series.join(families, tree.node_key, "left").sortWithinPartitions("depth"))
+    share = f"coalesce(try_divide({claim}, {at_parent('_claims')}), 1 / {at_parent('_heirs')})"
     divide = {
-        "reconciled": F.coalesce(at_parent("reconciled") * proportion, "base"),
-        "claims": F.col("claims"),
-        "heirs": F.col("heirs"),
+        "reconciled": f"coalesce({at_parent('reconciled')} * {share}, base)",
+        "_claims": "claims",
+        "_heirs": "double(heirs)",
     }
-    return sweep(nodes, tree, Rule(down=divide)).select(*cells.columns, "reconciled")
+    return sweep(nodes, tree, Rule(down=divide)).select(*series.columns, "reconciled")

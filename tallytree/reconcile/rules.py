@@ -1,133 +1,133 @@
 """Reconciliation methods that are exact after one pass up a tree and one pass down.
 
-Each function returns a rule for `tallytree.operators.sweep.sweep` that adds the column `name`,
-beside helper columns whose names start with it.
+Each function returns a rule for `tallytree.operators.sweep.sweep` that adds the column `name`. The
+other arguments are column names or SQL formulas.
 
 Least squares needs no matrix on a tree (Hay et al., 2010). Going up, a node blends its own forecast
-with the sum of its children's estimates, weighting each by the other's variance. Going down, what
-the parent still had to move is shared among the children in proportion to their variances.
+with the sum of its children's estimates, weighting each by the other's variance; the variance of
+that blend is the node's spread. Going down, what the parent still had to move is shared among its
+children in proportion to their spreads. The move per unit of spread is the parent's pull.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tallytree.functions.numbers import as_column, or_zero, squared
 from tallytree.operators.sweep import Rule, at_parent, children_sum
 
-Weight = Column | str | None
+EQUAL = "1D"
 
 
-def bottom_up(name: str, base: Column | str = "base") -> Rule:
+def bottom_up(name: str, base: str = "base") -> Rule:
     """A leaf keeps its value and every other node gets the sum of its leaves."""
-    return Rule(up={name: F.coalesce(children_sum(name), base)})
+    return Rule(up={name: f"coalesce({children_sum(name)}, {base})"})
 
 
-def least_squares(name: str, variance: Weight = None, base: Column | str = "base") -> Rule:
+def least_squares(name: str, variance: str = EQUAL, base: str = "base") -> Rule:
     """The coherent values that minimise the sum of (value - base)² / variance.
 
-    Without a variance all nodes count alike (OLS); with one, accurate nodes move least (WLS).
+    By default all nodes count alike (OLS); with a variance, accurate nodes move least (WLS).
     """
-    return subtree_variance(name, variance) + projection(name, variance, base)
+    return _least_squares(name, f"({variance})", f"({base})", children_sum(f"_{name}_spread"))
 
 
-def subtree_variance(name: str, variance: Weight = None) -> Rule:
-    """The half of `least_squares` that depends on the tree alone, not on any forecast.
+def least_squares_of_present(name: str, variance: str, base: str = "base") -> Rule:
+    """`least_squares` among the nodes whose variance is above 0; the others' base must be 0.
 
-    It can run once per series, leaving only `projection` to run per date. Leaves whose base is 0
-    can then be left out of a date without changing the other nodes' results.
+    Absent nodes and all below them get null, and a node whose children are all absent is a leaf.
     """
-    own, below = _weight(variance), children_sum(f"{name}_spread")
-    blended = F.coalesce(own * below / (own + below), own)
-    return Rule(up={f"{name}_below": below, f"{name}_spread": blended})
-
+    below = children_sum(f"_{name}_spread")
+    rule = _least_squares(name, f"({variance})", f"({base})", f"if({below} > 0, {below}, NULL)")
+    present = {column: f"if({variance} > 0, {value}, NULL)" for column, value in rule.down.items()}
+    return Rule(rule.up, present)
 
-def projection(name: str, variance: Weight = None, base: Column | str = "base") -> Rule:
-    """The half of `least_squares` that moves the forecasts, given `subtree_variance`."""
-    own, base = _weight(variance), as_column(base)
-    below, summed = F.col(f"{name}_below"), or_zero(children_sum(f"{name}_estimate"))
-    pull = or_zero(at_parent(f"{name}_pull"))
-    return Rule(
-        up={f"{name}_estimate": F.coalesce(base + (summed - base) * own / (own + below), base)},
-        down={
-            name: F.col(f"{name}_estimate") + F.col(f"{name}_spread") * pull,
-            f"{name}_pull": (base - summed + own * pull) / (own + below),
-        },
-    )
 
-
-def remaining_variance(name: str, true_variance: Column | str, variance: Weight = None) -> Rule:
+def remaining_variance(name: str, true_variance: str, variance: str = EQUAL) -> Rule:
     """The error variance of `least_squares(variance)` if the bases have independent errors.
 
     A reconciled value blends two independent estimates: one from the node's subtree, and one from
     the rest of the tree, which is the parent's estimate without its subtree less the siblings'.
     Each has a spread, which sets the blend, and a noise, which is its true variance.
     """
-    own, noise = _weight(variance), as_column(true_variance)
-    below, below_noise = F.col(f"{name}_below"), children_sum(f"{name}_noise")
-    inside, inside_noise = F.col(f"{name}_spread"), F.col(f"{name}_noise")
-    outside = at_parent(f"{name}_all") - inside + at_parent(f"{name}_above")
-    outside_noise = at_parent(f"{name}_all_noise") - inside_noise + at_parent(f"{name}_above_noise")
-    return subtree_variance(name, variance) + Rule(
-        up={f"{name}_noise": _blended_noise(own, noise, below, below_noise)},
+    spread, noise, above, above_noise, siblings, siblings_noise = (
+        f"_{name}_{part}"
+        for part in ("spread", "noise", "above", "above_noise", "siblings", "siblings_noise")
+    )
+    own = f"({variance})", f"({true_variance})"
+    below = children_sum(spread), children_sum(noise)
+    outside = (
+        f"(abs({at_parent(siblings)} - {spread}) + {at_parent(above)})",
+        f"(abs({at_parent(siblings_noise)} - {noise}) + {at_parent(above_noise)})",
+    )
+    return Rule(
+        up={spread: _blended_spread(own[0], below[0]), noise: _blended_noise(*own, *below)},
         down={
-            name: _blended_noise(inside, inside_noise, outside, outside_noise),
-            f"{name}_all": below,
-            f"{name}_all_noise": below_noise,
-            f"{name}_above": F.coalesce(own * outside / (own + outside), own),
-            f"{name}_above_noise": _blended_noise(own, noise, outside, outside_noise),
+            name: _blended_noise(spread, noise, *outside),
+            siblings: below[0],
+            siblings_noise: below[1],
+            above: _blended_spread(own[0], outside[0]),
+            above_noise: _blended_noise(*own, *outside),
         },
     )
 
 
-def weight_in_root(name: str, variance: Weight = None) -> Rule:
+def weight_in_root(name: str, variance: str = EQUAL) -> Rule:
     """How much of each node's base forecast is in the root's least-squares value."""
-    own, below = _weight(variance), F.col(f"{name}_below")
-    reaching = F.coalesce(at_parent(f"{name}_passed"), F.lit(1.0))
-    return subtree_variance(name, variance) + Rule(
+    spread, passed = f"_{name}_spread", f"_{name}_passed"
+    own, below, reaching = f"({variance})", children_sum(spread), f"nvl({at_parent(passed)}, 1)"
+    return Rule(
+        up={spread: _blended_spread(own, below)},
         down={
-            name: reaching * F.coalesce(below / (own + below), F.lit(1.0)),
-            f"{name}_passed": reaching * own / (own + below),
-        }
+            name: f"{reaching} * nvl({below} / ({own} + {below}), 1)",
+            passed: f"{reaching} * {own} / ({own} + {below})",
+        },
     )
 
 
-def middle_out(name: str, history: Column | str, depth: int, base: Column | str = "base") -> Rule:
+def middle_out(name: str, history: str, depth: int, base: str = "base") -> Rule:
     """Keep the forecasts at one depth, sum them upwards and divide them downwards.
 
-    A node's `NAME_share` of the kept forecast is its leaves' part of the `history` of all leaves
-    under that forecast. Where that history adds up to 0, the leaves share equally.
+    A node's share of a kept forecast is its leaves' part of the `history` of all leaves under that
+    forecast. Where that history adds up to 0, the leaves share equally.
     """
-    is_above, base = F.col("depth") < depth, as_column(base)
-
-    def from_kept(column: str, own: Column) -> Column:
-        return F.when(F.col("depth") == depth, own).otherwise(at_parent(f"{name}_kept_{column}"))
-
-    own = {"base": base, "history": F.col(f"{name}_history"), "leaves": F.col(f"{name}_leaves")}
-    kept = {column: from_kept(column, value) for column, value in own.items()}
-    by_history = F.try_divide(own["history"], kept["history"])
-    share = F.coalesce(by_history, own["leaves"] / kept["leaves"])
-    summed = F.coalesce(F.when(is_above, children_sum(f"{name}_sum")), base)
+    summed, sold, leaves = (f"_{name}_{part}" for part in ("summed", "sold", "leaves"))
+    kept = {
+        own: f"if(depth = {depth}, {own}, {at_parent(f'{own}_kept')})"
+        for own in (summed, sold, leaves)
+    }
+    share = f"coalesce(try_divide({sold}, {kept[sold]}), {leaves} / {kept[leaves]})"
     divide = Rule(
-        up={f"{name}_sum": summed},
+        up={summed: f"if(depth < {depth}, coalesce({children_sum(summed)}, {base}), {base})"},
         down={
-            name: F.when(is_above, F.col(f"{name}_sum")).otherwise(share * kept["base"]),
-            f"{name}_share": share,
-            **{f"{name}_kept_{column}": value for column, value in kept.items()},
+            name: f"if(depth < {depth}, {summed}, {share} * {kept[summed]})",
+            **{f"{own}_kept": value for own, value in kept.items()},
         },
     )
-    return bottom_up(f"{name}_history", history) + bottom_up(f"{name}_leaves", F.lit(1.0)) + divide
+    return bottom_up(sold, history) + bottom_up(leaves, "1D") + divide
 
 
-def top_down(name: str, history: Column | str, base: Column | str = "base") -> Rule:
-    """Divide each root's forecast by historical shares, which go into `NAME_share`."""
+def top_down(name: str, history: str, base: str = "base") -> Rule:
+    """Divide each root's forecast by historical shares."""
     return middle_out(name, history, 0, base)
 
 
-def _weight(variance: Weight) -> Column:
-    return F.lit(1.0) if variance is None else as_column(variance)
+def _least_squares(name: str, own: str, base: str, below: str) -> Rule:
+    spread, estimate, pull = (f"_{name}_{part}" for part in ("spread", "estimate", "pull"))
+    summed, pulled = children_sum(estimate), f"if(depth = 0, 0, {at_parent(pull)})"
+    return Rule(
+        up={
+            spread: _blended_spread(own, below),
+            estimate: f"coalesce({base} + ({summed} - {base}) * {own} / ({own} + {below}), {base})",
+        },
+        down={
+            name: f"{estimate} + {spread} * {pulled}",
+            pull: f"({base} - {summed} + {own} * {pulled}) / ({own} + {below})",
+        },
+    )
+
+
+def _blended_spread(spread: str, other: str) -> str:
+    """Spread of the inverse-spread blend of two estimates; the first's if it is alone."""
+    return f"coalesce({spread} * {other} / ({spread} + {other}), {spread})"
 
 
-def _blended_noise(spread: Column, noise: Column, other: Column, other_noise: Column) -> Column:
-    """True variance of the inverse-spread blend of two estimates; the first's if it is alone."""
-    blend = (squared(other) * noise + squared(spread) * other_noise) / squared(spread + other)
-    return F.coalesce(blend, noise)
+def _blended_noise(spread: str, noise: str, other: str, other_noise: str) -> str:
+    """True variance of that blend."""
+    weighted = f"{other} * {other} * {noise} + {spread} * {spread} * {other_noise}"
+    return f"coalesce(({weighted}) / ({spread} + {other}) / ({spread} + {other}), {noise})"

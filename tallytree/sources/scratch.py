@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -60,8 +60,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize rows and evaluate aggregates over all of them in the same pass."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a checkpoint, which is much faster for few rows of long arrays."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+def measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows, and evaluate aggregates over all of them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tallytree.errors import InputError
 from tallytree.functions.numbers import as_column
 from tallytree.sources.files import Files, child
-from tallytree.sources.scratch import materialize_measured
+from tallytree.sources.scratch import materialize, measured
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -64,7 +64,7 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Materialize rows and find the partitions that they fall into."""
-        rows, found = materialize_measured(rows, partitions=F.collect_set(self._partition))
+        rows, found = measured(materialize, rows, partitions=F.collect_set(self._partition))
         return rows, set(found["partitions"])
 
     def overwrite(

@@ -75,6 +75,7 @@ def conform(rows: DataFrame, required: Mapping[str, str], origin: str) -> DataFr
     ]
     if problems:
         raise InputError(f"{origin}: " + "; ".join(problems))
-    return rows.selectExpr(
-        *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in required.items())
-    )
+    narrow = [name for name, kind in required.items() if found[name] != kind]
+    if narrow:
+        rows = rows.withColumns({name: F.col(quoted(name)).cast(required[name]) for name in narrow})
+    return rows.selectExpr(*map(quoted, required))
