@@ -21,6 +21,8 @@ from tallytree.reconcile.rules import least_squares
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
+__all__ = ["reconcile_assortment", "reconcile_grouped", "reconcile_store_item_grid"]
+
 DEFAULT_YEAR = 2016
 
 

@@ -25,6 +25,14 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "validate_forecast_files",
+    "hierarchy_from_labels",
+    "zero_fill_grid",
+    "pivot_forecasts_wide",
+    "apply_forecast_revisions",
+]
+
 # Default last day of the period from which shares, biases and held-out weights are learned.
 HISTORY_END = date(2017, 7, 31)
 

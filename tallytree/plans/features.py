@@ -30,6 +30,14 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "series_eligibility",
+    "lag_features",
+    "calendar_features",
+    "ordinal_encode_holidays",
+    "feature_label_matrix",
+]
+
 
 def coded_model_input(panel: DataFrame, splits: Splits, outputs: Outputs) -> DataFrame:
     """The model input of a covariate panel. Saves `category_codes` and `feature_names`."""

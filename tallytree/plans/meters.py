@@ -30,6 +30,16 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "unpivot_meter_readings",
+    "resample_hourly",
+    "first_hours_preview",
+    "fit_trend_seasonal",
+    "forecast_hourly_tree",
+    "backtest_hourly_tree",
+    "fit_changepoint_trends",
+]
+
 SITE = ("site_id",)
 STEPS_AHEAD = 10
 

@@ -22,6 +22,15 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "hierarchy_from_edges",
+    "summing_matrix",
+    "validate_tree_edges",
+    "deep_tree_ols",
+    "deep_tree_wls",
+    "deep_tree_top_down",
+]
+
 
 def hierarchy_from_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -25,6 +25,16 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "hierarchy_panel",
+    "deep_hierarchy_panel",
+    "grouped_panel",
+    "resample_weeks_months",
+    "sorted_panel_export",
+    "refresh_panel_late_rows",
+    "approx_active_series",
+]
+
 AMOUNT_COLUMNS = ("date", "store_nbr", "item_nbr", "unit_sales")
 ASSORTMENT_PATH = ("family", "class", "item_nbr", "store_nbr")
 

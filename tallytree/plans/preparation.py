@@ -15,6 +15,15 @@ from tallytree.sources.configured import Destination
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "prepare_sales",
+    "prepare_single_store",
+    "prepare_complete_rows",
+    "aggregate_store_sales",
+    "validate_sales_inputs",
+    "write_configured_table",
+]
+
 PREPARATION_INPUTS = ("daily_sales", "products", "oil_prices", "holiday_events")
 DEFAULT_STORE = 12
 

@@ -27,6 +27,8 @@ from tallytree.sources.scratch import materialize
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
+__all__ = ["publish_reconciled", "reconcile_future", "reconcile_revised_dates"]
+
 
 def publish_reconciled(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -18,6 +18,8 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
+__all__ = ["fit_tier_models", "tune_tier_models", "tier_feature_importance"]
+
 
 def fit_tier_models(
     spark: SparkSession,

@@ -25,6 +25,16 @@ from tallytree.sources.scratch import materialize
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
+__all__ = [
+    "baseline_forecasts",
+    "fit_series_models",
+    "score_models",
+    "score_saved_models",
+    "train_base_forecasts",
+    "train_and_compare",
+    "forecast_two_weeks",
+]
+
 FAMILY_TREE = Tree(keys=(), height=2)
 
 

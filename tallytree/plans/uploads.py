@@ -17,6 +17,8 @@ from tallytree.sources.scratch import materialize
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
+__all__ = ["ingest_sales_csv", "infer_upload_schema", "merge_sales_uploads"]
+
 
 def ingest_sales_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

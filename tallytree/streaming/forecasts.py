@@ -13,6 +13,8 @@ from tallytree.sources.stored_table import by_bucket, by_period
 from tallytree.sources.tables import Inputs
 from tallytree.streaming.runner import FILES_PER_BATCH, Batch, drain, unseen
 
+__all__ = ["stream_error_weights", "stream_reconcile_arrivals"]
+
 
 def stream_error_weights(
     spark: SparkSession,

@@ -12,6 +12,8 @@ from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 from tallytree.streaming.runner import FILES_PER_BATCH, Batch, drain
 
+__all__ = ["stream_hourly_buckets"]
+
 
 def stream_hourly_buckets(
     spark: SparkSession,

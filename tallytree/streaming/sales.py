@@ -24,6 +24,14 @@ from tallytree.sources.stored_table import by_bucket, by_period
 from tallytree.sources.tables import Inputs
 from tallytree.streaming.runner import FILES_PER_BATCH, Batch, drain, unseen
 
+__all__ = [
+    "stream_item_day_sales",
+    "stream_enrich_sales",
+    "stream_hierarchy_totals",
+    "stream_lag_state",
+    "stream_sales_uploads",
+]
+
 
 def stream_item_day_sales(
     spark: SparkSession,

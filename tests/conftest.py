@@ -1,6 +1,13 @@
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
+from tallytree.sources.schemas import SCHEMAS
+from tests.odd_tables import METERS, write_odd_tables
+from tests.support import arrow_table, write_inputs
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,3 +26,34 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    tables = {name: [] for name in SCHEMAS} | {"site_meters": arrow_table("site_meters", [], METERS)}
+    return write_inputs(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture(scope="session")
+def sample_folder():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

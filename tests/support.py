@@ -1,6 +1,5 @@
 """Helpers for building small inputs and comparing tables."""
 
-import os
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -27,11 +26,6 @@ _ARROW_TYPES = {
 }
 
 
-def sample_folder(scale: str = "sf0.01") -> str:
-    """The folder of sample tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 def arrow_table(name: str, rows: Iterable[tuple], extra: Iterable[str] = ()) -> pa.Table:
     """Rows in the declared schema of an input table, with any `extra` double columns."""
     types = SCHEMAS[name] | dict.fromkeys(extra, "double")
