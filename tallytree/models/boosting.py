@@ -1,11 +1,13 @@
 """Gradient-boosted regression trees (Friedman, 2001) for one series of daily rows.
 
 Spark fits very many of these side by side. A series is short, so every possible split is listed
-once as a yes-or-no question, and one matrix product scores all questions for all open leaves.
+once as a yes-or-no question, and one matrix product scores all questions for a leaf.
 """
 
+import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -40,35 +42,36 @@ def fit(
     n_train: int,
     categorical: Sequence[bool],
     settings: Boosting,
-    random: np.random.Generator,
 ) -> dict:
     """Fit on the first `n_train` rows, and keep the rounds that do best on the others, if any."""
     model = _questions(features[:n_train], categorical, settings)
-    answers = _answers(model, features)
-    tally = np.column_stack([answers[:n_train], np.ones(n_train)])
+    answers = _answers(model, features).T.copy()
     usable = np.unique(model["feature"][1:])
     n_drawn = max(1, round(settings.feature_fraction * len(usable)))
-    validates = len(target) > n_train
+    validates, random = len(target) > n_train, np.random.default_rng(settings.seed)
     start = target[:n_train].mean()
-    residual, trees, best_loss, best = target - start, [], np.inf, 1
-
-    while len(trees) < (settings.max_rounds if validates else settings.rounds_without_validation):
-        drawn = np.zeros(features.shape[1], bool)
-        drawn[random.permutation(usable)[:n_drawn]] = True
-        tree, leaf = _grow(answers, tally, drawn[model["feature"]], residual[:n_train], settings)
-        trees.append(tree)
-        residual = residual - tree["value"][leaf]
+    scale = np.ptp(target[:n_train]) or 1.0
+    residual, nodes, roots, best_loss, best = (target - start) / scale, [], [0], np.inf, 1
+
+    @cache
+    def questions_on(drawn: frozenset) -> tuple[np.ndarray, np.ndarray]:
+        asked = np.union1d(0, np.flatnonzero(np.isin(model["feature"], list(drawn))))
+        return asked, answers[asked, :n_train].T.astype(np.float32, order="C")
+
+    limit = settings.max_rounds if validates else settings.rounds_without_validation
+    for grown in range(1, limit + 1):
+        drawn = frozenset(random.permutation(usable)[:n_drawn].tolist())
+        _add_tree(nodes, residual, answers, *questions_on(drawn), settings)
+        roots.append(len(nodes))
         loss = residual[n_train:] @ residual[n_train:]
         if loss < best_loss or not validates:
-            best_loss, best = loss, len(trees)
-        elif len(trees) - best >= settings.patience:
+            best_loss, best = loss, grown
+        elif grown - best >= settings.patience:
             break
 
-    sizes = [len(tree["value"]) for tree in trees[:best]]
-    model |= {name: np.concatenate([tree[name] for tree in trees[:best]]) for name in trees[0]}
-    model["root"] = np.cumsum([0, *sizes[:-1]])
-    model["child"] += np.repeat(model["root"], sizes)
-    return model | {"start": start}
+    question, child, value = map(np.array, zip(*nodes[: roots[best]]))
+    trees = {"root": np.array(roots[:best]), "question": question, "child": child}
+    return model | trees | {"start": start, "value": value * scale}
 
 
 def predict(model: Mapping, features: np.ndarray) -> np.ndarray:
@@ -111,37 +114,49 @@ def _answers(model: Mapping, features: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), model["if_missing"], within)
 
 
-def _grow(
-    answers: np.ndarray,
-    tally: np.ndarray,
-    allowed: np.ndarray,
+def _add_tree(
+    nodes: list[tuple[int, int, float]],
     residual: np.ndarray,
+    answers: np.ndarray,
+    asked: np.ndarray,
+    says_yes: np.ndarray,
     settings: Boosting,
-) -> tuple[dict, np.ndarray]:
-    """Grow one tree depth by depth, best gains first, and return it with the leaf of every row."""
-    n_train, capacity = len(residual), 2 * settings.max_leaves - 1
-    question, child = np.zeros(capacity, int), np.arange(capacity)
-    rows, leaf = np.arange(len(answers)), np.zeros(len(answers), int)
-    open_leaves, size, least_gain = np.zeros(1, int), 1, 1e-12 * (residual @ residual)
-    counts = np.array([n_train])
-
-    while len(open_leaves) and size < capacity:
-        member = leaf[:n_train] == open_leaves[:, None]
-        n, total = (np.concatenate([member, member * residual]) @ tally).reshape(2, len(member), -1)
-        yes, no = n[:, :-1], n[:, -1:] - n[:, :-1]
-        possible = allowed & (np.minimum(yes, no) >= settings.min_leaf_rows)
-        excess = total[:, :-1] - yes * (total[:, -1:] / n[:, -1:])
-        gain = possible * excess**2 * n[:, -1:] / np.maximum(yes * no, 1)
-        best_gain = gain.max(axis=1)
-        ranked = np.argsort(-best_gain, kind="stable")[: (capacity - size) // 2]
-        split = ranked[best_gain[ranked] > least_gain]
-        question[open_leaves[split]] = gain.argmax(axis=1)[split]
-        child[open_leaves[split]] = np.arange(size, size + 2 * len(split), 2)
-        leaf = child[leaf] + answers[rows, question[leaf]]
-        counts = np.bincount(leaf[:n_train], minlength=size + 2 * len(split))
-        open_leaves = size + np.flatnonzero(counts[size:] >= 2 * settings.min_leaf_rows)
-        size = len(counts)
-
-    mean = np.bincount(leaf[:n_train], residual, size) / np.maximum(counts, 1)
-    value = settings.learning_rate * mean if size > 1 else np.zeros(1)
-    return {"question": question[:size], "child": child[:size], "value": value}, leaf
+) -> None:
+    """Grow a tree, best split first, append its nodes and take its values off the residual.
+
+    `says_yes` holds the training rows' answers to the `asked` questions. A leaf's tally is, for
+    each of those, how many of its training rows answer yes and what their residuals add up to.
+    """
+    fewest, root, waiting, leaves = settings.min_leaf_rows, len(nodes), [], {}
+    weights = np.ones((2, len(says_yes)), np.float32)
+    weights[1] = residual[: len(says_yes)]
+
+    def add_leaf(rows: np.ndarray, size: int, total: float, tally: np.ndarray | None) -> None:
+        node = len(nodes)
+        leaves[node] = rows
+        nodes.append((0, node, settings.learning_rate * total / size if node > root else 0.0))
+        if size >= 2 * fewest:
+            balance, excess = tally[0] * (size - tally[0]), tally[1] - tally[0] * (total / size)
+            balance[balance < fewest * (size - fewest)] = np.inf
+            gains = excess * excess / balance
+            best = gains.argmax()
+            if gain := size * gains.item(best):
+                heapq.heappush(waiting, (-gain, node, best, size, total, tally))
+
+    add_leaf(np.arange(len(residual)), len(says_yes), float(weights[1].sum()), weights @ says_yes)
+    while waiting and len(leaves) < settings.max_leaves:
+        _, node, best, size, total, tally = heapq.heappop(waiting)
+        rows, nodes[node] = leaves.pop(node), (asked[best], len(nodes), 0.0)
+        is_yes = answers[asked[best]][rows]
+        n_yes, yes_total = int(tally.item(0, best)), tally.item(1, best)
+        no, yes = (rows[~is_yes], size - n_yes, total - yes_total), (rows[is_yes], n_yes, yes_total)
+        # Only the smaller side is tallied; the other has the rest. Training rows come first.
+        small = yes if 2 * n_yes < size else no
+        fitted, part = small[0][: small[1]], None
+        if size - len(fitted) >= 2 * fewest:
+            part = weights.take(fitted, axis=1) @ says_yes.take(fitted, axis=0)
+            tally -= part
+        for side in (no, yes):
+            add_leaf(*side, part if side is small else tally)
+    for node, rows in leaves.items():
+        residual[rows] -= nodes[node][2]

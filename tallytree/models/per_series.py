@@ -3,7 +3,6 @@
 A task holds one series at a time, which is at most one row per day.
 """
 
-import zlib
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -34,8 +33,8 @@ def fit_models(
 ) -> DataFrame:
     """A model and its errors for each `level` that has training rows.
 
-    Test rows never reach the learner. Each series is put in date order and seeded from its label,
-    so a rerun or a retried task gives the same model.
+    Test rows never reach the learner. Each series is put in date order and the seed is fixed, so a
+    rerun or a retried task gives the same model.
     """
     features = list(features)
     is_categorical = [name in categorical for name in features]
@@ -46,8 +45,7 @@ def fit_models(
         if not n_train:
             return pd.DataFrame()
         inputs, target = _numbers(series[features]), _numbers(series["unit_sales"])
-        random = np.random.default_rng([settings.seed, zlib.crc32(level.encode())])
-        model = fit(inputs, target, n_train, is_categorical, settings, random)
+        model = fit(inputs, target, n_train, is_categorical, settings)
         error = target - predict(model, inputs)
         report = {
             "level": level,
@@ -68,7 +66,7 @@ def fit_models(
         *_as_doubles(features),
     )
     schema = ", ".join([*(f"{name} {kind}" for name, kind in _REPORT_TYPES.items()), MODEL_SCHEMA])
-    return by_series(known).groupBy("level").applyInPandas(fit_series, schema)
+    return _by_series(known).groupBy("level").applyInPandas(fit_series, schema)
 
 
 def score_rows(
@@ -89,7 +87,7 @@ def score_rows(
     return paired.applyInPandas(score_series, schema)
 
 
-def by_series(rows: DataFrame) -> DataFrame:
+def _by_series(rows: DataFrame) -> DataFrame:
     """Partition by `level` over all cores.
 
     Fitting is heavy for its few bytes, so adaptive execution must not merge these partitions.

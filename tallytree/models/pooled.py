@@ -1,14 +1,13 @@
 """One boosted-tree model per tier, pooling its series, trained across the cluster by MLlib."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import root_mean_square
@@ -17,6 +16,7 @@ from tallytree.models.boosting import Boosting
 from tallytree.operators.accuracy import error_of
 from tallytree.operators.features import FEATURES
 from tallytree.operators.joins import stack
+from tallytree.parallel import together
 from tallytree.sources.scratch import shared_folder
 
 # MLlib takes no missing values, so they become a value below all others, which a split can isolate.
@@ -54,8 +54,8 @@ def fit_tiers(
     Tiers without training rows are skipped, and on request those without validation rows.
     """
     spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    # MLlib cuts its lineage by checkpoints once the context has a folder for them.
+    shared_folder(spark)
     known, split = rows.where(F.col("split") != TEST), F.col("split")
     tiers = known.groupBy("tier").agg(
         F.count("*").alias("n_rows"),
@@ -64,15 +64,13 @@ def fit_tiers(
     )
     tiers = tiers.where(F.isnotnull("train_mean") & (F.col("validates") | (not validated_only)))
 
-    def fit_one(job: tuple) -> TierModel:
-        tier, settings = job
+    def fit_one(tier: Row, settings: Boosting) -> TierModel:
         examples = _examples(known.where(F.col("tier") == tier.tier), tier.n_rows)
         trees = _learner(settings, tier.validates).fit(examples)
         return TierModel(tier.tier, settings, tier.train_mean, trees)
 
-    jobs = [(tier, settings) for tier in sorted(tiers.collect()) for settings in candidates]
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(fit_one), jobs))
+    fits = [partial(fit_one, tier, each) for tier in sorted(tiers.collect()) for each in candidates]
+    return together(spark, *fits)
 
 
 def predict_tiers(models: Sequence[TierModel], rows: DataFrame) -> DataFrame:

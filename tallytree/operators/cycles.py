@@ -43,19 +43,19 @@ def _lowest_ranks(edges: DataFrame, seed: int) -> DataFrame:
     )
     nodes = arcs.selectExpr("side", "explode(array(source, node)) AS node").distinct()
     rank = F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), F.col("node").alias("name"))
-    state, changed = nodes.withColumn("lowest", rank), True
-    while changed:
+
+    def spread(state: DataFrame) -> tuple[DataFrame, bool]:
         # Also asking the lowest node known so far lets a rank jump along chains.
         asked = stack([arcs, state.selectExpr("side", "lowest.name AS source", "node")])
-        offers = asked.join(state.selectExpr("side", "node AS source", "lowest"), ["side", "source"])
-        merged = (
-            stack([offers.drop("source"), state.withColumn("before", F.col("lowest"))])
-            .groupBy("side", "node")
-            .agg(F.min("lowest").alias("lowest"), F.min("before").alias("before"))
-        )
-        state, step = measured(materialize, merged, changed=F.count_if(F.expr("lowest != before")))
-        changed = step["changed"]
-    return state.groupBy("node").pivot("side", ["upstream", "downstream"]).agg(F.min("lowest.name"))
+        known = state.selectExpr("side", "node AS source", "lowest")
+        own = state.withColumn("before", F.col("lowest"))
+        offers = stack([asked.join(known, ["side", "source"]), own]).groupBy("side", "node")
+        merged = offers.agg(F.min("lowest").alias("lowest"), F.min("before").alias("before"))
+        merged, found = measured(materialize, merged, changed=F.expr("count_if(lowest != before)"))
+        return merged, not found["changed"]
+
+    sides = iterate(nodes.withColumn("lowest", rank), spread).groupBy("node")
+    return sides.pivot("side", ["upstream", "downstream"]).agg(F.min("lowest.name"))
 
 
 def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,7 @@
 """Forecasts delivered by label: the trees that they form, and the rows that cannot be used."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,9 +81,10 @@ def observed_series(delivered: DataFrame) -> DataFrame:
     return delivered.where("depth IS NOT NULL AND size(history) > 0").drop("incomplete", "n_rows")
 
 
-def usable_series(delivered: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:
-    """The observed series whose ancestors are observed too: the nodes that get reconciled."""
-    return connected(observed_series(delivered), tree)
+def rejected_levels(delivered: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:
+    """The series that are not reconciled at all, with the number of rows they delivered."""
+    unusable = _with_usable_flag(delivered, tree).where("NOT is_usable")
+    return unusable.select(*tree.node_key, "n_rows")
 
 
 def rejected_rows(delivered: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:
@@ -143,7 +145,8 @@ def label_hierarchy(forecasts: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:
 
 
 def _with_usable_flag(delivered: DataFrame, tree: Tree) -> DataFrame:
-    parents = usable_series(delivered, tree).where(F.col("depth") < tree.height)
+    """Add `is_usable`: whether a series and all its ancestors are observed."""
+    parents = connected(observed_series(delivered), replace(tree, height=tree.height - 1))
     parents = parents.selectExpr(*tree.keys, f"{tree.node} AS parent", "true AS has_parent")
     is_usable = F.expr("size(history) > 0 AND (depth <=> 0 OR has_parent IS NOT NULL)")
     return delivered.join(parents, tree.parent_key, "left").withColumn("is_usable", is_usable)

@@ -19,7 +19,6 @@ from tallytree.operators.sweep import sweep
 from tallytree.reconcile.proportions import divide_by_forecasts
 from tallytree.reconcile.rules import bottom_up, least_squares, remaining_variance
 from tallytree.sources.outputs import Outputs
-from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
 __all__ = [
@@ -66,13 +65,14 @@ def deep_tree_ols(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     links, forecasts = _links(spark, data_dir), _forecasts(spark, data_dir)
     nodes, tree = rooted_nodes(links)
-    named = materialize(forecasts.groupBy("node").agg(F.count("*").alias("n_rows")))
-    outputs = Outputs(spark, output_dir)
-    outputs.report("nodes_left_out", left_out(links, nodes))
-    outputs.report("nodes_without_forecasts", nodes.join(named, "node", "left_anti"))
-    outputs.report("forecasts_without_node", named.join(nodes, "node", "left_anti"))
     series = aligned_nodes(nodes, forecasts, base=F.sum(finite("yhat")))
-    solved = sweep(series, tree, bottom_up("bottom_up") + least_squares("reconciled"))
+    named = forecasts.groupBy("node").agg(F.count("*").alias("n_rows"))
+    solved = Outputs(spark, output_dir).beside_reports(
+        lambda: sweep(series, tree, bottom_up("bottom_up") + least_squares("reconciled")),
+        nodes_left_out=left_out(links, series),
+        nodes_without_forecasts=series.join(named, "node", "left_anti").select(nodes.columns),
+        forecasts_without_node=named.join(series, "node", "left_anti"),
+    )
     return to_cells(solved, "node", "ts", "base", "bottom_up", "reconciled")
 
 

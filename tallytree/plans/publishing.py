@@ -39,10 +39,12 @@ def publish_reconciled(
     run leaves the earlier table in place. Rows left out go to `rejected_rows`, with the reason.
     """
     delivered, outputs = read_deliveries(spark, data_dir), Outputs(spark, output_dir)
-    outputs.report("rejected_rows", rejected_rows(delivered))
     series = observed_series(delivered).withColumns({"w": error_variance(), "tier": tier_name()})
     described = ["tier", "unit_sales", "base", "is_filled"]
-    cells = grid_cells(series, PLAN_TREE, THREE_METHODS, [*described, *METHODS])
+    cells = outputs.beside_reports(
+        lambda: grid_cells(series, PLAN_TREE, THREE_METHODS, [*described, *METHODS]),
+        rejected_rows=rejected_rows(delivered),
+    )
     rows = cells.unpivot([*CELL_KEY, *described], list(METHODS), "method", "reconciled")
     rows = rows.select(*CELL_KEY, "method", "tier", "unit_sales", "base", "reconciled", "is_filled")
 
@@ -87,14 +89,15 @@ def reconcile_revised_dates(
     inputs, plan_date = Inputs(spark, data_dir), DAILY_TREE.keys
     forecasts = inputs.read("team_forecasts")
     table = Outputs(spark, output_dir).table("daily_reconciled", by_period(period))
-    if not table.exists():
-        delivered = forecasts.withColumn("is_revised", F.lit(False))
-        table.overwrite(reconcile_each_date(delivered, "is_revised"))
-
     winners = materialize(latest_revisions(inputs.read("forecast_revisions")))
     touched = winners.select(*plan_date).distinct()
     affected = unrevised(salted_join(forecasts, touched, plan_date, ["level"], "left_semi"))
     cells = apply_revisions(affected, winners).withColumn("is_revised", F.isnotnull("revision_id"))
-    rows = materialize(reconcile_each_date(cells, "is_revised"))
+
+    def load_first_time() -> None:
+        if not table.exists():
+            table.overwrite(reconcile_each_date(forecasts).withColumn("is_revised", F.lit(False)))
+
+    rows, _ = together(spark, lambda: reconcile_each_date(cells, "is_revised"), load_first_time)
     table.replace(touched, rows)
     return rows

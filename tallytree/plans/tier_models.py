@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,5 +95,7 @@ def _model_input(
 
 
 def _save(models: Sequence[TierModel], outputs: Outputs) -> None:
-    for model in models:
+    def save(model: TierModel) -> None:
         model.trees.write().overwrite().save(outputs.path("tier_models", model.tier))
+
+    together(outputs.spark, *(partial(save, model) for model in models))

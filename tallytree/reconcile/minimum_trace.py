@@ -72,6 +72,8 @@ def _subtract_mix(solved: DataFrame, mixes: DataFrame, tree: Tree) -> DataFrame:
     block_key, kept = [*tree.keys, "block"], [*tree.node_key, "days", "base"]
 
     def subtract(block: pd.DataFrame, mix: pd.DataFrame) -> pd.DataFrame:
+        if block.empty:
+            return pd.DataFrame()
         errors = np.stack(block["wls_error"])
         correction = errors @ mix["mix"].iloc[0].reshape(errors.shape[1], -1)
         return block[kept].assign(reconciled=list(np.stack(block["wls"]) - correction))

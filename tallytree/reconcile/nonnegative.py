@@ -22,10 +22,13 @@ def nonnegative_least_squares(series: DataFrame, tree: Tree, variance: str = EQU
         "reconciled": "greatest(reconciled, 0)",
     }
     is_open = (F.col("n_children") == 0) & (F.array_min("reconciled") < 0)
-    nodes = with_child_count(series, tree)
-    nodes = checkpoint(nodes.withColumn("is_free", F.expr("array_repeat(true, size(base))")))
-    while True:
+
+    def solve_and_pin(nodes: DataFrame) -> tuple[DataFrame, bool]:
         solved = sweep(nodes.drop("reconciled"), tree, rule).withColumn("is_open", is_open)
-        nodes, found = measured(checkpoint, with_formulas(solved, pinning), open=F.count_if("is_open"))
-        if not found["open"]:
-            return nodes.select(*series.columns, "reconciled")
+        pinned = with_formulas(solved, pinning)
+        pinned, found = measured(checkpoint, pinned, open=F.count_if("is_open"))
+        return pinned, not found["open"]
+
+    all_free = F.expr("array_repeat(true, size(base))")
+    nodes = checkpoint(with_child_count(series, tree).withColumn("is_free", all_free))
+    return iterate(nodes, solve_and_pin).select(*series.columns, "reconciled")

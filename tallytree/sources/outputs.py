@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Callable
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
+from tallytree.parallel import together
 from tallytree.sources.csv_files import read_options, schema_text, write_csv
 from tallytree.sources.files import Files, child
 from tallytree.sources.scratch import new_folder
@@ -15,6 +17,8 @@ from tallytree.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 _STAGE_MARKER = "_stage.json"
 
 
@@ -46,6 +50,11 @@ class Outputs:
         observed.write.mode("overwrite").parquet(self.path(name))
         log.info("%s: %d rows in %s", name, counted.get["rows"], self.path(name))
 
+    def beside_reports(self, main: Callable[[], Result], **reports: DataFrame) -> Result:
+        """Write reports while the job's main step runs, and return that step's result."""
+        writes = [partial(self.report, name, rows) for name, rows in reports.items()]
+        return together(self.spark, main, *writes)[0]
+
     def table(self, name: str, partition: dict[str, Column] | None = None) -> StoredTable:
         """A table that later runs change instead of rebuilding."""
         return StoredTable(self.spark, self.path(name), partition)

@@ -85,9 +85,6 @@ ALIASES = {
     "team_forecasts": "forecasts",
 }
 
-# Columns that a single CSV file may leave out, as SQL: it is one plan, and its lines have an order.
-IMPLIED_BY_SINGLE_FILE = {"plan_id": "0L", "line_no": "monotonically_increasing_id()"}
-
 # Stored types that are accepted in place of a declared type, and cast to it.
 NARROWER_TYPES = {
     "int": ("tinyint", "smallint"),

@@ -1,4 +1,7 @@
-"""Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+"""Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+Storing a table there cuts its lineage, and the table outlives any executor.
+"""
 
 import tempfile
 import uuid
@@ -12,47 +15,32 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallytree.errors import ConfigurationError
 from tallytree.sources.files import Files, child
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The paths that this module has made in the innermost scope.
+_made: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder. Only a local session that has none gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallytree-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ConfigurationError("Set spark.checkpoint.dir to a folder all executors share")
+        folder = tempfile.mkdtemp(prefix="tallytree-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the innermost scratch scope, or else in the shared folder."""
-    return child(_scope.get() or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's intermediate tables in a new folder, and remove that folder at the end.
-
-    DataFrames that read those tables cannot be used afterwards.
-    """
-    folder = new_folder(spark, "scope")
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        system, location = Files(spark).resolve(folder)
-        system.delete(location, True)
+    """An unused path in the shared folder."""
+    return _remember(child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, write them to scratch space and return them read back.
+    """Compute rows once and store them as Parquet.
 
-    This cuts the lineage and outlives any executor. Unlike a checkpoint, the Parquet copy can be
-    pruned and has a true size, which Spark checks before it broadcasts a join side.
+    Readers can prune the copy, and it has a true size, which Spark checks before a broadcast.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
@@ -61,11 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, as a checkpoint, which is much faster for few rows of long arrays."""
-    spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute rows once and store them as a checkpoint, which is faster for rows of long arrays."""
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    _remember(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def measured(
@@ -75,3 +63,52 @@ def measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return store(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends; they cannot be read later."""
+    with _tracking() as made:
+        try:
+            yield
+        finally:
+            _remove(spark, made, keep=0)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], tuple[DataFrame, bool]]) -> DataFrame:
+    """Repeat a step that stores the next state last, and says whether it is the final one.
+
+    Earlier states and the steps' other scratch tables are removed along the way.
+    """
+    with _tracking() as made:
+        is_final = False
+        while not is_final:
+            state, is_final = step(state)
+            _remove(state.sparkSession, made, keep=1)
+    return state
+
+
+@contextmanager
+def _tracking() -> Iterator[list[str]]:
+    """List the paths made in the block, and hand those that remain to the enclosing one."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        for path in made:
+            _remember(path)
+
+
+def _remove(spark: SparkSession, made: list[str], keep: int) -> None:
+    files = Files(spark)
+    while len(made) > keep:
+        system, location = files.resolve(made.pop(0))
+        system.delete(location, True)
+
+
+def _remember(path: str) -> str:
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path

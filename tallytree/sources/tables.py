@@ -9,7 +9,7 @@ from tallytree.errors import InputError
 from tallytree.functions.numbers import quoted
 from tallytree.sources.csv_files import read_csv, read_options, schema_text
 from tallytree.sources.files import Files, child
-from tallytree.sources.schemas import ALIASES, IMPLIED_BY_SINGLE_FILE, NARROWER_TYPES, SCHEMAS
+from tallytree.sources.schemas import ALIASES, NARROWER_TYPES, SCHEMAS
 
 
 class Inputs:
@@ -37,9 +37,12 @@ class Inputs:
         if path.endswith(".parquet"):
             return conform(self.spark.read.parquet(path), required, path)
         rows = read_csv(self.spark, path, declared)
-        implied = (required.keys() & IMPLIED_BY_SINGLE_FILE.keys()) - set(rows.columns)
-        if implied and len(rows.inputFiles()) == 1:
-            rows = rows.withColumns({c: F.expr(IMPLIED_BY_SINGLE_FILE[c]) for c in implied})
+        absent = required.keys() - set(rows.columns)
+        # Forecasts saved without a plan are one plan, and the lines of one file have an order.
+        if "plan_id" in absent:
+            rows = rows.withColumn("plan_id", F.lit(0))
+        if "line_no" in absent and len(rows.inputFiles()) == 1:
+            rows = rows.withColumn("line_no", F.monotonically_increasing_id())
         return conform(rows, required, path)
 
     def stream(
