@@ -5,7 +5,7 @@ every element, and one that does not is evaluated once for the series.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -25,20 +25,30 @@ def names_in(formula: str) -> set[str]:
     return set(_NAME.findall(formula))
 
 
-def with_formulas(
-    rows: DataFrame, formulas: Mapping[str, str], axis: str | None = None
-) -> DataFrame:
-    """Add or replace columns. `axis` names a vector that is never null, if others can be."""
-    vectors = set(vector_columns(rows))
+def elementwise(formula: str, vectors: Collection[str]) -> Column:
+    """A formula for each element of the named vectors, of which some may be null; once for none.
+
+    The vectors are arguments of the loop. Were they indexed inside it, the optimizer could move
+    their whole computation in there, to be repeated for every element.
+    """
+    names = sorted(vectors)
+    padded = [f"coalesce({name}, array())" for name in names]
+    if not names:
+        return F.expr(formula)
+    if len(names) == 1:
+        return F.expr(f"transform({names[0]}, {names[0]} -> {formula})")
+    if len(names) == 2:
+        return F.expr(f"zip_with({', '.join(padded)}, ({', '.join(names)}) -> {formula})")
+    fields = {name: f"_cell.`{position}`" for position, name in enumerate(names)}
+    element = _NAME.sub(lambda word: fields.get(word[0], word[0]), formula)
+    return F.expr(f"transform(arrays_zip({', '.join(padded)}), _cell -> {element})")
 
-    def lifted(formula: str) -> Column:
-        used = names_in(formula) & vectors
-        if not used:
-            return F.expr(formula)
-        element = _NAME.sub(lambda name: name[0] + ("[_i]" if name[0] in used else ""), formula)
-        return F.expr(f"transform({axis or min(used)}, (_, _i) -> {element})")
 
-    return rows.withColumns({name: lifted(formula) for name, formula in formulas.items()})
+def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns."""
+    vectors = set(vector_columns(rows))
+    columns = {name: elementwise(sql, names_in(sql) & vectors) for name, sql in formulas.items()}
+    return rows.withColumns(columns)
 
 
 def vector_sum(vector: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.operators.joins import stack
-from tallytree.sources.scratch import materialize, measured
+from tallytree.sources.scratch import iterate, materialize, measured
 
 # At most this many undecided edges are finished in a single task.
 EDGES_PER_TASK = 100_000

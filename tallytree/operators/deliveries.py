@@ -34,10 +34,9 @@ def placed(rows: DataFrame) -> DataFrame:
 
 
 def forecast_series(forecasts: DataFrame, *carried: str) -> DataFrame:
-    """Store the well-formed series packed, with their finite forecasts and without actuals."""
+    """The series packed and placed, with their finite forecasts and without actuals."""
     rows = forecasts.where(is_finite("predictions")).withColumnRenamed("predictions", "base")
-    series = placed(pack(rows, PLAN_TREE.node_key, ["date", "base", *carried]))
-    return checkpoint(series).where("depth IS NOT NULL")
+    return placed(pack(rows, PLAN_TREE.node_key, ["date", "base", *carried]))
 
 
 def delivered_series(forecasts: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:

@@ -21,8 +21,8 @@ def mentions(declared: DataFrame) -> DataFrame:
 
 def parent_links(declared: DataFrame) -> DataFrame:
     """Store every named node with `n_parents`, and with one of those as `parent`."""
-    links = mentions(declared).groupBy("node")
-    return materialize(links.agg(F.min("parent").alias("parent"), F.count("parent").alias("n_parents")))
+    parents = {"parent": F.min("parent"), "n_parents": F.count("parent")}
+    return materialize(mentions(declared).groupBy("node").agg(*named(parents)))
 
 
 def rooted_nodes(links: DataFrame, paths: bool = False) -> tuple[DataFrame, Tree]:

@@ -23,11 +23,12 @@ FEATURES = ("class", "onpromotion", "perishable", *DAY_COVARIATES, *LAGS)
 def with_row_lags(panel: DataFrame, within: Sequence[str] = ("level", "split")) -> DataFrame:
     """Add the sales of earlier rows. They reach across gaps, and restart in each group."""
     series = Window.partitionBy(*within).orderBy("date")
-    return panel.withColumns({name: F.lag("unit_sales", k).over(series) for name, k in LAGS.items()})
+    lags = {name: F.lag("unit_sales", rows).over(series) for name, rows in LAGS.items()}
+    return panel.withColumns(lags)
 
 
 def with_day_lags(panel: DataFrame, days: Sequence[int] = tuple(LAGS.values())) -> DataFrame:
-    """Add `sales_Nd`, the sales N days earlier: 0 on an unsold day, null before the series began."""
+    """Add `sales_Nd`, the sales N days earlier: 0 on an unsold day, null before the first one."""
     day = F.unix_date("date")
     series = Window.partitionBy("level").orderBy(day)
     age = day - F.min(day).over(series)

@@ -56,6 +56,11 @@ def history_mean(value: RowValue, through: date | None = None) -> Column:
     return F.try_divide(history_sum(value, through), F.size(history_through(through)))
 
 
+def sales_through(last: date) -> Column:
+    """A series' actuals added up to a date, from which its historical share follows."""
+    return history_sum(lambda row: row["unit_sales"], last)
+
+
 def error_variance(through: date | None = None) -> Column:
     """A series' WLS weight: its mean squared error, floored, and 1 without any history."""
     return as_variance(history_mean(lambda row: squared(row_error(row)), through))

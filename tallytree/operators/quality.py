@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.numbers import finite, is_finite
+from tallytree.functions.numbers import finite_sql, is_finite
+from tallytree.operators.bitsets import count_members, to_bitsets
 from tallytree.operators.joins import stack
+from tallytree.operators.preparation import having
 from tallytree.operators.uploads import SALES_KEY
-from tallytree.sources.scratch import materialize
 
-# Per rule, the SQL for how many rows of a tally break it. A tally covers one date, store or item.
+# Each rule's count, from the figures that `rule_violations` gathers.
 _RULES = {
-    "null_date": "if(by_date AND date IS NULL, n, 0)",
-    "null_store": "if(by_store_nbr AND store_nbr IS NULL, n, 0)",
-    "null_item": "if(by_item_nbr AND item_nbr IS NULL, n, 0)",
-    "missing_units": "if(by_date, n_missing, 0)",
-    "negative_units": "if(by_date, n_negative, 0)",
-    "unknown_item": "if(item_nbr IS NOT NULL AND has_class IS NULL, n, 0)",
-    "unknown_store": "if(store_nbr IS NOT NULL AND is_listed IS NULL, n, 0)",
-    "no_class": "if(NOT has_class, n, 0)",
-    "no_oil_price": "if(date IS NOT NULL AND is_priced IS NULL, n, 0)",
-    "repeated_id": "if(by_date, n_resent, 0)",
-    "repeated_key": "if(by_date, n_further, 0)",
+    "null_date": "all_rows - dated",
+    "null_store": "all_rows - with_store",
+    "null_item": "all_rows - with_item",
+    "missing_units": "all_rows - with_units",
+    "negative_units": "returns",
+    "unknown_item": "with_item - listed_items",
+    "unknown_store": "with_store - listed_stores",
+    "no_class": "classless",
+    "no_oil_price": "dated - priced",
+    "repeated_id": "all_rows - ids",
+    "repeated_key": "with_key - keys",
 }
 
 
@@ -29,32 +30,36 @@ def rule_violations(
 ) -> DataFrame:
     """One row per rule, with the number and share of sales rows that break it.
 
-    The sales are read once and tallied per date, per store and per item, so only the tallies meet
-    the lookup tables. Rows with the same id are taken to be copies of each other.
+    Every figure reads only the columns it needs, and only counts per key meet the lookup tables.
     """
-    priced = oil.where(is_finite("dcoilwtico")).selectExpr("date", "true AS is_priced")
-    tallies = (
-        materialize(_tallies(sales))
-        .join(products.selectExpr("item_nbr", "class IS NOT NULL AS has_class"), "item_nbr", "left")
-        .join(stores.selectExpr("store_nbr", "true AS is_listed"), "store_nbr", "left")
-        .join(priced, "date", "left")
-    )
-    counts = [f"coalesce(sum({count}), 0) AS {rule}" for rule, count in _RULES.items()]
-    totals = tallies.selectExpr("sum(if(by_date, n, 0)) AS all_rows", *counts)
-    rules = totals.unpivot("all_rows", list(_RULES), "rule", "n_rows")
-    return rules.selectExpr("rule", "n_rows", "try_divide(n_rows, all_rows) AS share")
-
-
-def _tallies(sales: DataFrame) -> DataFrame:
-    amount = finite("unit_sales")
-    keys = sales.groupBy(*SALES_KEY).agg(
-        F.count("*").alias("n"),
-        F.count_if(amount.isNull()).alias("n_missing"),
-        F.count_if(amount < 0).alias("n_negative"),
-        (F.count("*") - F.count_distinct("id")).alias("n_resent"),
-    )
-    is_whole = " AND ".join(f"{key} IS NOT NULL" for key in SALES_KEY)
-    keys = keys.withColumn("n_further", F.expr(f"if({is_whole}, n - 1, 0)"))
-    counts = [F.sum(name).alias(name) for name in keys.columns if name not in SALES_KEY]
-    flags = [(F.grouping(key) == 0).alias(f"by_{key}") for key in SALES_KEY]
-    return keys.groupingSets([[key] for key in SALES_KEY], *SALES_KEY).agg(*flags, *counts)
+
+    def listed(key: str, lookup: DataFrame, *figures: str) -> DataFrame:
+        return sales.groupBy(key).count().join(lookup, key).selectExpr(*figures)
+
+    amount, keyed = finite_sql("unit_sales"), having(sales, *SALES_KEY)
+    parts = [
+        sales.selectExpr(
+            "count(*) AS all_rows",
+            "count(date) AS dated",
+            "count(store_nbr) AS with_store",
+            "count(item_nbr) AS with_item",
+            "count(date, store_nbr, item_nbr) AS with_key",
+            f"count({amount}) AS with_units",
+            f"count_if({amount} < 0) AS returns",
+        ),
+        listed(
+            "item_nbr",
+            products,
+            "sum(count) AS listed_items",
+            "sum(count) FILTER (WHERE class IS NULL) AS classless",
+        ),
+        listed("store_nbr", stores, "sum(count) AS listed_stores"),
+        listed("date", oil.where(is_finite("dcoilwtico")), "sum(count) AS priced"),
+        count_members(to_bitsets(sales, [], "id"), "ids"),
+        count_members(to_bitsets(keyed, ["store_nbr", "item_nbr"], "unix_date(date)"), "keys"),
+    ]
+    figures = stack(parts)
+    figures = figures.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in figures.columns))
+    counts = ", ".join(f"'{rule}', {count}" for rule, count in _RULES.items())
+    rules = figures.selectExpr("all_rows", f"explode(map({counts})) AS (rule, n_rows)")
+    return rules.select("rule", "n_rows", F.try_divide("n_rows", "all_rows").alias("share"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallytree.functions.numbers import finite_sql, quoted
 from tallytree.functions.periods import hour_number, hour_start
 
-# Per grain: the SQL that numbers the period of a date, and that finds a numbered period's first day.
+# Per grain: SQL that numbers the period of a date, and that finds a numbered period's first day.
 _GRAINS = {
     "week": ("floor((unix_date(date) + 3) / 7)", "date_from_unix_date(int(period * 7 - 3))"),
     "month": ("(year(date) - 1970) * 12L + month(date) - 1", "add_months('1970-01-01', period)"),

@@ -47,7 +47,7 @@ def path_position(path: Sequence[str]) -> dict[str, Column]:
 def cross_up(
     rows: DataFrame, keys: Sequence[str], first: str, second: str, measures: Mapping[str, Column]
 ) -> DataFrame:
-    """Aggregate by two crossed groupings, by each alone and by neither; summed-over ones are null."""
+    """Aggregate by two crossed groupings, by each alone and by neither; the others are null."""
     sets = [[*keys, first, second], [*keys, first], [*keys, second], [*keys]]
     groups = having(rows, first, second).groupingSets(sets, *keys, first, second)
     return groups.agg(*named(measures))

@@ -8,13 +8,13 @@ A node's values may be single numbers or vectors with an element per date. With
 crosses each shuffle as one row, and whatever does not depend on the date is computed only once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.vectors import names_in, vector_columns, vector_sum, with_formulas
+from tallytree.functions.vectors import elementwise, names_in, vector_columns, vector_sum
 from tallytree.operators.joins import named, stack
 from tallytree.sources.scratch import checkpoint
 
@@ -57,6 +57,11 @@ class Rule:
     up: Mapping[str, str] = field(default_factory=dict)
     down: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def results(self) -> list[str]:
+        """The columns that a sweep adds."""
+        return [name for name in {**self.up, **self.down} if not name.startswith("_")]
+
     def __add__(self, other: "Rule") -> "Rule":
         return Rule({**self.up, **other.up}, {**self.down, **other.down})
 
@@ -114,10 +119,11 @@ class _Passes:
         self.tree, self.rule = tree, rule
         uses = {name: names_in(formula) for name, formula in {**rule.up, **rule.down}.items()}
         used = set().union(*uses.values())
-        self.result = list(dict.fromkeys(nodes.columns + [n for n in uses if n[0] != "_"]))
-        self.handed = [name for name in rule.down if at_parent(name) in used]
-        self.vectors = set(vector_columns(nodes)) & used
-        self.axis = min(self.vectors, default=None)
+        self.result = list(dict.fromkeys(nodes.columns + rule.results))
+        self.handed_down = [name for name in rule.down if at_parent(name) in used]
+        self.input_vectors = [name for name in vector_columns(nodes) if name in used]
+        # Whatever depends on a vector, however indirectly, is one too.
+        self.vectors = set(self.input_vectors)
         for _ in uses:
             for name in [name for name in uses if uses[name] & self.vectors]:
                 self.vectors |= {name, children_sum(name), at_parent(name)}
@@ -127,27 +133,37 @@ class _Passes:
             children_sum(name): vector_sum(name) if name in self.vectors else F.sum(name)
             for name in self.rule.up
         }
-        parent = F.col("parent").alias(self.tree.node)
-        done = [with_formulas(self._with_nulls(tiers[-1], list(sums)), self.rule.up, self.axis)]
+        parent, aggregates = F.col("parent").alias(self.tree.node), named(sums)
+        done = [self._evaluate(tiers[-1], self.rule.up, absent=list(sums))]
         for tier in reversed(tiers[:-1]):
-            below = done[0].groupBy(*self.tree.keys, parent).agg(*named(sums))
-            joined = tier.join(below.hint("shuffle_hash"), self.tree.node_key, "left")
-            done.insert(0, checkpoint(with_formulas(joined, self.rule.up, self.axis)))
+            below = done[0].groupBy(*self.tree.keys, parent).agg(*aggregates)
+            # Both sides have one row per node, so a broadcast would only add a step.
+            joined = tier.join(below.hint("merge"), self.tree.node_key, "left")
+            done.insert(0, checkpoint(self._evaluate(joined, self.rule.up)))
         return done
 
     def down(self, tiers: list[DataFrame]) -> list[DataFrame]:
-        kept = list(dict.fromkeys(self.result + self.handed))
-        handed = [f"{name} AS {at_parent(name)}" for name in self.handed]
-        roots = self._with_nulls(tiers[0], [at_parent(name) for name in self.handed])
-        done = [with_formulas(roots, self.rule.down, self.axis)]
-        for tier in tiers[1:]:
-            parents = done[-1].selectExpr(*self.tree.keys, f"{self.tree.node} AS parent", *handed)
-            joined = tier.join(parents, self.tree.parent_key)
-            solved = with_formulas(joined, self.rule.down, self.axis).selectExpr(*kept)
+        kept = list(dict.fromkeys(self.result + self.handed_down))
+        handed = {at_parent(name): f"{name} AS {at_parent(name)}" for name in self.handed_down}
+        as_parent = [*self.tree.keys, f"{self.tree.node} AS parent", *handed.values()]
+        done = [self._evaluate(tiers[0], self.rule.down, absent=list(handed))]
+        for depth, tier in enumerate(tiers[1:], 1):
+            joined = tier.join(done[-1].selectExpr(*as_parent), self.tree.parent_key)
+            solved = self._evaluate(joined, self.rule.down).selectExpr(*kept)
             # The last two tiers are cheaper to evaluate where they are used than to store.
-            done.append(checkpoint(solved) if len(done) < self.tree.height - 1 else solved)
+            done.append(checkpoint(solved) if depth < self.tree.height - 1 else solved)
         return done
 
-    def _with_nulls(self, tier: DataFrame, names: list[str]) -> DataFrame:
-        kinds = {name: "array<double>" if name in self.vectors else "double" for name in names}
-        return tier.selectExpr("*", *(f"CAST(NULL AS {kinds[name]}) AS {name}" for name in names))
+    def _evaluate(
+        self, tier: DataFrame, formulas: Mapping[str, str], absent: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the formulas' columns to a tier whose `absent` columns are null throughout."""
+        if absent:
+            tier = tier.selectExpr("*", *(f"double(NULL) AS {name}" for name in absent))
+        columns, present = {}, set(vector_columns(tier))
+        for name, formula in formulas.items():
+            vectors = names_in(formula) & present
+            if name in self.vectors and not vectors:
+                vectors = self.input_vectors[:1]
+            columns[name] = elementwise(formula, vectors)
+        return tier.withColumns(columns)

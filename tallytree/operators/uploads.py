@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import finite_sum
+from tallytree.operators.joins import named
 from tallytree.operators.preparation import having
 
 SALES_KEY = ("date", "store_nbr", "item_nbr")
@@ -81,12 +82,9 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 def booked_sales(sales: DataFrame) -> DataFrame:
     """Bookings as the table that uploads correct: one untouched row per date, store and item."""
-    return (
-        having(sales, *SALES_KEY)
-        .groupBy(*SALES_KEY)
-        .agg(finite_sum("unit_sales").alias("unit_sales"), F.max("onpromotion").alias("onpromotion"))
-        .withColumns({"outcome": F.lit("kept"), "line_id": F.lit(None).cast("long")})
-    )
+    values = {"unit_sales": finite_sum("unit_sales"), "onpromotion": F.max("onpromotion")}
+    booked = having(sales, *SALES_KEY).groupBy(*SALES_KEY).agg(*named(values))
+    return booked.withColumns({"outcome": F.lit("kept"), "line_id": F.lit(None).cast("long")})
 
 
 def apply_lines(stored: DataFrame, latest: DataFrame) -> DataFrame:

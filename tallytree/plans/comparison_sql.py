@@ -1,6 +1,10 @@
 """What the comparison jobs return, in DuckDB's SQL."""
 
 from tallytree.plans.shared_sql import (
+    LEAF_SHARES,
+    LEAF_SUMS,
+    MIDDLE_OUT_VALUE,
+    OWN_CLASS,
     PLAN_GRID,
     TIER,
     finite_sum,
@@ -48,6 +52,19 @@ def _mean_forecast_board(tree: str, sales: str) -> str:
     """
 
 
+def _later_scores(source: str, methods: dict[str, str]) -> str:
+    return f"""
+    SELECT plan_id, method, tier, count(*) AS n_rows, sqrt(avg((unit_sales - value) ** 2)) AS rmse,
+        avg(abs(unit_sales - value)) AS mae, count(*) FILTER (value < -1e-6) AS n_negative
+    FROM (
+        SELECT plan_id, unnest({list(methods)}) AS method, {TIER} AS tier, unit_sales,
+            unnest([{", ".join(methods.values())}]) AS value
+        FROM {source} WHERE NOT is_filled AND date > '2017-07-31'
+    )
+    GROUP BY ALL
+    """
+
+
 _PRODUCT_SALES = "SELECT * FROM daily_sales JOIN products USING (item_nbr)"
 _MONTHLY_SHIPMENTS = """
     SELECT p_type, date_trunc('month', l_shipdate)::DATE AS date, l_quantity AS unit_sales,
@@ -83,18 +100,26 @@ HELD_OUT_SCORES = query(
     PLAN_GRID,
     three_methods("plan_id"),
     least_squares("fair", "solved", "plan_id, date", "past_w"),
+    _later_scores("with_fair", {"base": "base", "BU": "bu", "OLS": "ols", "WLSV": "fair"}),
+)
+
+SINGLE_TIER_SCORES = query(
+    PLAN_GRID,
+    three_methods("plan_id"),
+    LEAF_SUMS,
+    LEAF_SHARES,
     f"""
-    forecasts AS (
-        SELECT plan_id, unnest(['base', 'BU', 'OLS', 'WLSV']) AS method, {TIER} AS tier, unit_sales,
-            unnest([base, bu, ols, fair]) AS value
-        FROM with_fair WHERE NOT is_filled AND date > '2017-07-31'
+    shares AS (
+        SELECT plan_id, node AS level, sum(part) AS share
+        FROM leaf_shares JOIN leaf_sums USING (plan_id, leaf) GROUP BY ALL
+    ),
+    divided AS (
+        SELECT *, {MIDDLE_OUT_VALUE} AS mo,
+            share * sum(base) FILTER (depth = 0) OVER (PARTITION BY plan_id, date) AS td
+        FROM solved JOIN shares USING (plan_id, level) {OWN_CLASS}
     )
     """,
-    """
-    SELECT plan_id, method, tier, count(*) AS n_rows, sqrt(avg((unit_sales - value) ** 2)) AS rmse,
-        avg(abs(unit_sales - value)) AS mae, count(*) FILTER (value < -1e-6) AS n_negative
-    FROM forecasts GROUP BY ALL
-    """,
+    _later_scores("divided", {"base": "base", "BU": "bu", "MO": "mo", "TD": "td"}),
 )
 
 BEST_METHODS = query(

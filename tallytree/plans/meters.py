@@ -7,7 +7,7 @@ column for every node of that tree.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytree.functions.numbers import or_zero, root_mean_square
+from tallytree.functions.numbers import root_mean_square, true_share
 from tallytree.functions.periods import hour_start
 from tallytree.models.changepoints import PRIOR_SCALE, fit_bending_curves, slope_changes, with_bands
 from tallytree.models.seasonal import (
@@ -38,6 +38,7 @@ __all__ = [
     "forecast_hourly_tree",
     "backtest_hourly_tree",
     "fit_changepoint_trends",
+    "backtest_changepoint_trends",
 ]
 
 SITE = ("site_id",)
@@ -140,10 +141,7 @@ def backtest_hourly_tree(
     """Hold out every site's last hours, and score base, bottom-up and OLS forecasts per depth."""
     readings, tree = _read(spark, data_dir, tree_file)
     spanned = materialize(with_span(hourly_sums(readings, SITE, tree.nodes), SITE, held_out=steps))
-    held_out = spanned.where("hour >= first_hour + n_hours")
-    actuals = to_long(held_out, [*SITE, "hour"], tree.nodes, "node", "unit_sales")
-    cells = _bases(spanned, tree, steps).join(actuals, [*SITE, "hour", "node"], "left")
-    cells = cells.withColumn("unit_sales", or_zero("unit_sales"))
+    cells = _with_actuals(_bases(spanned, tree, steps), spanned, tree)
     solved = _sweep_sites(cells, tree, bottom_up("bu") + least_squares("ols"))
     scores = [root_mean_square(error_of(m)).alias(f"{m}_rmse") for m in ("base", "bu", "ols")]
     return solved.groupBy(*SITE, "depth").agg(*scores)
@@ -175,6 +173,29 @@ def fit_changepoint_trends(
     return solved.select(*SITE, "node", "hour_start", *shown, "reconciled")
 
 
+def backtest_changepoint_trends(
+    spark: SparkSession,
+    data_dir: str,
+    tree_file: str | None = None,
+    steps: int = STEPS_AHEAD,
+    prior_scale: float = PRIOR_SCALE,
+    coverage: float = 0.8,
+) -> DataFrame:
+    """Hold out every site's last hours, and score the bending trends and their bands per depth.
+
+    `rmse` compares with `base_rmse` of the straight trends, and `covered` should near `coverage`.
+    """
+    readings, tree = _read(spark, data_dir, tree_file)
+    spanned = materialize(with_span(hourly_sums(readings, SITE, tree.nodes), SITE, held_out=steps))
+    models = fit_bending_curves(spanned, SITE, tree.nodes, prior_scale)
+    cells = _with_actuals(with_bands(hours_ahead(models, steps), coverage), spanned, tree)
+    return cells.groupBy(*SITE, tree.position()["depth"].alias("depth")).agg(
+        root_mean_square(error_of("yhat")).alias("rmse"),
+        true_share(F.expr("unit_sales BETWEEN lower AND upper")).alias("covered"),
+        F.avg(F.col("upper") - F.col("lower")).alias("band_width"),
+    )
+
+
 def _read(
     spark: SparkSession, data_dir: str, tree_file: str | None
 ) -> tuple[DataFrame, DeclaredTree]:
@@ -188,6 +209,12 @@ def _bases(spanned: DataFrame, tree: DeclaredTree, steps: int) -> DataFrame:
     return coming.select(*SITE, "node", "hour", Curve().value().alias("base"))
 
 
+def _with_actuals(cells: DataFrame, spanned: DataFrame, tree: DeclaredTree) -> DataFrame:
+    held_out = spanned.where("hour >= first_hour + n_hours")
+    actuals = to_long(held_out, [*SITE, "hour"], tree.nodes, "node", "unit_sales")
+    return cells.join(actuals, [*SITE, "hour", "node"], "left").fillna({"unit_sales": 0.0})
+
+
 def _sweep_sites(cells: DataFrame, tree: DeclaredTree, rule: Rule) -> DataFrame:
     placed = materialize(cells.withColumns(tree.position()))
     solved = sweep(placed, Tree((*SITE, "hour"), tree.height, node="node"), rule)

@@ -77,7 +77,7 @@ def deep_tree_ols(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def deep_tree_wls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the declared trees by the senders' variances, and give the variance that remains."""
+    """Reconcile the declared trees by the senders' variances, and give the remaining variance."""
     nodes, tree = rooted_nodes(_links(spark, data_dir))
     usable = is_finite("yhat") & (finite("error_var") > 0)
     base, variance = (F.sum(F.when(usable, F.col(name))) for name in ("yhat", "error_var"))

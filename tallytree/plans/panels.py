@@ -133,7 +133,7 @@ def refresh_panel_late_rows(
     inputs = Inputs(spark, data_dir)
     sales = inputs.read("daily_sales", "date", "item_nbr", "unit_sales", "received_at")
     products = inputs.read("products")
-    table = Outputs(spark, output_dir).table("panel", by_period(period))
+    table = Outputs(spark, output_dir).table("panel", by_period(period, gather=True))
     if not table.exists():
         first = sales_panel(sales.where(_received_before(str(first_load_before))), products, family)
         first = first.selectExpr("*", "unit_sales AS previous_sales", "int(NULL) AS refresh")

@@ -18,13 +18,14 @@ from tallytree.operators.grid import grid_cells
 from tallytree.operators.histories import error_variance
 from tallytree.operators.joins import salted_join
 from tallytree.operators.revisions import apply_revisions, latest_revisions, unrevised
+from tallytree.parallel import together
 from tallytree.plans.deliveries import read_deliveries
 from tallytree.reconcile.backtest import METHODS, THREE_METHODS, require_coherent
 from tallytree.reconcile.daily import reconcile_each_date
 from tallytree.reconcile.rules import least_squares
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
-from tallytree.sources.stored_table import by_period
+from tallytree.sources.stored_table import Partitioning, by_period
 from tallytree.sources.tables import Inputs
 
 __all__ = ["publish_reconciled", "reconcile_future", "reconcile_revised_dates"]
@@ -45,14 +46,14 @@ def publish_reconciled(
         lambda: grid_cells(series, PLAN_TREE, THREE_METHODS, [*described, *METHODS]),
         rejected_rows=rejected_rows(delivered),
     )
-    rows = cells.unpivot([*CELL_KEY, *described], list(METHODS), "method", "reconciled")
+    rows = cells.unpivot([*CELL_KEY, *described], METHODS, "method", "reconciled")
     rows = rows.select(*CELL_KEY, "method", "tier", "unit_sales", "base", "reconciled", "is_filled")
 
     def check(written: DataFrame) -> None:
         placed = written.withColumns(label_position())
         require_coherent(placed, DAILY_TREE.per("method"), "reconciled")
 
-    table = outputs.table("reconciled", {"method": F.col("method")})
+    table = outputs.table("reconciled", Partitioning("method", F.col("method")))
     table.overwrite(rows, check)
     return table.read()
 

@@ -2,7 +2,10 @@
 
 from tallytree.plans.shared_sql import (
     DELIVERED,
+    LEAF_SHARES,
     LEAF_SUMS,
+    MIDDLE_OUT_VALUE,
+    OWN_CLASS,
     PLAN_GRID,
     connected,
     least_squares,
@@ -27,13 +30,7 @@ WEIGHTED_LEAST_SQUARES = query(
 TOP_DOWN = query(
     PLAN_GRID,
     LEAF_SUMS,
-    """
-    leaf_shares AS (
-        SELECT plan_id, level AS leaf,
-            coalesce(history / nullif(sum(history) OVER plan, 0), 1 / count(*) OVER plan) AS part
-        FROM leaves WINDOW plan AS (PARTITION BY plan_id)
-    )
-    """,
+    LEAF_SHARES,
     """
     SELECT plan_id, date, node AS level, sum(part) AS share, sum(part * base) AS reconciled
     FROM leaf_shares JOIN leaf_sums USING (plan_id, leaf) JOIN kept USING (plan_id)
@@ -43,16 +40,9 @@ TOP_DOWN = query(
 
 MIDDLE_OUT = query(
     PLAN_GRID,
-    """
-    SELECT plan_id, date, level, base, CASE depth
-        WHEN 0 THEN coalesce(sum(base) FILTER (depth = 1) OVER (PARTITION BY plan_id, date), base)
-        WHEN 1 THEN base
-        ELSE sum(base) FILTER (depth = 1) OVER own * coalesce(
-            history / nullif(sum(history) FILTER (depth = 2) OVER own, 0),
-            1 / count(*) FILTER (depth = 2) OVER own
-        ) END AS reconciled
-    FROM grid WHERE date > '2017-07-31'
-    WINDOW own AS (PARTITION BY plan_id, date, split_part(level, '-', 1))
+    f"""
+    SELECT plan_id, date, level, base, {MIDDLE_OUT_VALUE} AS reconciled
+    FROM grid WHERE date > '2017-07-31' {OWN_CLASS}
     """,
 )
 

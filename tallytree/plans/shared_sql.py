@@ -139,6 +139,26 @@ leaf_sums AS (
 )
 """
 
+LEAF_SHARES = """
+leaf_shares AS (
+    SELECT plan_id, level AS leaf,
+        coalesce(history / nullif(sum(history) OVER plan, 0), 1 / count(*) OVER plan) AS part
+    FROM leaves WINDOW plan AS (PARTITION BY plan_id)
+)
+"""
+
+OWN_CLASS = "WINDOW own AS (PARTITION BY plan_id, date, split_part(level, '-', 1))"
+MIDDLE_OUT_VALUE = """
+CASE depth
+    WHEN 0 THEN coalesce(sum(base) FILTER (depth = 1) OVER (PARTITION BY plan_id, date), base)
+    WHEN 1 THEN base
+    ELSE sum(base) FILTER (depth = 1) OVER own * coalesce(
+        history / nullif(sum(history) FILTER (depth = 2) OVER own, 0),
+        1 / count(*) FILTER (depth = 2) OVER own
+    )
+END
+"""
+
 
 def least_squares(name: str, source: str, group: str, w: str = "1", base: str = "base") -> str:
     """`with_NAME`: a three-tier source with the least-squares solution in the column `name`."""

@@ -21,7 +21,7 @@ __all__ = ["ingest_sales_csv", "infer_upload_schema", "merge_sales_uploads"]
 
 
 def ingest_sales_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
 ) -> DataFrame:
     """Parse every uploaded line and return it with its status.
 
@@ -30,7 +30,7 @@ def ingest_sales_csv(
     """
     outputs = Outputs(spark, output_dir)
     parsed = _parse_and_quarantine(Inputs(spark, data_dir), outputs)
-    outputs.table("uploaded_sales", by_period()).append_new(valid_lines(parsed), ["line_id"])
+    outputs.table("uploaded_sales", by_period(period)).append_new(valid_lines(parsed), ["line_id"])
     return parsed.drop("line")
 
 
@@ -47,7 +47,7 @@ def merge_sales_uploads(
     The first run loads the table from the bookings. Periods without an upload are not rewritten.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("sales", by_period(period))
+    table = outputs.table("sales", by_period(period, gather=True))
     if not table.exists():
         table.overwrite(booked_sales(inputs.read("daily_sales", *SALES_COLUMNS)))
     table.merge(latest_lines(valid_lines(_parse_and_quarantine(inputs, outputs))), apply_lines)

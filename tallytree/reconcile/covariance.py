@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallytree.operators.histories import unpack
 from tallytree.operators.sweep import Tree
@@ -20,8 +21,8 @@ def error_covariances(
     The result has a row per pair, so pass only the series of interest. It is computed in square
     tiles, each one matrix product, so no row per pair and date is ever formed.
     """
-    keys = list(tree.keys)
-    blocked = with_blocks(series.select(*tree.node_key, "history"), keys, tree.node, series_per_block)
+    keys, series = list(tree.keys), series.select(*tree.node_key, "history")
+    blocked = with_blocks(series, keys, tree.node, series_per_block)
     tiles = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     cells = unpack(tiles).selectExpr(
         *keys,
@@ -49,8 +50,9 @@ def error_covariances(
         }
         return pd.DataFrame({**dict(zip(keys, key)), **pairs})
 
-    shape = cells.selectExpr(*keys, "name AS a", "name AS b", "low AS n_dates", "error AS covariance")
-    pairs = cells.groupBy(*keys, "low", "high").applyInPandas(multiply, shape.schema)
+    columns = StructType.fromDDL("a string, b string, n_dates bigint, covariance double")
+    schema = StructType([*series.select(keys).schema, *columns])
+    pairs = cells.groupBy(*keys, "low", "high").applyInPandas(multiply, schema)
     return pairs.selectExpr(
         *keys,
         f"least(a, b) AS {tree.node}_a",

@@ -7,12 +7,16 @@ from tallytree.functions.vectors import to_cells, with_formulas
 from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE, forecast_series
 from tallytree.operators.grid import sweep_grid
 from tallytree.reconcile.rules import least_squares_of_present
+from tallytree.sources.scratch import checkpoint
+
+_DAYS = "transform(history, day -> struct(trunc(day.date, 'week') week_start, day.date, day.base))"
 
 # A packed series' weeks, with the sum of their forecasts and how many leaves or nodes that is.
 _WEEKLY_HISTORY = """
 transform(
     transform(
-        array_distinct(days.week_start), week -> filter(days, day -> day.week_start = week)
+        array_distinct(mondays),
+        week -> filter(slice(days, array_position(mondays, week), 7), day -> day.week_start = week)
     ),
     week -> struct(
         week[0].week_start AS week_start,
@@ -43,7 +47,7 @@ def reconcile_each_date(forecasts: DataFrame, *carried: str) -> DataFrame:
     A series whose class or total has no forecast that day is left out.
     """
     rule = least_squares_of_present("reconciled", "if(is_filled, 0D, 1D)")
-    solved = sweep_grid(forecast_series(forecasts, *carried), PLAN_TREE, rule)
+    solved = sweep_grid(checkpoint(forecast_series(forecasts, *carried)), PLAN_TREE, rule)
     cells = to_cells(solved, *CELL_KEY, "base", "reconciled", *carried)
     return cells.where("reconciled IS NOT NULL")
 
@@ -54,13 +58,11 @@ def reconcile_days_with_weeks(forecasts: DataFrame) -> DataFrame:
     A class or total has one forecast per week, the sum of whatever rows it delivered for it, and a
     null `date` in the result. Each day of an item is a leaf under its class's week.
     """
-    days = "transform(history, day -> struct(trunc(day.date, 'week') AS week_start, day.date, day.base))"
-    series = forecast_series(forecasts).withColumns(
-        {"days": F.expr(days), "is_daily": F.col("depth") == PLAN_TREE.height}
-    )
-    weekly = series.withColumn("history", F.expr(_WEEKLY_HISTORY))
+    series = forecast_series(forecasts).selectExpr("*", f"{_DAYS} AS days", "depth = 2 AS is_daily")
+    series = series.withColumn("mondays", F.col("days.week_start"))
+    weekly = checkpoint(series.withColumn("history", F.expr(_WEEKLY_HISTORY)).drop("mondays"))
     solved = sweep_grid(weekly, PLAN_TREE, least_squares_of_present("reconciled", "n_nodes"))
-    solved = with_formulas(solved, {"move": "try_divide(reconciled - base, n_nodes)"})
-    nodes = solved.selectExpr("plan_id", "level", f"inline({_RECONCILED_NODES})")
+    moves = with_formulas(solved, {"move": "try_divide(reconciled - base, n_nodes)"})
+    nodes = moves.selectExpr("plan_id", "level", f"inline({_RECONCILED_NODES})")
     nodes = nodes.where("reconciled IS NOT NULL")
     return nodes.select("plan_id", "week_start", "level", "date", "base", "reconciled")

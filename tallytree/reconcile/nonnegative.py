@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallytree.functions.vectors import with_formulas
 from tallytree.operators.sweep import Tree, sweep, with_child_count
 from tallytree.reconcile.rules import EQUAL, least_squares
-from tallytree.sources.scratch import checkpoint, measured
+from tallytree.sources.scratch import checkpoint, iterate, measured
 
 
 def nonnegative_least_squares(series: DataFrame, tree: Tree, variance: str = EQUAL) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The joins rely on adaptive execution to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Passes over a tree repeat the same generated code, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(name: str = "tallytree") -> SparkSession:
-    """Return a session; the master, memory and `spark.checkpoint.dir` come from `spark-submit`.
 
-    The joins rely on adaptive execution to split hot keys, so it is switched on explicitly.
-    """
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+def build_session(name: str = "tallytree") -> SparkSession:
+    """Return a session; the master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()

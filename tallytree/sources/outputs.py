@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
@@ -13,7 +13,7 @@ from tallytree.parallel import together
 from tallytree.sources.csv_files import read_options, schema_text, write_csv
 from tallytree.sources.files import Files, child
 from tallytree.sources.scratch import new_folder
-from tallytree.sources.stored_table import StoredTable
+from tallytree.sources.stored_table import Partitioning, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class Outputs:
         writes = [partial(self.report, name, rows) for name, rows in reports.items()]
         return together(self.spark, main, *writes)[0]
 
-    def table(self, name: str, partition: dict[str, Column] | None = None) -> StoredTable:
+    def table(self, name: str, partition: Partitioning | None = None) -> StoredTable:
         """A table that later runs change instead of rebuilding."""
         return StoredTable(self.spark, self.path(name), partition)
 

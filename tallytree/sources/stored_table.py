@@ -6,6 +6,7 @@ that lists the current folders. Nothing is modified in place. One job writes a t
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallytree.errors import InputError
+from tallytree.errors import ConfigurationError, InputError
 from tallytree.functions.numbers import as_column
 from tallytree.sources.files import Files, child
 from tallytree.sources.scratch import materialize, measured
@@ -21,30 +22,44 @@ from tallytree.sources.scratch import materialize, measured
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def by_period(period: str = "month", time: Column | str = "date") -> dict[str, Column]:
+@dataclass(frozen=True)
+class Partitioning:
+    """A table's partition column, whose value is never null.
+
+    With `gather`, rows are shuffled by partition before a write. That is worth it where a write
+    spans many partitions, and every task would otherwise leave a small file in each.
+    """
+
+    name: str
+    value: Column
+    gather: bool = False
+
+
+def by_period(period: str, time: Column | str = "date", gather: bool = False) -> Partitioning:
     """Partition by the first day of a `day`, `week`, `month` or `year`."""
+    if period not in ("day", "week", "month", "year"):
+        raise ConfigurationError(f"A table cannot be partitioned by {period}")
     day = as_column(time).cast("date")
-    return {period: day if period == "day" else F.trunc(day, period)}
+    return Partitioning(period, day if period == "day" else F.trunc(day, period), gather)
 
 
-def by_bucket(buckets: int, *keys: str) -> dict[str, Column]:
+def by_bucket(buckets: int, *keys: str) -> Partitioning:
     """Partition by a hash of the keys."""
-    return {f"bucket_of_{buckets}": F.pmod(F.xxhash64(*keys), F.lit(buckets))}
+    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)), True)
 
 
 class StoredTable:
-    """A table with one partition column, given as `{name: expression}`.
+    """A table in which a change rewrites only the partitions that it touches.
 
-    A change rewrites only the partitions it touches. It can record `marks`, such as how far an
-    input has been applied, which become visible together with its rows.
+    A change can record `marks`, such as how far an input has been applied, which become visible
+    together with its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: dict[str, Column] | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: Partitioning | None = None):
         self.spark = spark
         self.path = str(path)
         self._files = Files(spark)
-        ((self._partition_name, value),) = (partition or {"part": F.lit("all")}).items()
-        self._partition = F.coalesce(value.cast("string"), F.lit("none"))
+        self._partition = partition or Partitioning("part", F.lit("all"))
 
     def exists(self) -> bool:
         """Whether a first version has been completed."""
@@ -64,7 +79,8 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Materialize rows and find the partitions that they fall into."""
-        rows, found = measured(materialize, rows, partitions=F.collect_set(self._partition))
+        values = F.collect_set(self._partition.value).cast("array<string>")
+        rows, found = measured(materialize, rows, partitions=values)
         return rows, set(found["partitions"])
 
     def overwrite(
@@ -123,10 +139,12 @@ class StoredTable:
         return self._files.read_json(child(folder, names[-1]))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write, name = f"write=w{uuid.uuid4().hex}", self._partition_name
-        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        spread = rows.withColumn(name, self._partition).hint("rebalance", name)
-        spread.write.partitionBy(name).parquet(child(self.path, "data", write))
+        write, name = f"write=w{uuid.uuid4().hex}", self._partition.name
+        rows = rows.withColumn(name, self._partition.value)
+        if self._partition.gather:
+            # Unlike a repartition, this spreads a large partition over several tasks.
+            rows = rows.hint("rebalance", name)
+        rows.write.partitionBy(name).parquet(child(self.path, "data", write))
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -134,8 +152,8 @@ class StoredTable:
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _publish(self, previous: dict, folders: list[str], schema: StructType, marks: dict) -> None:
-        if any(f"/{self._partition_name}=" not in folder for folder in folders):
-            raise InputError(f"{self.path} is not partitioned by {self._partition_name}")
+        if any(f"/{self._partition.name}=" not in folder for folder in folders):
+            raise InputError(f"{self.path} is not partitioned by {self._partition.name}")
         number = previous["number"] + 1
         version = {
             "number": number,

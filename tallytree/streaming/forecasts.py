@@ -9,9 +9,9 @@ from tallytree.operators.joins import named, salted_join
 from tallytree.operators.rollup import sums
 from tallytree.reconcile.daily import reconcile_each_date
 from tallytree.sources.outputs import Outputs
-from tallytree.sources.stored_table import by_bucket, by_period
+from tallytree.sources.stored_table import Partitioning, by_bucket, by_period
 from tallytree.sources.tables import Inputs
-from tallytree.streaming.runner import FILES_PER_BATCH, Batch, drain, unseen
+from tallytree.streaming.runner import FILES_PER_BATCH, Batch, Ledger, drain
 
 __all__ = ["stream_error_weights", "stream_reconcile_arrivals"]
 
@@ -21,13 +21,13 @@ def stream_error_weights(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    period: str = "month",
     buckets: int = 8,
 ) -> DataFrame:
     """Keep every series' error sums in `error_sums`, and return its bias and WLS variance."""
     outputs = Outputs(spark, output_dir)
     table = outputs.table("error_sums", by_bucket(buckets, *PLAN_TREE.node_key))
-    ledger = outputs.table("error_sums/counted_cells", by_period(period))
+    counted = outputs.table("error_sums/counted_dates", Partitioning("word", F.col("word")))
+    ledger = Ledger(counted, PLAN_TREE.node_key, "unix_date(date)")
 
     def per_series(rows: DataFrame) -> DataFrame:
         totals = named(sums("n_dates", "error", "loss"))
@@ -36,9 +36,9 @@ def stream_error_weights(
     def apply(batch: Batch) -> None:
         scored = batch.rows.where(is_finite("unit_sales") & is_finite("predictions"))
         errors = scored.selectExpr(*CELL_KEY, "unit_sales - predictions AS error")
-        new = unseen(errors, ledger, CELL_KEY)
-        batch.fold(table, new.selectExpr("*", "1 AS n_dates", "error * error AS loss"), per_series)
-        batch.append(ledger, new.select(*CELL_KEY))
+        with ledger.first_sightings(batch, errors) as new:
+            terms = new.selectExpr("*", "1 AS n_dates", "error * error AS loss")
+            batch.fold(table, terms, per_series)
 
     stream = Inputs(spark, data_dir).stream("team_forecasts", files_per_batch)
     return drain(stream, table, apply).select(

@@ -28,7 +28,7 @@ def stream_hourly_buckets(
     The table has a row per site and hour; the result has one per meter with a reading in it.
     """
     meters, bucket = meter_tree(spark, tree_file).nodes, [*SITE, "hour"]
-    partition = by_period(period, hour_start("hour"))
+    partition = by_period(period, hour_start("hour"), gather=True)
     table = Outputs(spark, output_dir).table("hourly_buckets", partition)
 
     def per_hour(rows: DataFrame) -> DataFrame:

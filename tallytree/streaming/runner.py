@@ -5,11 +5,13 @@ the stored table instead: a batch is aggregated on its own and merged into the p
 touches. Each table records the last batch it took, so a batch replayed after a stop is skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallytree.operators.bitsets import non_members, to_bitsets
 from tallytree.operators.joins import stack
 from tallytree.sources.files import child
 from tallytree.sources.scratch import scratch_scope
@@ -44,13 +46,27 @@ class Batch:
             table.merge(reduce(rows), lambda *both: reduce(stack(both)), batch=self.number)
 
 
-def unseen(rows: DataFrame, ledger: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows whose key is not in the ledger, reading only the partitions they fall in.
-
-    Append them to the ledger after everything else, so that a replayed batch finds the same rows.
-    """
-    rows, partitions = ledger.stage(rows.distinct())
-    return rows.join(ledger.read(partitions), list(keys), "left_anti") if ledger.exists() else rows
+@dataclass(frozen=True)
+class Ledger:
+    """Remembers which rows a stream has counted, by their `keys` and a whole `number` in SQL."""
+
+    table: StoredTable
+    keys: Sequence[str]
+    number: str
+
+    @contextmanager
+    def first_sightings(self, batch: Batch, rows: DataFrame) -> Iterator[DataFrame]:
+        """Give the distinct rows that no earlier batch held, and record them after the block.
+
+        Since that comes last, a replayed batch finds the same rows. Only the partitions of the
+        ledger that the rows fall into are read.
+        """
+        seen = to_bitsets(rows, self.keys, self.number)
+        if self.table.exists():
+            seen, partitions = self.table.stage(seen)
+            rows = non_members(rows, self.table.read(partitions), self.keys, self.number)
+        yield rows.distinct()
+        batch.append(self.table, seen)
 
 
 def drain(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None]) -> DataFrame:

@@ -22,7 +22,7 @@ from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.stored_table import by_bucket, by_period
 from tallytree.sources.tables import Inputs
-from tallytree.streaming.runner import FILES_PER_BATCH, Batch, drain, unseen
+from tallytree.streaming.runner import FILES_PER_BATCH, Batch, Ledger, drain
 
 __all__ = [
     "stream_item_day_sales",
@@ -41,9 +41,9 @@ def stream_item_day_sales(
     period: str = "month",
 ) -> DataFrame:
     """Maintain the table `item_day_sales`, counting resent rows once and late rows in full."""
-    outputs = Outputs(spark, output_dir)
-    table = outputs.table("item_day_sales", by_period(period))
-    ledger = outputs.table("item_day_sales/booking_ids", by_period(period))
+    outputs, partition = Outputs(spark, output_dir), by_period(period, gather=True)
+    table = outputs.table("item_day_sales", partition)
+    ledger = Ledger(outputs.table("item_day_sales/booking_ids", partition), ["date"], "id")
 
     def per_item_day(rows: DataFrame) -> DataFrame:
         return rows.groupBy("date", "item_nbr").agg(
@@ -53,10 +53,10 @@ def stream_item_day_sales(
         )
 
     def apply(batch: Batch) -> None:
-        bookings = unseen(having(batch.rows, "date", "item_nbr").drop("store_nbr"), ledger, ["id"])
+        placed = having(batch.rows, "date", "item_nbr").drop("store_nbr")
         flags = ["int(onpromotion) AS n_promoted", "int(onpromotion IS NOT NULL) AS n_flagged"]
-        batch.fold(table, bookings.selectExpr("*", *flags, "1 AS n_rows"), per_item_day)
-        batch.append(ledger, bookings.select("id", "date"))
+        with ledger.first_sightings(batch, placed) as bookings:
+            batch.fold(table, bookings.selectExpr("*", *flags, "1 AS n_rows"), per_item_day)
 
     stream = Inputs(spark, data_dir).stream("daily_sales", files_per_batch)
     return drain(stream, table, apply).selectExpr(

@@ -35,7 +35,7 @@ def odd_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
-    tables = {name: [] for name in SCHEMAS} | {"site_meters": arrow_table("site_meters", [], METERS)}
+    tables = dict.fromkeys(SCHEMAS, ()) | {"site_meters": arrow_table("site_meters", [], METERS)}
     return write_inputs(tmp_path_factory.mktemp("empty"), **tables)
 
 

@@ -221,7 +221,8 @@ def _revisions(random: Random) -> list[tuple]:
         plan, level = random.choice([1, 1, 1, 3, 404]), random.choice(_PLAN_LEVELS[1][:11])
         day = random.choice([date(2017, 8, 12), date(2017, 8, 18), date(2017, 9, 1)])
         forecast = random.choice([None, NAN, *map(float, range(8))])
-        rows.append((revision, plan, day, level, forecast, datetime(2017, 8, 1, random.randrange(3))))
+        issued = datetime(2017, 8, 1, random.randrange(3))
+        rows.append((revision, plan, day, level, forecast, issued))
     return rows + rows[::4]
 
 

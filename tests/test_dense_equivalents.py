@@ -22,7 +22,8 @@ from tests import dense
 from tests.support import assert_same_rows, keyed, run_sql
 
 MEDIANS = """
-    median(unit_sales) AS base, greatest(var_pop(unit_sales) + (avg(unit_sales) - base) ** 2, 1) AS w
+    median(unit_sales) AS base,
+    greatest(var_pop(unit_sales) + (avg(unit_sales) - base) ** 2, 1) AS w
 """
 
 

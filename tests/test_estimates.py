@@ -29,7 +29,8 @@ def large_folder(tmp_path_factory):
     """Tables with more distinct values than the sketches hold exactly."""
     statements = {
         "daily_sales": """
-            SELECT DATE '2015-06-01' + (i % 700)::INT AS date, i % 7 AS store_nbr, i // 3 AS item_nbr
+            SELECT DATE '2015-06-01' + (i % 700)::INT AS date, i % 7 AS store_nbr,
+                i // 3 AS item_nbr
             FROM range(300000) t(i)
         """,
         "products": "SELECT i AS item_nbr, 'F' || i % 2 AS family FROM range(100000) t(i)",

@@ -101,6 +101,23 @@ def test_a_trend_bends_where_its_history_does(spark, tmp_path):
     assert list(wide["reconciled"].sum(axis=1)) == approx(list(2 * wide["reconciled"]["main"]))
 
 
+def test_the_backtest_of_bending_trends_scores_a_forecast_made_earlier(spark, odd_folder, tmp_path):
+    site, hours, _ = next(site_fits(odd_folder, held_out=10))
+    steps = next(n for n in range(10, 20) if hours.iloc[-n - 1].any())
+    earlier = f"SELECT * FROM site_meters WHERE site_id = {site} AND ts < '{hours.index[-steps]}'"
+    folder = write_inputs(tmp_path, site_meters=run_sql(earlier, odd_folder))
+    rows = meters.fit_changepoint_trends(spark, folder, steps=steps).toPandas()
+    rows = rows.join(hours.stack().rename("actual"), on=["hour_start", "node"])
+    expected = {
+        depth: approx((np.sqrt(own.eval("(actual - yhat) ** 2").mean()), own.covered.mean()))
+        for depth, own in rows.eval("covered = lower <= actual <= upper").groupby(
+            rows.node.map(TREE.depths)
+        )
+    }
+    scores = meters.backtest_changepoint_trends(spark, odd_folder, steps=steps)
+    assert keyed(scores.where(f"site_id = {site}"), "depth", ["rmse", "covered"]) == expected
+
+
 def test_a_declared_meter_needs_a_column(spark, odd_folder, tmp_path):
     (tmp_path / "tree.json").write_text(json.dumps({"total": ["a", "d"]}))
     with pytest.raises(InputError, match="column d is missing"):

@@ -9,10 +9,11 @@ import pytest
 
 from tallytree.errors import ReconciliationError
 from tallytree.operators.sweep import Rule
-from tallytree.plans import deliveries, panels, publishing, uploads
+from tallytree.plans import deliveries, diagnostics, panels, publishing, reconciliation, uploads
 from tallytree.plans.deliveries_sql import FORECASTS_IN_FORCE
 from tallytree.plans.panels_sql import REFRESHED_PANEL
 from tallytree.plans.publishing_sql import ALL_METHODS, FUTURE_FORECASTS
+from tallytree.plans.reconciliation_sql import WEIGHTED_LEAST_SQUARES
 from tallytree.plans.uploads_sql import MERGED_SALES, PARSED_LINES
 from tallytree.sources.stored_table import StoredTable
 from tallytree.streaming.tables_sql import DAILY_LEAST_SQUARES
@@ -81,6 +82,14 @@ def test_future_forecasts_replace_those_of_the_same_plans(spark, odd_folder, par
     assert_same_rows(stored, run_sql(FUTURE_FORECASTS, odd_folder))
 
 
+def test_saved_weights_are_used_by_a_later_run(spark, odd_folder, part_of, tmp_path):
+    without_plan_5 = part_of("team_forecasts", pc.field("plan_id") != 5)
+    diagnostics.series_error_weights(spark, without_plan_5, tmp_path)
+    rows = reconciliation.reconcile_wls(spark, odd_folder, weights_dir=tmp_path)
+    assert_same_rows(rows.where("plan_id != 5"), run_sql(WEIGHTED_LEAST_SQUARES, without_plan_5))
+    assert {row.w for row in rows.where("plan_id = 5").collect()} == {1.0}
+
+
 def test_publishing_replaces_the_table_only_by_coherent_rows(
     spark, sample_folder, odd_folder, tmp_path, monkeypatch
 ):

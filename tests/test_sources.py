@@ -129,7 +129,7 @@ def test_a_bad_configuration_fails_clearly(spark, odd_folder, tmp_path, output_f
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, tmp_path / "table", by_period())
+    stored = StoredTable(spark, tmp_path / "table", by_period("month"))
     stored.overwrite(spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2)], ["date", "n"]), step=1)
     return stored
 
