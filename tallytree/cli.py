@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--result", help="save the job's result here instead of showing it")
+        command.add_argument("--result", help="a new folder for the result, which is else shown")
         command.set_defaults(job=job)
     return parser
 
@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         with scratch_scope(spark):
             result = job(spark, **options)
             if result_path:
-                result.write.mode("overwrite").parquet(result_path)
+                result.write.parquet(result_path)
             else:
                 result.show(truncate=40)
     except (ConfigurationError, InputError, ReconciliationError) as error:

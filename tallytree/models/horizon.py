@@ -15,6 +15,7 @@ from tallytree.functions.numbers import or_zero
 from tallytree.functions.periods import TEST, TRAIN, VALIDATION, day_of_week
 from tallytree.models.boosting import Boosting
 from tallytree.models.per_series import fit_models, score_rows
+from tallytree.operators.features import by_series
 from tallytree.operators.joins import stack
 from tallytree.operators.preparation import with_day_covariates
 from tallytree.operators.resampling import fill_periods
@@ -45,8 +46,8 @@ def forecast_ahead(
     """(date, level, base) for `horizon` days, for series with a row in their last `active_days`."""
     days = _gapless_days(panel, origin, horizon, active_days)
     rows = materialize(_with_features(with_day_covariates(days, oil, holidays), horizon))
-    models = materialize(fit_models(rows, _FEATURES, ["day_of_week"], settings))
-    coming = rows.where(F.col("split") == TEST)
+    models = materialize(fit_models(by_series(rows), _FEATURES, ["day_of_week"], settings))
+    coming = by_series(rows.where(F.col("split") == TEST))
     scored = score_rows(coming, models, _FEATURES, kept=["date", "level", "mean_28d"])
     base = F.col("mean_28d") + or_zero("predictions")
     return scored.select("date", "level", base.alias("base"))

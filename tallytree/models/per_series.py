@@ -1,6 +1,7 @@
 """One boosted-tree model per series, fitted and scored for all series in parallel.
 
-A task holds one series at a time, which is at most one row per day.
+A task holds one series at a time, which is at most one row per day. Pass rows that are already
+partitioned by `tallytree.operators.features.by_series`, as a model input is.
 """
 
 from collections.abc import Iterable, Sequence
@@ -66,7 +67,7 @@ def fit_models(
         *_as_doubles(features),
     )
     schema = ", ".join([*(f"{name} {kind}" for name, kind in _REPORT_TYPES.items()), MODEL_SCHEMA])
-    return _by_series(known).groupBy("level").applyInPandas(fit_series, schema)
+    return known.groupBy("level").applyInPandas(fit_series, schema)
 
 
 def score_rows(
@@ -87,16 +88,6 @@ def score_rows(
     return paired.applyInPandas(score_series, schema)
 
 
-def _by_series(rows: DataFrame) -> DataFrame:
-    """Partition by `level` over all cores.
-
-    Fitting is heavy for its few bytes, so adaptive execution must not merge these partitions.
-    """
-    spark = rows.sparkSession
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffled, spark.sparkContext.defaultParallelism), "level")
-
-
 def _as_doubles(features: Iterable[str]) -> list[str]:
     return [f"double(`{name}`) AS `{name}`" for name in features]
 

@@ -29,7 +29,7 @@ _MAX_ROUNDS = 200
 _ROUNDS_WITHOUT_VALIDATION = 20
 
 # Rows per training partition: no fewer, since passes are many, and no more, to fit in memory.
-_FEWEST_ROWS, _MOST_ROWS = 100_000, 5_000_000
+_FEWEST_ROWS, _MOST_ROWS = 25_000, 5_000_000
 
 
 @dataclass(frozen=True)

@@ -62,14 +62,17 @@ class SeriesModels:
             marks = recipe | {"codes": f"models/codes-{uuid.uuid4().hex}"}
             self._outputs.save(marks["codes"], fit_codes(panel, HOLIDAY_FIELDS))
         statuses, found = measured(materialize, statuses, pending=F.count_if(is_modelled()))
-        self._outputs.report("skipped_levels", statuses.where(~is_modelled()))
-
         waves = max(ceil(found["pending"] / series_per_wave), 0 if resumes else 1)
-        for wave in range(waves):
-            levels = statuses.where(is_modelled() & (F.pmod(F.xxhash64("level"), waves) == wave))
-            rows = model_input(panel.join(levels, "level", "left_semi"), self._codes(marks), splits)
-            store = self._table.append if resumes or wave else self._table.overwrite
-            store(fit_models(rows, FEATURES, HOLIDAY_FIELDS, settings), **marks)
+        pending, codes = statuses.where(is_modelled()), self._codes(marks)
+
+        def fit_waves() -> None:
+            for wave in range(waves):
+                levels = pending.where(F.pmod(F.xxhash64("level"), waves) == wave)
+                rows = model_input(panel.join(levels, "level", "left_semi"), codes, splits)
+                store = self._table.append if resumes or wave else self._table.overwrite
+                store(fit_models(rows, FEATURES, HOLIDAY_FIELDS, settings), **marks)
+
+        self._outputs.beside_reports(fit_waves, skipped_levels=statuses.where(~is_modelled()))
 
     def score(self, panel: DataFrame) -> DataFrame:
         """One-step forecasts for the test rows of a covariate panel, from what is stored alone."""

@@ -45,9 +45,20 @@ def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     return F.array(*(F.col(name).cast("double") for name in features))
 
 
+def by_series(rows: DataFrame) -> DataFrame:
+    """Partition by `level` over all cores.
+
+    Fitting is heavy for its few bytes, so adaptive execution must not merge these partitions.
+    """
+    spark = rows.sparkSession
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffled, spark.sparkContext.defaultParallelism), "level")
+
+
 def model_input(panel: DataFrame, codes: DataFrame, splits: Splits) -> DataFrame:
     """A covariate panel with coded categories, its `split`, and lags counted within each split."""
-    return with_row_lags(apply_codes(panel, codes, HOLIDAY_FIELDS).withColumn("split", splits.of()))
+    coded = apply_codes(panel, codes, HOLIDAY_FIELDS)
+    return with_row_lags(by_series(coded).withColumn("split", splits.of()))
 
 
 def series_status(panel: DataFrame, splits: Splits) -> DataFrame:

@@ -15,6 +15,9 @@ from tallytree.operators.joins import salted_join
 from tallytree.operators.sweep import Rule, Tree, at_parent, children_sum, sweep
 from tallytree.sources.scratch import checkpoint
 
+_ONE_ROW_PER_DATE = "size(history) + size(gaps) = size(calendar)"
+_CONFLICT = "raise_error('A series has different rows for one date')"
+
 # How many series of the tree have a row on each date, not counting those that lack an ancestor.
 _ROWS_IN_TREE = Rule(
     up={"_rows": f"if(is_filled, 0D, 1D) + coalesce({children_sum('_rows')}, 0)"},
@@ -41,7 +44,7 @@ def fill_calendar(series: DataFrame) -> DataFrame:
     """
     time, *values = _fields(series)
     padded = [
-        f"concat(history.{time.name}, gaps) AS {time.name}",
+        f"if({_ONE_ROW_PER_DATE}, concat(history.{time.name}, gaps), {_CONFLICT}) AS {time.name}",
         "concat(array_repeat(false, size(history)), array_repeat(true, size(gaps))) AS is_filled",
     ]
     for value in values:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import finite, finite_sum, true_share
-from tallytree.operators.joins import aggregate_with_lookup, named
+from tallytree.operators.joins import aggregate_with_lookup, fits_broadcast, named, salted_join
 
 # The product family that jobs work on unless they are given another.
 DEFAULT_FAMILY = "CLEANING"
 
+ITEM_DAY = ("date", "item_nbr")
 SALES_COLUMNS = ("date", "store_nbr", "item_nbr", "unit_sales", "onpromotion")
 HOLIDAY_FIELDS = ("type", "locale", "locale_name", "transferred")
 DAY_COVARIATES = ("dcoilwtico", *HOLIDAY_FIELDS)
@@ -28,11 +29,10 @@ def family_products(products: DataFrame, family: str) -> DataFrame:
 
 def item_day_sales(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Sum sales and average the promotion flag over stores; only for `products`, if given."""
-    grain = ["date", "item_nbr"]
     measures = {"unit_sales": finite_sum("unit_sales"), "onpromotion": true_share("onpromotion")}
     if products is None:
-        return having(sales, *grain).groupBy(*grain).agg(*named(measures))
-    return aggregate_with_lookup(having(sales, *grain), grain, measures, products, "item_nbr")
+        return sales.groupBy(*ITEM_DAY).agg(*named(measures))
+    return aggregate_with_lookup(sales, ITEM_DAY, measures, products, "item_nbr")
 
 
 def first_known(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +49,13 @@ def holidays_by_date(holidays: DataFrame) -> DataFrame:
 def with_day_covariates(rows: DataFrame, oil: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the date's oil price and holiday fields. Gaps stay null; nothing is carried forward."""
     prices = oil.select("date", finite("dcoilwtico").alias("dcoilwtico"))
-    joined = rows.join(prices, "date", "left").join(holidays_by_date(holidays), "date", "left")
+    days = holidays_by_date(holidays)
+    if fits_broadcast(oil) and fits_broadcast(holidays):
+        joined = rows.join(F.broadcast(prices), "date", "left")
+        joined = joined.join(F.broadcast(days), "date", "left")
+    else:
+        days = days.join(prices, "date", "full")
+        joined = salted_join(rows, days, ["date"], rows.columns, "left")
     return joined.select(*rows.columns, *DAY_COVARIATES)
 
 
@@ -61,7 +67,7 @@ def prepare(
     family: str = DEFAULT_FAMILY,
     store: int | None = None,
 ) -> DataFrame:
-    """The processed table of one family, over all stores or one."""
+    """The processed table of one family, over all stores or one; undated sales keep a null date."""
     if store is not None:
         sales = sales.where(F.col("store_nbr") == store)
     item_days = item_day_sales(sales, family_products(products, family))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.labels import TOTAL, series_label, tier_name
-from tallytree.functions.numbers import finite_sum
-from tallytree.operators.joins import aggregate_with_lookup, named, stack
+from tallytree.functions.numbers import finite, finite_sum, or_zero
+from tallytree.operators.joins import aggregate_with_lookup, fits_broadcast, named, stack
 from tallytree.operators.preparation import DAY_COVARIATES, family_products, having
 
 CLASS_ITEM = ("class", "item_nbr")
@@ -70,6 +70,19 @@ def product_sales(sales: DataFrame, products: DataFrame, *grain: str) -> DataFra
     return aggregate_with_lookup(facts, [*grain, "item_nbr"], measures, lookup, "item_nbr")
 
 
+def with_products(sales: DataFrame, products: DataFrame, *grain: str) -> DataFrame:
+    """Like `product_sales`, for rows that are about to be summed over their items.
+
+    They are summed per item first only if the join would otherwise shuffle every booking.
+    """
+    lookup = having(products, *products.columns)
+    if not fits_broadcast(lookup):
+        return product_sales(sales, products, *grain)
+    measures = {"unit_sales": or_zero(finite("unit_sales")), "n_rows": F.lit(1).cast("long")}
+    bookings = having(sales, *grain).select(*grain, "item_nbr", *named(measures))
+    return bookings.join(F.broadcast(lookup), "item_nbr")
+
+
 def family_classes(products: DataFrame, family: str) -> DataFrame:
     """The class of each item in one family."""
     return family_products(products, family).select(*CLASS_ITEM)

@@ -5,23 +5,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytree.functions.numbers import finite_sum, or_zero
+from tallytree.functions.numbers import or_zero
 from tallytree.operators.joins import named
 from tallytree.operators.ordering import number_rows
-from tallytree.operators.preparation import DEFAULT_FAMILY, having, rows_lacking
+from tallytree.operators.preparation import DEFAULT_FAMILY, rows_lacking
 from tallytree.operators.resampling import resample_days
 from tallytree.operators.rollup import (
+    CLASS_ITEM,
     covariate_panel,
     cross_up,
     crossed_tier,
-    family_classes,
     product_sales,
     roll_up,
     sales_panel,
     sums,
+    with_products,
 )
 from tallytree.plans.preparation import processed_sales
 from tallytree.sources.outputs import Outputs
+from tallytree.sources.scratch import materialize
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
@@ -56,21 +58,16 @@ def assortment_panel(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def state_family_panel(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Daily sales by state and family, by each alone and in total."""
-    pairs = (
-        having(sales, "date")
-        .join(having(stores, "state").select("store_nbr", "state"), "store_nbr")
-        .join(having(products, "family").select("item_nbr", "family"), "item_nbr")
-        .groupBy("date", "state", "family")
-        .agg(finite_sum("unit_sales").alias("unit_sales"))
-    )
+    located = sales.join(stores.select("store_nbr", "state"), "store_nbr")
+    rows = with_products(located, products.select("item_nbr", "family"), "date", "state")
+    pairs = rows.groupBy("date", "state", "family").agg(*named(sums("unit_sales")))
     return cross_up(pairs, ["date"], "state", "family", sums("unit_sales"))
 
 
-def report_unplaced_sales(inputs: Inputs, outputs: Outputs, family: str) -> None:
-    """Save the family's bookings that are in no series as `set_aside`, with the reason."""
-    products = family_classes(inputs.read("products"), family)
-    bookings = inputs.read("daily_sales", *AMOUNT_COLUMNS).join(products, "item_nbr")
-    outputs.report("set_aside", rows_lacking(bookings, "date", "class"))
+def reported_panel(processed: DataFrame, outputs: Outputs) -> DataFrame:
+    """The covariate panel of stored item days. Those in no series go to `set_aside`."""
+    outputs.report("set_aside", rows_lacking(processed, "date", *CLASS_ITEM))
+    return covariate_panel(processed)
 
 
 def hierarchy_panel(
@@ -78,11 +75,10 @@ def hierarchy_panel(
 ) -> DataFrame:
     """Stack a family's item, class and total series with their covariates.
 
-    Bookings that cannot be placed, for lack of a date or class, go to `set_aside`.
+    Item days that cannot be placed, for lack of a date or class, go to `set_aside`.
     """
-    inputs = Inputs(spark, data_dir)
-    report_unplaced_sales(inputs, Outputs(spark, output_dir), family)
-    return covariate_panel(processed_sales(inputs, family))
+    processed = materialize(processed_sales(Inputs(spark, data_dir), family, undated=True))
+    return reported_panel(processed, Outputs(spark, output_dir))
 
 
 def deep_hierarchy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,14 +157,16 @@ def approx_active_series(spark: SparkSession, data_dir: str, sketch_bits: int =
     The row over all years, which has a null year, merges the yearly sketches.
     """
     inputs = Inputs(spark, data_dir)
-    sales = having(inputs.read("daily_sales", "date", "store_nbr", "item_nbr"), "date", "store_nbr")
-    rows = sales.join(having(inputs.read("products", "item_nbr", "family"), "family"), "item_nbr")
+    sales = inputs.read("daily_sales", "date", "store_nbr", "item_nbr")
+    sales = sales.withColumns({"calendar_year": F.year("date"), "unit_sales": F.lit(0.0)})
+    products = inputs.read("products", "item_nbr", "family")
+    rows = with_products(sales, products, "calendar_year", "store_nbr")
     counted = {"n_items": F.col("item_nbr"), "n_series": F.xxhash64("store_nbr", "item_nbr")}
     sketches = {name: F.hll_sketch_agg(value, sketch_bits) for name, value in counted.items()}
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
     return (
-        rows.groupBy("family", F.year("date").alias("calendar_year"))
-        .agg(F.count("*").alias("n_rows"), *named(sketches))
+        rows.groupBy("family", "calendar_year")
+        .agg(*named(sums("n_rows") | sketches))
         .groupingSets([["family", "calendar_year"], ["family"]], "family", "calendar_year")
         .agg(*named(sums("n_rows") | estimates))
     )

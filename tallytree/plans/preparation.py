@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallytree.operators.preparation import (
     DEFAULT_FAMILY,
     HOLIDAY_FIELDS,
+    ITEM_DAY,
     SALES_COLUMNS,
+    having,
     item_day_sales,
     prepare,
     rows_lacking,
@@ -38,10 +40,13 @@ def read_holidays(inputs: Inputs) -> DataFrame:
     return inputs.read("holiday_events", "line_no", "date", *HOLIDAY_FIELDS)
 
 
-def processed_sales(inputs: Inputs, family: str, store: int | None = None) -> DataFrame:
-    """The processed table, straight from the four raw inputs."""
-    sales, products = inputs.read("daily_sales", *SALES_COLUMNS), inputs.read("products")
-    return prepare(sales, products, *read_day_tables(inputs), family, store)
+def processed_sales(
+    inputs: Inputs, family: str, store: int | None = None, undated: bool = False
+) -> DataFrame:
+    """The processed table, straight from the four raw inputs; on request with undated sales."""
+    sales = inputs.read("daily_sales", *SALES_COLUMNS)
+    sales = sales if undated else having(sales, "date")
+    return prepare(sales, inputs.read("products"), *read_day_tables(inputs), family, store)
 
 
 def prepare_sales(
@@ -76,7 +81,7 @@ def aggregate_store_sales(
 
     Saves the result as `item_day_sales.csv` and returns it read back.
     """
-    sales = Inputs(spark, data_dir).read("daily_sales", *SALES_COLUMNS)
+    sales = having(Inputs(spark, data_dir).read("daily_sales", *SALES_COLUMNS), *ITEM_DAY)
     return Outputs(spark, output_dir).save_csv("item_day_sales", item_day_sales(sales))
 
 

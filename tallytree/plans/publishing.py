@@ -24,7 +24,7 @@ from tallytree.reconcile.backtest import METHODS, THREE_METHODS, require_coheren
 from tallytree.reconcile.daily import reconcile_each_date
 from tallytree.reconcile.rules import least_squares
 from tallytree.sources.outputs import Outputs
-from tallytree.sources.scratch import materialize
+from tallytree.sources.scratch import materialize, measured
 from tallytree.sources.stored_table import Partitioning, by_period
 from tallytree.sources.tables import Inputs
 
@@ -90,9 +90,11 @@ def reconcile_revised_dates(
     inputs, plan_date = Inputs(spark, data_dir), DAILY_TREE.keys
     forecasts = inputs.read("team_forecasts")
     table = Outputs(spark, output_dir).table("daily_reconciled", by_period(period))
-    winners = materialize(latest_revisions(inputs.read("forecast_revisions")))
+    winners = latest_revisions(inputs.read("forecast_revisions"))
+    winners, dates = measured(materialize, winners, first=F.min("date"), last=F.max("date"))
     touched = winners.select(*plan_date).distinct()
-    affected = unrevised(salted_join(forecasts, touched, plan_date, ["level"], "left_semi"))
+    in_range = forecasts.where(F.col("date").between(dates["first"], dates["last"]))
+    affected = unrevised(salted_join(in_range, touched, plan_date, ["level"], "left_semi"))
     cells = apply_revisions(affected, winners).withColumn("is_revised", F.isnotnull("revision_id"))
 
     def load_first_time() -> None:

@@ -13,10 +13,10 @@ from tallytree.models.horizon import forecast_ahead
 from tallytree.models.per_series import REPORT_COLUMNS
 from tallytree.models.store import SeriesModels
 from tallytree.operators.histories import pack
-from tallytree.operators.preparation import DEFAULT_FAMILY, rows_lacking
+from tallytree.operators.preparation import DEFAULT_FAMILY
 from tallytree.operators.rollup import covariate_panel
 from tallytree.operators.sweep import Tree, sweep
-from tallytree.plans.panels import family_panel, report_unplaced_sales
+from tallytree.plans.panels import family_panel, reported_panel
 from tallytree.plans.preparation import PREPARATION_INPUTS, processed_sales, read_day_tables
 from tallytree.reconcile.backtest import scoreboard
 from tallytree.reconcile.rules import least_squares
@@ -109,10 +109,9 @@ def train_base_forecasts(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if from_processed:
         processed, origin = inputs.read("processed"), inputs.fingerprint("processed")
-        outputs.report("set_aside", rows_lacking(processed, "date", "class"))
     else:
-        processed, origin = processed_sales(inputs, family), _raw_origin(inputs, family)
-        report_unplaced_sales(inputs, outputs, family)
+        processed = materialize(processed_sales(inputs, family, undated=True))
+        origin = _raw_origin(inputs, family)
     forecasts = _test_forecasts(processed, Splits(validation_start, test_start), origin, outputs)
     return outputs.save_csv("forecasts", forecasts)
 
@@ -174,6 +173,6 @@ def _raw_origin(inputs: Inputs, family: str) -> dict:
 def _test_forecasts(
     processed: DataFrame, splits: Splits, origin: dict, outputs: Outputs
 ) -> DataFrame:
-    panel, models = materialize(covariate_panel(processed)), SeriesModels(outputs)
+    panel, models = materialize(reported_panel(processed, outputs)), SeriesModels(outputs)
     models.fit(panel, splits, origin)
     return models.score(panel).where("predictions IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tallytree.operators.joins import salted_join
 
 # Entries in the dense matrix of one block, on average.
-CELLS_PER_BLOCK = 500_000
+CELLS_PER_BLOCK = 200_000
 
 
 def with_blocks(

@@ -60,6 +60,7 @@ class StoredTable:
         self.path = str(path)
         self._files = Files(spark)
         self._partition = partition or Partitioning("part", F.lit("all"))
+        self._number: int | None = None
 
     def exists(self) -> bool:
         """Whether a first version has been completed."""
@@ -132,11 +133,18 @@ class StoredTable:
         return [child(self.path, "data", folder) for folder in folders if folder not in current]
 
     def _latest(self) -> dict[str, Any]:
-        folder = child(self.path, "versions")
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
+        """The newest version. The folder is listed once; later versions are found by number."""
+        if self._number is None:
+            names = self._files.names(child(self.path, "versions"))
+            self._number = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
+        while self._files.exists(self._version_file(self._number + 1)):
+            self._number += 1
+        if not self._number:
             return {"number": 0, "folders": [], "marks": {}}
-        return self._files.read_json(child(folder, names[-1]))
+        return self._files.read_json(self._version_file(self._number))
+
+    def _version_file(self, number: int) -> str:
+        return child(self.path, "versions", f"{number:010d}.json")
 
     def _write(self, rows: DataFrame) -> list[str]:
         write, name = f"write=w{uuid.uuid4().hex}", self._partition.name
@@ -161,7 +169,7 @@ class StoredTable:
             "marks": {**previous["marks"], **marks},
             "schema": schema.jsonValue(),
         }
-        self._files.create_json(child(self.path, "versions", f"{number:010d}.json"), version)
+        self._files.create_json(self._version_file(number), version)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         data = child(self.path, "data")

@@ -1,6 +1,7 @@
 """Input tables, found by name in a folder and checked against their declared schema."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder)
         self._files = Files(spark)
+        self._parquet = cache(spark.read.parquet)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -35,7 +37,7 @@ class Inputs:
         required = {column: declared[column] for column in columns or declared}
         path = self.path(name)
         if path.endswith(".parquet"):
-            return conform(self.spark.read.parquet(path), required, path)
+            return conform(self._parquet(path), required, path)
         rows = read_csv(self.spark, path, declared)
         absent = required.keys() - set(rows.columns)
         # Forecasts saved without a plan are one plan, and the lines of one file have an order.
@@ -60,7 +62,7 @@ class Inputs:
         if path.endswith(".csv"):
             return reader.options(**read_options(declared)).csv(source)
         if not is_folder or any(entry[0] not in "._" for entry in self._files.names(path)):
-            conform(self.spark.read.parquet(path), declared, path)
+            conform(self._parquet(path), declared, path)
         return reader.parquet(source)
 
     def fingerprint(self, *names: str) -> dict[str, list[int]]:

@@ -15,7 +15,7 @@ from tallytree.operators.preparation import (
     rows_lacking,
     with_day_covariates,
 )
-from tallytree.operators.rollup import roll_up, sums
+from tallytree.operators.rollup import roll_up, sums, with_products
 from tallytree.operators.uploads import bad_lines, latest_lines, parse_lines, valid_lines
 from tallytree.plans.preparation import read_day_tables
 from tallytree.sources.outputs import Outputs
@@ -105,17 +105,16 @@ def stream_hierarchy_totals(
     All tiers change in one step, so they add up after every batch.
     """
     inputs, path = Inputs(spark, data_dir), ("family", "class")
-    measures = {"unit_sales": finite_sum("unit_sales"), "n_rows": F.count("*")}
     table = Outputs(spark, output_dir).table("hierarchy_totals", by_period(period))
-    products = having(inputs.read("products", "item_nbr", *path), *path)
+    products, measures = inputs.read("products", "item_nbr", *path), sums("unit_sales", "n_rows")
 
     def per_node(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", "depth", *path).agg(*named(sums(*measures)))
+        return rows.groupBy("date", "depth", *path).agg(*named(measures))
 
     def apply(batch: Batch) -> None:
-        sales = having(batch.rows, "date").join(products, "item_nbr")
+        sales = with_products(batch.rows, products, "date")
         classes = sales.groupBy("date", *path).agg(*named(measures))
-        batch.fold(table, roll_up(classes, ["date"], path, sums(*measures)), per_node)
+        batch.fold(table, roll_up(classes, ["date"], path, measures), per_node)
 
     totals = drain(inputs.stream("daily_sales", files_per_batch), table, apply)
     return totals.select("date", tier_name(tiers=("total", *path)).alias("tier"), *path, *measures)

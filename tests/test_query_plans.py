@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallytree.operators.joins import salted_join
 from tallytree.operators.sweep import Tree, sweep
-from tallytree.plans import features, preparation, reconciliation
+from tallytree.plans import features, panels, preparation, reconciliation
+from tallytree.plans.panels_sql import STATE_FAMILY_SERIES
 from tallytree.plans.preparation_sql import PROCESSED_STORE_SALES
 from tallytree.reconcile.rules import least_squares
 from tallytree.sources.scratch import materialize
@@ -36,11 +38,19 @@ def test_a_panel_reads_the_sales_once(spark, sample_folder):
     assert len(re.findall(r"FileScan parquet \[[^\]]*unit_sales", plan)) == 1
 
 
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_rows(spark, odd_folder, settings):
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (preparation.prepare_single_store, PROCESSED_STORE_SALES),
+        (panels.grouped_panel, STATE_FAMILY_SERIES),
+    ],
+    ids=["per item", "over items"],
+)
+def test_a_catalogue_too_large_to_broadcast(spark, odd_folder, settings, job, statement):
     settings(NO_BROADCASTS)
-    rows = preparation.prepare_single_store(spark, odd_folder)
+    rows = job(spark, odd_folder)
     assert "Broadcast" not in final_plan(rows)
-    assert_same_rows(rows, run_sql(PROCESSED_STORE_SALES, odd_folder))
+    assert_same_rows(rows, run_sql(statement, odd_folder))
 
 
 def test_least_squares_needs_no_window_python_or_product(spark, sample_folder):

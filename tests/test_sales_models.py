@@ -13,6 +13,7 @@ from tallytree.functions.periods import Splits
 from tallytree.models import store
 from tallytree.operators.features import FEATURES
 from tallytree.operators.rollup import covariate_panel
+from tallytree.parallel import together
 from tallytree.plans import tier_models, training
 from tallytree.plans.comparison_sql import SCOREBOARD_BY_PLAN
 from tallytree.plans.features_sql import ROW_LAGS
@@ -196,3 +197,21 @@ def test_importance_goes_to_the_planted_features(spark, folder):
     assert list(shares.sum(axis=1)) == approx([1, 1, 1])
     assert (shares.onpromotion + shares.unit_sales_shift7 > 0.6).all()
     assert not shares[["perishable", "dcoilwtico"]].to_numpy().any()
+
+
+def test_series_of_a_single_day_get_their_value_as_forecast(spark, tmp_path):
+    days = [date(2015, 5, 5), date(2017, 7, 31)]
+    folder = write_inputs(
+        tmp_path,
+        daily_sales=[(day.year, day, None, -1, 4.0, None, datetime(2018, 1, 1)) for day in days],
+        products=[(-1, "CLEANING", -1, None)],
+        oil_prices=[],
+        holiday_events=[],
+    )
+    forecasts = together(
+        spark,
+        lambda: training.train_base_forecasts(spark, folder).select("predictions"),
+        lambda: training.forecast_two_weeks(spark, folder).select("base"),
+        lambda: tier_models.fit_tier_models(spark, folder).select("predictions"),
+    )
+    assert [rows.collect() for rows in forecasts] == [[(4.0,)] * n for n in (3, 42, 3)]

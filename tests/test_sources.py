@@ -8,10 +8,12 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallytree.errors import ConfigurationError, InputError
 from tallytree.plans import comparison, deliveries, panels, preparation
+from tallytree.reconcile.daily import reconcile_each_date
 from tallytree.sources.csv_files import read_csv, write_csv
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import checkpoint, materialize, scratch_scope, shared_folder
@@ -86,6 +88,10 @@ def test_different_rows_for_one_cell_are_refused(spark, tmp_path):
     rows = [(4, JANUARY, "total", 1.0, 2.0), (4, JANUARY, "total", None, 2.0)]
     with pytest.raises(InputError, match="different rows for one date, such as 4, total"):
         deliveries.validate_forecast_files(spark, write_inputs(tmp_path, team_forecasts=rows))
+    rows.append((4, JANUARY, "total", 1.0, 3.0))
+    forecasts = Inputs(spark, write_inputs(tmp_path, team_forecasts=rows)).read("team_forecasts")
+    with pytest.raises(PySparkException, match="different rows for one date"):
+        reconcile_each_date(forecasts)
 
 
 def test_one_plan_can_be_exported_with_a_column_per_series(spark, odd_folder, tmp_path):
