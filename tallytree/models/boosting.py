@@ -14,11 +14,17 @@ import numpy as np
 # A model is these arrays. Question q is answered yes if low[q] <= feature <= high[q], and with
 # if_missing[q] where the feature is missing. A row moves from a node to child[node] on no and to
 # the node after that on yes. A leaf is its own child and asks question 0, which is always no.
-MODEL_SCHEMA = (
-    "start double, feature array<int>, low array<double>, high array<double>, "
-    "if_missing array<boolean>, root array<int>, question array<int>, child array<int>, "
-    "value array<double>"
-)
+MODEL_TYPES = {
+    "start": "double",
+    "feature": "array<bigint>",
+    "low": "array<double>",
+    "high": "array<double>",
+    "if_missing": "array<boolean>",
+    "root": "array<bigint>",
+    "question": "array<bigint>",
+    "child": "array<bigint>",
+    "value": "array<double>",
+}
 
 
 @dataclass(frozen=True)

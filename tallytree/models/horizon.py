@@ -2,7 +2,8 @@
 
 The past is cut into stretches as long as the horizon, and each is treated like the one to come:
 its days see only what was known before it began. Per series, boosted trees learn how far a day
-lies from the recent mean, so a series too young for a model simply gets that mean.
+lies from the recent mean, so a series too young for a model simply gets that mean. Days
+without a row count as unsold, and no forecast is below 0.
 """
 
 from datetime import date
@@ -49,7 +50,7 @@ def forecast_ahead(
     models = materialize(fit_models(by_series(rows), _FEATURES, ["day_of_week"], settings))
     coming = by_series(rows.where(F.col("split") == TEST))
     scored = score_rows(coming, models, _FEATURES, kept=["date", "level", "mean_28d"])
-    base = F.col("mean_28d") + or_zero("predictions")
+    base = F.greatest(F.col("mean_28d") + or_zero("predictions"), F.lit(0.0))
     return scored.select("date", "level", base.alias("base"))
 
 

@@ -4,15 +4,18 @@ A task holds one series at a time, which is at most one row per day. Pass rows t
 partitioned by `tallytree.operators.features.by_series`, as a model input is.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallytree.functions.periods import TEST, TRAIN
-from tallytree.models.boosting import MODEL_SCHEMA, Boosting, fit, predict
+from tallytree.models.boosting import MODEL_TYPES, Boosting, fit, predict
+from tallytree.sources.csv_files import schema_text
 
 _REPORT_TYPES = {
     "level": "string",
@@ -39,17 +42,19 @@ def fit_models(
     """
     features = list(features)
     is_categorical = [name in categorical for name in features]
+    schema = StructType.fromDDL(schema_text(_REPORT_TYPES | MODEL_TYPES))
+    arrow_schema = to_arrow_schema(schema)
 
-    def fit_series(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(["is_train", "day"], ascending=[False, True])
-        level, n_train = series["level"].iloc[0], int(series["is_train"].sum())
+    def fit_series(series: pa.Table) -> pa.Table:
+        series = series.sort_by([("is_train", "descending"), ("date", "ascending")])
+        n_train = int(series["is_train"].to_numpy().sum())
         if not n_train:
-            return pd.DataFrame()
-        inputs, target = _numbers(series[features]), _numbers(series["unit_sales"])
+            return arrow_schema.empty_table()
+        inputs, target = _numbers(series, features), _numbers(series, ["unit_sales"])[:, 0]
         model = fit(inputs, target, n_train, is_categorical, settings)
         error = target - predict(model, inputs)
         report = {
-            "level": level,
+            "level": series["level"][0].as_py(),
             "n_train": n_train,
             "n_validation": len(series) - n_train,
             "rounds": len(model["root"]),
@@ -57,17 +62,12 @@ def fit_models(
             "validation_rmse": _rmse(error[n_train:]),
             "mean_rmse": _rmse(target[:n_train] - model["start"]),
         }
-        return pd.DataFrame([report | model])
+        return pa.Table.from_pylist([report | model], arrow_schema)
 
-    known = rows.where(F.col("split") != TEST).selectExpr(
-        "level",
-        "unix_date(date) AS day",
-        f"split = '{TRAIN}' AS is_train",
-        "unit_sales",
-        *_as_doubles(features),
-    )
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in _REPORT_TYPES.items()), MODEL_SCHEMA])
-    return known.groupBy("level").applyInPandas(fit_series, schema)
+    is_train = (F.col("split") == TRAIN).alias("is_train")
+    known = rows.where(F.col("split") != TEST)
+    known = known.select("level", "date", is_train, "unit_sales", *features)
+    return known.groupBy("level").applyInArrow(fit_series, schema)
 
 
 def score_rows(
@@ -76,25 +76,23 @@ def score_rows(
     """The `kept` columns of the rows with `predictions`, null for a level without a model."""
     features, kept = list(features), list(kept)
 
-    def score_series(series: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if model.empty or series.empty:
-            return series[kept].assign(predictions=np.nan)
-        inputs = _numbers(series[features])
-        return series[kept].assign(predictions=predict(model.iloc[0].to_dict(), inputs))
+    def score_series(series: pa.Table, stored: pa.Table) -> pa.Table:
+        predictions = pa.nulls(len(series), pa.float64())
+        if len(stored) and len(series):
+            model = {name: stored[name].to_numpy()[0] for name in MODEL_TYPES}
+            predictions = pa.array(predict(model, _numbers(series, features)))
+        return series.select(kept).append_column("predictions", predictions)
 
-    inputs = rows.selectExpr(*kept, *_as_doubles(name for name in features if name not in kept))
     schema = rows.select(*kept).schema.toNullable().add("predictions", "double")
-    paired = inputs.groupBy("level").cogroup(models.groupBy("level"))
-    return paired.applyInPandas(score_series, schema)
+    inputs = rows.select(*dict.fromkeys(kept + features)).groupBy("level")
+    paired = inputs.cogroup(models.select("level", *MODEL_TYPES).groupBy("level"))
+    return paired.applyInArrow(score_series, schema)
 
 
-def _as_doubles(features: Iterable[str]) -> list[str]:
-    return [f"double(`{name}`) AS `{name}`" for name in features]
+def _numbers(series: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    values = [series[name].cast(pa.float64(), safe=False).to_numpy() for name in columns]
+    return np.column_stack(values).round(_DECIMALS)
 
 
-def _numbers(values: pd.DataFrame | pd.Series) -> np.ndarray:
-    return values.to_numpy(float).round(_DECIMALS)
-
-
-def _rmse(error: np.ndarray) -> float:
-    return float(np.sqrt(np.mean(error**2))) if len(error) else np.nan
+def _rmse(error: np.ndarray) -> float | None:
+    return float(np.sqrt(np.mean(error**2))) if len(error) else None

@@ -1,6 +1,5 @@
 """Forecasts delivered by label: the trees that they form, and the rows that cannot be used."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +19,20 @@ DAILY_TREE = PLAN_TREE.per("date")
 CELL_KEY = ("plan_id", "date", "level")
 
 
-def forecast_errors(forecasts: DataFrame, keys: Sequence[str] = PLAN_TREE.keys) -> DataFrame:
-    """The distinct rows with both values, and their `error`, partitioned by series."""
-    scored = forecasts.where(is_finite("unit_sales") & is_finite("predictions"))
-    rows = scored.withColumn("error", F.expr("unit_sales - predictions"))
-    return unpack(pack(rows, [*keys, "level"], ["date", "error"]))
+def forecast_rows(forecasts: DataFrame) -> DataFrame:
+    """The rows with a finite forecast, which is renamed to `base`."""
+    return forecasts.where(is_finite("predictions")).withColumnRenamed("predictions", "base")
+
+
+def scored_rows(forecasts: DataFrame) -> DataFrame:
+    """The `forecast_rows` that have a finite actual too."""
+    return forecast_rows(forecasts).where(is_finite("unit_sales"))
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """The `error` of each distinct row with both values, partitioned by series."""
+    rows = scored_rows(forecasts).withColumn("error", F.expr("unit_sales - base"))
+    return unpack(pack(rows, PLAN_TREE.node_key, ["date", "error"]))
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -33,10 +41,19 @@ def placed(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(valid, at) for name, at in label_position().items()})
 
 
-def forecast_series(forecasts: DataFrame, *carried: str) -> DataFrame:
-    """The series packed and placed, with their finite forecasts and without actuals."""
-    rows = forecasts.where(is_finite("predictions")).withColumnRenamed("predictions", "base")
-    return placed(pack(rows, PLAN_TREE.node_key, ["date", "base", *carried]))
+def labelled_series(rows: DataFrame, *values: str) -> DataFrame:
+    """The rows' dates and values packed per series, and placed in their plan's tree."""
+    return placed(pack(rows, PLAN_TREE.node_key, ["date", *values]))
+
+
+def scored_series(forecasts: DataFrame) -> DataFrame:
+    """The `scored_rows`, packed and placed."""
+    return labelled_series(scored_rows(forecasts), "unit_sales", "base")
+
+
+def scored_labels(forecasts: DataFrame) -> DataFrame:
+    """The labels of the `scored_series`, placed."""
+    return placed(scored_rows(forecasts).select(*PLAN_TREE.node_key).distinct())
 
 
 def delivered_series(forecasts: DataFrame, tree: Tree = PLAN_TREE) -> DataFrame:

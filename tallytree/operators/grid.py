@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallytree.functions.vectors import to_cells
+from tallytree.operators.histories import unpack
 from tallytree.operators.joins import salted_join
 from tallytree.operators.sweep import Rule, Tree, at_parent, children_sum, sweep
 from tallytree.sources.scratch import checkpoint
@@ -25,16 +26,28 @@ _ROWS_IN_TREE = Rule(
 )
 
 
-def align(series: DataFrame, tree: Tree, after: date | None = None) -> DataFrame:
-    """`fill_calendar` for the dates on which any series of the same tree has a row."""
+def with_calendar(series: DataFrame, tree: Tree, rows: DataFrame | None = None) -> DataFrame:
+    """Add to packed series the `calendar` of all dates on which their tree has a row.
+
+    Given the `rows` that were packed, the dates come from those, and the series need not be stored.
+    """
     time = _fields(series)[0].name
-    if after:
-        series = series.withColumn("history", F.filter("history", lambda row: row[time] > after))
-    dates = series.selectExpr(*tree.keys, f"explode(history.{time}) AS {time}").distinct()
+    dates = (unpack(series) if rows is None else rows).select(*tree.keys, time).distinct()
     calendars = dates.groupBy(*tree.keys).agg(F.sort_array(F.collect_list(time)).alias("calendar"))
     if tree.keys:
-        return fill_calendar(salted_join(series, calendars, tree.keys, [tree.node]))
-    return fill_calendar(series.withColumn("calendar", calendars.scalar()))
+        return salted_join(series, calendars, tree.keys, [tree.node])
+    return series.withColumn("calendar", calendars.scalar())
+
+
+def align(series: DataFrame, tree: Tree, after: date | None = None) -> DataFrame:
+    """Align packed series on their tree's dates, or on those after a given one."""
+    if "calendar" not in series.columns:
+        series = with_calendar(series, tree)
+    if after:
+        history = F.filter("history", lambda row: row["date"] > after)
+        calendar = F.filter("calendar", lambda day: day > after)
+        series = series.withColumns({"history": history, "calendar": calendar})
+    return fill_calendar(series)
 
 
 def fill_calendar(series: DataFrame) -> DataFrame:
@@ -61,7 +74,7 @@ def fill_calendar(series: DataFrame) -> DataFrame:
 
 
 def sweep_grid(series: DataFrame, tree: Tree, rule: Rule, after: date | None = None) -> DataFrame:
-    """Align packed series on their trees' dates, or on those after a given one, and sweep them."""
+    """Align and store packed series, and apply a rule to them."""
     return sweep(checkpoint(align(series, tree, after)), tree, rule)
 
 

@@ -13,15 +13,17 @@ from tallytree.operators.deliveries import (
     delivered_series,
     delivery_counts,
     label_hierarchy,
-    observed_series,
     rejected_rows,
+    scored_rows,
+    scored_series,
 )
-from tallytree.operators.grid import align
+from tallytree.operators.grid import align, with_calendar
 from tallytree.operators.histories import error_variance
 from tallytree.operators.reshaping import to_columns, to_matrices
 from tallytree.operators.revisions import apply_revisions, in_force, latest_revisions, unrevised
 from tallytree.operators.sweep import connected
 from tallytree.sources.outputs import Outputs
+from tallytree.sources.scratch import checkpoint
 from tallytree.sources.stored_table import by_period
 from tallytree.sources.tables import Inputs
 
@@ -37,14 +39,20 @@ __all__ = [
 HISTORY_END = date(2017, 7, 31)
 
 
+def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts as they were delivered."""
+    return Inputs(spark, data_dir).read("team_forecasts")
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered series, packed and checked for conflicting rows."""
-    return delivered_series(Inputs(spark, data_dir).read("team_forecasts"))
+    return delivered_series(read_forecasts(spark, data_dir))
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed series with a well-formed label and a row that can be scored."""
-    return observed_series(read_deliveries(spark, data_dir))
+    """The series with a row that can be scored, packed and with their plan's calendar."""
+    forecasts = read_forecasts(spark, data_dir)
+    return with_calendar(scored_series(forecasts), PLAN_TREE, scored_rows(forecasts))
 
 
 def read_weighted_series(
@@ -55,8 +63,8 @@ def read_weighted_series(
 
 
 def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`read_series` without those that lack an ancestor, for steps that do not drop them anyway."""
-    return connected(read_series(spark, data_dir), PLAN_TREE)
+    """The packed series that have all their ancestors, for steps that do not drop the others."""
+    return connected(checkpoint(scored_series(read_forecasts(spark, data_dir))), PLAN_TREE)
 
 
 def validate_forecast_files(

@@ -97,10 +97,13 @@ def reconcile_revised_dates(
     affected = unrevised(salted_join(in_range, touched, plan_date, ["level"], "left_semi"))
     cells = apply_revisions(affected, winners).withColumn("is_revised", F.isnotnull("revision_id"))
 
+    def reconcile_touched() -> DataFrame:
+        return reconcile_each_date(materialize(cells), "is_revised")
+
     def load_first_time() -> None:
         if not table.exists():
             table.overwrite(reconcile_each_date(forecasts).withColumn("is_revised", F.lit(False)))
 
-    rows, _ = together(spark, lambda: reconcile_each_date(cells, "is_revised"), load_first_time)
+    rows, _ = together(spark, reconcile_touched, load_first_time)
     table.replace(touched, rows)
     return rows

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.vectors import to_cells, with_formulas
-from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE, forecast_series
-from tallytree.operators.grid import sweep_grid
+from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE, forecast_rows, labelled_series
+from tallytree.operators.grid import sweep_grid, with_calendar
 from tallytree.reconcile.rules import least_squares_of_present
-from tallytree.sources.scratch import checkpoint
-
-_DAYS = "transform(history, day -> struct(trunc(day.date, 'week') week_start, day.date, day.base))"
 
 # A packed series' weeks, with the sum of their forecasts and how many leaves or nodes that is.
 _WEEKLY_HISTORY = """
@@ -47,7 +44,9 @@ def reconcile_each_date(forecasts: DataFrame, *carried: str) -> DataFrame:
     A series whose class or total has no forecast that day is left out.
     """
     rule = least_squares_of_present("reconciled", "if(is_filled, 0D, 1D)")
-    solved = sweep_grid(checkpoint(forecast_series(forecasts, *carried)), PLAN_TREE, rule)
+    rows = forecast_rows(forecasts)
+    series = with_calendar(labelled_series(rows, "base", *carried), PLAN_TREE, rows)
+    solved = sweep_grid(series, PLAN_TREE, rule)
     cells = to_cells(solved, *CELL_KEY, "base", "reconciled", *carried)
     return cells.where("reconciled IS NOT NULL")
 
@@ -58,9 +57,12 @@ def reconcile_days_with_weeks(forecasts: DataFrame) -> DataFrame:
     A class or total has one forecast per week, the sum of whatever rows it delivered for it, and a
     null `date` in the result. Each day of an item is a leaf under its class's week.
     """
-    series = forecast_series(forecasts).selectExpr("*", f"{_DAYS} AS days", "depth = 2 AS is_daily")
-    series = series.withColumn("mondays", F.col("days.week_start"))
-    weekly = checkpoint(series.withColumn("history", F.expr(_WEEKLY_HISTORY)).drop("mondays"))
+    rows = forecast_rows(forecasts).withColumn("week_start", F.trunc("date", "week"))
+    series = labelled_series(rows, "week_start", "base").selectExpr(
+        "*", "history AS days", "history.week_start AS mondays", "depth = 2 AS is_daily"
+    )
+    weekly = series.withColumn("history", F.expr(_WEEKLY_HISTORY)).drop("mondays")
+    weekly = with_calendar(weekly, PLAN_TREE, rows)
     solved = sweep_grid(weekly, PLAN_TREE, least_squares_of_present("reconciled", "n_nodes"))
     moves = with_formulas(solved, {"move": "try_divide(reconciled - base, n_nodes)"})
     nodes = moves.selectExpr("plan_id", "level", f"inline({_RECONCILED_NODES})")

@@ -199,7 +199,7 @@ def test_importance_goes_to_the_planted_features(spark, folder):
     assert not shares[["perishable", "dcoilwtico"]].to_numpy().any()
 
 
-def test_series_of_a_single_day_get_their_value_as_forecast(spark, tmp_path):
+def test_an_item_sold_on_just_two_days_is_forecast(spark, tmp_path):
     days = [date(2015, 5, 5), date(2017, 7, 31)]
     folder = write_inputs(
         tmp_path,
@@ -208,10 +208,12 @@ def test_series_of_a_single_day_get_their_value_as_forecast(spark, tmp_path):
         oil_prices=[],
         holiday_events=[],
     )
-    forecasts = together(
+    per_series, daily, pooled = together(
         spark,
         lambda: training.train_base_forecasts(spark, folder).select("predictions"),
         lambda: training.forecast_two_weeks(spark, folder).select("base"),
         lambda: tier_models.fit_tier_models(spark, folder).select("predictions"),
     )
-    assert [rows.collect() for rows in forecasts] == [[(4.0,)] * n for n in (3, 42, 3)]
+    # One-step models forecast the days with a sale; the horizon has all days, nearly all unsold.
+    assert per_series.collect() == pooled.collect() == [(4.0,)] * 3
+    assert daily.collect() == [(0.0,)] * 42
