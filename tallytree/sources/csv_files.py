@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytree.functions.numbers import quoted
 
-WRITE_OPTIONS = {
+_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -14,9 +14,18 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# An empty field is null and a quoted empty field is empty text. Spark only keeps the two apart if
-# its marker for null is something else, so the marker is a code point that is not a character.
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "mode": "FAILFAST",
+    # An empty field is null and a quoted one is empty text. Spark only keeps the two apart if its
+    # marker for null is something else, so the marker is a code point that is not a character.
+    "nullValue": chr(0xFFFF),
+    # As Python writes them; NaN and Infinity are understood anyway.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 
 def schema_text(types: Mapping[str, str]) -> str:
@@ -54,5 +63,5 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with CSV files and return them read back with the same schema."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return rows.sparkSession.read.options(**read_options(dict(rows.dtypes))).csv(path, rows.schema)

@@ -60,8 +60,7 @@ def test_a_stream_can_start_before_the_first_csv_file(spark, odd_folder, tmp_pat
     arrivals.mkdir()
     assert sales.stream_item_day_sales(spark, tmp_path, tmp_path / "out").isEmpty()
 
-    rows = run_sql("SELECT * FROM daily_sales WHERE isfinite(unit_sales) IS NOT FALSE", odd_folder)
+    rows = pq.read_table(Path(odd_folder) / "daily_sales.parquet")
     pyarrow.csv.write_csv(rows, arrivals / "first.csv")
     table = sales.stream_item_day_sales(spark, tmp_path, tmp_path / "out")
-    pq.write_table(rows, tmp_path / "daily_sales.parquet")
-    assert_same_rows(table, run_sql(tables_sql.DEDUPLICATED_ITEM_DAYS, tmp_path))
+    assert_same_rows(table, run_sql(tables_sql.DEDUPLICATED_ITEM_DAYS, odd_folder))
