@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallytree.errors import ConfigurationError
 from tallytree.functions.numbers import as_column
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -24,7 +25,7 @@ class Splits:
 
     def __post_init__(self) -> None:
         if self.test_start < self.validation_start:
-            raise ValueError("The test period cannot start before the validation period")
+            raise ConfigurationError("The test period cannot start before the validation period")
 
     def of(self, day: Column | str = "date") -> Column:
         """The name of the period that holds a day."""

@@ -1,7 +1,6 @@
 """Jobs that forecast each sales series with a model of its own."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +111,7 @@ def train_base_forecasts(
     else:
         processed = materialize(processed_sales(inputs, family, undated=True))
         origin = _raw_origin(inputs, family)
-    forecasts = _test_forecasts(processed, Splits(validation_start, test_start), origin, outputs)
-    return outputs.save_csv("forecasts", forecasts)
+    return _saved_forecasts(processed, Splits(validation_start, test_start), origin, outputs)
 
 
 def train_and_compare(
@@ -133,9 +131,8 @@ def train_and_compare(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if train:
         origin, splits = _raw_origin(inputs, family), Splits(validation_start, test_start)
-        processed = outputs.stage("processed", origin, partial(processed_sales, inputs, family))
-        forecast = partial(_test_forecasts, processed, splits, origin, outputs)
-        outputs.stage("forecasts", [origin, str(validation_start), str(test_start)], forecast)
+        processed = outputs.stage("processed", origin, lambda: processed_sales(inputs, family))
+        _saved_forecasts(processed, splits, origin, outputs)
     forecasts = outputs.finished_stage("forecasts").withColumnRenamed("predictions", "base")
     series = pack(forecasts, FAMILY_TREE.node_key).withColumns(label_position())
     return scoreboard(materialize(series), FAMILY_TREE)
@@ -170,9 +167,12 @@ def _raw_origin(inputs: Inputs, family: str) -> dict:
     return {"family": family, **inputs.fingerprint(*PREPARATION_INPUTS)}
 
 
-def _test_forecasts(
+def _saved_forecasts(
     processed: DataFrame, splits: Splits, origin: dict, outputs: Outputs
 ) -> DataFrame:
-    panel, models = materialize(reported_panel(processed, outputs)), SeriesModels(outputs)
-    models.fit(panel, splits, origin)
-    return models.score(panel).where("predictions IS NOT NULL")
+    def forecast() -> DataFrame:
+        panel, models = materialize(reported_panel(processed, outputs)), SeriesModels(outputs)
+        models.fit(panel, splits, origin)
+        return models.score(panel).where("predictions IS NOT NULL")
+
+    return outputs.stage("forecasts", [origin, repr(splits)], forecast)

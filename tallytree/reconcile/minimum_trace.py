@@ -9,11 +9,15 @@ R = E - PE. By the Woodbury identity, the reconciled values of the bases B are
 The system for Z has a row per date, whatever the number of series.
 """
 
+from datetime import date
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallytree.errors import ConfigurationError
 from tallytree.functions.numbers import as_variance, squared
 from tallytree.functions.vectors import vector_sum, with_formulas
 from tallytree.operators.grid import align
@@ -25,42 +29,51 @@ from tallytree.sources.scratch import checkpoint
 
 
 def minimum_trace(
-    series: DataFrame, tree: Tree, shrinkage: float = 0.5, cells_per_block: int = CELLS_PER_BLOCK
+    series: DataFrame,
+    tree: Tree,
+    shrinkage: float = 0.5,
+    errors_through: date = date.max,
+    cells_per_block: int = CELLS_PER_BLOCK,
 ) -> DataFrame:
-    """Connected packed series, aligned and with `reconciled`. Shrinkage 1 ignores correlations."""
+    """Connected packed series, aligned and with `reconciled`.
+
+    The covariance comes from the errors up to a date. A shrinkage of 1 ignores all correlation.
+    """
     if not 0 < shrinkage <= 1:
-        raise ValueError("The shrinkage must be above 0 and at most 1")
-    loss = history_sum(lambda row: squared(row_error(row)))
+        raise ConfigurationError("The shrinkage must be above 0 and at most 1")
+    loss = history_sum(lambda row: squared(row_error(row)), errors_through)
+    n_dates = F.greatest(F.size(F.filter("date", lambda day: day <= errors_through)), F.lit(1))
+    # Scaling the errors makes the identity the first term of the system.
+    scale = F.sqrt((1 - shrinkage) / (shrinkage * n_dates))
     grid = align(series.withColumn("loss", loss), tree)
-    grid = checkpoint(grid.withColumn("w", as_variance(F.col("loss") / F.size("date"))))
-    rule = least_squares("wls", "w") + least_squares("wls_error", "w", "unit_sales - base")
-    solved = sweep(grid, tree, rule)
+    grid = checkpoint(grid.withColumns({"w": as_variance(F.col("loss") / n_dates), "scale": scale}))
+    error = f"if(date <= DATE '{errors_through}', scale * (unit_sales - base), 0)"
+    solved = sweep(grid, tree, least_squares("wls", "w") + least_squares("wls_error", "w", error))
+    solved = with_formulas(solved, {"error": error})
     per_block = cells_per_block / F.size("date")
     solved = checkpoint(with_blocks(solved, tree.keys, tree.node, per_block, counted=grid))
-    return _subtract_mix(solved, _error_mix(solved, tree, shrinkage), tree)
+    return _subtract_mix(solved, _error_mix(solved, tree), tree)
 
 
-def _error_mix(solved: DataFrame, tree: Tree, shrinkage: float) -> DataFrame:
+def _error_mix(solved: DataFrame, tree: Tree) -> DataFrame:
     """Z of each tree, flattened, once for each of its blocks."""
-    keys = [*tree.keys, "n_blocks"]
+    keys, vectors = [*tree.keys, "n_blocks"], ["error", "wls_error", "base", "wls"]
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        errors, bases = np.stack(block["error_left"]), np.stack(block["base_left"])
-        system = (errors / block[["w"]].to_numpy()).T @ np.hstack([errors, bases])
+        error, wls_error, base, wls = (np.stack(block[name]) for name in vectors)
+        weighted = (error - wls_error) / block[["w"]].to_numpy()
+        system = weighted.T @ np.hstack([error - wls_error, base - wls])
         return block[keys].head(1).assign(system=[system.ravel()])
 
     def solve(system: np.ndarray) -> np.ndarray:
-        n_dates = round((len(system) / 2) ** 0.5)
-        scaled = system.reshape(n_dates, -1) * (1 - shrinkage) / (shrinkage * n_dates)
-        left, right = np.hsplit(scaled, 2)
-        return np.linalg.solve(np.eye(n_dates) + left, right).ravel()
+        left, right = np.hsplit(system.reshape(isqrt(len(system) // 2), -1), 2)
+        return np.linalg.solve(np.eye(len(left)) + left, right).ravel()
 
     @F.pandas_udf("array<double>")
     def solve_each(systems: pd.Series) -> pd.Series:
         return systems.map(solve)
 
-    left = {"error_left": "unit_sales - base - wls_error", "base_left": "base - wls"}
-    blocks = with_formulas(solved, left).select(*keys, "block", "w", *left).groupBy(*keys, "block")
+    blocks = solved.select(*keys, "block", "w", *vectors).groupBy(*keys, "block")
     partial = blocks.applyInPandas(multiply, solved.selectExpr(*keys, "wls AS system").schema)
     systems = partial.groupBy(*keys).agg(vector_sum("system").alias("system"))
     mixes = systems.withColumn("mix", solve_each("system"))
@@ -69,7 +82,8 @@ def _error_mix(solved: DataFrame, tree: Tree, shrinkage: float) -> DataFrame:
 
 def _subtract_mix(solved: DataFrame, mixes: DataFrame, tree: Tree) -> DataFrame:
     """PB - (PE)Z, one block of series at a time."""
-    block_key, kept = [*tree.keys, "block"], [*tree.node_key, "days", "base"]
+    block_key = [*tree.keys, "block"]
+    kept = [*tree.node_key, "depth", "days", "unit_sales", "base", "is_filled"]
 
     def subtract(block: pd.DataFrame, mix: pd.DataFrame) -> pd.DataFrame:
         if block.empty:

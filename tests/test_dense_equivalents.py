@@ -1,5 +1,7 @@
 """Reconciliation jobs that SQL cannot state, against dense linear algebra."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +10,8 @@ from pytest import approx
 
 from tallytree.functions.vectors import to_cells
 from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE
-from tallytree.plans import assortment, network, reconciliation
-from tallytree.plans.deliveries import read_nodes
+from tallytree.plans import assortment, comparison, network, reconciliation
+from tallytree.plans.deliveries import HISTORY_END, read_nodes
 from tallytree.plans.deliveries_sql import FILLED_GRID
 from tallytree.plans.diagnostics_sql import ERROR_COVARIANCES
 from tallytree.plans.network_sql import NODE_TABLE
@@ -40,14 +42,15 @@ def as_cells(plan, like, values):
     return {(plan, day, level): value for (level, day), value in cells.items()}
 
 
-def dense_minimum_trace(folder, shrinkage):
+def dense_minimum_trace(folder, shrinkage, errors_through=date.max):
     expected = {}
     for plan, summing, base, error in plan_matrices(folder):
-        sample = error.to_numpy() @ error.to_numpy().T / error.shape[1]
+        past = error.loc[:, :errors_through].to_numpy()
+        sample = past @ past.T / max(past.shape[1], 1)
         diagonal = np.diag(np.maximum(np.diag(sample), 1e-9))
         projection = dense.projection(summing, shrinkage * diagonal + (1 - shrinkage) * sample)
         expected |= as_cells(plan, base, projection @ base.to_numpy())
-    return approx(expected, abs=1e-7)
+    return expected
 
 
 def crossed_solution(nodes, groupings, variance):
@@ -63,13 +66,24 @@ def crossed_solution(nodes, groupings, variance):
 def test_minimum_trace(spark, request, tables):
     folder = request.getfixturevalue(tables)
     got = keyed(reconciliation.reconcile_mint(spark, folder), CELL_KEY, "reconciled")
-    assert got == dense_minimum_trace(folder, 0.5)
+    assert got == approx(dense_minimum_trace(folder, 0.5), abs=1e-7)
 
 
 def test_minimum_trace_in_many_blocks(spark, odd_folder):
     solved = minimum_trace(read_nodes(spark, odd_folder), PLAN_TREE, 0.2, cells_per_block=40)
     got = keyed(to_cells(solved, *CELL_KEY, "reconciled"), CELL_KEY, "reconciled")
-    assert got == dense_minimum_trace(odd_folder, 0.2)
+    assert got == approx(dense_minimum_trace(odd_folder, 0.2), abs=1e-7)
+
+
+def test_minimum_trace_scored_on_later_dates(spark, odd_folder):
+    solved = dense_minimum_trace(odd_folder, 0.5, HISTORY_END)
+    later = f"FROM ({FILLED_GRID}) WHERE date > '{HISTORY_END}' AND NOT is_filled"
+    rows = run_sql(later, odd_folder).to_pandas()
+    loss = (rows.unit_sales - rows.set_index(list(CELL_KEY)).index.map(solved)) ** 2
+    tier = rows.level.str.extract("([a-z]+)[_0-9]*$")[0]
+    expected = np.sqrt(loss.groupby([rows.plan_id, tier]).mean()).to_dict()
+    scores = comparison.compare_mint_holdout(spark, odd_folder).where("method = 'MinT'")
+    assert keyed(scores, ["plan_id", "tier"], "rmse") == approx(expected)
 
 
 def test_covariances_in_many_tiles(spark, sample_folder):
