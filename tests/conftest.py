@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallytree.session import SETTINGS
 from tallytree.sources.schemas import SCHEMAS
 from tests.odd_tables import METERS, write_odd_tables
 from tests.support import arrow_table, write_inputs
@@ -13,12 +14,11 @@ from tests.support import arrow_table, write_inputs
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # A zone with clock changes shows up any arithmetic that depends on it.
         .config("spark.sql.session.timeZone", "America/New_York")
