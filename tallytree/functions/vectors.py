@@ -5,7 +5,7 @@ every element, and one that does not is evaluated once for the series.
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -56,6 +56,25 @@ def vector_sum(vector: Column | str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(vector)))
 
 
+def grouped_sums(
+    rows: DataFrame, keys: Sequence[Column | str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Sum numbers and vectors per group; `sums` maps each column to the name of its sum.
+
+    The vectors are summed end to end as one, since each vector aggregate has a high cost per group.
+    """
+    vectors = [name for name in vector_columns(rows) if name in sums]
+    totals = [F.expr(f"sum({name}) AS {sums[name]}") for name in sums if name not in vectors]
+    if vectors:
+        totals.append(vector_sum(F.concat(*vectors)).alias("_joined"))
+    length = f"int(size(_joined) div {len(vectors)})"
+    parts = [
+        f"slice(_joined, {position} * {length} + 1, {length}) AS {sums[name]}"
+        for position, name in enumerate(vectors)
+    ]
+    return rows.groupBy(*keys).agg(*totals).selectExpr("*", *parts).drop("_joined")
+
+
 def to_cells(series: DataFrame, *columns: str) -> DataFrame:
     """The given columns, with one row per element of the vectors among them."""
     vectors = [name for name in vector_columns(series) if name in columns]

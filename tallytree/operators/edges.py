@@ -99,7 +99,9 @@ def aligned_nodes(rooted: DataFrame, forecasts: DataFrame, **measures: Column) -
     rows are in depth order, so that reading one tier can skip the others.
     """
     sums = forecasts.groupBy("node", "ts").agg(*named({n: or_zero(m) for n, m in measures.items()}))
-    series = rooted.join(pack(sums, ["node"], ["ts", *measures]), "node", "left")
+    # The sums of a node lie scattered, so there is nothing to pack before they are shuffled.
+    packed = pack(sums.repartition("node"), ["node"], ["ts", *measures])
+    series = rooted.join(packed, "node", "left")
     horizon = forecasts.select("ts").distinct().agg(F.collect_list("ts")).scalar()
     series = series.withColumns({"calendar": horizon, "history": F.coalesce("history", F.array())})
     return materialize(fill_calendar(series).drop("is_filled").sortWithinPartitions("depth"))

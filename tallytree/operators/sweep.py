@@ -14,8 +14,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.vectors import elementwise, names_in, vector_columns, vector_sum
-from tallytree.operators.joins import named, stack
+from tallytree.functions.vectors import elementwise, grouped_sums, names_in, vector_columns
+from tallytree.operators.joins import stack
 from tallytree.sources.scratch import checkpoint
 
 
@@ -129,14 +129,11 @@ class _Passes:
                 self.vectors |= {name, children_sum(name), at_parent(name)}
 
     def up(self, tiers: list[DataFrame]) -> list[DataFrame]:
-        sums = {
-            children_sum(name): vector_sum(name) if name in self.vectors else F.sum(name)
-            for name in self.rule.up
-        }
-        parent, aggregates = F.col("parent").alias(self.tree.node), named(sums)
-        done = [self._evaluate(tiers[-1], self.rule.up, absent=list(sums))]
+        sums = {name: children_sum(name) for name in self.rule.up}
+        parent = F.col("parent").alias(self.tree.node)
+        done = [self._evaluate(tiers[-1], self.rule.up, absent=list(sums.values()))]
         for tier in reversed(tiers[:-1]):
-            below = done[0].groupBy(*self.tree.keys, parent).agg(*aggregates)
+            below = grouped_sums(done[0], [*self.tree.keys, parent], sums)
             # Both sides have one row per node, so a broadcast would only add a step.
             joined = tier.join(below.hint("merge"), self.tree.node_key, "left")
             done.insert(0, checkpoint(self._evaluate(joined, self.rule.up)))
