@@ -21,8 +21,8 @@ MODEL_TYPES = {
     "high": "array<double>",
     "if_missing": "array<boolean>",
     "root": "array<bigint>",
-    "question": "array<bigint>",
-    "child": "array<bigint>",
+    "question": "array<int>",
+    "child": "array<int>",
     "value": "array<double>",
 }
 
@@ -75,9 +75,14 @@ def fit(
         elif grown - best >= settings.patience:
             break
 
-    question, child, value = map(np.array, zip(*nodes[: roots[best]]))
-    trees = {"root": np.array(roots[:best]), "question": question, "child": child}
-    return model | trees | {"start": start, "value": value * scale}
+    question, child, value = zip(*nodes[: roots[best]])
+    return model | {
+        "start": start,
+        "root": np.array(roots[:best]),
+        "question": np.array(question, np.int32),
+        "child": np.array(child, np.int32),
+        "value": np.array(value) * scale,
+    }
 
 
 def predict(model: Mapping, features: np.ndarray) -> np.ndarray:
