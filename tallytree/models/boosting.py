@@ -49,7 +49,7 @@ def fit(
     categorical: Sequence[bool],
     settings: Boosting,
 ) -> dict:
-    """Fit on the first `n_train` rows, and keep the rounds that do best on the others, if any."""
+    """Fit on the first `n_train` rows, and keep as many trees as do best on the others, if any."""
     model = _questions(features[:n_train], categorical, settings)
     answers = _answers(model, features).T.copy()
     usable = np.unique(model["feature"][1:])

@@ -22,8 +22,8 @@ from tallytree.sources.scratch import shared_folder
 # MLlib takes no missing values, so they become a value below all others, which a split can isolate.
 _MISSING = -1e30
 
-# Every round is several passes over a tier, so training ends once a round improves the validation
-# error by less than this share, and the number of rounds is lower than for a single series.
+# Every tree takes several passes over a tier, so training ends once one improves the validation
+# error by less than this share, and there are fewer trees than for a single series.
 _LEAST_IMPROVEMENT = 0.002
 _MAX_ROUNDS = 200
 _ROUNDS_WITHOUT_VALIDATION = 20

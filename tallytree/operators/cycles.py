@@ -28,10 +28,10 @@ def nodes_on_cycles(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
         ranks = _lowest_ranks(edges, seed=len(found))
         parents = ranks.withColumnRenamed("node", "parent")
         agreeing = edges.join(ranks, "node").join(parents, ["parent", "upstream", "downstream"])
-        judged = agreeing.selectExpr("parent", "node", "upstream = downstream AS on_cycle")
-        judged, left = measured(materialize, judged, count=F.count_if(~F.col("on_cycle")))
-        found.append(judged.where("on_cycle").select("node"))
-        edges = judged.where("NOT on_cycle").drop("on_cycle")
+        checked = agreeing.selectExpr("parent", "node", "upstream = downstream AS on_cycle")
+        checked, left = measured(materialize, checked, count=F.count_if(~F.col("on_cycle")))
+        found.append(checked.where("on_cycle").select("node"))
+        edges = checked.where("NOT on_cycle").drop("on_cycle")
     found.append(edges.coalesce(1).mapInPandas(_finish, "node string"))
     return stack(found).distinct()
 

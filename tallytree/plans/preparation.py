@@ -50,13 +50,23 @@ def processed_sales(
 
 
 def prepare_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = DEFAULT_FAMILY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = DEFAULT_FAMILY,
+    aggregated_dir: str | None = None,
 ) -> DataFrame:
     """Join one family's daily item sales to products, oil prices and holidays.
 
-    Saves the result as `processed.csv`, from which training can start, and returns it read back.
+    The sales are the raw bookings, or what `aggregate_store_sales` saved in `aggregated_dir`. Saves
+    the result as `processed.csv`, from which training can start, and returns it read back.
     """
-    processed = processed_sales(Inputs(spark, data_dir), family)
+    inputs = Inputs(spark, data_dir)
+    if aggregated_dir:
+        item_days = Inputs(spark, aggregated_dir).read("item_day_sales")
+        processed = prepare(item_days, inputs.read("products"), *read_day_tables(inputs), family)
+    else:
+        processed = processed_sales(inputs, family)
     return Outputs(spark, output_dir).save_csv("processed", processed)
 
 

@@ -224,7 +224,7 @@ fields AS (
     ) AS f
     FROM sales_uploads
 ),
-judged AS (
+checked AS (
     SELECT *, coalesce(
         len(f) = 6
         AND regexp_full_match(f[1] || ' ' || f[3] || ' ' || f[4], '\d{1,18} \d{1,18} \d{1,18}')
@@ -237,7 +237,7 @@ lines AS (
     SELECT line_id, try_cast(f[2] AS DATE) AS date, try_cast(f[3] AS BIGINT) AS store_nbr,
         try_cast(f[4] AS BIGINT) AS item_nbr, try_cast(f[5] AS DOUBLE) AS unit_sales,
         try_cast(f[6] AS BOOLEAN) AS onpromotion
-    FROM judged WHERE ok
+    FROM checked WHERE ok
 ),
 latest AS (
     SELECT date, store_nbr, item_nbr, unit_sales, onpromotion, line_id,

@@ -50,7 +50,7 @@ def tune_tier_models(
     learning_rates: Sequence[float] = (0.1, 0.3),
     leaf_limits: Sequence[int] = (8, 30),
 ) -> DataFrame:
-    """Try every pair of learning rate and tree size on each tier, judged on the validation rows.
+    """Try every pair of learning rate and tree size on each tier, scored on the validation rows.
 
     Ties go to the smaller tree, then the lower rate. Each tier's winner is saved in `tier_models`,
     and its row in `best_settings`.

@@ -11,7 +11,7 @@ PARSED_LINES = query(
             WHEN line IS NULL OR replace(line, ' ', '') = '' THEN 'blank'
             ELSE 'bad' END AS status,
         lines.* EXCLUDE (line_id)
-    FROM (SELECT *, 'id,date,store_nbr,item_nbr,unit_sales,onpromotion' AS header FROM judged)
+    FROM (SELECT *, 'id,date,store_nbr,item_nbr,unit_sales,onpromotion' AS header FROM checked)
     LEFT JOIN lines USING (line_id)
     """,
 )

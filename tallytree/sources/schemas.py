@@ -29,6 +29,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "transferred": "boolean",
     },
     "sales_uploads": {"line_id": "bigint", "file_name": "string", "line": "string"},
+    "item_day_sales": {
+        "date": "date",
+        "item_nbr": "bigint",
+        "unit_sales": "double",
+        "onpromotion": "double",
+    },
     "processed": {
         "date": "date",
         "item_nbr": "bigint",
@@ -79,6 +85,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # Other names under which a table is commonly exported.
 ALIASES = {
     "daily_sales": "train",
+    "item_day_sales": "sales_aggr",
     "products": "items",
     "oil_prices": "oil",
     "holiday_events": "holidays_events",

@@ -48,6 +48,6 @@ def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog
 def test_jobs_without_sql_run_on_empty_tables(spark, empty_folder):
     needing_more = {"score_models", "write_configured_table"}
     jobs = {n: j for n, j in cli.jobs().items() if j not in STATEMENTS and n not in needing_more}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         counts = pool.map(lambda job: len(job(spark, empty_folder).collect()), jobs.values())
     assert {name: n for name, n in zip(jobs, counts) if n} == {"train_and_compare": 4}

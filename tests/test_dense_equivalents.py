@@ -1,6 +1,7 @@
 """Reconciliation jobs that SQL cannot state, against dense linear algebra."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pytest import approx
 
 from tallytree.functions.vectors import to_cells
 from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE
+from tallytree.parallel import together
 from tallytree.plans import assortment, comparison, network, reconciliation
 from tallytree.plans.deliveries import HISTORY_END, read_nodes
 from tallytree.plans.deliveries_sql import FILLED_GRID
@@ -121,8 +123,8 @@ def test_declared_trees(spark, request, tables):
         values = zip(sums.yhat, sums.error_var, wls @ sums.yhat, wls**2 @ sums.error_var)
         by_wls |= {(name, hour): approx(own, abs=1e-7) for name, own in zip(names, values)}
 
-    for job, expected in [(network.deep_tree_ols, by_ols), (network.deep_tree_wls, by_wls)]:
-        rows = job(spark, folder)
+    jobs = [partial(job, spark, folder) for job in (network.deep_tree_ols, network.deep_tree_wls)]
+    for rows, expected in zip(together(spark, *jobs), (by_ols, by_wls)):
         assert keyed(rows, rows.columns[:2], rows.columns[2:]) == expected
 
 

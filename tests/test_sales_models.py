@@ -165,9 +165,13 @@ def test_two_week_forecasts_are_learned_blind_and_add_up(spark, folder, inflated
 
 
 def test_tier_models_forecast_new_series_too(spark, folder, inflated_august, tmp_path):
-    forecasts = tier_models.fit_tier_models(spark, folder, tmp_path)
+    both = together(
+        spark,
+        lambda: tier_models.fit_tier_models(spark, folder, tmp_path),
+        lambda: tier_models.fit_tier_models(spark, inflated_august),
+    )
     panel = run_sql(ROW_LAGS, folder).to_pandas()
-    rows = forecasts.toPandas()
+    rows = both[0].toPandas()
     assert len(rows) == (panel.split == "test").sum()
     tiers = panel.level.map(lambda level: level.split("-")[-1].split("_")[0])
     rows["mean"] = rows.tier.map(panel[panel.split == "train"].groupby(tiers).unit_sales.mean())
@@ -175,8 +179,6 @@ def test_tier_models_forecast_new_series_too(spark, folder, inflated_august, tmp
         assert rmse(own, "predictions") < 0.7 * rmse(own, "mean")
         saved = GBTRegressionModel.load(str(tmp_path / "tier_models" / tier))
         assert max((tree.numNodes + 1) // 2 for tree in saved.trees) <= 30
-
-    both = forecasts, tier_models.fit_tier_models(spark, inflated_august)
     assert_same_rows(*(f.where("date <= '2017-08-01'").drop("unit_sales") for f in both))
 
 

@@ -23,6 +23,7 @@ from tests.support import INFINITY, NAN, assert_same_rows, keyed, write_inputs
 
 JANUARY, FEBRUARY = date(2017, 1, 5), date(2017, 2, 5)
 
+# Made-up exports; the first column of the sales is corrupt on purpose, since no job reads it.
 EXPORTED_FILES = {
     "train.csv": """,date,store_nbr,item_nbr,unit_sales,onpromotion
 not a number,2017-01-05,1,7,2.5,True
@@ -61,7 +62,8 @@ def test_preparation_reads_exported_csv_files(spark, tmp_path):
         (tmp_path / name).write_text(text)
     (row,) = preparation.prepare_sales(spark, tmp_path).collect()
     assert row == (JANUARY, 7, 3.5, 1.0, 3, 0, None, "Holiday", "Local", "Ash, Upper", False)
-    assert preparation.aggregate_store_sales(spark, tmp_path).collect() == [row[:4]]
+    assert preparation.aggregate_store_sales(spark, tmp_path, tmp_path).collect() == [row[:4]]
+    assert preparation.prepare_sales(spark, tmp_path, aggregated_dir=tmp_path).collect() == [row]
 
 
 def test_saved_forecasts_are_compared_as_one_plan(spark, tmp_path):
