@@ -94,7 +94,7 @@ def reconcile_revised_dates(
     winners, dates = measured(materialize, winners, first=F.min("date"), last=F.max("date"))
     touched = winners.select(*plan_date).distinct()
     in_range = forecasts.where(F.col("date").between(dates["first"], dates["last"]))
-    affected = unrevised(salted_join(in_range, touched, plan_date, ["level"], "left_semi"))
+    affected = salted_join(unrevised(in_range), touched, plan_date, ["level"], "left_semi")
     cells = apply_revisions(affected, winners).withColumn("is_revised", F.isnotnull("revision_id"))
 
     def reconcile_touched() -> DataFrame:

@@ -68,7 +68,7 @@ def stream_reconcile_arrivals(
 
     def apply(batch: Batch) -> None:
         rows = batch.rows.where(is_finite("predictions")).select(*CELL_KEY, "predictions")
-        batch.append(arrivals, rows)
+        batch.append(arrivals, rows.distinct())
         if batch.is_new_to(table):
             touched, periods = arrivals.stage(rows.select(plan_date).distinct())
             known = salted_join(arrivals.read(periods), touched, plan_date, ["level"], "left_semi")
