@@ -36,7 +36,9 @@ class DeclaredTree:
 
     def position(self, node: str = "node") -> dict[str, Column]:
         """The `parent` and `depth` columns of rows that name a node."""
-        index = F.array_position(F.lit(self.nodes), F.col(node)).cast("int") - 1
-        parents = F.lit([self.parents.get(name) for name in self.nodes]).cast("array<string>")
-        depths = F.lit([self.depths[name] for name in self.nodes])
-        return {"parent": F.get(parents, index), "depth": F.get(depths, index)}
+
+        def looked_up(values: Mapping[str, str | int]) -> Column:
+            entries = (F.lit(part) for name in self.nodes for part in (name, values.get(name)))
+            return F.create_map(*entries)[F.col(node)]
+
+        return {"parent": looked_up(self.parents).cast("string"), "depth": looked_up(self.depths)}

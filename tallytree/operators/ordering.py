@@ -1,8 +1,9 @@
 """Row numbers over a whole table, without sorting it in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.sources.scratch import materialize
@@ -20,9 +21,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     ranked = rows.orderBy(*(F.asc_nulls_last(column) for column in order))
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
     ranked = materialize(ranked.withColumns({"_range": F.spark_partition_id(), "_at": position}))
-    sizes = ranked.groupBy("_range").count()
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    # One row per shuffle partition, whatever the size of the table.
-    offsets = F.broadcast(sizes.select("_range", before.alias("_before")))
-    number = (F.col("_before") + F.col("_at") + 1).alias(name)
-    return ranked.join(offsets, "_range").select(number, *rows.columns)
+    # One count per shuffle partition, whatever the size of the table.
+    sizes = dict(ranked.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_range]")
+    return ranked.select((first + F.col("_at")).alias(name), *rows.columns)

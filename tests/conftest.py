@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        # Code that fails to compile should fail a test, and not quietly run slower.
+        .config("spark.sql.codegen.fallback", "false")
         # A zone with clock changes shows up any arithmetic that depends on it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

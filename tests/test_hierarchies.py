@@ -53,6 +53,11 @@ def test_a_declaration_lists_its_nodes_from_the_top():
     assert (tree.nodes, tree.height) == (["top", "a", "b", "a1"], 2)
 
 
+def test_a_single_declared_node_is_a_root(spark):
+    rows = spark.createDataFrame([("only",)], ["node"])
+    assert rows.withColumns(DeclaredTree({"only": []}).position()).collect() == [("only", None, 0)]
+
+
 @pytest.mark.parametrize(
     ("children", "message"),
     [
