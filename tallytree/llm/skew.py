@@ -1,0 +1,72 @@
+"""Joins that stay balanced when one key or bucket holds a large share of the rows."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallytree.llm.storage import store
+from tallytree.operators.joins import fits_broadcast
+
+# Keys are counted in this many hash slots, which bounds what reaches the driver.
+SLOTS = 1024
+SMALLEST_PART = 256
+
+
+def skew_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a lookup with few rows per key, splitting each hot key by `spread_by`.
+
+    A lookup within the broadcast limit needs no shuffle. Otherwise the keys are counted first, so
+    `rows` should be cheap to read twice, and only the lookup rows of hot keys are copied.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    sizes = dict(rows.groupBy(slot).count().collect())
+    part_rows = max(SMALLEST_PART, 2 * sum(sizes.values()) / SLOTS)
+    counts = [math.ceil(sizes.get(number, 1) / part_rows) for number in range(SLOTS)]
+    if max(counts) == 1:
+        return rows.join(lookup, list(keys), how)
+    parts = F.expr(f"array({','.join(map(str, counts))})")[slot]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def matches_in_buckets(
+    members: DataFrame, seeks: Column, condition: Column, tile_rows: int = 1024
+) -> DataFrame:
+    """Match the members that `seeks` selects with those of their bucket that meet `condition`.
+
+    `members` has a `bucket`, an `id` and any other columns, which the condition and the result
+    see as the structs `left` and `right`. A bucket is cut into tiles of about `tile_rows` members
+    on each side, so no task gets a large one whole, and pairs that fail never leave the join.
+    """
+    sizes = members.groupBy("bucket").agg(F.count_if(seeks).alias("seekers"), F.count("*").alias("n"))
+    grids = store(
+        sizes.where("seekers > 0 AND n > 1").select(
+            "bucket",
+            F.ceil(F.col("seekers") / tile_rows).alias("left_slices"),
+            F.ceil(F.col("n") / tile_rows).alias("right_slices"),
+        )
+    )
+    shared = store(skew_join(members, grids, ["bucket"], ["id"]))
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.select(
+            F.struct(*members.columns).alias(side),
+            F.pmod(F.xxhash64("id"), F.col(f"{side}_slices")).alias(f"{side}_slice"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
+            "bucket",
+        )
+
+    left, right = tiled(shared.where(seeks), "left", "right"), tiled(shared, "right", "left")
+    pairs = left.join(right, ["bucket", "left_slice", "right_slice"])
+    return pairs.where(condition).select("left", "right")
