@@ -1,0 +1 @@
+"""Extracts the main text of web pages by deducing the template that a host's pages share."""

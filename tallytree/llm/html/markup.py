@@ -1,0 +1,198 @@
+"""Reads a page, however broken, as elements, blocks of text, and a sequence of tokens.
+
+A token is a start tag, an end tag or a block's text, hashed together with the path of tags and
+class names that leads to it. So the same tag is a different token in a menu and in an article.
+"""
+
+import re
+from collections import Counter
+from dataclasses import dataclass, field
+from html import unescape
+
+import xxhash
+
+# Tags by how they affect the text.
+INLINE = frozenset(
+    """a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd link mark meta nobr
+    picture q s samp small source span strike strong sub sup time tt u var wbr""".split()
+)
+EMPTY = frozenset("area base col embed hr param track".split())
+UNRENDERED = frozenset("iframe noembed noframes noscript script style textarea title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FURNITURE = frozenset(
+    "aside audio button canvas dialog footer head menu nav object select svg template video".split()
+)
+# The open elements that a start tag ends, besides a paragraph or the head.
+ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
+ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Words in class names, ids and ARIA roles that announce what is not part of an article.
+FURNITURE_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar""".split()
+)
+# A class name that starts like this describes the page and not the element, as "has-sidebar" does.
+QUALIFIERS = frozenset("category has no tag with without".split())
+
+_TAG = re.compile(
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
+    r"|!--.*?(?:-->|\Z)|[!?][^>]*>?)",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element. It holds the page's blocks from `start` to before `stop`.
+
+    `role` is the token of its start tag. `hint` is what the markup says about it: "furniture",
+    "suspect" (likely furniture, though it may wrap the whole page), "header", "main", or nothing.
+    """
+
+    tag: str
+    parent: "Element | None"
+    role: int
+    hint: str
+    start: int
+    stop: int = 0
+
+
+@dataclass(slots=True)
+class Block:
+    """Text between block-level tags, decoded, trimmed and with single spaces."""
+
+    text: str
+    element: Element
+    token: int
+    unlinked: int
+
+
+@dataclass
+class Page:
+    """Elements in the order of their start tags, the first being the whole page."""
+
+    elements: list[Element] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
+    tokens: list[int] = field(default_factory=list)
+
+
+def parse(html: str) -> Page:
+    """Read a page in one pass. Missing end tags are implied and stray ones ignored."""
+    reader, position = _Reader(), 0
+    while match := _TAG.search(html, position):
+        reader.text(html[position : match.start()])
+        closing, tag, attributes = match.groups()
+        position = match.end()
+        if not tag:
+            continue
+        tag = tag.lower()
+        if closing:
+            reader.end(tag)
+        elif tag not in UNRENDERED:
+            reader.start(tag, attributes)
+        elif not attributes.endswith("/"):
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(html, position)
+            position = end.end() if end else len(html)
+    reader.text(html[position:])
+    return reader.finish()
+
+
+class _Reader:
+    def __init__(self):
+        self._open = Element("", None, 0, "", 0)
+        self._page = Page([self._open])
+        self._open_tags: Counter[str] = Counter()
+        self._pieces: list[str] = []
+        self._unlinked = 0
+        self._in_link = False
+        # For each open inline tag, whether it was made an element because it is furniture.
+        self._inline: dict[str, list[bool]] = {}
+
+    def text(self, raw: str) -> None:
+        if raw:
+            self._pieces.append(unescape(raw))
+            self._unlinked += 0 if self._in_link else len(raw.strip())
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag == "br" or tag in EMPTY:
+            return self._pieces.append(" ")
+        names, hint = _describe(tag, attributes)
+        if tag in INLINE:
+            self._in_link |= tag == "a" and "href" in attributes.lower()
+            is_element = hint in ("furniture", "suspect") and tag in ("a", "ins", "small", "span")
+            self._inline.setdefault(tag, []).append(is_element)
+            if not is_element:
+                return
+        self._end_block()
+        if tag not in INLINE and tag not in ("button", "select", "svg"):
+            while self._open.tag in ("p", "head") or self._open.tag in ENDED_BY.get(tag, ()):
+                self._close()
+        role = _token(f"<{tag} {names}", self._open.role)
+        self._open = Element(tag, self._open, role, hint, len(self._page.blocks))
+        self._open_tags[tag] += 1
+        self._page.elements.append(self._open)
+        self._page.tokens.append(role)
+        if attributes[-2:].lstrip(" \"'") == "/":
+            self._close()
+
+    def end(self, tag: str) -> None:
+        self._in_link &= tag != "a"
+        if tag in INLINE and not (self._inline.get(tag) and self._inline[tag].pop()):
+            return
+        self._end_block()
+        if self._open_tags[tag]:
+            self._in_link = False
+            while self._close() != tag:
+                pass
+
+    def finish(self) -> Page:
+        self._end_block()
+        while self._open.parent:
+            self._close()
+        self._open.stop = len(self._page.blocks)
+        return self._page
+
+    def _end_block(self) -> None:
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            token = _token(text, self._open.role + 1)
+            self._page.blocks.append(Block(text, self._open, token, self._unlinked))
+            self._page.tokens.append(token)
+        self._pieces, self._unlinked = [], 0
+
+    def _close(self) -> str:
+        element, self._open = self._open, self._open.parent
+        element.stop = len(self._page.blocks)
+        self._open_tags[element.tag] -= 1
+        self._page.tokens.append(-element.role)
+        return element.tag
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, str]:
+    """The names that set an element apart from others of its tag, without digits, and its hint."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in ("html", "body"):
+        values = {}
+    words = []
+    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        words += [] if parts and parts[0] in QUALIFIERS else parts
+    if tag in FURNITURE or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        hint = "furniture"
+    elif tag == "main" or values.get("role") == "main":
+        hint = "main"
+    elif tag == "header" or "header" in words:
+        hint = "header"
+    elif tag == "form" or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)):
+        hint = "suspect"
+    else:
+        hint = ""
+    return " ".join(words), hint
+
+
+def _token(text: str, context: int) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), context) >> 1

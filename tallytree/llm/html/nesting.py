@@ -1,0 +1,56 @@
+"""Tests on one page whether equivalence classes of tokens are ordered and nest in each other."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Placement:
+    """A class's tokens in page order, and the class and the gap in it where it first occurs."""
+
+    tokens: list[int]
+    parent: int | None
+    slot: int | None
+
+
+def place_classes(
+    tokens: Sequence[int], class_of: Mapping[int, int], strength: Mapping[int, tuple]
+) -> dict[int, Placement]:
+    """The classes that are valid on a page, by their id.
+
+    A class is ordered if its tokens repeat as a whole, in one order. Classes nest if each
+    occurrence of one lies outside, or in a single gap of, each occurrence of the other. Of two
+    classes that cross, the one with less `strength` is invalid.
+    """
+    sequences: dict[int, list[int]] = {}
+    for token in tokens:
+        if token in class_of:
+            sequences.setdefault(class_of[token], []).append(token)
+    orders = {}
+    for class_id, sequence in sequences.items():
+        order = list(dict.fromkeys(sequence))
+        if sequence == order * (len(sequence) // len(order)):
+            orders[class_id] = order
+    while True:
+        placements, crossing = _nest([class_of.get(token) for token in tokens], orders)
+        if not crossing:
+            return placements
+        del orders[min(crossing, key=strength.get)]
+
+
+def _nest(
+    classes: list[int | None], orders: Mapping[int, list[int]]
+) -> tuple[dict[int, Placement], tuple[int, ...]]:
+    """Walk the page with a stack of open occurrences, until it ends or two classes cross."""
+    placements, stack, seen = {}, [], dict.fromkeys(orders, 0)
+    for class_id in filter(orders.__contains__, classes):
+        parent = stack[-1] if stack else None
+        if not seen[class_id]:
+            placements.setdefault(class_id, Placement(orders[class_id], parent, seen.get(parent)))
+            stack.append(class_id)
+        elif parent != class_id:
+            return placements, (parent, class_id)
+        seen[class_id] += 1
+        if seen[class_id] == len(orders[class_id]):
+            seen[stack.pop()] = 0
+    return placements, ()

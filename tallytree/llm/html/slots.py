@@ -1,0 +1,139 @@
+"""Finds the article among the slots that a template leaves open on one page."""
+
+from collections import Counter
+from collections.abc import Container, Sequence
+from dataclasses import dataclass
+
+from tallytree.llm.html.markup import HEADINGS, Block, Element, Page
+
+# Elements that structure running text, as opposed to boxes of the layout.
+PROSE = HEADINGS | frozenset(
+    """address blockquote caption dd details dl dt figcaption figure header hgroup li ol p pre
+    summary table tbody tfoot th thead tr ul""".split()
+)
+# In a slot's name, this stands for all elements of its role in place of one of them.
+EVERY = -1
+# Text inside an <article> or <main> element counts so many times when slots are compared.
+DECLARED_BONUS = 5
+
+
+@dataclass(frozen=True)
+class Template:
+    """What a host's pages share. The default is the template of a page that is on its own.
+
+    `tokens` are those of the valid classes, and `regular` those that occur equally often on all
+    their pages, so that each occurrence is a field of its own and not an entry of a list.
+    `main_slots` are the (role, occurrence) pairs that hold articles, the most usual first.
+    """
+
+    tokens: Container[int] = frozenset()
+    regular: Container[int] = frozenset()
+    main_slots: Sequence[tuple[int, int]] = ()
+
+
+class Slots:
+    """A page's text outside its furniture, split into the template's own and that of its slots."""
+
+    def __init__(self, page: Page, template: Template):
+        self._page, self._template = page, template
+        root = page.elements[0]
+        self._article: dict[Element, Element | None] = {root: None}
+        self._box, self._holder = {root: root}, {root: root}
+        hints, declared = self._hints(), {root: False}
+        for element in page.elements[1:]:
+            parent, is_box = element.parent, element.tag not in PROSE
+            is_article = element.tag == "article" and not hints[element]
+            self._article[element] = self._article[parent] or (element if is_article else None)
+            self._box[element] = element if is_box else self._box[parent]
+            # A box that the template does not know is part of the slot that it stands in.
+            is_loose = self._holder[parent].tag in ("", "html", "body")
+            is_known = element.role in template.tokens
+            holds = is_known or is_loose or self._holder[parent].role not in template.tokens
+            self._holder[element] = element if is_box and holds else self._holder[parent]
+            declared[element] = declared[parent] or is_article or element.hint == "main"
+
+        self._shown = [self._is_shown(block, hints[block.element]) for block in page.blocks]
+        self._weights: Counter[Element] = Counter()
+        for block, is_shown in zip(page.blocks, self._shown):
+            if is_shown and block.token not in template.tokens:
+                bonus = DECLARED_BONUS if declared[block.element] else 1
+                self._weights[self._holder[block.element]] += bonus * block.unlinked + 1
+
+    def fullest(self) -> tuple[int, int] | None:
+        """The slot with the most text outside links, as a role and which of its occurrences."""
+        if not self._weights:
+            return None
+        holder = max(self._weights, key=self._weights.get)
+        if holder.role not in self._template.regular:
+            return holder.role, EVERY
+        return holder.role, self._holders(holder.role, EVERY).index(holder)
+
+    def main_blocks(self) -> list[Block]:
+        """The blocks of the article, with any of the template's own that stand among them."""
+        slots = [*self._template.main_slots, self.fullest()]
+        holders = next(filter(None, (self._holders(*slot) for slot in slots if slot)), [])
+        if not holders:
+            return []
+        fullest = max(holders, key=self._weights.__getitem__)
+        if article := self._article[fullest]:
+            start, stop = article.start, article.stop
+        else:
+            holders = [holder for holder in holders if holder.parent is fullest.parent]
+            start, stop = holders[0].start, holders[-1].stop
+        blocks = self._without_widgets(self._between(start, stop), fullest)
+        if not any(block.element.tag == "h1" for block in blocks):
+            titles = [block for block in self._between(0, start) if block.element.tag == "h1"]
+            blocks = [title for title in titles if title.unlinked][-1:] * bool(blocks) + blocks
+        return blocks
+
+    def main_text(self) -> str:
+        """The article's blocks that are not the template's, joined by spaces."""
+        return " ".join(b.text for b in self.main_blocks() if b.token not in self._template.tokens)
+
+    def _hints(self) -> dict[Element, str]:
+        """For each element "furniture", "header" or nothing, as inherited from those around it."""
+        wrappers = set()
+        for element in reversed(self._page.elements):
+            if element.tag == "h1" or element.hint == "main" or element in wrappers:
+                wrappers.add(element.parent)
+        hints, in_article = {None: ""}, {None: False}
+        for element in self._page.elements:
+            around = hints[element.parent]
+            # An article inside an article is a reader's comment on it.
+            is_comment = element.tag == "article" and in_article[element.parent]
+            is_suspect = (element.hint == "suspect" or is_comment) and element not in wrappers
+            if "furniture" in (around, element.hint) or is_suspect:
+                hints[element] = "furniture"
+            elif element.hint == "header":
+                hints[element] = "header" if in_article[element.parent] else "furniture"
+            else:
+                hints[element] = around
+            in_article[element] = in_article[element.parent] or element.tag == "article"
+        return hints
+
+    @staticmethod
+    def _is_shown(block: Block, hint: str) -> bool:
+        """Of an article's own header, only the headings belong to its text."""
+        return not hint or (hint == "header" and block.element.tag in HEADINGS)
+
+    def _holders(self, role: int, occurrence: int) -> list[Element]:
+        alike = [element for element in self._page.elements if element.role == role]
+        return alike if occurrence == EVERY else alike[occurrence : occurrence + 1]
+
+    def _between(self, start: int, stop: int) -> list[Block]:
+        return [self._page.blocks[at] for at in range(start, stop) if self._shown[at]]
+
+    def _without_widgets(self, blocks: list[Block], main: Element) -> list[Block]:
+        """Leave out boxes beside the main one that the template labels, and menus of bare links."""
+        boxes: dict[Element, list[Block]] = {}
+        for block in blocks:
+            is_entry = block.element.tag == "li" and not self._article[block.element]
+            box = block.element.parent if is_entry else self._box[block.element]
+            if box.tag != "td" and not box.start <= main.start < main.stop <= box.stop:
+                boxes.setdefault(box, []).append(block)
+        hidden = set()
+        for box, inside in boxes.items():
+            is_labelled = box.role != main.role and inside[0].token in self._template.tokens
+            if is_labelled or not any(block.unlinked for block in inside):
+                hidden.update(map(id, self._page.blocks[box.start : box.stop]))
+        return [block for block in blocks if id(block) not in hidden]

@@ -1,0 +1,218 @@
+"""Deduces each host's page template, and extracts the article that fills it.
+
+After Arasu and Garcia-Molina (2003). Tokens that a template writes together occur equally often
+on every page of a host. Spark groups the tokens by a sum of hashes that stands for that vector of
+counts. The large and frequent groups are then tested on every page for order and nesting, and
+those that pass form the template. What it leaves open are the slots, and each page votes for its
+fullest. All evidence is summed per token, class or slot, so no task holds a whole host.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallytree.llm.corpus import Corpus, text_of
+from tallytree.llm.html.markup import Page, parse
+from tallytree.llm.html.nesting import place_classes
+from tallytree.llm.html.slots import Slots, Template
+from tallytree.llm.skew import skew_join
+from tallytree.llm.storage import store
+from tallytree.llm.urls import url_host
+
+_PLACEMENT = "struct<id: long, tokens: array<long>, parent: long, slot: long>"
+_SURVEY = f"placed array<{_PLACEMENT}>, vote array<long>, fixed long, filled long"
+
+
+@dataclass(frozen=True)
+class Deduction:
+    """Which classes make up a template.
+
+    A class must hold a tag and occur on `min_pages` and on `min_share` of its host's pages, and be
+    valid on `min_valid` of those. Its text counts as the template's only from `min_text_pages` on,
+    since a few articles may share a line by chance.
+    """
+
+    min_pages: int = 3
+    min_share: float = 0.4
+    min_valid: float = 0.8
+    min_text_pages: int = 6
+
+
+def deduce_templates(
+    pages: DataFrame,
+    deduction: Deduction = Deduction(),
+    *,
+    url_column: str = "url",
+    html_column: str = "html",
+) -> DataFrame:
+    """One row per host that has a template: `host`, its `classes`, and its `main_slots`.
+
+    A class has its ordered `tokens`, the `texts` among them, and the `parent` class and `slot`
+    that it nests in. On a host whose articles are mostly copies of one text, no text is the
+    template's.
+    """
+    sources = pages.select(
+        url_host(text_of(url_column)).alias("host"), text_of(html_column).alias("html")
+    ).where("host != '' AND html != ''")
+    classes = store(_frequent_classes(sources, deduction))
+    description = F.struct("id", "pages", "is_regular", "tokens", "texts")
+    per_host = store(classes.groupBy("host").agg(F.collect_list(description).alias("classes")))
+    surveyed = skew_join(sources, per_host, ["host"], ["html"])
+    surveys = store(surveyed.select("host", _survey("host", "html", "classes").alias("survey")))
+
+    placed = surveys.select("host", F.inline("survey.placed"))
+    orders = placed.groupBy("host", "id", "tokens").agg(
+        F.count("*").alias("valid"), F.min(F.struct("parent", "slot")).alias("nest")
+    )
+    usual = orders.groupBy("host", "id").agg(F.max(F.struct("valid", "tokens", "nest")).alias("most"))
+    valid = usual.join(classes.drop("tokens"), ["host", "id"])
+    valid = valid.where(F.col("most.valid") >= deduction.min_valid * F.col("pages"))
+    nested = F.struct(
+        "id",
+        "is_regular",
+        F.when(F.col("has_copies"), F.array_except("most.tokens", "texts"))
+        .otherwise(F.col("most.tokens"))
+        .alias("tokens"),
+        "most.nest.parent",
+        "most.nest.slot",
+    )
+    templates = valid.join(_votes(surveys), "host").groupBy("host")
+    return store(
+        templates.agg(
+            F.collect_list(nested).alias("classes"), F.any_value("main_slots").alias("main_slots")
+        )
+    )
+
+
+def extract_main_text(
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    *,
+    url_column: str = "url",
+    html_column: str = "html",
+) -> DataFrame:
+    """Add the article of every row as `text` and its length as `n_chars`, replacing such columns.
+
+    The text is the article's blocks in page order, decoded and joined by single spaces, without
+    menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments. `templates`
+    default to those that the pages themselves give. A page without one, as with a null URL or a
+    small host, is judged by its own markup alone. Null html and pages without an article give an
+    empty text, and repeated rows give equal results.
+    """
+    if templates is None:
+        templates = deduce_templates(pages, url_column=url_column, html_column=html_column)
+    corpus = Corpus(pages, url_column, html_column)
+    hosted = corpus.boxed(host=url_host(text_of(url_column)))
+    joined = skew_join(hosted, templates, ["host"], ["key"], "left")
+    html = F.coalesce(corpus.boxed_text, F.lit(""))
+    extracted = joined.withColumn("text", _main_text("host", html, "classes", "main_slots"))
+    results = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return corpus.unboxed(extracted, results)
+
+
+def _frequent_classes(sources: DataFrame, deduction: Deduction) -> DataFrame:
+    """The large and frequent groups of tokens that have equal vectors of counts per page."""
+    counts = sources.select("host", F.xxhash64("html").alias("page"), F.inline(_token_counts("html")))
+    vectors = counts.groupBy("host", "token", "is_text").agg(
+        F.count("*").alias("pages"),
+        F.xxhash64(F.sum(F.xxhash64("page", "n").cast("decimal(20)"))).alias("id"),
+        (F.min("n") == F.max("n")).alias("is_regular"),
+    )
+    least = F.when(F.col("is_text"), deduction.min_text_pages).otherwise(deduction.min_pages)
+    sizes = store(sources.groupBy("host").agg(F.count("*").alias("host_pages")))
+    common = skew_join(store(vectors.where(F.col("pages") >= least)), sizes, ["host"], ["token"])
+    frequent = common.where(F.col("pages") >= deduction.min_share * F.col("host_pages"))
+    classes = frequent.groupBy("host", "id", "pages", "is_regular").agg(
+        F.collect_list("token").alias("tokens"),
+        F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
+    )
+    return classes.where(F.size("tokens") > F.size("texts"))
+
+
+def _votes(surveys: DataFrame) -> DataFrame:
+    """Per host, the slots that its pages voted for, and whether its articles are mostly copies."""
+    tallies = surveys.groupBy("host", "survey.vote").agg(
+        F.count("*").alias("votes"), F.sum(F.col("survey.fixed") - F.col("survey.filled")).alias("excess")
+    )
+    ballots = F.collect_list(F.when(F.col("vote").isNotNull(), F.struct("votes", "vote")))
+    return tallies.groupBy("host").agg(
+        F.sort_array(ballots, asc=False)["vote"].alias("main_slots"),
+        (F.sum("excess") >= 0).alias("has_copies"),
+    )
+
+
+def _token_counts(html: str) -> Column:
+    entry = pa.struct({"token": pa.int64(), "n": pa.int64(), "is_text": pa.bool_()})
+
+    def count(page: Page) -> list[tuple[int, int, bool]]:
+        texts = {block.token for block in page.blocks}
+        return [(token, n, token in texts) for token, n in Counter(page.tokens).items()]
+
+    @F.arrow_udf("array<struct<token: long, n: long, is_text: boolean>>")
+    def token_counts(pages: pa.Array) -> pa.Array:
+        return pa.array(map(count, _parsed(pages)), pa.list_(entry), size=len(pages))
+
+    return token_counts(html)
+
+
+def _survey(host: str, html: str, classes: str) -> Column:
+    """A page's valid classes, its fullest slot, and the fixed and the filled-in text around that."""
+    longs = pa.list_(pa.int64())
+    placement = pa.struct({"id": "int64", "tokens": longs, "parent": "int64", "slot": "int64"})
+    result = pa.struct({"placed": pa.list_(placement), "vote": longs, "fixed": "i8", "filled": "i8"})
+
+    def index(candidates: list[dict]) -> tuple[dict, dict, set]:
+        class_of = {token: c["id"] for c in candidates for token in c["tokens"]}
+        strength = {c["id"]: (c["pages"], len(c["tokens"]), c["id"]) for c in candidates}
+        return class_of, strength, _regular_tokens(candidates)
+
+    def examine(page: Page, class_of: dict, strength: dict, regular: set) -> tuple:
+        placed = place_classes(page.tokens, class_of, strength)
+        tokens = {token for placement in placed.values() for token in placement.tokens}
+        slots = Slots(page, Template(tokens, regular))
+        vote, sizes = slots.fullest(), Counter()
+        for block in slots.main_blocks():
+            sizes[block.token in tokens] += len(block.text)
+        placements = [(class_id, p.tokens, p.parent, p.slot) for class_id, p in placed.items()]
+        return placements, vote if vote and vote[0] in tokens else None, sizes[True], sizes[False]
+
+    @F.arrow_udf(_SURVEY)
+    def survey(hosts: pa.Array, pages: pa.Array, candidates: pa.Array) -> pa.Array:
+        indexes = _once_per_host(index, hosts, candidates)
+        return pa.array([examine(page, *at) for page, at in zip(_parsed(pages), indexes)], result)
+
+    return survey(host, html, classes)
+
+
+def _main_text(host: str, html: Column, classes: str, main_slots: str) -> Column:
+    def template(valid: list[dict] | None, slots: list[list[int]] | None) -> Template:
+        tokens = {token for c in valid or () for token in c["tokens"]}
+        return Template(tokens, _regular_tokens(valid or ()), slots or ())
+
+    @F.arrow_udf("string")
+    def main_text(hosts: pa.Array, pages: pa.Array, valid: pa.Array, slots: pa.Array) -> pa.Array:
+        templates = _once_per_host(template, hosts, valid, slots)
+        return pa.array([s.main_text() for s in map(Slots, _parsed(pages), templates)], pa.string())
+
+    return main_text(host, html, classes, main_slots)
+
+
+def _regular_tokens(classes: Iterable[dict]) -> set[int]:
+    return {token for c in classes if c["is_regular"] for token in c["tokens"]}
+
+
+def _parsed(pages: pa.Array) -> Iterator[Page]:
+    return (parse(page.as_py()) for page in pages)
+
+
+def _once_per_host(prepare: Callable, hosts: pa.Array, *columns: pa.Array) -> Iterator:
+    """`prepare` applied to each row's values, which are the same for all rows of a host."""
+    prepared = {}
+    for row, host in enumerate(hosts.to_pylist()):
+        if host not in prepared:
+            prepared[host] = prepare(*(values[row].as_py() for values in columns))
+        yield prepared[host]
