@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallytree.functions.numbers import quoted
 from tallytree.operators.joins import named
@@ -37,11 +38,11 @@ class Corpus:
     def key(self) -> Column:
         """Identifies a document even if ids are null or reused. It sorts by id, nulls last."""
         identifier = column(self.id_column)
-        return F.struct(
-            identifier.isNull().alias("unnamed"),
-            identifier.alias("id"),
-            F.xxhash64(self.text).alias("text_hash"),
-        )
+        (id_field,) = self.rows.select(identifier).schema
+        # Typed as Parquet returns it, or joins would cast it and then shuffle their result again.
+        stored = StructType().add("unnamed", "boolean").add("id", id_field.dataType)
+        fields = F.struct(identifier.isNull(), identifier, F.xxhash64(self.text))
+        return fields.cast(stored.add("text_hash", "long"))
 
     def texts(self) -> DataFrame:
         """Columns `key` and `text`."""
