@@ -4,9 +4,9 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Sequence
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, zip_longest
 
 import numpy as np
 import xxhash
@@ -34,15 +34,27 @@ def roots(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     return {node: find(node) for node in parents}
 
 
-def majority(features: Iterable[str], bits: int = 64) -> int:
-    hashes = np.array([xxhash.xxh64_intdigest(f.encode(), 42) for f in features], np.uint64)
+def xxh64(text: str, seed: int = 42) -> int:
+    return xxhash.xxh64_intdigest(text.encode(), seed)
+
+
+def majority(features: Iterable[int], bits: int = 64) -> int:
+    hashes = np.fromiter(features, np.uint64)
     return sum(1 << bit for bit in range(bits) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
 def simhash(text: str | None) -> int:
     words = ascii_words(text)
     starts = range(max(len(words) - 2, 1)) if words else []
-    return majority(" ".join(words[at : at + 3]) for at in starts)
+    return majority(xxh64(" ".join(words[at : at + 3])) for at in starts)
+
+
+def line_simhash(words: Sequence[str]) -> int:
+    features = {
+        xxh64(after, xxh64(word)) if after and len(word.encode()) <= 3 else xxh64(word)
+        for word, after in zip_longest(words, words[1:])
+    }
+    return majority(features, 60)
 
 
 def simhash_components(prints: dict[int, int], max_distance: int = 2) -> dict[int, int]:
@@ -87,7 +99,7 @@ def repeated_spans(texts: list[bytes], window: int) -> list[list[tuple[int, int]
     return spans
 
 
-def edit_distance(one: str, other: str) -> int:
+def edit_distance(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
         previous, row = row, [i]
@@ -99,17 +111,17 @@ def edit_distance(one: str, other: str) -> int:
 def deduplicated_lines(docs: dict[int, str]) -> dict[int, str]:
     """Compare all pairs of lines under the default settings."""
 
-    def normalised(line: str) -> str:
-        return " ".join(re.sub(f"[{re.escape(string.punctuation)}]", " ", line.lower()).split())
+    def normalised(line: str) -> tuple:
+        return tuple(re.sub(f"[{re.escape(string.punctuation)}]", " ", line.lower()).split())
 
     first = {}
     for doc, text in sorted(docs.items()):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(normalised(line), (doc, number))
-    first.pop("", None)
-    prints = {line: majority(set(line.split()), 60) for line in first}
+    first.pop((), None)
+    prints = {line: line_simhash(line) for line in first}
 
-    def links(one: str, other: str) -> bool:
+    def links(one: tuple, other: tuple) -> bool:
         differing = prints[one] ^ prints[other]
         agreeing = sum(differing >> start & 0xFFF == 0 for start in range(0, 60, 12))
         is_candidate = agreeing >= 2 and differing.bit_count() <= 12
