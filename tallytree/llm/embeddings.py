@@ -31,12 +31,12 @@ class PivotIndex:
     """Vectors keep their `described_by` nearest pivots, and are listed under the first `listed_by`.
 
     Candidates meet in a list and share `min_shared` pivots. The number of pivots grows with the
-    root of the largest label's size, up to `max_pivots`. With the defaults, over 99% of the pairs
+    root of the largest label's size, up to `max_pivots`. With the defaults, over 98% of the pairs
     at cosine 0.93 are found. Lists are compared in tiles of about `tile_rows` vectors a side.
     """
 
     described_by: int = 16
-    listed_by: int = 6
+    listed_by: int = 7
     min_shared: int = 4
     max_pivots: int = 16384
     tile_rows: int = 512
