@@ -1,6 +1,6 @@
 """Tests on one page whether equivalence classes of tokens are ordered and nest in each other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 
@@ -14,13 +14,16 @@ class Placement:
 
 
 def place_classes(
-    tokens: Sequence[int], class_of: Mapping[int, int], strength: Mapping[int, tuple]
+    tokens: Sequence[int],
+    class_of: Mapping[int, int],
+    strength: Mapping[int, tuple],
+    regular: Container[int] = (),
 ) -> dict[int, Placement]:
     """The classes that are valid on a page, by their id.
 
-    A class is ordered if its tokens repeat as a whole, in one order. Classes nest if each
-    occurrence of one lies outside, or in a single gap of, each occurrence of the other. Of two
-    classes that cross, the one with less `strength` is invalid.
+    A class is ordered if its tokens repeat as a whole, in one order; each occurrence of a `regular`
+    token counts as a token of its own. Classes nest if each occurrence of one lies outside, or in
+    a single gap of, each occurrence of the other. Of two that cross, the weaker is invalid.
     """
     sequences: dict[int, list[int]] = {}
     for token in tokens:
@@ -28,7 +31,7 @@ def place_classes(
             sequences.setdefault(class_of[token], []).append(token)
     orders = {}
     for class_id, sequence in sequences.items():
-        order = list(dict.fromkeys(sequence))
+        order = sequence if sequence[0] in regular else list(dict.fromkeys(sequence))
         if sequence == order * (len(sequence) // len(order)):
             orders[class_id] = order
     while True:

@@ -51,9 +51,8 @@ def deduce_templates(
 ) -> DataFrame:
     """One row per host that has a template: `host`, its `classes`, and its `main_slots`.
 
-    A class has its ordered `tokens`, the `texts` among them, and the `parent` class and `slot`
-    that it nests in. On a host whose articles are mostly copies of one text, no text is the
-    template's.
+    A class has its ordered `tokens`, and the `parent` class and `slot` that it nests in. On a host
+    whose articles are mostly copies of one text, no text is the template's.
     """
     sources = pages.select(
         url_host(text_of(url_column)).alias("host"), text_of(html_column).alias("html")
@@ -115,12 +114,17 @@ def extract_main_text(
 
 
 def _frequent_classes(sources: DataFrame, deduction: Deduction) -> DataFrame:
-    """The large and frequent groups of tokens that have equal vectors of counts per page."""
+    """The large and frequent groups of tokens that have equal vectors of counts per page.
+
+    A token that occurs equally often wherever it does has that many roles, each occurring once.
+    """
     counts = sources.select("host", F.xxhash64("html").alias("page"), F.inline(_token_counts("html")))
+    once_each, counted = (F.sum(x.cast("decimal(20)")) for x in (counts.page, F.xxhash64("page", "n")))
+    is_regular = F.min("n") == F.max("n")
     vectors = counts.groupBy("host", "token", "is_text").agg(
         F.count("*").alias("pages"),
-        F.xxhash64(F.sum(F.xxhash64("page", "n").cast("decimal(20)"))).alias("id"),
-        (F.min("n") == F.max("n")).alias("is_regular"),
+        F.xxhash64(F.when(is_regular, once_each).otherwise(counted)).alias("id"),
+        is_regular.alias("is_regular"),
     )
     least = F.when(F.col("is_text"), deduction.min_text_pages).otherwise(deduction.min_pages)
     sizes = store(sources.groupBy("host").agg(F.count("*").alias("host_pages")))
@@ -171,7 +175,7 @@ def _survey(host: str, html: str, classes: str) -> Column:
         return class_of, strength, _regular_tokens(candidates)
 
     def examine(page: Page, class_of: dict, strength: dict, regular: set) -> tuple:
-        placed = place_classes(page.tokens, class_of, strength)
+        placed = place_classes(page.tokens, class_of, strength, regular)
         tokens = {token for placement in placed.values() for token in placement.tokens}
         slots = Slots(page, Template(tokens, regular))
         vote, sizes = slots.fullest(), Counter()
