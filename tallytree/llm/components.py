@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +20,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = ends.where(ends.one != ends.other).select(
         F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     )
-    stars = iterate(store(edges.distinct()), _star_round)
-    return stars.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    steps, moves = cycle([_small_star, _large_star]), []
 
+    def star_step(edges: DataFrame) -> tuple[DataFrame, bool]:
+        """Move edges towards smaller nodes. Only a forest of stars withstands both kinds of step."""
+        moving = next(steps)(edges.select("high", "low"))
+        edges, seen = measured(store, moving, moved=F.count_if("moved"))
+        moves.append(seen["moved"])
+        return edges, moves[-2:] == [0, 0]
 
-def _star_round(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """Move all edges towards smaller nodes. Only a forest of stars stays as it is."""
-    moved = 0
-    for step in (_large_star, _small_star):
-        edges, seen = measured(store, step(edges.select("high", "low")), moved=F.count_if("moved"))
-        moved += seen["moved"]
-    return edges, moved == 0
+    stars = iterate(store(edges), star_step)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
