@@ -1,8 +1,10 @@
 """Turns texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
+import string
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,9 @@ from tallytree.errors import ConfigurationError
 from tallytree.llm.arrays import Words, binaries, offsets_of, positions_in, ranges, text_slices
 
 CACHED_WORDS = 2_000_000
+# The letters of Latin-1. Normalising one of them never depends on the letters around it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,7 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._tokenizer: Tokenizer | None = None
+        self._speller: _Speller | None = None
         self._words = pa.array([], pa.string())
         self._ids = np.zeros(0, vocabulary.id_type())
         self._lengths = np.zeros(0, np.int32)
@@ -91,14 +97,51 @@ class _Encoder:
         is_new = entries < 0
         new_words = words.distinct.filter(is_new).cast(pa.string())
         entries[is_new] = len(self._words) + np.arange(len(new_words))
-        ids, lengths = [self._ids], [self._lengths]
-        for some in batched(new_words.to_pylist(), 1024):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, self._ids.dtype))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        ids, lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
+        self._speller = self._speller or _Speller(self._tokenizer)
+        new_ids, new_lengths = [], []
+        for own in map(self._speller.ids, new_words.to_numpy(zero_copy_only=False)):
+            new_ids += own
+            new_lengths.append(len(own))
+        ids = np.append(self._ids, np.array(new_ids, self._ids.dtype))
+        lengths = np.append(self._lengths, np.array(new_lengths, np.int32))
         if len(lengths) <= CACHED_WORDS:
             self._words = pa.concat_arrays([self._words, new_words])
             self._ids, self._lengths = ids, lengths
         starts, lengths = offsets_of(lengths)[entries], lengths[entries]
-        return ids[ranges(starts[words.codes], lengths[words.codes])], words.sums(lengths)
+        parts = np.array_split(words.codes, len(words.codes) // 8192 + 1)
+        gathered = [ids.take(ranges(starts.take(codes), lengths.take(codes))) for codes in parts]
+        return np.concatenate(gathered), words.sums(lengths)
+
+
+class _Speller:
+    """Encodes single words.
+
+    Most of a tokenizer's time goes into normalising and splitting. A word of plain letters is
+    therefore spelled letter by letter and handed to the model itself, provided that a probe with
+    all those letters gives the same ids that way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._marks = {mark: self._in_full(mark) for mark in ("", ".", ",")}
+        probes = [_LETTERS + mark for mark in self._marks]
+        self._is_exact = all(self._spelled(word) == self._in_full(word) for word in probes)
+
+    def ids(self, word: str) -> list[int]:
+        return self._is_exact and self._spelled(word) or self._in_full(word)
+
+    def _spelled(self, word: str) -> list[int] | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return [token.id for token in tokens] + self._marks[plain[2]]
+
+    def _in_full(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        pieces = [(letter, None)] if splitter is None else splitter.pre_tokenize_str(letter)
+        return "".join(piece for piece, _ in pieces)
