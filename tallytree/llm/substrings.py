@@ -3,9 +3,9 @@
 Shards are made by content, so that equal strings always meet. Each window of `min_bytes` bytes
 has an anchor: the substring of a fixed length inside it that has the smallest hash. Equal windows
 have equal anchors. Consecutive windows with one anchor form a segment, and a segment goes to the
-shard of its anchor, unless that anchor occurs only once in the corpus. Equal segments go as one,
-with their number of copies. In each shard, a suffix array and its common prefixes tell which
-windows repeat.
+shard of its anchor. Equal segments go as one, with their number of copies, and a segment with
+nothing to be compared to need not go at all. In each shard, a suffix array and its common
+prefixes tell which windows repeat.
 
 An anchor with too many different segments, such as a notice in a third of all documents, would
 overfill its shard. Its segments are cut again with a longer anchor, at last the whole window.
@@ -90,15 +90,18 @@ def _repeats(
     anchors = segments.groupBy("anchor").agg(occurrences.alias("n")).where("n > 1").select("anchor")
     shared = store(skew_join(segments, store(anchors), ["anchor"], ["key", "start"], "semi"))
 
+    distinct = _distinct_segments(shared)
+    only_copies = (F.col("variants") == 1) & (F.col("copies") > 1)
     is_crowded = (F.col("variants") > sharding.anchor_segments) & F.lit(len(anchor_sizes) > 1)
     pieces, seen = measured(
         store,
-        _distinct_segments(strings, shared),
+        _with_bytes(distinct.where(~only_copies), strings),
         crowded=F.count_if(is_crowded),
         size=F.sum(F.when(~is_crowded, F.length("bytes"))),
     )
     shards = max(1, math.ceil((seen["size"] or 0) / sharding.shard_bytes))
     found = _search_shards(pieces.where(~is_crowded), window, shards)
+    found = found.union(distinct.where(only_copies).select("digest", F.lit(0), "size"))
     if seen["crowded"]:
         crowded = pieces.where(is_crowded).select("key", "bytes", "copies")
         found = found.union(_repeats(crowded, window, anchor_sizes[1:], sharding))
@@ -111,17 +114,21 @@ def _repeats(
     )
 
 
-def _distinct_segments(strings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each distinct segment once: its digest as `key`, `bytes`, `copies`, `anchor`, `variants`."""
+def _distinct_segments(segments: DataFrame) -> DataFrame:
+    """Each distinct segment with its `copies`, its `first` place, and its anchor's `variants`."""
     distinct = store(
         segments.groupBy("anchor", "digest", "size").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
         )
     )
     variants = store(distinct.groupBy("anchor").agg(F.count("*").alias("variants")))
+    return store(skew_join(distinct, variants, ["anchor"], ["digest"]))
+
+
+def _with_bytes(distinct: DataFrame, strings: DataFrame) -> DataFrame:
+    """Distinct segments as strings of their own, with their digest as `key`."""
     request = F.struct("first.start", "size", "digest", "copies", "anchor", "variants")
-    requests = skew_join(distinct, variants, ["anchor"], ["digest"]).groupBy("first.key")
-    requests = store(requests.agg(F.collect_list(request).alias("requests")))
+    requests = store(distinct.groupBy("first.key").agg(F.collect_list(request).alias("requests")))
     sources = strings.select("key", "bytes").join(requests, "key").dropDuplicates(["key"])
     return sources.select("bytes", F.inline("requests")).select(
         F.col("digest").alias("key"),
