@@ -50,10 +50,10 @@ def simhash(text: str | None) -> int:
 
 
 def line_simhash(words: Sequence[str]) -> int:
-    features = {
+    features = [
         xxh64(after, xxh64(word)) if after and len(word.encode()) <= 3 else xxh64(word)
         for word, after in zip_longest(words, words[1:])
-    }
+    ]
     return majority(features, 60)
 
 
