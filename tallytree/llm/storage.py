@@ -17,6 +17,18 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return materialize(_in_few_files(rows))
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """A step whose inputs are read in one wave of tasks writes at most one file per core.
+
+    Iterations store many small tables, and each would else get a file per shuffle partition.
+    """
+    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.coalesce(cores) if size <= cores * split_bytes else rows
