@@ -23,7 +23,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     steps, moves = cycle([_small_star, _large_star]), []
 
     def star_step(edges: DataFrame) -> tuple[DataFrame, bool]:
-        """Move edges towards smaller nodes. Only a forest of stars withstands both kinds of step."""
+        """Move edges towards smaller nodes. Only a forest of stars withstands both steps."""
         moving = next(steps)(edges.select("high", "low"))
         edges, seen = measured(store, moving, moved=F.count_if("moved"))
         moves.append(seen["moved"])

@@ -29,7 +29,7 @@ class Search:
     """A document contains an item if it has `threshold` of the item's distinct shingles.
 
     `spare_values` lengthens the signatures, which leaves fewer documents to verify. Tables of the
-    benchmark are broadcast if it has at most `broadcast_shingles` shingles. Neither changes results.
+    benchmark are broadcast if it has at most `broadcast_shingles`. Neither changes results.
     """
 
     shingle_words: int = 5
@@ -171,7 +171,8 @@ def _verified(
     suspects = benchmark.spans(texts.join(candidates.select("key"), "key", "semi"))
     known = benchmark.shingles.select("hash").distinct()
     present = benchmark.join(suspects, known, "hash", "semi").select("key", "shingle").distinct()
-    sought = benchmark.join(candidates, benchmark.shingles.select("item", "size", "shingle"), "item")
+    per_item = benchmark.shingles.select("item", "size", "shingle")
+    sought = benchmark.join(candidates, per_item, "item")
     shared = sought.join(present, ["key", "shingle"]).groupBy("key", "item", "size").count()
     return shared.where(F.col("count") >= search.required(F.col("size"))).select(
         "key",

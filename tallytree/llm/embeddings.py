@@ -110,24 +110,26 @@ def _groups(distinct: DataFrame, neighbours: DataFrame) -> DataFrame:
     nodes = distinct.join(roots, "node", "left").join(linked, "node", "left")
     n_links = F.col("copies") - 1 + F.zeroifnull("linked")
     nodes = store(
-        nodes.select("digest", "id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
+        nodes.select("digest", "id", F.nvl("root", "node").alias("root"), n_links.alias("n_links"))
     )
     smallest = store(nodes.groupBy("root").agg(F.min("id").alias("component_id")))
     return store(skew_join(nodes, smallest, ["root"], ["digest"]).drop("id", "root"))
 
 
 def _neighbours(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Per `node` and tile: the rows `linked` to it there, and the smallest node that it `reaches`."""
+    """Per `node` and tile: the rows `linked` to it there, and the smallest node it `reaches`."""
     largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     permutation = _permutation(F.col("vector"), index, index.pivot_count(largest))
-    described = store(distinct.select("node", "copies", "space", "vector", permutation.alias("pivots")))
+    described = store(distinct.drop("digest", "id").withColumn("pivots", permutation))
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_by)))
     sizes = postings.groupBy("space", "pivot").count().where("count > 1")
-    slices = store(sizes.select("space", "pivot", F.ceil(F.col("count") / index.tile_rows).alias("n")))
+    n_slices = F.ceil(F.col("count") / index.tile_rows).alias("n")
+    slices = store(sizes.select("space", "pivot", n_slices))
     sliced = skew_join(postings, slices, ["space", "pivot"], ["node"])
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("n")))
     tiled = sliced.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    tiles = tiled.groupBy("space", "pivot", F.least("slice", "facing"), F.greatest("slice", "facing"))
+    sides = F.least("slice", "facing"), F.greatest("slice", "facing")
+    tiles = tiled.groupBy("space", "pivot", *sides)
 
     def search(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -164,7 +166,8 @@ def _links_in_tile(
     # A pair that meets in several lists belongs to the one with the lowest pivot number.
     listed = pivots[:, : index.listed_by]
     unshared = -1 - np.arange(len(tile))[:, None]
-    is_candidate &= _shared_counts(np.where(listed < tile["pivot"][0].as_py(), listed, unshared)) == 0
+    lower_lists = np.where(listed < tile["pivot"][0].as_py(), listed, unshared)
+    is_candidate &= _shared_counts(lower_lists) == 0
 
     rows, columns = (np.flatnonzero(is_candidate.any(axis=axis)) for axis in (1, 0))
     vectors = _unit(_matrix(tile["vector"]))

@@ -67,7 +67,8 @@ def deduce_templates(
     orders = placed.groupBy("host", "id", "tokens").agg(
         F.count("*").alias("valid"), F.min(F.struct("parent", "slot")).alias("nest")
     )
-    usual = orders.groupBy("host", "id").agg(F.max(F.struct("valid", "tokens", "nest")).alias("most"))
+    most_usual = F.max(F.struct("valid", "tokens", "nest")).alias("most")
+    usual = orders.groupBy("host", "id").agg(most_usual)
     valid = usual.join(classes.drop("tokens"), ["host", "id"])
     valid = valid.where(F.col("most.valid") >= deduction.min_valid * F.col("pages"))
     nested = F.struct(
@@ -118,8 +119,10 @@ def _frequent_classes(sources: DataFrame, deduction: Deduction) -> DataFrame:
 
     A token that occurs equally often wherever it does has that many roles, each occurring once.
     """
-    counts = sources.select("host", F.xxhash64("html").alias("page"), F.inline(_token_counts("html")))
-    once_each, counted = (F.sum(x.cast("decimal(20)")) for x in (counts.page, F.xxhash64("page", "n")))
+    page = F.xxhash64("html").alias("page")
+    counts = sources.select("host", page, F.inline(_token_counts("html")))
+    once_each = F.sum(F.col("page").cast("decimal(20)"))
+    counted = F.sum(F.xxhash64("page", "n").cast("decimal(20)"))
     is_regular = F.min("n") == F.max("n")
     vectors = counts.groupBy("host", "token", "is_text").agg(
         F.count("*").alias("pages"),
@@ -140,7 +143,8 @@ def _frequent_classes(sources: DataFrame, deduction: Deduction) -> DataFrame:
 def _votes(surveys: DataFrame) -> DataFrame:
     """Per host, the slots that its pages voted for, and whether its articles are mostly copies."""
     tallies = surveys.groupBy("host", "survey.vote").agg(
-        F.count("*").alias("votes"), F.sum(F.col("survey.fixed") - F.col("survey.filled")).alias("excess")
+        F.count("*").alias("votes"),
+        F.sum(F.col("survey.fixed") - F.col("survey.filled")).alias("excess"),
     )
     ballots = F.collect_list(F.when(F.col("vote").isNotNull(), F.struct("votes", "vote")))
     return tallies.groupBy("host").agg(
@@ -164,10 +168,11 @@ def _token_counts(html: str) -> Column:
 
 
 def _survey(host: str, html: str, classes: str) -> Column:
-    """A page's valid classes, its fullest slot, and the fixed and the filled-in text around that."""
+    """A page's valid classes, its fullest slot, and the fixed and filled-in text around that."""
     longs = pa.list_(pa.int64())
     placement = pa.struct({"id": "int64", "tokens": longs, "parent": "int64", "slot": "int64"})
-    result = pa.struct({"placed": pa.list_(placement), "vote": longs, "fixed": "i8", "filled": "i8"})
+    sizes = {"fixed": "int64", "filled": "int64"}
+    result = pa.struct({"placed": pa.list_(placement), "vote": longs} | sizes)
 
     def index(candidates: list[dict]) -> tuple[dict, dict, set]:
         class_of = {token: c["id"] for c in candidates for token in c["tokens"]}

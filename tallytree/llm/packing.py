@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytree.errors import ConfigurationError
@@ -188,12 +188,13 @@ def _queued(encoded: DataFrame, tokens: dict[str | None, int], block_tokens: int
     shift = F.lit(shifts).cast("array<int>")[F.col("queue")]
     blocked = ranked.withColumn("block", F.call_function("shiftright", F.col("rank"), shift))
 
-    def tokens_before(within: list[str], order: list[str]):
-        earlier = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    def tokens_before(within: list[str], order: list[str]) -> Column:
+        ordered = Window.partitionBy(within).orderBy(order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("doc_tokens").over(earlier))
 
     blocks = blocked.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    bases = store(blocks.select("queue", "block", tokens_before(["queue"], ["block"]).alias("base")))
+    bases = store(blocks.withColumn("base", tokens_before(["queue"], ["block"])).drop("doc_tokens"))
     inside = tokens_before(["queue", "block"], ["rank", "id", "ids", "source"])
     placed = blocked.withColumn("first", inside).join(bases, ["queue", "block"])
     return placed.withColumn("first", F.col("base") + F.col("first"))

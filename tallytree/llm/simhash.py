@@ -75,7 +75,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 def near_fingerprints(prints: DataFrame, ring: Ring = Ring(), tile_rows: int = 1024) -> DataFrame:
     """Pairs `one` < `other` of the ids whose distinct fingerprints are near; pairs may repeat."""
     starts = prints.select(
-        "id", "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(ring.segments - 1))).alias("start")
+        "id", "fingerprint", F.explode(F.lit(list(range(ring.segments)))).alias("start")
     )
     key = F.col("fingerprint").bitwiseAND(ring.chain(F.col("start"), ring.key_length))
     members = starts.withColumn("bucket", F.xxhash64("start", key))

@@ -49,7 +49,8 @@ def matches_in_buckets(
     see as the structs `left` and `right`. A bucket is cut into tiles of about `tile_rows` members
     on each side, so no task gets a large one whole, and pairs that fail never leave the join.
     """
-    sizes = members.groupBy("bucket").agg(F.count_if(seeks).alias("seekers"), F.count("*").alias("n"))
+    counts = F.count_if(seeks).alias("seekers"), F.count("*").alias("n")
+    sizes = members.groupBy("bucket").agg(*counts)
     grids = store(
         sizes.where("seekers > 0 AND n > 1").select(
             "bucket",

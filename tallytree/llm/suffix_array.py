@@ -60,7 +60,7 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
 def _induced(
     symbols: np.ndarray, alphabet: int, is_smaller: np.ndarray, seeds: np.ndarray
 ) -> np.ndarray:
-    """Induce the larger suffixes from the leftmost smaller ones, and all smaller ones from those."""
+    """Induce the larger suffixes from the leftmost smaller ones, and the smaller from those."""
     sizes = np.bincount(symbols, minlength=alphabet)
     smaller = np.bincount(symbols[is_smaller], minlength=alphabet)
     bounds = offsets_of(sizes)

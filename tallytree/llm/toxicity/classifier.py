@@ -35,7 +35,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         rows = feature_matrix(texts, self.lexicon)
-        return self.calibration.probabilities(np.mean([t.margins(rows) for t in self.trees], axis=0))
+        margins = np.mean([trees.margins(rows) for trees in self.trees], axis=0)
+        return self.calibration.probabilities(margins)
 
 
 def fit_toxicity(
@@ -61,7 +62,8 @@ def fit_toxicity(
     known = labels.where(label.isin(0, 1)).groupBy(column(id_column).alias("id"))
     known = known.agg(F.max(label == 1).alias("toxic")).join(texts.select("id"), "id", "semi")
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    copies = texts.join(F.broadcast(sample), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    labelled = texts.join(F.broadcast(sample), "id")
+    copies = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = store(copies.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
 
     lexicons = learn_lexicons(examples, FOLDS, max_terms)
@@ -73,7 +75,9 @@ def fit_toxicity(
     return ToxicityModel(lexicons[-1], tuple(trees), Isotonic.fit(margins, is_toxic))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add `score` from 0 to 1, and `predicted`, which is 1 from a score of one half.
 
     Only the text is used, and all of it. A null text scores as an empty one, repeated rows score
@@ -112,7 +116,10 @@ def _cross_fitted_features(
         return lists(rows.ravel(), np.full(len(texts), width))
 
     described = examples.select(
-        F.xxhash64("text").alias("rank"), features("text", "fold").alias("features"), "toxic", "fold"
+        F.xxhash64("text").alias("rank"),
+        features("text", "fold").alias("features"),
+        "toxic",
+        "fold",
     )
     table = store(described).orderBy("rank").limit(max_examples).toArrow()
     rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, width)

@@ -106,7 +106,8 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
 
     entries = F.posexplode(F.array(*map(entry, range(folds + 1)))).alias("left_out", "ratio")
     strong = sums.select("term", entries).where(F.col("ratio") >= MIN_RATIO)
-    table = strong.orderBy(F.desc("ratio"), "term", "left_out").limit(max_terms * (folds + 1)).toArrow()
+    ranked = strong.orderBy(F.desc("ratio"), "term", "left_out")
+    table = ranked.limit(max_terms * (folds + 1)).toArrow()
     parts = [table.filter(pc.field("left_out") == fold) for fold in range(folds + 1)]
     return [Lexicon(part["term"].combine_chunks(), part["ratio"].to_numpy()) for part in parts]
 

@@ -74,7 +74,7 @@ def judge_urls(
 
 
 def _checked(rules: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """The rules as `key` and `blocks`, and their distinct numbers of host labels and path length."""
+    """The rules as `key` and `blocks`, and their distinct (host labels, path length) shapes."""
     host, path = _lower_ascii(text_of("host")), text_of("path")
     is_valid = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     keyed = rules.select(

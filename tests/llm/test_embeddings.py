@@ -27,13 +27,15 @@ def unit_vectors(random, count):
 
 def grouped(spark, vectors, labels, index=PivotIndex()):
     table = pa.table({"vec_id": range(len(labels)), "embedding": list(vectors), "label": labels})
-    return embedding_groups(spark.createDataFrame(table), 0.93, index).toPandas().sort_values("vec_id")
+    groups = embedding_groups(spark.createDataFrame(table), 0.93, index)
+    return groups.toPandas().sort_values("vec_id")
 
 
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(12)
     base = unit_vectors(random, 1_500)
-    vectors = np.vstack([base, turned(random, base[:1000], 0.9301), turned(random, base[1000:], 0.9299)])
+    above, below = turned(random, base[:1000], 0.9301), turned(random, base[1000:], 0.9299)
+    vectors = np.vstack([base, above, below])
     labels = np.arange(3_000) % 2
     exact = np.bincount(brute_force.cosine_links(vectors, labels, 0.93).ravel(), minlength=3_000)
     found = grouped(spark, vectors.astype(np.float32), labels).n_links
@@ -47,7 +49,8 @@ def test_recall_holds_as_the_pivots_grow(pivots):
     base = unit_vectors(random, 1_000)
     pairs = zip(*(index.permutations(v, pivots) for v in (base, turned(random, base, 0.93))))
     found = [
-        bool({*a[: index.listed_by]} & {*b[: index.listed_by]}) and len({*a} & {*b}) >= index.min_shared
+        bool({*a[: index.listed_by]} & {*b[: index.listed_by]})
+        and len({*a} & {*b}) >= index.min_shared
         for a, b in pairs
     ]
     assert np.mean(found) >= 0.98
@@ -57,7 +60,8 @@ def test_copies_and_a_large_group_are_counted_once_across_tiles(spark, no_broadc
     random = np.random.default_rng(14)
     centre = unit_vectors(random, 1)
     near = turned(random, centre.repeat(150, axis=0), 0.995)
-    vectors = random.permutation(np.vstack([near, centre.repeat(50, axis=0), unit_vectors(random, 99)]))
+    copies = centre.repeat(50, axis=0)
+    vectors = random.permutation(np.vstack([near, copies, unit_vectors(random, 99)]))
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
     links = brute_force.cosine_links(vectors, labels, 0.93)
     found = grouped(spark, vectors, labels, PivotIndex(tile_rows=40))

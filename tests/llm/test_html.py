@@ -22,7 +22,7 @@ LONE_PAGES = {
     "<head><style>p{}</style><body><p>kept<script>never closed": "kept",
     "<article><header><h1>T</h1><p>by me</header><p>a <a href=x>link</a><div class='top-ad'>buy"
     "</div><ul><li>i<li>j</ul><table><tr><td>k<td>l</table><p hidden>h<form>f</form>"
-    "<article>comment</article></article><div id=comments>a much longer comment": "T a link i j k l",
+    "<article>comment</article></article><div id=comments>a far longer comment": "T a link i j k l",
     "<body class=has-sidebar><form><div class=cookieNotice>ok?</div><h1>T</h1><div><p>one<p>two"
     "</div><div><a href=x>a far longer list of links</a></div></form>": "T one two",
     "<header><h1>Site</h1></header><main><section><p>a</section><section><p>b c</section>": "a b c",

@@ -84,7 +84,8 @@ def test_packed_pieces(spark, sample_folder, texts):
     tokenizer = Vocabulary.load(jobs.TOKENIZER_FILE, jobs.END_OF_DOCUMENT).tokenizer()
     ids = {doc: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for doc, t in texts.items()}
     position = 0
-    for piece in jobs.packed_pieces(spark, sample_folder).orderBy("sequence_id", "offset").collect():
+    pieces = jobs.packed_pieces(spark, sample_folder)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
         own = np.array(ids[piece.doc_id], "<u4")
         assert (piece.sequence_id, piece.offset) == divmod(position, 4096)
         assert piece.doc_tokens == len(own)

@@ -66,7 +66,8 @@ def test_documents_come_back_from_their_sequences(spark, file_name, end_id, by_w
     pieces = pack_mixture(with_clashes(spark.createDataFrame(rows, SCHEMA)), vocabulary, 64)
     sequences = assemble_sequences(pieces, 64, pad_id=-1).toPandas().sort_values("sequence_id")
     stream, tokenizer = np.concatenate(sequences.ids.tolist()), vocabulary.tokenizer()
-    assert (sequences.n_tokens[:-1] == 64).all() and (stream[sequences.n_tokens.sum() :] == -1).all()
+    assert (sequences.n_tokens[:-1] == 64).all()
+    assert (stream[sequences.n_tokens.sum() :] == -1).all()
 
     restored = {}
     for piece in pieces.orderBy("start").collect():
@@ -91,7 +92,8 @@ def test_every_window_has_the_corpus_mixture(docs, vocabulary):
 
 
 def test_weights_hold_until_a_source_runs_out(docs, vocabulary):
-    tokens = per_window(pack_mixture(docs, vocabulary, 120, Mixture({"small": 3, "mid": 2, "absent": 9})))
+    mixture = Mixture({"small": 3, "mid": 2, "absent": 9})
+    tokens = per_window(pack_mixture(docs, vocabulary, 120, mixture))
     runs = brute_force.runs(map(tuple, tokens[["small", "mid", "big"]].to_numpy().tolist()))
     assert [mix for mix, windows in runs if windows > 5] == [(60, 40, 20), (0, 80, 40), (0, 0, 120)]
 

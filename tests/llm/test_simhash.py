@@ -33,7 +33,8 @@ def test_groups_equal_those_of_all_pairs(spark):
 @pytest.mark.parametrize("ring", [Ring(), Ring(2, 3), Ring(3, 9), Ring(0, 4)], ids=str)
 def test_the_ring_finds_every_pair_within_the_distance(spark, ring):
     random = Random(3)
-    flips = [*combinations(range(64), 2), *(random.sample(range(64), n % 4 + 1) for n in range(400))]
+    flips = [random.sample(range(64), n % 4 + 1) for n in range(400)]
+    flips += combinations(range(64), 2)
     rows = []
     for bits in flips:
         value = random.getrandbits(64)

@@ -46,7 +46,8 @@ def test_spans_at_the_production_length(spark):
     passage, twice, long = prose(random, 200), prose(random, 70), prose(random, 12_000)
     texts = [None, "", "short", "short", "a" * 400, "b" * 401, "é" * 50_000, "xyz" * 133 + "xy"]
     texts += [f"<{passage[:399]}>", f"[{passage[:399]}]", f"<{passage[500:900]}>", passage[500:900]]
-    texts += [f"{twice} and {twice}", long, long[32_500:33_100], passage[950:1150], passage[1150:1350]]
+    texts += [f"{twice} and {twice}", long, long[32_500:33_100]]
+    texts += [passage[950:1150], passage[1150:1350]]
     repeated = (99, prose(random, 90))
     assert_exact(spark, [*enumerate(texts), repeated, repeated, (None, passage[950:1350])], 400)
 

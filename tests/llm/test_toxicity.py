@@ -42,7 +42,8 @@ def test_unseen_texts_are_told_apart(spark, model):
     random = Random(21)
     unseen = documents(spark, ((doc, example(random, doc % 6)) for doc in range(600)))
     scored = score_toxicity(unseen, model).toPandas()
-    assert (scored.predicted == (scored.doc_id % 6 < 2)).groupby(scored.doc_id % 6).mean().min() > 0.95
+    kinds = scored.doc_id % 6
+    assert (scored.predicted == (kinds < 2)).groupby(kinds).mean().min() > 0.95
     assert scored.score.between(0, 1).all()
 
 
