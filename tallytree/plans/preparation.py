@@ -103,7 +103,7 @@ def validate_sales_inputs(
     Rows without a date or item, which no job can use, go to `quarantined_sales`.
     """
     inputs = Inputs(spark, data_dir)
-    sales = inputs.read("daily_sales", "id", *SALES_COLUMNS)
+    sales = inputs.read("daily_sales")
     lookups = [inputs.read(name) for name in ("products", "stores", "oil_prices")]
     Outputs(spark, output_dir).report("quarantined_sales", rows_lacking(sales, "date", "item_nbr"))
     return rule_violations(sales, *lookups)

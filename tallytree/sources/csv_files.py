@@ -1,10 +1,12 @@
-"""CSV with a header, in a dialect that returns every value unchanged."""
+"""CSV with a header: other programs' exports, and our own, which return every value unchanged."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import quoted
+from tallytree.sources.files import Files, child
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -18,24 +20,32 @@ _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "mode": "FAILFAST",
-    # An empty field is null and a quoted one is empty text. Spark only keeps the two apart if its
-    # marker for null is something else, so the marker is a code point that is not a character.
-    "nullValue": chr(0xFFFF),
     # As Python writes them; NaN and Infinity are understood anyway.
     "nanValue": "nan",
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }
 
+# A folder that `write_csv` made holds the further reader options that it needs in this file.
+_DIALECT_FILE = "_dialect.json"
+# There, an empty field is null and a quoted one is empty text. Spark only keeps the two apart if
+# its marker for null is something else, so the marker is a code point that is not a character.
+_NO_CHARACTER = chr(0xFFFF)
+
 
 def schema_text(types: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
-def read_options(types: Mapping[str, str]) -> dict[str, object]:
-    """Reader options. Only text can hold a line break, so files without text stay splittable."""
-    return {**_READ_OPTIONS, "enforceSchema": False, "multiLine": "string" in types.values()}
+def read_options(spark: SparkSession, path: str, multi_line: bool = False) -> dict[str, object]:
+    """Reader options for a file or folder. In others' files, any empty field is null.
+
+    `multi_line` lets quoted text hold line breaks, at the price of reading each file in one task.
+    """
+    files, dialect = Files(spark), child(path, _DIALECT_FILE)
+    own = files.read_json(dialect) if files.is_folder(path) and files.exists(dialect) else {}
+    return {**_READ_OPTIONS, "multiLine": multi_line, **own}
 
 
 def read_csv(
@@ -43,25 +53,38 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     positions: Sequence[int] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder, failing on a value that does not fit its type.
 
     `types` is matched to the header by name, and other columns are read as text. Without it, types
     are inferred in an extra pass. `positions` keeps only those columns, counted from 0; the parser
-    skips the rest.
+    skips the rest. With `multi_line`, one more pass finds out whether any field spans lines, so
+    that files without such a field are still read in splits.
     """
-    if types is None:
-        rows = spark.read.options(**_READ_OPTIONS, multiLine=True, inferSchema=True).csv(path)
-    else:
-        header = spark.read.options(**_READ_OPTIONS).csv(path).columns
-        in_file = {name: types.get(name, "string") for name in header}
-        rows = spark.read.options(**read_options(types)).csv(path, schema_text(in_file or types))
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    multi_line = multi_line and not spark.read.text(path).where(open_quote).isEmpty()
+    options = read_options(spark, path, multi_line)
+    rows = spark.read.options(**options, inferSchema=types is None).csv(path)
+    if types is not None:
+        in_file = {name: types.get(name, "string") for name in rows.columns}
+        reader = spark.read.options(**options, enforceSchema=False)
+        rows = reader.csv(path, schema_text(in_file or types))
     if positions is None:
         return rows
     return rows.select(*(quoted(rows.columns[position]) for position in positions))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder with CSV files and return them read back with the same schema."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    return rows.sparkSession.read.options(**read_options(dict(rows.dtypes))).csv(path, rows.schema)
+    """Overwrite a folder with CSV files and return them read back with the same schema.
+
+    The files can be read in splits unless some text turns out to hold a line break.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
+    has_break = F.concat_ws("", *texts).rlike("[\\r\\n]")
+    observed = rows.observe(seen, F.count_if(has_break).alias("breaks"))
+    observed.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    dialect = {"nullValue": _NO_CHARACTER, "multiLine": seen.get["breaks"] > 0}
+    Files(spark).create_json(child(path, _DIALECT_FILE), dialect)
+    return spark.read.options(**read_options(spark, path)).csv(path, rows.schema)

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that the session can reach."""
 
+import hashlib
 import json
 from typing import Any
 
@@ -41,12 +42,19 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def fingerprint(self, path: str) -> list[int]:
-        """Size, file count and modification time, which change when an input is replaced."""
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
         system, location = self.resolve(path)
-        summary = system.getContentSummary(location)
-        modified = system.getFileStatus(location).getModificationTime()
-        return [summary.getLength(), summary.getFileCount(), modified]
+        return system.getContentSummary(location).getLength()
+
+    def fingerprint(self, path: str) -> str:
+        """A digest of every file's name, size and time, which changes when an input is edited."""
+        system, location = self.resolve(path)
+        listing, entries = system.listFiles(location, True), []
+        while listing.hasNext():
+            file = listing.next()
+            entries.append([file.getPath().toString(), file.getLen(), file.getModificationTime()])
+        return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

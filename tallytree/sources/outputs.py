@@ -79,4 +79,5 @@ class Outputs:
         if not self.files.exists(child(folder, _STAGE_MARKER)):
             raise InputError(f"{folder} holds no finished stage")
         types = self.files.read_json(child(folder, _STAGE_MARKER))["types"]
-        return self.spark.read.options(**read_options(types)).csv(folder, schema_text(types))
+        reader = self.spark.read.options(**read_options(self.spark, folder), enforceSchema=False)
+        return reader.csv(folder, schema_text(types))

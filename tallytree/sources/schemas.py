@@ -78,6 +78,15 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "yhat": "double",
         "error_var": "double",
     },
+    "segment_forecasts": {
+        "forecast_id": "bigint",
+        "date": "date",
+        "region_id": "bigint",
+        "brand_id": "bigint",
+        "channel_id": "bigint",
+        "yhat": "double",
+        "error_var": "double",
+    },
     "lineitem": {"l_partkey": "bigint", "l_quantity": "double", "l_shipdate": "timestamp_ntz"},
     "part": {"p_partkey": "bigint", "p_brand": "string", "p_type": "string"},
 }
@@ -92,6 +101,9 @@ ALIASES = {
     "team_forecasts": "forecasts",
 }
 
+# Tables with free text, whose CSV fields may span lines.
+MULTI_LINE = frozenset({"holiday_events", "processed", "products", "stores"})
+
 # Stored types that are accepted in place of a declared type, and cast to it.
 NARROWER_TYPES = {
     "int": ("tinyint", "smallint"),

@@ -10,7 +10,10 @@ from tallytree.errors import InputError
 from tallytree.functions.numbers import quoted
 from tallytree.sources.csv_files import read_csv, read_options, schema_text
 from tallytree.sources.files import Files, child
-from tallytree.sources.schemas import ALIASES, NARROWER_TYPES, SCHEMAS
+from tallytree.sources.schemas import ALIASES, MULTI_LINE, NARROWER_TYPES, SCHEMAS
+
+# By default, Spark skips files dated a week before the newest one, as moved or copied files can be.
+_ANY_FILE_AGE = "365000d"
 
 
 class Inputs:
@@ -38,7 +41,7 @@ class Inputs:
         path = self.path(name)
         if path.endswith(".parquet"):
             return conform(self._parquet(path), required, path)
-        rows = read_csv(self.spark, path, declared)
+        rows = read_csv(self.spark, path, declared, multi_line=name in MULTI_LINE)
         absent = required.keys() - set(rows.columns)
         # Forecasts saved without a plan are one plan, and the lines of one file have an order.
         if "plan_id" in absent:
@@ -47,6 +50,17 @@ class Inputs:
             rows = rows.withColumn("line_no", F.monotonically_increasing_id())
         return conform(rows, required, path)
 
+    def undeclared(self, name: str) -> dict[str, str]:
+        """The further columns of a table, with their types. In CSV, finding those takes a pass."""
+        path = self.path(name)
+        if path.endswith(".parquet"):
+            rows = self._parquet(path)
+        else:
+            rows = read_csv(self.spark, path, SCHEMAS[name], multi_line=name in MULTI_LINE)
+            if set(rows.columns) - SCHEMAS[name].keys():
+                rows = read_csv(self.spark, path, multi_line=name in MULTI_LINE)
+        return {column: kind for column, kind in rows.dtypes if column not in SCHEMAS[name]}
+
     def stream(
         self, name: str, files_per_batch: int, extra: Mapping[str, str] | None = None
     ) -> DataFrame:
@@ -56,16 +70,17 @@ class Inputs:
         folder, _, file_name = path.rpartition("/")
         is_folder = self._files.is_folder(path)
         reader = self.spark.readStream.schema(schema_text(declared))
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
         # The file source accepts a folder or a pattern, but not the plain path of one file.
         source = path if is_folder else child(folder, "{" + file_name + "}")
         if path.endswith(".csv"):
-            return reader.options(**read_options(declared)).csv(source)
+            options = read_options(self.spark, path, multi_line=name in MULTI_LINE)
+            return reader.options(**options, enforceSchema=False).csv(source)
         if not is_folder or any(entry[0] not in "._" for entry in self._files.names(path)):
             conform(self._parquet(path), declared, path)
         return reader.parquet(source)
 
-    def fingerprint(self, *names: str) -> dict[str, list[int]]:
+    def fingerprint(self, *names: str) -> dict[str, str]:
         """A value that changes when one of the named tables does."""
         return {name: self._files.fingerprint(self.path(name)) for name in names}
 
