@@ -16,6 +16,11 @@ def to_bitsets(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     return rows.groupBy(*keys, F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
 
 
+def united(bitsets: DataFrame) -> DataFrame:
+    """The same members in one row per keys and word."""
+    return bitsets.groupBy(bitsets.drop("bits").columns).agg(F.bit_or("bits").alias("bits"))
+
+
 def count_members(bitsets: DataFrame, name: str) -> DataFrame:
     """One row with the number of distinct keys and values."""
     return bitsets.selectExpr(f"sum(bit_count(bits)) AS {name}")

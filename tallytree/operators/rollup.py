@@ -96,15 +96,17 @@ def sales_panel(sales: DataFrame, products: DataFrame, family: str) -> DataFrame
     return rows.select("date", level, "unit_sales", "n_rows")
 
 
-def covariate_panel(processed: DataFrame) -> DataFrame:
+def covariate_panel(processed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Item, class and total series of a processed table, with their covariates.
 
-    Shares above the items are unweighted means over the item rows of the day.
+    Shares above the items are unweighted means over the item rows of the day. The `carried`
+    columns stay on the item rows, and are null above them.
     """
     items = having(processed, "date", *CLASS_ITEM)
     items = items.withColumn("perishable", F.col("perishable").cast("double"))
     shares = {share: F.avg(share) for share in ("onpromotion", "perishable")}
-    rows = roll_up(items, ["date", *DAY_COVARIATES], CLASS_ITEM, sums("unit_sales") | shares)
+    measures = sums("unit_sales") | shares | dict.fromkeys(carried, F.lit(None))
+    rows = roll_up(items, ["date", *DAY_COVARIATES], CLASS_ITEM, measures)
     return rows.select(
         "date",
         series_label(*CLASS_ITEM).alias("level"),
@@ -113,4 +115,5 @@ def covariate_panel(processed: DataFrame) -> DataFrame:
         "unit_sales",
         *shares,
         *DAY_COVARIATES,
+        *carried,
     )

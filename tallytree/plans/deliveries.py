@@ -118,5 +118,5 @@ def apply_forecast_revisions(
     table = Outputs(spark, output_dir).table("base_forecasts", by_period(period))
     if not table.exists():
         table.overwrite(unrevised(inputs.read("team_forecasts")))
-    table.merge(latest_revisions(inputs.read("forecast_revisions")), apply_revisions)
+    table.merge(latest_revisions(inputs.read("forecast_revisions")), CELL_KEY, apply_revisions)
     return in_force(table.read())

@@ -1,5 +1,6 @@
 """Jobs that roll sales up into panels of series."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,7 @@ __all__ = [
 
 AMOUNT_COLUMNS = ("date", "store_nbr", "item_nbr", "unit_sales")
 ASSORTMENT_PATH = ("family", "class", "item_nbr", "store_nbr")
+_CELL = ["date", "level"]
 
 
 def family_panel(inputs: Inputs, family: str) -> DataFrame:
@@ -64,10 +66,12 @@ def state_family_panel(sales: DataFrame, products: DataFrame, stores: DataFrame)
     return cross_up(pairs, ["date"], "state", "family", sums("unit_sales"))
 
 
-def reported_panel(processed: DataFrame, outputs: Outputs) -> DataFrame:
+def reported_panel(
+    processed: DataFrame, outputs: Outputs, carried: Sequence[str] = ()
+) -> DataFrame:
     """The covariate panel of stored item days. Those in no series go to `set_aside`."""
     outputs.report("set_aside", rows_lacking(processed, "date", *CLASS_ITEM))
-    return covariate_panel(processed)
+    return covariate_panel(processed, carried)
 
 
 def hierarchy_panel(
@@ -123,25 +127,36 @@ def refresh_panel_late_rows(
     """Add newly received sales, however old their date, to the table `panel`.
 
     The first run loads what was received before `first_load_before`. The table records how far the
-    input has been applied, in the same step as each change, so nothing is added twice. The result
-    shows each cell before and after the latest refresh.
+    input has been applied, in the same step as each change, so nothing is added twice. It also
+    records how many rows that was: if more turn up with an earlier `received_at`, the panel is
+    compared with all rows instead. The result shows each cell before and after the latest refresh.
     """
     inputs = Inputs(spark, data_dir)
     sales = inputs.read("daily_sales", "date", "item_nbr", "unit_sales", "received_at")
     products = inputs.read("products")
     table = Outputs(spark, output_dir).table("panel", by_period(period, gather=True))
     if not table.exists():
-        first = sales_panel(sales.where(_received_before(str(first_load_before))), products, family)
-        first = first.selectExpr("*", "unit_sales AS previous_sales", "int(NULL) AS refresh")
-        table.overwrite(first, applied_before=str(first_load_before), refresh=0)
+        early = sales.where(_received_before(str(first_load_before)))
+        first = sales_panel(early, products, family).selectExpr(
+            "*", "unit_sales AS previous_sales", "n_rows AS all_rows", "int(NULL) AS refresh"
+        )
+        marks = {"applied_before": str(first_load_before), "applied": early.count(), "refresh": 0}
+        table.overwrite(first, **marks)
 
     marks = table.marks()
-    arrived, refresh = sales.where(~_received_before(marks["applied_before"])), marks["refresh"]
-    (end,) = arrived.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()
-    if end:
+    is_applied, refresh = _received_before(marks["applied_before"]), marks["refresh"]
+    newest = F.max(F.when(~is_applied, F.col("received_at") + F.expr("INTERVAL 1 MICROSECOND")))
+    counts = F.count("*"), F.count_if(is_applied)
+    n_rows, n_early, end = sales.agg(*counts, newest.cast("string")).first()
+    if end or n_early > marks["applied"]:
+        if n_early > marks["applied"]:
+            added = _beyond(sales_panel(sales, products, family), table.read())
+        else:
+            added = sales_panel(sales.where(~is_applied), products, family)
         refresh += 1
-        added = sales_panel(arrived, products, family).withColumn("refresh", F.lit(refresh))
-        table.merge(added, _add_to_panel, applied_before=end, refresh=refresh)
+        end = end or marks["applied_before"]
+        marks = {"applied_before": end, "applied": n_rows, "refresh": refresh}
+        table.merge(added.withColumn("refresh", F.lit(refresh)), _CELL, _add_to_panel, **marks)
     return table.read().selectExpr(
         "date",
         "level",
@@ -176,8 +191,20 @@ def _received_before(moment: str) -> Column:
     return F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
 
 
+def _beyond(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the cells of a rebuilt panel hold beyond the stored ones."""
+    both = rebuilt.join(stored.selectExpr(*_CELL, "unit_sales AS known", "all_rows"), _CELL, "left")
+    added = both.selectExpr(
+        *_CELL, "unit_sales - nvl(known, 0) AS unit_sales", "n_rows - nvl(all_rows, 0) AS n_rows"
+    )
+    return added.where("n_rows > 0")
+
+
 def _add_to_panel(stored: DataFrame, added: DataFrame) -> DataFrame:
-    cell = ["date", "level"]
-    changed = added.join(stored.selectExpr(*cell, "unit_sales AS previous_sales"), cell, "left")
-    changed = changed.withColumn("unit_sales", F.col("unit_sales") + or_zero("previous_sales"))
-    return stored.join(added, cell, "left_anti").unionByName(changed)
+    before = stored.selectExpr(*_CELL, "unit_sales AS previous_sales", "all_rows")
+    totals = {
+        "unit_sales": F.col("unit_sales") + or_zero("previous_sales"),
+        "all_rows": F.col("n_rows") + or_zero("all_rows"),
+    }
+    changed = added.join(before, _CELL, "left").withColumns(totals)
+    return stored.join(added, _CELL, "left_anti").unionByName(changed)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytree.operators.preparation import SALES_COLUMNS
 from tallytree.operators.uploads import (
+    SALES_KEY,
     apply_lines,
     bad_lines,
     booked_sales,
@@ -50,7 +51,8 @@ def merge_sales_uploads(
     table = outputs.table("sales", by_period(period, gather=True))
     if not table.exists():
         table.overwrite(booked_sales(inputs.read("daily_sales", *SALES_COLUMNS)))
-    table.merge(latest_lines(valid_lines(_parse_and_quarantine(inputs, outputs))), apply_lines)
+    lines = latest_lines(valid_lines(_parse_and_quarantine(inputs, outputs)))
+    table.merge(lines, SALES_KEY, apply_lines)
     return table.read().drop("line_id")
 
 

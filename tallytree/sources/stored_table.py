@@ -2,9 +2,14 @@
 
 Each change writes new partition folders beside the old ones and then adds a small version file
 that lists the current folders. Nothing is modified in place. One job writes a table at a time.
+
+A small change is written as a patch: the keys that it replaces, and their new rows. Readers lay
+the patches over the other rows. Partitions are rewritten only once their patches have grown to a
+fixed share of them, so over time a table writes in proportion to what changes in it.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -16,10 +21,18 @@ from pyspark.sql.types import StructType
 
 from tallytree.errors import ConfigurationError, InputError
 from tallytree.functions.numbers import as_column
+from tallytree.operators.joins import estimated_bytes, stack
 from tallytree.sources.files import Files, child
 from tallytree.sources.scratch import materialize, measured
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Reduce = Callable[[DataFrame], DataFrame]
+# Folders below `data`, with their bytes.
+Folders = dict[str, int]
+
+PATCH_SHARE = 0.25
+# A partition with more folders than this has its small ones joined.
+MAX_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -49,7 +62,7 @@ def by_bucket(buckets: int, *keys: str) -> Partitioning:
 
 
 class StoredTable:
-    """A table in which a change rewrites only the partitions that it touches.
+    """A table that changes by key, reading only the partitions that a change touches.
 
     A change can record `marks`, such as how far an input has been applied, which become visible
     together with its rows.
@@ -61,6 +74,7 @@ class StoredTable:
         self._files = Files(spark)
         self._partition = partition or Partitioning("part", F.lit("all"))
         self._number: int | None = None
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether a first version has been completed."""
@@ -75,8 +89,15 @@ class StoredTable:
         version = self._latest()
         if not version["number"]:
             raise InputError(f"{self.path} holds no table")
-        wanted = [f for f in version["folders"] if partitions is None or _value(f) in partitions]
-        return self._scan(wanted, StructType.fromJson(version["schema"]))
+        schema = StructType.fromJson(version["schema"])
+        rows = self._scan(_within(version["folders"], partitions), schema)
+        if not (folders := _within(version["patches"], partitions)):
+            return rows
+        patches, keys = self._scan(folders, _patch_schema(schema)), version["keys"]
+        replaced = patches.where("_is_key").groupBy(*keys).agg(F.max("_patch").alias("_patch"))
+        latest = _matching(patches.where("NOT _is_key"), replaced, "left_semi")
+        unchanged = _matching(rows, replaced.select(keys), "left_anti")
+        return unchanged.union(latest.select(schema.names))
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Materialize rows and find the partitions that they fall into."""
@@ -91,12 +112,15 @@ class StoredTable:
         folders = self._write(rows)
         if check:
             check(self._scan(folders, rows.schema))
-        self._publish(self._latest(), folders, rows.schema, marks)
+        self._publish(self._latest(), rows.schema, marks, folders=folders, patches={})
 
-    def append(self, rows: DataFrame, **marks: Any) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, condense: Reduce | None = None, **marks: Any) -> None:
+        """Add rows. `condense` may shrink the rows of small folders when those are joined."""
         version = self._latest()
-        self._publish(version, version["folders"] + self._write(rows), rows.schema, marks)
+        if version["patches"]:
+            raise InputError(f"{self.path} changes by key, so rows cannot be appended to it")
+        folders = self._compacted(version["folders"] | self._write(rows), rows.schema, condense)
+        self._publish(version, rows.schema, marks, folders=folders)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet."""
@@ -105,32 +129,94 @@ class StoredTable:
             rows = rows.join(self.read(touched), list(keys), "left_anti").select(rows.columns)
         self.append(rows)
 
-    def merge(self, changes: DataFrame, combine: Combine, **marks: Any) -> None:
-        """Replace the partitions that `changes` touch by `combine(their rows, changes)`."""
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Combine, **marks: Any
+    ) -> None:
+        """Replace the rows that share their `keys` with a change by `combine(those, changes)`.
+
+        The keys must determine the partition, and null counts as a value.
+        """
         changes, touched = self.stage(changes)
-        version = self._latest()
-        stored = self.read(touched)
-        merged = combine(stored, changes).select(stored.columns)
-        kept = [folder for folder in version["folders"] if _value(folder) not in touched]
-        self._publish(version, kept + self._write(merged), merged.schema, marks)
+        stored, scope = self.read(touched), changes.select(*keys)
+        if self._is_worth_a_patch(changes, touched, keys):
+            affected = _matching(stored, scope, "left_semi")
+            self._patch(scope, combine(affected, changes).select(stored.columns), marks)
+        else:
+            self._rewrite(touched, combine(stored, changes).select(stored.columns), marks)
 
     def replace(self, scope: DataFrame, rows: DataFrame, **marks: Any) -> None:
         """Remove the stored rows that match a row of `scope`, and add `rows`, which lie in it."""
         if not self.exists():
             self.overwrite(rows, **marks)
             return
-
-        def swap(stored: DataFrame, keys: DataFrame) -> DataFrame:
-            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-
-        self.merge(scope.distinct(), swap, **marks)
+        scope, touched = self.stage(scope.distinct())
+        stored = self.read(touched)
+        rows = materialize(rows.select(stored.columns))
+        if self._is_worth_a_patch(rows, touched, scope.columns):
+            self._patch(scope, rows, marks)
+        else:
+            self._rewrite(touched, _matching(stored, scope, "left_anti").union(rows), marks)
 
     def superseded(self) -> list[str]:
-        """Folders that the current version no longer uses, for a retention job to remove."""
-        current = set(self._latest()["folders"])
+        """Folders that the current version no longer uses, for a retention policy to remove."""
         writes = self._files.names(child(self.path, "data"))
-        folders = [folder for write in writes for folder in self._folders_of(write)]
-        return [child(self.path, "data", folder) for folder in folders if folder not in current]
+        return self._unused([folder for write in writes for folder in self._folders_of(write)])
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that this object wrote. Earlier reads may then fail."""
+        for folder in self._unused(self._written):
+            system, location = self._files.resolve(folder)
+            system.delete(location, True)
+
+    def _unused(self, folders: Collection[str]) -> list[str]:
+        version = self._latest()
+        used = version["folders"] | version["patches"]
+        return [child(self.path, "data", folder) for folder in folders if folder not in used]
+
+    def _is_worth_a_patch(self, staged: DataFrame, touched: set[str], keys: Sequence[str]) -> bool:
+        version = self._latest()
+        if version["patches"] and version["keys"] != list(keys):
+            return False
+        base, patches = (sum(_within(version[k], touched).values()) for k in ("folders", "patches"))
+        return patches + estimated_bytes(staged) < PATCH_SHARE * base
+
+    def _patch(self, scope: DataFrame, rows: DataFrame, marks: dict) -> None:
+        version = self._latest()
+        parts = scope.selectExpr("*", "true AS _is_key"), rows.selectExpr("*", "false AS _is_key")
+        patch = stack(parts).withColumn("_patch", F.lit(version["number"]).cast("long"))
+        patches = version["patches"] | self._write(patch)
+        patches = self._compacted(patches, _patch_schema(rows.schema))
+        self._publish(version, rows.schema, marks, patches=patches, keys=scope.columns)
+
+    def _rewrite(self, touched: set[str], rows: DataFrame, marks: dict) -> None:
+        version = self._latest()
+        folders, patches = (
+            {name: size for name, size in version[kind].items() if _value(name) not in touched}
+            for kind in ("folders", "patches")
+        )
+        folders |= self._write(rows)
+        self._publish(version, rows.schema, marks, folders=folders, patches=patches)
+
+    def _compacted(
+        self, folders: Folders, schema: StructType, condense: Reduce | None = None
+    ) -> Folders:
+        """Join the small folders of crowded partitions.
+
+        A folder larger than all smaller ones together is left alone, so a row is only rewritten
+        when its folder at least doubles.
+        """
+        partitions, small = defaultdict(list), set()
+        for folder in sorted(folders, key=folders.get):
+            partitions[_value(folder)].append(folder)
+        for rising in (own for own in partitions.values() if len(own) > MAX_FOLDERS):
+            while rising and 2 * folders[rising[-1]] > sum(map(folders.get, rising)):
+                rising.pop()
+            small.update(rising)
+        if not small:
+            return folders
+        rows = self._scan(small, schema)
+        joined = self._write(condense(rows) if condense else rows.hint("rebalance"))
+        return {folder: size for folder, size in folders.items() if folder not in small} | joined
 
     def _latest(self) -> dict[str, Any]:
         """The newest version. The folder is listed once; later versions are found by number."""
@@ -140,38 +226,36 @@ class StoredTable:
         while self._files.exists(self._version_file(self._number + 1)):
             self._number += 1
         if not self._number:
-            return {"number": 0, "folders": [], "marks": {}}
+            return {"number": 0, "folders": {}, "patches": {}, "keys": [], "marks": {}}
         return self._files.read_json(self._version_file(self._number))
 
     def _version_file(self, number: int) -> str:
         return child(self.path, "versions", f"{number:010d}.json")
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> Folders:
         write, name = f"write=w{uuid.uuid4().hex}", self._partition.name
         rows = rows.withColumn(name, self._partition.value)
         if self._partition.gather:
             # Unlike a repartition, this spreads a large partition over several tasks.
             rows = rows.hint("rebalance", name)
         rows.write.partitionBy(name).parquet(child(self.path, "data", write))
-        return self._folders_of(write)
+        folders = self._folders_of(write)
+        self._written.update(folders)
+        return {folder: self._files.size(child(self.path, "data", folder)) for folder in folders}
 
     def _folders_of(self, write: str) -> list[str]:
         names = self._files.names(child(self.path, "data", write))
         return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _publish(self, previous: dict, folders: list[str], schema: StructType, marks: dict) -> None:
-        if any(f"/{self._partition.name}=" not in folder for folder in folders):
+    def _publish(self, previous: dict, schema: StructType, marks: dict, **changed: Any) -> None:
+        version = previous | changed
+        if any(f"/{self._partition.name}=" not in folder for folder in version["folders"]):
             raise InputError(f"{self.path} is not partitioned by {self._partition.name}")
-        number = previous["number"] + 1
-        version = {
-            "number": number,
-            "folders": folders,
-            "marks": {**previous["marks"], **marks},
-            "schema": schema.jsonValue(),
-        }
-        self._files.create_json(self._version_file(number), version)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        version["number"] += 1
+        version |= {"marks": previous["marks"] | marks, "schema": schema.jsonValue()}
+        self._files.create_json(self._version_file(version["number"]), version)
+
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         data = child(self.path, "data")
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(child(data, folder) for folder in folders)).select(schema.names)
@@ -179,3 +263,17 @@ class StoredTable:
 
 def _value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
+
+
+def _within(folders: Folders, partitions: Collection[str] | None) -> Folders:
+    return {f: size for f, size in folders.items() if partitions is None or _value(f) in partitions}
+
+
+def _patch_schema(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("_is_key", "boolean").add("_patch", "long")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of `keys`, in which null equals null."""
+    sought = keys.toDF(*(f"_sought_{name}" for name in keys.columns))
+    return rows.join(sought, [F.expr(f"`{k}` <=> `_sought_{k}`") for k in keys.columns], how)

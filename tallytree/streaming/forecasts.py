@@ -38,10 +38,10 @@ def stream_error_weights(
         errors = scored.selectExpr(*CELL_KEY, "unit_sales - predictions AS error")
         with ledger.first_sightings(batch, errors) as new:
             terms = new.selectExpr("*", "1 AS n_dates", "error * error AS loss")
-            batch.fold(table, terms, per_series)
+            batch.fold(table, terms, PLAN_TREE.node_key, per_series)
 
     stream = Inputs(spark, data_dir).stream("team_forecasts", files_per_batch)
-    return drain(stream, table, apply).select(
+    return drain(stream, table, apply, counted).select(
         *PLAN_TREE.node_key,
         "n_dates",
         F.col("date").alias("last_date"),
@@ -68,10 +68,11 @@ def stream_reconcile_arrivals(
 
     def apply(batch: Batch) -> None:
         rows = batch.rows.where(is_finite("predictions")).select(*CELL_KEY, "predictions")
-        batch.append(arrivals, rows.distinct())
+        batch.append(arrivals, rows.distinct(), lambda earlier: earlier.distinct())
         if batch.is_new_to(table):
             touched, periods = arrivals.stage(rows.select(plan_date).distinct())
             known = salted_join(arrivals.read(periods), touched, plan_date, ["level"], "left_semi")
             table.replace(touched, reconcile_each_date(known), batch=batch.number)
 
-    return drain(Inputs(spark, data_dir).stream("team_forecasts", files_per_batch), table, apply)
+    stream = Inputs(spark, data_dir).stream("team_forecasts", files_per_batch)
+    return drain(stream, table, apply, arrivals)

@@ -36,7 +36,7 @@ def stream_hourly_buckets(
         return rows.groupBy(*bucket).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
 
     def apply(batch: Batch) -> None:
-        batch.fold(table, hourly_sums(batch.rows, SITE, meters, counts=True), per_hour)
+        batch.fold(table, hourly_sums(batch.rows, SITE, meters, counts=True), bucket, per_hour)
 
     columns = dict.fromkeys(meters, "double")
     stream = Inputs(spark, data_dir).stream("site_meters", files_per_batch, extra=columns)

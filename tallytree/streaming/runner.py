@@ -1,7 +1,7 @@
 """Applies each micro-batch of a stream to stored tables exactly once.
 
 No row is ever too late for these jobs, so a watermark could not bound their state. The state is
-the stored table instead: a batch is aggregated on its own and merged into the partitions that it
+the stored table instead: a batch is aggregated on its own and merged into the rows that it
 touches. Each table records the last batch it took, so a batch replayed after a stop is skipped.
 """
 
@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallytree.operators.bitsets import non_members, to_bitsets
+from tallytree.operators.bitsets import non_members, to_bitsets, united
 from tallytree.operators.joins import stack
 from tallytree.sources.files import child
 from tallytree.sources.scratch import scratch_scope
-from tallytree.sources.stored_table import StoredTable
+from tallytree.sources.stored_table import Reduce, StoredTable
 
 FILES_PER_BATCH = 1_000
 
@@ -31,19 +31,19 @@ class Batch:
         """Whether the table has yet to take this batch."""
         return not table.exists() or table.marks()["batch"] < self.number
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
+    def append(self, table: StoredTable, rows: DataFrame, condense: Reduce | None = None) -> None:
         """Add rows to a table."""
         if self.is_new_to(table):
-            table.append(rows, batch=self.number)
+            table.append(rows, condense, batch=self.number)
 
     def fold(
-        self, table: StoredTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+        self, table: StoredTable, rows: DataFrame, keys: Sequence[str], reduce: Reduce
     ) -> None:
-        """Aggregate rows into a table. `reduce` must accept its own results as input."""
+        """Aggregate rows into a table. `reduce` works per `keys`, and accepts its own results."""
         if not table.exists():
             table.overwrite(reduce(rows), batch=self.number)
         elif self.is_new_to(table):
-            table.merge(reduce(rows), lambda *both: reduce(stack(both)), batch=self.number)
+            table.merge(reduce(rows), keys, lambda *both: reduce(stack(both)), batch=self.number)
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,16 @@ class Ledger:
             seen, partitions = self.table.stage(seen)
             rows = non_members(rows, self.table.read(partitions), self.keys, self.number)
         yield rows.distinct()
-        batch.append(self.table, seen)
+        batch.append(self.table, seen, united)
 
 
-def drain(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None]) -> DataFrame:
+def drain(
+    stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None], *others: StoredTable
+) -> DataFrame:
     """Apply all files that have arrived since the last run, and return the table.
 
-    The stream's progress is kept inside the table's folder, so the two cannot get separated.
+    The stream's progress is kept inside the table's folder, so the two stay together. Folders
+    that this run wrote and then superseded, here or in the `others`, are removed at its end.
     """
 
     def apply_batch(rows: DataFrame, number: int) -> None:
@@ -83,4 +86,6 @@ def drain(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None])
     writer.start(checkpointLocation=child(table.path, "progress")).awaitTermination()
     if not table.exists():
         apply_batch(table.spark.createDataFrame([], stream.schema), -1)
+    for changed in (table, *others):
+        changed.remove_own_superseded()
     return table.read()

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallytree.functions.labels import tier_name
 from tallytree.functions.numbers import finite, finite_sum
 from tallytree.operators.features import LAGS
-from tallytree.operators.joins import named
+from tallytree.operators.joins import lookup_join, named
 from tallytree.operators.preparation import (
     DEFAULT_FAMILY,
+    ITEM_DAY,
     SALES_COLUMNS,
     family_products,
     having,
@@ -16,7 +17,7 @@ from tallytree.operators.preparation import (
     with_day_covariates,
 )
 from tallytree.operators.rollup import roll_up, sums, with_products
-from tallytree.operators.uploads import bad_lines, latest_lines, parse_lines, valid_lines
+from tallytree.operators.uploads import SALES_KEY, bad_lines, latest_lines, parse_lines, valid_lines
 from tallytree.plans.preparation import read_day_tables
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
@@ -46,7 +47,7 @@ def stream_item_day_sales(
     ledger = Ledger(outputs.table("item_day_sales/booking_ids", partition), ["date"], "id")
 
     def per_item_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", "item_nbr").agg(
+        return rows.groupBy(*ITEM_DAY).agg(
             finite_sum("unit_sales").alias("unit_sales"),
             *named(sums("n_promoted", "n_flagged", "n_rows")),
             F.max("received_at").alias("received_at"),
@@ -56,10 +57,11 @@ def stream_item_day_sales(
         placed = having(batch.rows, "date", "item_nbr").drop("store_nbr")
         flags = ["int(onpromotion) AS n_promoted", "int(onpromotion IS NOT NULL) AS n_flagged"]
         with ledger.first_sightings(batch, placed) as bookings:
-            batch.fold(table, bookings.selectExpr("*", *flags, "1 AS n_rows"), per_item_day)
+            counted = bookings.selectExpr("*", *flags, "1 AS n_rows")
+            batch.fold(table, counted, ITEM_DAY, per_item_day)
 
     stream = Inputs(spark, data_dir).stream("daily_sales", files_per_batch)
-    return drain(stream, table, apply).selectExpr(
+    return drain(stream, table, apply, ledger.table).selectExpr(
         "date",
         "item_nbr",
         "unit_sales",
@@ -82,15 +84,24 @@ def stream_enrich_sales(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table, quarantine = outputs.table("enriched_sales"), outputs.table("unplaced_sales")
-    products, day_tables = family_products(inputs.read("products"), family), read_day_tables(inputs)
+    products = materialize(family_products(inputs.read("products"), family))
+    day_tables = read_day_tables(inputs)
 
     def apply(batch: Batch) -> None:
-        sales = having(batch.rows, "date").withColumn("unit_sales", finite("unit_sales"))
-        sales = sales.join(products, "item_nbr").select("id", *SALES_COLUMNS, "class", "perishable")
         batch.append(quarantine, rows_lacking(batch.rows, "date", "item_nbr"))
+        sales = with_product_columns(batch.rows, products)
         batch.append(table, with_day_covariates(sales, *day_tables))
 
-    return drain(inputs.stream("daily_sales", files_per_batch), table, apply)
+    return drain(inputs.stream("daily_sales", files_per_batch), table, apply, quarantine)
+
+
+def with_product_columns(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The dated bookings of some products. A hot item is spread out, even copies of one row."""
+    dated = having(sales, "date").withColumns(
+        {"unit_sales": finite("unit_sales"), "position": F.monotonically_increasing_id()}
+    )
+    joined = lookup_join(dated, products, ["item_nbr"], ["position"])
+    return joined.select("id", *SALES_COLUMNS, "class", "perishable")
 
 
 def stream_hierarchy_totals(
@@ -107,14 +118,15 @@ def stream_hierarchy_totals(
     inputs, path = Inputs(spark, data_dir), ("family", "class")
     table = Outputs(spark, output_dir).table("hierarchy_totals", by_period(period))
     products, measures = inputs.read("products", "item_nbr", *path), sums("unit_sales", "n_rows")
+    node = ["date", "depth", *path]
 
     def per_node(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", "depth", *path).agg(*named(measures))
+        return rows.groupBy(node).agg(*named(measures))
 
     def apply(batch: Batch) -> None:
         sales = with_products(batch.rows, products, "date")
         classes = sales.groupBy("date", *path).agg(*named(measures))
-        batch.fold(table, roll_up(classes, ["date"], path, measures), per_node)
+        batch.fold(table, roll_up(classes, ["date"], path, measures), node, per_node)
 
     totals = drain(inputs.stream("daily_sales", files_per_batch), table, apply)
     return totals.select("date", tier_name(tiers=("total", *path)).alias("tier"), *path, *measures)
@@ -140,7 +152,7 @@ def stream_lag_state(
         return days.withColumn("lag", recency).where(F.col("lag") <= max(LAGS.values()))
 
     def apply(batch: Batch) -> None:
-        batch.fold(table, having(batch.rows, "date", "item_nbr"), latest_days)
+        batch.fold(table, having(batch.rows, "date", "item_nbr"), ["item_nbr"], latest_days)
 
     state = drain(Inputs(spark, data_dir).stream("daily_sales", files_per_batch), table, apply)
     lags = {name: F.max(F.when(F.col("lag") == k, F.col("unit_sales"))) for name, k in LAGS.items()}
@@ -165,6 +177,7 @@ def stream_sales_uploads(
     def apply(batch: Batch) -> None:
         parsed = materialize(parse_lines(batch.rows))
         batch.append(quarantine, bad_lines(parsed))
-        batch.fold(table, valid_lines(parsed), latest_lines)
+        batch.fold(table, valid_lines(parsed), SALES_KEY, latest_lines)
 
-    return drain(Inputs(spark, data_dir).stream("sales_uploads", files_per_batch), table, apply)
+    stream = Inputs(spark, data_dir).stream("sales_uploads", files_per_batch)
+    return drain(stream, table, apply, quarantine)

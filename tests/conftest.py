@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallytree.session import SETTINGS
+from tallytree.sources import stored_table
 from tallytree.sources.schemas import SCHEMAS
 from tests.odd_tables import METERS, write_odd_tables
 from tests.support import arrow_table, write_inputs
@@ -43,6 +44,8 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -59,3 +62,9 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def only_patches(monkeypatch):
+    """Store every change as a patch, as happens where tables are much larger than changes."""
+    monkeypatch.setattr(stored_table, "PATCH_SHARE", 1e9)

@@ -12,6 +12,8 @@ from tallytree.plans.panels_sql import STATE_FAMILY_SERIES
 from tallytree.plans.preparation_sql import PROCESSED_STORE_SALES
 from tallytree.reconcile.rules import least_squares
 from tallytree.sources.scratch import materialize
+from tallytree.sources.tables import Inputs
+from tallytree.streaming.sales import with_product_columns
 from tests.support import assert_same_rows, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -76,3 +78,14 @@ def test_a_salted_join_spreads_a_single_group(spark, settings):
     joined = salted_join(rows, rows.groupBy("group").count(), ["group"], ["id"])
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8_000 and max(sizes) < 3_000
+
+
+def test_copies_of_one_booking_are_enriched_by_many_tasks(spark, odd_folder, settings):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    inputs = Inputs(spark, odd_folder)
+    products = inputs.read("products")
+    booking = inputs.read("daily_sales").dropna().join(products, "item_nbr", "semi").limit(1)
+    copies = booking.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 8_000))).drop("copy")
+    enriched = with_product_columns(materialize(copies), products)
+    sizes = [row[1] for row in enriched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 3_000

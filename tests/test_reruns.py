@@ -51,6 +51,7 @@ def test_loading_uploads_again_adds_no_line_twice(spark, odd_folder, part_of, tm
         assert_same_rows(stored, run_sql(lines, odd_folder))
 
 
+@pytest.mark.usefixtures("only_patches")
 def test_revisions_apply_in_any_order(spark, odd_folder, part_of, tmp_path):
     for hour in (1, 2, 0, 1):
         batch = part_of("forecast_revisions", pc.field("issued_at") == datetime(2017, 8, 1, hour))
@@ -58,6 +59,7 @@ def test_revisions_apply_in_any_order(spark, odd_folder, part_of, tmp_path):
     assert_same_rows(in_force, run_sql(FORECASTS_IN_FORCE, odd_folder))
 
 
+@pytest.mark.usefixtures("only_patches")
 def test_a_panel_refreshed_in_steps_counts_each_row_once(spark, odd_folder, part_of, tmp_path):
     until_august = part_of("daily_sales", pc.field("received_at") < datetime(2017, 8, 1))
     for folder in (until_august, odd_folder, odd_folder):
@@ -67,6 +69,14 @@ def test_a_panel_refreshed_in_steps_counts_each_row_once(spark, odd_folder, part
     assert_same_rows(panel, run_sql(REFRESHED_PANEL, odd_folder))
 
 
+def test_a_refresh_finds_rows_that_land_with_an_earlier_time(spark, odd_folder, part_of, tmp_path):
+    for folder in (part_of("daily_sales", pc.bit_wise_and(pc.field("id"), 3) > 0), odd_folder):
+        panel = panels.refresh_panel_late_rows(spark, folder, tmp_path)
+    sums = f"SELECT date, level, unit_sales FROM ({REFRESHED_PANEL})"
+    assert_same_rows(panel.select("date", "level", "unit_sales"), run_sql(sums, odd_folder))
+
+
+@pytest.mark.usefixtures("only_patches")
 def test_revised_dates_replace_their_rows_and_no_others(spark, odd_folder, part_of, tmp_path):
     for folder in (part_of("forecast_revisions", pc.field("revision_id") < 20), odd_folder):
         publishing.reconcile_revised_dates(spark, folder, tmp_path)

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallytree.reconcile.daily import reconcile_each_date
 from tallytree.sources.csv_files import read_csv, write_csv
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import checkpoint, materialize, scratch_scope, shared_folder
-from tallytree.sources.stored_table import StoredTable, by_period
+from tallytree.sources.stored_table import MAX_FOLDERS, StoredTable, by_period
 from tallytree.sources.tables import Inputs
 from tests.support import INFINITY, NAN, assert_same_rows, keyed, write_inputs
 
@@ -66,6 +67,40 @@ def test_preparation_reads_exported_csv_files(spark, tmp_path):
     assert preparation.prepare_sales(spark, tmp_path, aggregated_dir=tmp_path).collect() == [row]
 
 
+def test_quoted_empty_numbers_and_flags_are_null(spark, tmp_path):
+    with open(tmp_path / "train.csv", "w") as file:
+        lines = csv.writer(file, quoting=csv.QUOTE_ALL)
+        lines.writerow(["id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"])
+        lines.writerows([[1, JANUARY, 1, 7, 2.5, None], [2, JANUARY, None, 7, None, None]])
+    assert preparation.aggregate_store_sales(spark, tmp_path).collect() == [(JANUARY, 7, 2.5, None)]
+
+
+def test_one_large_forecast_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    lines = [f"{JANUARY},class_{number},1,2" for number in range(4_000)]
+    header = "date,level,unit_sales,predictions"
+    (tmp_path / "forecasts.csv").write_text("\n".join([header, *lines]))
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    exported = Inputs(spark, tmp_path).read("team_forecasts")
+    for rows in (exported, write_csv(exported.coalesce(1), str(tmp_path / "own"))):
+        assert rows.rdd.getNumPartitions() > 4 and rows.count() == 4_000
+
+
+def test_an_edit_of_equal_length_changes_a_folders_fingerprint(spark, tmp_path):
+    (tmp_path / "oil.csv").mkdir()
+    prints = []
+    for price in (2.5, 9.5):
+        (tmp_path / "oil.csv" / "prices.csv").write_text(f"date,dcoilwtico\n{JANUARY},{price}\n")
+        prints += [Inputs(spark, tmp_path).fingerprint("oil_prices") for _ in range(2)]
+    assert prints[0] == prints[1] != prints[2]
+
+
+def test_validation_needs_the_arrival_times(spark, odd_folder, tmp_path):
+    tables = {path.stem: pq.read_table(path) for path in Path(odd_folder).iterdir()}
+    tables["daily_sales"] = tables["daily_sales"].drop_columns("received_at")
+    with pytest.raises(InputError, match="received_at is missing"):
+        preparation.validate_sales_inputs(spark, write_inputs(tmp_path, **tables))
+
+
 def test_saved_forecasts_are_compared_as_one_plan(spark, tmp_path):
     rows = [(JANUARY, "total", 9.0, 12.0), (JANUARY, "class_1", 9.0, 8.0), (JANUARY, "x", 1.0, 1.0)]
     forecasts = spark.createDataFrame(rows, ["date", "level", "unit_sales", "predictions"])
@@ -154,6 +189,43 @@ def test_a_change_rewrites_only_the_partitions_it_touches(table):
     assert table.read().isEmpty() and table.marks() == {"step": 1}
 
 
+def rows_on_disk(path):
+    return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+
+def test_small_changes_write_in_proportion_to_their_size(spark, tmp_path):
+    def add(changes):
+        def summed(stored, new):
+            return stored.union(new).groupBy("k").agg(F.sum("n").alias("n"))
+
+        large.merge(changes, ["k"], summed)
+
+    large = StoredTable(spark, tmp_path)
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS k", "id AS n")
+    large.overwrite(rows)
+    for key in (7, None, 7, -1):
+        add(spark.createDataFrame([(key, 100)], rows.schema))
+    large.replace(rows.select("k").where("k = 8"), rows.limit(0))
+    assert rows_on_disk(tmp_path) < 50_010
+    current = StoredTable(spark, tmp_path).read().where("k IS NULL OR k IN (-1, 7, 8, 9)")
+    assert keyed(current, "k", "n") == {None: 100, -1: 100, 7: 207, 9: 9}
+
+    add(rows)
+    large.remove_own_superseded()
+    assert rows_on_disk(tmp_path) == large.read().count() == 50_001
+    assert keyed(large.read().where("k IN (7, 8)"), "k", "n") == {7: 214, 8: 8}
+
+
+def test_many_small_appends_are_joined_without_the_large_one(spark, tmp_path):
+    ledger = StoredTable(spark, tmp_path)
+    ledger.append(spark.range(50_000, numPartitions=1))
+    (large,) = ledger.read().inputFiles()
+    for _ in range(MAX_FOLDERS):
+        ledger.append(spark.range(-1, 0, numPartitions=1), condense=lambda rows: rows.distinct())
+    assert ledger.read().count() == 50_001
+    assert len(ledger.read().inputFiles()) == 2 and large in ledger.read().inputFiles()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     def refuse(written):
         raise ValueError(f"{written.count()} rows")

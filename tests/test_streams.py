@@ -1,6 +1,8 @@
 """Streams end with the same table however rows are batched, and wherever they are stopped."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallytree.sources import stored_table
 from tallytree.sources.files import Files
 from tallytree.streaming import forecasts, meters, sales, tables_sql
 from tests.support import assert_same_rows, run_sql
@@ -30,15 +33,17 @@ def without(table, source, target):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_a_stop(spark, odd_folder, tmp_path, monkeypatch, job):
+def test_shuffled_batches_a_stop_and_an_old_file(spark, odd_folder, tmp_path, monkeypatch, job):
     name, statement = STREAMS[job]
     folder, output = without(name, odd_folder, tmp_path / "in"), tmp_path / "out"
     rows = pq.read_table(Path(odd_folder) / f"{name}.parquet")
     batches = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
     (folder / f"{name}.parquet").mkdir()
 
-    def arrive(number):
-        pq.write_table(rows.take(batches[number]), folder / f"{name}.parquet" / f"{number}.parquet")
+    def arrive(number, days_old=0):
+        path = folder / f"{name}.parquet" / f"{number}.parquet"
+        pq.write_table(rows.take(batches[number]), path)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
     def stop_after_storing_the_second_batch(files, path, version):
         create_json(files, path, version)
@@ -49,9 +54,11 @@ def test_shuffled_batches_with_a_stop(spark, odd_folder, tmp_path, monkeypatch,
     arrive(1)
     create_json = Files.create_json
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by"):
+        # The second batch is stored as a patch, and the third then rewrites what it touches.
+        patch.setattr(stored_table, "PATCH_SHARE", 1e9)
         patch.setattr(Files, "create_json", stop_after_storing_the_second_batch)
         job(spark, folder, output, files_per_batch=1)
-    arrive(2)
+    arrive(2, days_old=30)
     assert_same_rows(job(spark, folder, output, files_per_batch=1), run_sql(statement, odd_folder))
 
 
