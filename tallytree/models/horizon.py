@@ -2,8 +2,8 @@
 
 The past is cut into stretches as long as the horizon, and each is treated like the one to come:
 its days see only what was known before it began. Per series, boosted trees learn how far a day
-lies from the recent mean, so a series too young for a model simply gets that mean. Days
-without a row count as unsold, and no forecast is below 0.
+lies from the recent mean. A series too young to spare days for validation trains on all of them,
+for a fixed number of rounds. Days without a row count as unsold, and no forecast is below 0.
 """
 
 from datetime import date
@@ -42,16 +42,20 @@ def forecast_ahead(
     origin: date,
     horizon: int,
     active_days: int,
-    settings: Boosting = Boosting(),
+    settings: Boosting = Boosting(rounds_without_validation=30),
 ) -> DataFrame:
-    """(date, level, base) for `horizon` days, for series with a row in their last `active_days`."""
+    """(date, level, base, has_model) for `horizon` days, for series with a row in `active_days`.
+
+    A series that began within the last stretch has nothing to learn from, and gets its mean.
+    """
     days = _gapless_days(panel, origin, horizon, active_days)
     rows = materialize(_with_features(with_day_covariates(days, oil, holidays), horizon))
     models = materialize(fit_models(by_series(rows), _FEATURES, ["day_of_week"], settings))
     coming = by_series(rows.where(F.col("split") == TEST))
     scored = score_rows(coming, models, _FEATURES, kept=["date", "level", "mean_28d"])
     base = F.greatest(F.col("mean_28d") + or_zero("predictions"), F.lit(0.0))
-    return scored.select("date", "level", base.alias("base"))
+    has_model = F.isnotnull("predictions").alias("has_model")
+    return scored.select("date", "level", base.alias("base"), has_model)
 
 
 def _gapless_days(panel: DataFrame, origin: date, horizon: int, active_days: int) -> DataFrame:
@@ -82,7 +86,8 @@ def _with_features(days: DataFrame, horizon: int) -> DataFrame:
     stretch = Window.partitionBy("level", day - F.col("step")).orderBy("day")
     rows = rows.withColumns({name: F.first(name).over(stretch) for name in ("mean_7d", "mean_28d")})
     mean = F.col("mean_28d")
-    split = F.when(day > 0, TEST).when(day > -_VALIDATION_DAYS, VALIDATION).otherwise(TRAIN)
+    is_young = F.min(day).over(Window.partitionBy("level")) > -2 * _VALIDATION_DAYS
+    split = F.when(day > 0, TEST).when(is_young | (day <= -_VALIDATION_DAYS), TRAIN)
     return rows.where(mean.isNotNull()).withColumns(
         {
             "unit_sales": sales - mean,
@@ -91,6 +96,6 @@ def _with_features(days: DataFrame, horizon: int) -> DataFrame:
             "day_of_week": day_of_week("date"),
             "day_of_month": F.dayofmonth("date"),
             "is_holiday": F.expr("type IS NOT NULL AND transferred IS NOT TRUE"),
-            "split": split,
+            "split": split.otherwise(VALIDATION),
         }
     )

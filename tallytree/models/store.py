@@ -1,7 +1,8 @@
 """Per-series models kept with everything that a later scoring run needs."""
 
 import uuid
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from math import ceil
 from typing import Any
@@ -9,18 +10,61 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.errors import ConfigurationError
+from tallytree.errors import ConfigurationError, InputError
 from tallytree.functions.periods import Splits
 from tallytree.models.boosting import Boosting
 from tallytree.models.per_series import fit_models, score_rows
+from tallytree.operators.added_columns import AddedColumn
 from tallytree.operators.encoding import fit_codes
-from tallytree.operators.features import FEATURES, LAGS, is_modelled, model_input, series_status
+from tallytree.operators.features import (
+    CALENDAR_FEATURES,
+    CATEGORIES,
+    FEATURES,
+    LAGS,
+    coded_series,
+    is_modelled,
+    model_input,
+    series_status,
+)
+from tallytree.operators.joins import stack
 from tallytree.operators.preparation import HOLIDAY_FIELDS
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize, measured
 
-# Models are stored in waves of about this many series, which is the most that a stop can lose.
-SERIES_PER_WAVE = 1_000_000
+# Models are stored in waves, and a stop loses at most one. By default a wave has this many series
+# for each core of the cluster, which is a few minutes of fitting.
+SERIES_PER_CORE = 1_000
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """The standard features, on request those of the calendar, and any that a user added."""
+
+    calendar: bool = False
+    added: Sequence[AddedColumn] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the models read."""
+        return [*self._built_in, *(each.feature for each in self.added)]
+
+    @property
+    def categories(self) -> list[str]:
+        """Those of the columns that hold codes."""
+        return [*CATEGORIES, *(each.feature for each in self.added if each.is_category)]
+
+    def marks(self) -> dict[str, Any]:
+        """What is stored with the models."""
+        names = [*self._built_in, *(each.name for each in self.added)]
+        return {"features": names, "calendar": self.calendar, "added": [*map(asdict, self.added)]}
+
+    def with_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers that stand for the added columns."""
+        return rows.withColumns({each.feature: each.number for each in self.added})
+
+    @property
+    def _built_in(self) -> tuple[str, ...]:
+        return FEATURES + CALENDAR_FEATURES if self.calendar else FEATURES
 
 
 class SeriesModels:
@@ -34,13 +78,22 @@ class SeriesModels:
         """The stored models and their errors."""
         return self._table.read()
 
+    def are_complete(self) -> bool:
+        """Whether a fit has stored its last wave."""
+        return self._table.marks().get("waves_left") == 0
+
+    def splits(self) -> Splits:
+        """The periods that the stored models were fitted with."""
+        return Splits(*map(date.fromisoformat, self._stored_marks()["splits"]))
+
     def fit(
         self,
         panel: DataFrame,
         splits: Splits,
         made_from: Any,
         settings: Boosting = Boosting(),
-        series_per_wave: int = SERIES_PER_WAVE,
+        series_per_wave: int | None = None,
+        features: FeatureSet = FeatureSet(),
     ) -> None:
         """Fit the series of a stored covariate panel that have training and test rows.
 
@@ -48,7 +101,7 @@ class SeriesModels:
         settings are kept, so a stopped run goes on where it was; any others are replaced.
         """
         recipe = {
-            "features": list(FEATURES),
+            **features.marks(),
             "splits": [str(splits.validation_start), str(splits.test_start)],
             "settings": asdict(settings),
             "made_from": made_from,
@@ -60,9 +113,12 @@ class SeriesModels:
             statuses = statuses.join(self.read(), "level", "left_anti")
         else:
             marks = recipe | {"codes": f"models/codes-{uuid.uuid4().hex}"}
-            self._outputs.save(marks["codes"], fit_codes(panel, HOLIDAY_FIELDS))
+            added = [each.codes(panel) for each in features.added if each.is_category]
+            self._outputs.save(marks["codes"], stack([fit_codes(panel, HOLIDAY_FIELDS), *added]))
         statuses, found = measured(materialize, statuses, pending=F.count_if(is_modelled()))
-        waves = max(ceil(found["pending"] / series_per_wave), 0 if resumes else 1)
+        cores = panel.sparkSession.sparkContext.defaultParallelism
+        waves = ceil(found["pending"] / (series_per_wave or SERIES_PER_CORE * cores))
+        waves = max(waves, 0 if resumes and self.are_complete() else 1)
         pending, codes = statuses.where(is_modelled()), self._codes(marks)
 
         def fit_waves() -> None:
@@ -70,20 +126,36 @@ class SeriesModels:
                 levels = pending.where(F.pmod(F.xxhash64("level"), waves) == wave)
                 rows = model_input(panel.join(levels, "level", "left_semi"), codes, splits)
                 store = self._table.append if resumes or wave else self._table.overwrite
-                store(fit_models(rows, FEATURES, HOLIDAY_FIELDS, settings), **marks)
+                rows = features.with_numbers(rows)
+                models = fit_models(rows, features.columns, features.categories, settings)
+                store(models, **marks | {"waves_left": waves - 1 - wave})
 
         self._outputs.beside_reports(fit_waves, skipped_levels=statuses.where(~is_modelled()))
 
     def score(self, panel: DataFrame) -> DataFrame:
         """One-step forecasts for the test rows of a covariate panel, from what is stored alone."""
-        models, marks = self.read(), self._table.marks()
-        offered = [name for name in FEATURES if name in (*panel.columns, *LAGS)]
-        if offered != marks["features"]:
-            raise ConfigurationError(f"The models need {marks['features']}, but got {offered}")
-        splits = Splits(*map(date.fromisoformat, marks["splits"]))
+        splits, codes = self.splits(), self._codes(self._stored_marks())
         test_rows = panel.where(F.col("date") >= splits.test_start)
-        rows = model_input(test_rows, self._codes(marks), splits)
-        return score_rows(rows, models, offered, kept=["date", "level", "unit_sales"])
+        return self._scored(model_input(test_rows, codes, splits), ["date", "level", "unit_sales"])
+
+    def score_lagged(self, rows: DataFrame) -> DataFrame:
+        """Forecasts for rows of covariates that bring their own lags."""
+        coded = coded_series(rows, self._codes(self._stored_marks()))
+        return self._scored(coded, ["date", "level", *LAGS])
+
+    def _scored(self, rows: DataFrame, kept: list[str]) -> DataFrame:
+        marks = self._stored_marks()
+        features = FeatureSet(marks["calendar"], [AddedColumn(**each) for each in marks["added"]])
+        needed = {name: name for name in FEATURES} | {a.column: a.name for a in features.added}
+        if missing := [name for column, name in needed.items() if column not in rows.columns]:
+            raise ConfigurationError(f"The models also need {', '.join(missing)}")
+        kept = [*kept, *(each.column for each in features.added)]
+        return score_rows(features.with_numbers(rows), self.read(), features.columns, kept)
+
+    def _stored_marks(self) -> dict[str, Any]:
+        if not self._table.exists():
+            raise InputError(f"{self._table.path} holds no table")
+        return self._table.marks()
 
     def _codes(self, marks: dict) -> DataFrame:
         return self._outputs.spark.read.parquet(self._outputs.path(marks["codes"]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.labels import TOTAL, label_depth, parent_label, tier_name
 from tallytree.functions.numbers import or_zero
-from tallytree.functions.periods import TEST, TRAIN, VALIDATION, Splits
+from tallytree.functions.periods import TEST, TRAIN, VALIDATION, Splits, calendar_columns
 from tallytree.operators.encoding import apply_codes
 from tallytree.operators.preparation import DAY_COVARIATES, HOLIDAY_FIELDS
 
@@ -18,6 +18,8 @@ from tallytree.operators.preparation import DAY_COVARIATES, HOLIDAY_FIELDS
 LAGS = {"unit_sales_shift1": 1, "unit_sales_shift2": 2, "unit_sales_shift7": 7}
 
 FEATURES = ("class", "onpromotion", "perishable", *DAY_COVARIATES, *LAGS)
+CALENDAR_FEATURES = ("day_of_week", "day_of_month", "week_of_year", "month_of_year")
+CATEGORIES = (*HOLIDAY_FIELDS, "day_of_week")
 
 
 def with_row_lags(panel: DataFrame, within: Sequence[str] = ("level", "split")) -> DataFrame:
@@ -57,8 +59,13 @@ def by_series(rows: DataFrame) -> DataFrame:
 
 def model_input(panel: DataFrame, codes: DataFrame, splits: Splits) -> DataFrame:
     """A covariate panel with coded categories, its `split`, and lags counted within each split."""
-    coded = apply_codes(panel, codes, HOLIDAY_FIELDS)
-    return with_row_lags(by_series(coded).withColumn("split", splits.of()))
+    return with_row_lags(coded_series(panel, codes).withColumn("split", splits.of()))
+
+
+def coded_series(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows with coded holiday fields and the calendar features, partitioned by series."""
+    calendar = {name: calendar_columns()[name] for name in CALENDAR_FEATURES}
+    return by_series(apply_codes(rows, codes, HOLIDAY_FIELDS)).withColumns(calendar)
 
 
 def series_status(panel: DataFrame, splits: Splits) -> DataFrame:

@@ -10,7 +10,8 @@ from tallytree.functions.periods import TEST_START, VALIDATION_START, Splits
 from tallytree.models.baselines import simple_forecasts
 from tallytree.models.horizon import forecast_ahead
 from tallytree.models.per_series import REPORT_COLUMNS
-from tallytree.models.store import SeriesModels
+from tallytree.models.store import FeatureSet, SeriesModels
+from tallytree.operators.added_columns import with_added_columns
 from tallytree.operators.histories import pack
 from tallytree.operators.preparation import DEFAULT_FAMILY
 from tallytree.operators.rollup import covariate_panel
@@ -56,14 +57,19 @@ def fit_series_models(
     family: str = DEFAULT_FAMILY,
     validation_start: date = VALIDATION_START,
     test_start: date = TEST_START,
+    calendar: bool = False,
+    series_per_wave: int | None = None,
 ) -> DataFrame:
     """Fit a boosted-tree model per series into the table `models`, and report each fit.
 
-    After a stop, only the series that are not stored yet are fitted.
+    `calendar` adds weekday, day, week and month to the features. Models are stored in waves, by
+    default of 1,000 series per core, and after a stop only the missing series are fitted.
     """
     inputs, models = Inputs(spark, data_dir), SeriesModels(Outputs(spark, output_dir))
     panel = materialize(covariate_panel(processed_sales(inputs, family)))
-    models.fit(panel, Splits(validation_start, test_start), _raw_origin(inputs, family))
+    splits, origin = Splits(validation_start, test_start), raw_origin(inputs, family)
+    features = FeatureSet(calendar)
+    models.fit(panel, splits, origin, series_per_wave=series_per_wave, features=features)
     return models.read().select(*REPORT_COLUMNS)
 
 
@@ -99,19 +105,24 @@ def train_base_forecasts(
     validation_start: date = VALIDATION_START,
     test_start: date = TEST_START,
     from_processed: bool = False,
+    calendar: bool = False,
+    series_per_wave: int | None = None,
 ) -> DataFrame:
     """Fit a model per series and save its one-step test forecasts as `forecasts.csv`.
 
     Starts from the raw inputs, or with `from_processed` from the folder's saved processed table.
+    Every further column of that table becomes a feature of the items, text as a category.
     Rows without a date or class go to `set_aside`, and series without a model to `skipped_levels`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if from_processed:
-        processed, origin = inputs.read("processed"), inputs.fingerprint("processed")
+        processed = inputs.read("processed", extra=inputs.undeclared("processed"))
+        origin = inputs.fingerprint("processed")
     else:
         processed = materialize(processed_sales(inputs, family, undated=True))
-        origin = _raw_origin(inputs, family)
-    return _saved_forecasts(processed, Splits(validation_start, test_start), origin, outputs)
+        origin = raw_origin(inputs, family)
+    splits = Splits(validation_start, test_start)
+    return forecast_processed(processed, splits, origin, outputs, calendar, series_per_wave)
 
 
 def train_and_compare(
@@ -130,9 +141,9 @@ def train_and_compare(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if train:
-        origin, splits = _raw_origin(inputs, family), Splits(validation_start, test_start)
+        origin, splits = raw_origin(inputs, family), Splits(validation_start, test_start)
         processed = outputs.stage("processed", origin, lambda: processed_sales(inputs, family))
-        _saved_forecasts(processed, splits, origin, outputs)
+        forecast_processed(processed, splits, origin, outputs)
     forecasts = outputs.finished_stage("forecasts").withColumnRenamed("predictions", "base")
     series = pack(forecasts, FAMILY_TREE.node_key).withColumns(label_position())
     return scoreboard(materialize(series), FAMILY_TREE)
@@ -150,29 +161,48 @@ def forecast_two_weeks(
     """Forecast the days after `origin` for every active series, and make the forecasts add up.
 
     They replace this origin's rows in the table `horizon_forecasts`. Actuals are shown beside them.
+    A series too young to have anything to learn from gets its mean, and is in `unmodelled_levels`.
     """
     inputs, issued = Inputs(spark, data_dir), F.lit(origin).alias("origin")
     panel = materialize(family_panel(inputs, family))
     bases = forecast_ahead(panel, *read_day_tables(inputs), origin, horizon, active_days)
     cells = bases.join(panel.where(F.col("date") > origin), ["date", "level"], "left")
     cells = materialize(cells.fillna({"unit_sales": 0.0}).withColumns(label_position()))
+    outputs = Outputs(spark, output_dir)
+    outputs.report("unmodelled_levels", cells.where("NOT has_model").select("level").distinct())
     solved = sweep(cells, FAMILY_TREE.per("date"), least_squares("reconciled"))
     rows = solved.select(issued, "date", "level", "unit_sales", "base", "reconciled")
-    table = Outputs(spark, output_dir).table("horizon_forecasts", by_period("day", "origin"))
+    table = outputs.table("horizon_forecasts", by_period("day", "origin"))
     table.replace(spark.range(1).select(issued), rows)
     return table.read([str(origin)]).drop("origin")
 
 
-def _raw_origin(inputs: Inputs, family: str) -> dict:
+def raw_origin(inputs: Inputs, family: str) -> dict:
+    """A value that identifies one family's raw inputs."""
     return {"family": family, **inputs.fingerprint(*PREPARATION_INPUTS)}
 
 
-def _saved_forecasts(
-    processed: DataFrame, splits: Splits, origin: dict, outputs: Outputs
+def forecast_processed(
+    processed: DataFrame,
+    splits: Splits,
+    origin: dict,
+    outputs: Outputs,
+    calendar: bool = False,
+    series_per_wave: int | None = None,
 ) -> DataFrame:
+    """Train on a stored processed table and all its added columns, and save the test forecasts.
+
+    The added columns are shown beside the forecasts. `origin` identifies the table's content.
+    """
+    processed, added = with_added_columns(processed)
+    features, models = FeatureSet(calendar, added), SeriesModels(outputs)
+    taken = ("level", "predictions")
+    names = [f"added_{each.name}" if each.name.lower() in taken else each.name for each in added]
+
     def forecast() -> DataFrame:
-        panel, models = materialize(reported_panel(processed, outputs)), SeriesModels(outputs)
-        models.fit(panel, splits, origin)
-        return models.score(panel).where("predictions IS NOT NULL")
+        panel = materialize(reported_panel(processed, outputs, [each.column for each in added]))
+        models.fit(panel, splits, origin, series_per_wave=series_per_wave, features=features)
+        scored = models.score(panel).where("predictions IS NOT NULL")
+        return scored.toDF("date", "level", "unit_sales", *names, "predictions")
 
-    return outputs.stage("forecasts", [origin, repr(splits)], forecast)
+    return outputs.stage("forecasts", [origin, repr(splits), features.marks()], forecast)
