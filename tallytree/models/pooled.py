@@ -1,76 +1,147 @@
-"""One boosted-tree model per tier, pooling its series, trained across the cluster by MLlib."""
+"""One boosted-tree model per tier, pooling its series, trained on all rows across the cluster.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from math import ceil
+Features are binned at fixed cut points, and splits are chosen from histograms that Spark adds up.
+The sums are whole numbers, so the model is the same however the rows are partitioned.
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row
+A pass over the rows is dear, so all tiers and settings share each one, and every model has one
+tree under way at each depth. A pass adds a level to all of those and completes the oldest, whose
+leaf values thus fit exactly the residuals that the finished trees leave.
+"""
+
+import json
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytree.functions.labels import TIERS
 from tallytree.functions.numbers import root_mean_square
 from tallytree.functions.periods import TEST, TRAIN, VALIDATION
 from tallytree.models.boosting import Boosting
+from tallytree.models.histograms import BinTree
 from tallytree.operators.accuracy import error_of
-from tallytree.operators.features import FEATURES
+from tallytree.operators.features import CATEGORIES, FEATURES
 from tallytree.operators.joins import stack
-from tallytree.parallel import together
-from tallytree.sources.scratch import shared_folder
-
-# MLlib takes no missing values, so they become a value below all others, which a split can isolate.
-_MISSING = -1e30
+from tallytree.operators.tallies import tally
+from tallytree.sources.csv_files import schema_text
+from tallytree.sources.outputs import Outputs
+from tallytree.sources.scratch import iterate, materialize
 
-# Every tree takes several passes over a tier, so training ends once one improves the validation
-# error by less than this share, and there are fewer trees than for a single series.
-_LEAST_IMPROVEMENT = 0.002
-_MAX_ROUNDS = 200
-_ROUNDS_WITHOUT_VALIDATION = 20
+# Each round is a pass over all rows, so there is less patience than for a single series.
+POOLED_BOOSTING = Boosting(patience=10, rounds_without_validation=50)
+TIER_FEATURES = dict.fromkeys(TIERS, FEATURES)
 
-# Rows per training partition: no fewer, since passes are many, and no more, to fit in memory.
-_FEWEST_ROWS, _MOST_ROWS = 25_000, 5_000_000
+# Residuals are stored anew after so many passes; between, tasks apply the newer trees themselves.
+_PASSES_PER_STORE = 16
+# Residuals are added up in units of the target's range over this number.
+_UNITS = 2**32
+# Cut points are chosen among this many cells per doubling of a feature's value.
+_CELLS_PER_OCTAVE = 1024
 
 
 @dataclass(frozen=True)
 class TierModel:
-    """A fitted model, with the settings and the training mean of its tier."""
+    """A tier's trees. `gains` is the squared training error that each feature's splits remove.
+
+    `cuts` are the upper ends of each feature's bins, or the categories that have a bin. After
+    those comes the bin of all other values, and the last bin is that of missing ones.
+    """
 
     tier: str
     settings: Boosting
+    features: Sequence[str]
+    cuts: Sequence[np.ndarray]
     train_mean: float
-    trees: GBTRegressionModel
+    trees: Sequence[BinTree] = ()
+    gains: Sequence[float] = ()
+
+    @property
+    def width(self) -> int:
+        """The number of bins per feature."""
+        return self.settings.max_thresholds + 2
+
+    def bins(self, values: Sequence[pa.Array]) -> np.ndarray:
+        """The bins of some rows' features, a line per feature."""
+        lines = []
+        for name, cuts, column in zip(self.features, self.cuts, values):
+            numbers = column.to_numpy(zero_copy_only=False)
+            bins = np.searchsorted(cuts, numbers)
+            if name in CATEGORIES:
+                bins[~np.isin(numbers, cuts)] = len(cuts)
+            lines.append(np.where(np.isnan(numbers), self.width - 1, bins))
+        return np.array(lines, np.int16)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows of this tier, with `predictions`."""
-        return self.trees.transform(_with_vector(rows.where(F.col("tier") == self.tier)))
+
+        @F.arrow_udf("double")
+        def forecast(features: pa.Array) -> pa.Array:
+            return pa.array(self.train_mean + _sum_of(self.trees, self.bins(features.flatten())))
+
+        own = rows.where(F.col("tier") == self.tier)
+        return own.withColumn("predictions", forecast(F.struct(*map(_number, self.features))))
+
+    def to_json(self) -> dict:
+        """The model as plain values."""
+        trees = [{k: np.asarray(v).tolist() for k, v in asdict(t).items()} for t in self.trees]
+        return asdict(self) | {"cuts": [cuts.tolist() for cuts in self.cuts], "trees": trees}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "TierModel":
+        """The model that `to_json` described."""
+        trees = [BinTree(**{k: np.array(v) for k, v in tree.items()}) for tree in saved["trees"]]
+        cuts, settings = list(map(np.array, saved["cuts"])), Boosting(**saved["settings"])
+        return cls(**saved | {"settings": settings, "cuts": cuts, "trees": trees})
 
 
 def fit_tiers(
-    rows: DataFrame, candidates: Sequence[Boosting] = (Boosting(),), validated_only: bool = False
+    rows: DataFrame,
+    candidates: Sequence[Boosting] = (POOLED_BOOSTING,),
+    features: Mapping[str, Sequence[str]] = TIER_FEATURES,
+    validated_only: bool = False,
 ) -> list[TierModel]:
-    """Fit each candidate on each tier of a stored model input, all at the same time.
+    """Fit each candidate on each tier of a stored model input, with that tier's `features`.
 
-    Tiers without training rows are skipped, and on request those without validation rows.
+    A model keeps the trees up to its best validation error, or has a fixed number of them if its
+    tier has no validation rows. Tiers without training rows are skipped, and on request those
+    without validation rows.
     """
-    spark = rows.sparkSession
-    # MLlib cuts its lineage by checkpoints once the context has a folder for them.
-    shared_folder(spark)
-    known, split = rows.where(F.col("split") != TEST), F.col("split")
-    tiers = known.groupBy("tier").agg(
-        F.count("*").alias("n_rows"),
-        F.avg(F.when(split == TRAIN, F.col("unit_sales"))).alias("train_mean"),
-        F.bool_or(split == VALIDATION).alias("validates"),
-    )
-    tiers = tiers.where(F.isnotnull("train_mean") & (F.col("validates") | (not validated_only)))
+    known = rows.where(F.col("split") != TEST)
+    fits = _new_fits(known, candidates, features)
+    fits = [fit for fit in fits if fit.validates or not validated_only]
+
+    def some_rounds(examples: DataFrame) -> tuple[DataFrame, bool]:
+        for _ in range(_PASSES_PER_STORE):
+            if not (active := [fit for fit in fits if not fit.is_done]):
+                return examples, True
+            orders = [fit.next_order() for fit in active]
+            bounds = np.cumsum([order.size for order in orders])
+            sums = tally(examples, orders, _count_all, np.zeros(bounds[-1], np.int64))
+            for fit, own in zip(active, np.split(sums, bounds)):
+                fit.advance(own)
+        return materialize(_with_new_residuals(examples, [fit.catch_up() for fit in active])), False
+
+    if fits:
+        iterate(materialize(_examples(known, fits, len(candidates))), some_rounds)
+    return [fit.result() for fit in fits]
+
+
+def save_tier_models(models: Sequence[TierModel], outputs: Outputs) -> None:
+    """Overwrite the table `tier_models`: each tier's features, rounds, and model as JSON."""
+    rows = [(m.tier, m.features, len(m.trees), json.dumps(m.to_json())) for m in models]
+    schema = "tier string, features array<string>, rounds int, model string"
+    outputs.save("tier_models", outputs.spark.createDataFrame(rows, schema))
 
-    def fit_one(tier: Row, settings: Boosting) -> TierModel:
-        examples = _examples(known.where(F.col("tier") == tier.tier), tier.n_rows)
-        trees = _learner(settings, tier.validates).fit(examples)
-        return TierModel(tier.tier, settings, tier.train_mean, trees)
 
-    fits = [partial(fit_one, tier, each) for tier in sorted(tiers.collect()) for each in candidates]
-    return together(spark, *fits)
+def load_tier_models(outputs: Outputs) -> list[TierModel]:
+    """The models that `save_tier_models` stored."""
+    rows = outputs.spark.read.parquet(outputs.path("tier_models")).collect()
+    return [TierModel.from_json(json.loads(row.model)) for row in rows]
 
 
 def predict_tiers(models: Sequence[TierModel], rows: DataFrame) -> DataFrame:
@@ -93,42 +164,198 @@ def validation_scores(models: Sequence[TierModel], rows: DataFrame) -> DataFrame
     )
 
 
+@dataclass(frozen=True)
+class _Order:
+    """What one pass has to count for one model: its validation loss, then its trees' histograms."""
+
+    tier: str
+    column: str
+    unit: float
+    unstored: list[BinTree]
+    growing: list[tuple[BinTree, np.ndarray]]
+
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
+        return [(2, len(drawn), len(t.leaves), t.goes_right.shape[1]) for t, drawn in self.growing]
+
+    @property
+    def size(self) -> int:
+        return 1 + sum(map(math.prod, self.shapes))
+
+    def residual(self, own: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
+        return own[self.column].to_numpy() - _sum_of(self.unstored, bins)
+
+    def count(self, own: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
+        units = np.rint(self.residual(own, bins) / self.unit)
+        is_train = own["is_train"].to_numpy(zero_copy_only=False)
+        loss = np.rint(units[~is_train] ** 2 / _UNITS).sum()
+        bins, units = bins.compress(is_train, axis=1), units[is_train]
+        histograms = [tree.histograms(bins, units, drawn).ravel() for tree, drawn in self.growing]
+        return np.concatenate([[loss], *histograms]).astype(np.int64)
+
+
+@dataclass
+class _Fit:
+    """A model in training. `losses[k]` is the validation loss of its first k trees."""
+
+    model: TierModel
+    column: str
+    unit: float
+    validates: bool
+    trees: list[BinTree] = field(default_factory=list)
+    gains: list[np.ndarray] = field(default_factory=list)
+    losses: list[int] = field(default_factory=list)
+    growing: list[tuple[BinTree, np.ndarray]] = field(default_factory=list)
+    stored: int = 0
+
+    @property
+    def is_done(self) -> bool:
+        settings, scored = self.model.settings, len(self.losses) - 1
+        if not self.validates:
+            return len(self.trees) >= settings.rounds_without_validation
+        return scored >= 0 and scored >= min(settings.max_rounds, self._best + settings.patience)
+
+    def next_order(self) -> _Order:
+        """Start one more tree, on a new draw of the features."""
+        settings, n_features = self.model.settings, len(self.model.features)
+        random = np.random.default_rng([settings.seed, len(self.trees) + len(self.growing)])
+        n_drawn = max(1, round(settings.feature_fraction * n_features))
+        drawn = random.permutation(n_features)[:n_drawn]
+        self.growing.append((BinTree.root(self.model.width), np.sort(drawn)))
+        return self._order()
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Add a level to every growing tree, and finish the one that reaches its full depth."""
+        settings, shapes = self.model.settings, self._order().shapes
+        rate, is_categorical = settings.learning_rate, np.isin(self.model.features, CATEGORIES)
+        self.losses[len(self.trees) :] = [sums[0]]
+        parts = np.split(sums[1:].astype(float), np.cumsum(list(map(math.prod, shapes))))
+        growing, self.growing = self.growing, []
+        for (tree, drawn), part, shape in zip(growing, parts, shapes):
+            tree, tallies = tree.grown(part.reshape(shape), drawn, is_categorical, settings)
+            if 1 << tree.depth < settings.max_leaves:
+                self.growing.append((tree, drawn))
+                continue
+            self.trees.append(tree.scaled(rate * self.unit))
+            full_gains = tree.gains(tallies, len(self.model.features)) * self.unit**2
+            self.gains.append(rate * (2 - rate) * full_gains)
+
+    def catch_up(self) -> _Order:
+        """The order whose residuals are about to be stored."""
+        order, self.stored = self._order(), len(self.trees)
+        return order
+
+    def result(self) -> TierModel:
+        rounds = self._best if self.validates else len(self.trees)
+        gains = sum(self.gains[:rounds], np.zeros(len(self.model.features)))
+        return replace(self.model, trees=self.trees[:rounds], gains=gains.tolist())
+
+    @property
+    def _best(self) -> int:
+        return int(np.argmin(self.losses))
+
+    def _order(self) -> _Order:
+        unstored = self.trees[self.stored :]
+        return _Order(self.model.tier, self.column, self.unit, unstored, self.growing)
+
+
+def _new_fits(
+    known: DataFrame, candidates: Sequence[Boosting], features: Mapping[str, Sequence[str]]
+) -> list[_Fit]:
+    is_train = F.col("split") == TRAIN
+    tiers = known.groupBy("tier").agg(
+        F.avg(F.when(is_train, F.col("unit_sales"))).cast("float").alias("train_mean"),
+        F.bool_or(~is_train).alias("validates"),
+        (F.max("unit_sales") - F.min("unit_sales")).cast("float").alias("range"),
+    )
+    cells, fits = _value_cells(known.where(is_train), sorted(set().union(*features.values()))), []
+    for tier, train_mean, validates, extent in sorted(tiers.dropna().collect()):
+        for number, settings in enumerate(candidates):
+            names, limit = list(features[tier]), settings.max_thresholds
+            cuts = [_cuts(cells.get((tier, name), []), name in CATEGORIES, limit) for name in names]
+            model = TierModel(tier, settings, names, cuts, train_mean)
+            fits.append(_Fit(model, f"residual{number}", (extent or 1) / _UNITS, validates))
+    return fits
+
+
+def _value_cells(train: DataFrame, features: list[str]) -> dict[tuple[str, str], list]:
+    """Per tier and feature, the largest value and the rows of each cell of a logarithmic scale."""
+    values = train.select("tier", *map(_number, features)).unpivot("tier", features, "name", "x")
+    cell = F.signum("x"), F.floor(F.log2(F.abs("x")) * _CELLS_PER_OCTAVE)
+    measures = F.max("x").alias("x"), F.count("*").alias("n")
+    cells = values.dropna().groupBy("tier", "name", *cell).agg(*measures)
+    lists = cells.groupBy("tier", "name").agg(F.sort_array(F.collect_list(F.array("x", "n"))))
+    return {(tier, name): own for tier, name, own in lists.collect()}
+
+
+def _cuts(cells: list, is_categorical: bool, limit: int) -> np.ndarray:
+    """The most frequent categories, or cut points that leave about equally many rows between."""
+    values, rows = np.array(cells, float).reshape(-1, 2).T
+    if is_categorical or len(values) <= limit:
+        return np.sort(values[np.argsort(-rows, kind="stable")[:limit]])
+    ranks = np.linspace(0, rows.sum(), limit + 2)[1:-1]
+    return np.unique(values[np.searchsorted(rows.cumsum(), ranks)])
+
+
+def _number(feature: str) -> Column:
+    """A feature in single precision, so that the last digits of a distributed sum do not count."""
+    return F.col(feature).cast("float").cast("double").alias(feature)
+
+
+def _examples(known: DataFrame, fits: list[_Fit], n_candidates: int) -> DataFrame:
+    """Per row its `tier`, `is_train`, its `bins`, and its first residual under every candidate."""
+    models = {fit.model.tier: fit.model for fit in fits}
+    features = sorted({name for model in models.values() for name in model.features})
+    columns = [f"residual{number}" for number in range(n_candidates)]
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tier, own in (part for batch in batches for part in _by_tier(batch).items()):
+            bins = models[tier].bins([own[name] for name in models[tier].features])
+            packed = pa.ListArray.from_arrays(range(0, bins.size + 1, len(bins)), bins.T.ravel())
+            first = pc.subtract(own["unit_sales"], models[tier].train_mean)
+            residuals = dict.fromkeys(columns, first)
+            yield pa.record_batch({"tier": own[0], "is_train": own[1], "bins": packed} | residuals)
+
+    rows = known.where(F.col("tier").isin(list(models))).select(
+        "tier", F.col("split") == TRAIN, _number("unit_sales"), *map(_number, features)
+    )
+    types = {"tier": "string", "is_train": "boolean", "bins": "array<short>"}
+    schema = schema_text(types | dict.fromkeys(columns, "double"))
+    return rows.mapInArrow(binned, schema)
+
+
+def _with_new_residuals(examples: DataFrame, orders: list[_Order]) -> DataFrame:
+    def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tier, own in (part for batch in batches for part in _by_tier(batch).items()):
+            bins = _stored_bins(own)
+            new = {each.column: each.residual(own, bins) for each in orders if each.tier == tier}
+            yield pa.record_batch(dict(zip(own.schema.names, own.columns)) | new)
+
+    unfinished = examples.where(F.col("tier").isin([order.tier for order in orders]))
+    return unfinished.mapInArrow(updated, examples.schema)
+
+
+def _count_all(orders: list[_Order], batch: pa.RecordBatch) -> np.ndarray:
+    tiers = {tier: (own, _stored_bins(own)) for tier, own in _by_tier(batch).items()}
+    sums = [o.count(*tiers[o.tier]) if o.tier in tiers else np.zeros(o.size, int) for o in orders]
+    return np.concatenate(sums)
+
+
+def _by_tier(batch: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
+    return {t: batch.filter(pc.equal(batch["tier"], t)) for t in batch["tier"].unique().to_pylist()}
+
+
+def _stored_bins(own: pa.RecordBatch) -> np.ndarray:
+    return np.ascontiguousarray(own["bins"].flatten().to_numpy().reshape(len(own), -1).T)
+
+
+def _sum_of(trees: Sequence[BinTree], bins: np.ndarray) -> np.ndarray:
+    return sum((tree.value.take(tree.reached(bins)) for tree in trees), np.zeros(bins.shape[1]))
+
+
 def _description(settings: Boosting, train_mean: float) -> dict:
     return {
         "learning_rate": F.lit(settings.learning_rate),
         "max_leaves": F.lit(settings.max_leaves),
         "train_mean": F.lit(train_mean),
     }
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"coalesce(double(`{name}`), {_MISSING})" for name in FEATURES)
-    return rows.withColumn("vector", array_to_vector(F.expr(f"array({values})")))
-
-
-def _examples(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Training rows in a fixed layout, since MLlib draws its candidate splits by position."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(ceil(n_rows / _FEWEST_ROWS), cores), ceil(n_rows / _MOST_ROWS))
-    rows = rows.repartition(partitions, "level", "date").sortWithinPartitions("level", "date")
-    is_validation = (F.col("split") == VALIDATION).alias("is_validation")
-    return _with_vector(rows).select("vector", "unit_sales", is_validation)
-
-
-def _learner(settings: Boosting, validates: bool) -> GBTRegressor:
-    learner = GBTRegressor(
-        featuresCol="vector",
-        labelCol="unit_sales",
-        predictionCol="predictions",
-        # MLlib limits depth; this is the deepest full tree within the limit on leaves.
-        maxDepth=settings.max_leaves.bit_length() - 1,
-        # MLlib fits twice the residual, the gradient of the squared error.
-        stepSize=settings.learning_rate / 2,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=2 * settings.max_thresholds,
-        maxIter=_MAX_ROUNDS if validates else _ROUNDS_WITHOUT_VALIDATION,
-        validationTol=_LEAST_IMPROVEMENT,
-        seed=settings.seed,
-    )
-    return learner.setValidationIndicatorCol("is_validation") if validates else learner

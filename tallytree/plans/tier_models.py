@@ -1,26 +1,45 @@
 """Jobs that forecast all series of a tier with one pooled model."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallytree.errors import ConfigurationError
+from tallytree.functions.labels import label_position
 from tallytree.functions.periods import TEST, TEST_START, VALIDATION_START, Splits
-from tallytree.models.boosting import Boosting
-from tallytree.models.pooled import TierModel, fit_tiers, predict_tiers, validation_scores
-from tallytree.operators.features import FEATURES
-from tallytree.operators.preparation import DEFAULT_FAMILY
+from tallytree.functions.vectors import to_cells
+from tallytree.models.pooled import (
+    POOLED_BOOSTING,
+    fit_tiers,
+    predict_tiers,
+    save_tier_models,
+    validation_scores,
+)
+from tallytree.operators.accuracy import rmse_by_tier
+from tallytree.operators.features import CALENDAR_FEATURES, FEATURES, LAGS
+from tallytree.operators.grid import sweep_grid
+from tallytree.operators.histories import error_variance, pack
+from tallytree.operators.preparation import DEFAULT_FAMILY, HOLIDAY_FIELDS
 from tallytree.operators.rollup import covariate_panel
-from tallytree.parallel import together
 from tallytree.plans.features import coded_model_input
 from tallytree.plans.preparation import processed_sales
+from tallytree.plans.training import FAMILY_TREE
+from tallytree.reconcile.rules import least_squares
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
 
-__all__ = ["fit_tier_models", "tune_tier_models", "tier_feature_importance"]
+__all__ = [
+    "fit_tier_models",
+    "tune_tier_models",
+    "tier_feature_importance",
+    "forecast_with_tier_features",
+]
+
+_EVERY_TIER = ("onpromotion", "day_of_week", *LAGS)
 
 
 def fit_tier_models(
@@ -30,12 +49,21 @@ def fit_tier_models(
     family: str = DEFAULT_FAMILY,
     validation_start: date = VALIDATION_START,
     test_start: date = TEST_START,
+    max_rounds: int = POOLED_BOOSTING.max_rounds,
+    patience: int = POOLED_BOOSTING.patience,
+    rounds_without_validation: int = POOLED_BOOSTING.rounds_without_validation,
 ) -> DataFrame:
-    """Train a model per tier into `tier_models`, and forecast every series, new ones included."""
+    """Train a model per tier into `tier_models`, and forecast every series, new ones included.
+
+    Training ends `patience` rounds after the best validation error, or at `max_rounds`, and keeps
+    the trees up to that best round.
+    """
     outputs, splits = Outputs(spark, output_dir), Splits(validation_start, test_start)
     rows = _model_input(Inputs(spark, data_dir), outputs, family, splits)
-    models = fit_tiers(rows)
-    _save(models, outputs)
+    settings = replace(POOLED_BOOSTING, max_rounds=max_rounds, patience=patience)
+    settings = replace(settings, rounds_without_validation=rounds_without_validation)
+    models = fit_tiers(rows, [settings])
+    save_tier_models(models, outputs)
     scored = predict_tiers(models, rows.where(F.col("split") == TEST))
     return scored.select("date", "level", "tier", "unit_sales", "predictions")
 
@@ -49,6 +77,8 @@ def tune_tier_models(
     test_start: date = TEST_START,
     learning_rates: Sequence[float] = (0.1, 0.3),
     leaf_limits: Sequence[int] = (8, 30),
+    max_rounds: int = POOLED_BOOSTING.max_rounds,
+    patience: int = POOLED_BOOSTING.patience,
 ) -> DataFrame:
     """Try every pair of learning rate and tree size on each tier, scored on the validation rows.
 
@@ -57,14 +87,21 @@ def tune_tier_models(
     """
     outputs, splits = Outputs(spark, output_dir), Splits(validation_start, test_start)
     rows = _model_input(Inputs(spark, data_dir), outputs, family, splits, before=test_start)
-    candidates = [Boosting(leaves, rate) for leaves in leaf_limits for rate in learning_rates]
+    settings = replace(POOLED_BOOSTING, max_rounds=max_rounds, patience=patience)
+    candidates = [
+        replace(settings, max_leaves=leaves, learning_rate=rate)
+        for leaves in leaf_limits
+        for rate in learning_rates
+    ]
     models = fit_tiers(rows, candidates, validated_only=True)
     ranking = Window.partitionBy("tier").orderBy("validation_rmse", "max_leaves", "learning_rate")
     is_best = F.row_number().over(ranking) == 1
     scores = materialize(validation_scores(models, rows).withColumn("is_best", is_best))
     best = outputs.save("best_settings", scores.where("is_best")).collect()
-    chosen = {row.tier: Boosting(row.max_leaves, row.learning_rate) for row in best}
-    _save([model for model in models if model.settings == chosen[model.tier]], outputs)
+    chosen = {(row.tier, row.max_leaves, row.learning_rate) for row in best}
+    described = {(m.tier, m.settings.max_leaves, m.settings.learning_rate): m for m in models}
+    winners = [described[winner] for winner in sorted(chosen)]
+    save_tier_models(winners, outputs)
     return scores
 
 
@@ -74,18 +111,57 @@ def tier_feature_importance(
     output_dir: str | None = None,
     family: str = DEFAULT_FAMILY,
     validation_start: date = VALIDATION_START,
+    rounds: int = POOLED_BOOSTING.rounds_without_validation,
 ) -> DataFrame:
     """Show each feature's share of the error that the splits of a tier's model remove."""
     outputs, splits = Outputs(spark, output_dir), Splits(validation_start, validation_start)
     rows = _model_input(Inputs(spark, data_dir), outputs, family, splits, before=validation_start)
     shares = [
-        (model.tier, feature, float(share))
-        for model in fit_tiers(rows)
-        for feature, share in zip(FEATURES, model.trees.featureImportances.toArray())
+        (model.tier, feature, gain / (sum(model.gains) or 1))
+        for model in fit_tiers(rows, [replace(POOLED_BOOSTING, rounds_without_validation=rounds)])
+        for feature, gain in zip(model.features, model.gains)
     ]
     return spark.createDataFrame(shares, "tier string, feature string, importance double")
 
 
+def forecast_with_tier_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = DEFAULT_FAMILY,
+    validation_start: date = VALIDATION_START,
+    test_start: date = TEST_START,
+    item_features: Sequence[str] = (*_EVERY_TIER, "class", "perishable"),
+    class_features: Sequence[str] = (*_EVERY_TIER, *HOLIDAY_FIELDS),
+    total_features: Sequence[str] = (*_EVERY_TIER, *HOLIDAY_FIELDS, "dcoilwtico", "month_of_year"),
+) -> DataFrame:
+    """Train each tier on features of its own, and reconcile the test forecasts by OLS and WLS.
+
+    The models are saved with their features in `tier_models`, and each tier's RMSE over the
+    observed cells in `tier_rmse`.
+    """
+    features = {"item": item_features, "class": class_features, "total": total_features}
+    known = FEATURES + CALENDAR_FEATURES
+    for tier, names in features.items():
+        if not names or set(names) - set(known):
+            wrong = ", ".join(sorted(set(names) - set(known))) or "an empty list"
+            raise ConfigurationError(f"The {tier} tier cannot use {wrong}; use {', '.join(known)}")
+    outputs, splits = Outputs(spark, output_dir), Splits(validation_start, test_start)
+    rows = _model_input(Inputs(spark, data_dir), outputs, family, splits)
+    models = fit_tiers(rows, features={t: list(dict.fromkeys(f)) for t, f in features.items()})
+    save_tier_models(models, outputs)
+
+    scored = predict_tiers(models, rows.where(F.col("split") == TEST))
+    series = pack(scored.withColumnRenamed("predictions", "base"), FAMILY_TREE.node_key)
+    series = materialize(series.withColumns(label_position() | {"w": error_variance()}))
+    solved = sweep_grid(series, FAMILY_TREE, least_squares("ols") + least_squares("wls", "w"))
+    shown = ["date", "level", "unit_sales", "is_filled", "base", "ols", "wls"]
+    cells = materialize(to_cells(solved, *shown, "depth"))
+    methods = {"base": "base", "OLS": "ols", "WLS": "wls"}
+    outputs.save("tier_rmse", rmse_by_tier(cells.where("NOT is_filled"), [], methods))
+    return cells.select(shown)
+
+
 def _model_input(
     inputs: Inputs, outputs: Outputs, family: str, splits: Splits, before: date | None = None
 ) -> DataFrame:
@@ -93,10 +169,3 @@ def _model_input(
     if before:
         processed = processed.where(F.col("date") < before)
     return materialize(coded_model_input(covariate_panel(processed), splits, outputs))
-
-
-def _save(models: Sequence[TierModel], outputs: Outputs) -> None:
-    def save(model: TierModel) -> None:
-        model.trees.write().overwrite().save(outputs.path("tier_models", model.tier))
-
-    together(outputs.spark, *(partial(save, model) for model in models))

@@ -1,17 +1,20 @@
 """The training jobs, on sales with a planted weekly pattern and promotion effect."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from random import Random
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 from pytest import approx
 
 from tallytree.errors import ConfigurationError, InputError
 from tallytree.functions.periods import Splits
 from tallytree.models import store
-from tallytree.operators.features import FEATURES
+from tallytree.models.pooled import POOLED_BOOSTING, fit_tiers, load_tier_models
+from tallytree.operators.features import FEATURES, LAGS
 from tallytree.operators.rollup import covariate_panel
 from tallytree.parallel import together
 from tallytree.plans import tier_models, training
@@ -21,6 +24,7 @@ from tallytree.plans.training_sql import SIMPLE_FORECASTS
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
 from tallytree.sources.tables import Inputs
+from tallytree.streaming.serving import stream_next_day_forecasts
 from tests import dense
 from tests.odd_tables import HOLIDAYS
 from tests.support import NAN, assert_same_rows, keyed, run_sql, write_inputs
@@ -112,6 +116,42 @@ def test_training_from_the_processed_table_gives_the_same_forecasts(spark, train
     assert_same_rows(again, outputs.finished_stage("forecasts"), tolerance=0)
 
 
+def test_columns_added_to_the_processed_table_become_features(spark, trained, tmp_path):
+    table, random = trained[0].finished_stage("processed").toPandas(), np.random.default_rng(5)
+    table = table.dropna(subset="class").convert_dtypes()
+    table["shelf.price"] = random.uniform(1, 3, len(table))
+    table["level"] = random.choice(["eye", "Eye", None], len(table))
+    table["unit_sales"] += 20 * (table["level"] == "eye") - 20 * table["shelf.price"]
+    table.to_csv(tmp_path / "processed.csv", index=False)
+    options = {"from_processed": True, "calendar": True}
+    rows = training.train_base_forecasts(spark, tmp_path, tmp_path, **options)
+    assert rows.columns == [*CELL, "unit_sales", "shelf.price", "added_level", "predictions"]
+    assert rmse(rows.toPandas().dropna(subset="shelf.price"), "predictions") < 2.5
+    stored = Outputs(spark, tmp_path).table("models").marks()["features"]
+    assert stored[-3:] == ["month_of_year", "shelf.price", "level"]
+
+
+def test_the_served_forecast_ignores_batch_bounds(spark, folder, trained, tmp_path, monkeypatch):
+    monkeypatch.delattr(store, "fit_models")
+    models_dir, sales = trained[0].folder, pq.read_table(f"{folder}/daily_sales.parquet")
+    names = ("products", "oil_prices", "holiday_events")
+    lookups = {name: pq.read_table(f"{folder}/{name}.parquet") for name in names}
+    order = np.random.default_rng(6).permutation(len(sales))
+    for part in (order[:3_000], order[2_000:]):
+        write_inputs(tmp_path / "daily_sales.parquet", **{f"part{part[0]}": sales.take(part)})
+        arriving = write_inputs(tmp_path, **lookups)
+        served = stream_next_day_forecasts(spark, arriving, tmp_path / "out", models_dir=models_dir)
+    assert_same_rows(served, stream_next_day_forecasts(spark, folder, models_dir=models_dir))
+
+    rows = served.toPandas().set_index("level")
+    history = trained[0].finished_stage("forecasts").toPandas().pivot(index="level", columns="date")
+    latest = history["unit_sales"].loc[rows.index].to_numpy()
+    assert len(rows) == len(history) and set(rows.date) == {date(2017, 8, 15)}
+    assert rows[list(LAGS)].to_numpy() == approx(latest[:, [-1, -2, -7]])
+    projection = dense.projection(dense.summing_matrix(dense.label_parents(rows.index)))
+    assert list(rows.reconciled) == approx(projection @ rows.base)
+
+
 def test_forecasts_ignore_the_same_and_later_days(spark, inflated_august, trained, tmp_path):
     before = trained[0].finished_stage("forecasts")
     after = training.train_base_forecasts(spark, inflated_august, tmp_path)
@@ -164,6 +204,23 @@ def test_two_week_forecasts_are_learned_blind_and_add_up(spark, folder, inflated
     assert np.sqrt(np.mean((wide["base"].loc["total"] - planted) ** 2)) < 0.6 * np.std(planted)
 
 
+def test_a_young_series_gets_a_model_and_a_newborn_one_is_listed(spark, tmp_path):
+    origin, received = date(2017, 7, 31), datetime(2018, 1, 1)
+    sales = [(n, origin - timedelta(n), 1, 1, 40.0 - n, None, received) for n in range(40)]
+    folder = write_inputs(
+        tmp_path,
+        daily_sales=[*sales, (99, origin, 1, 2, 1.0, None, received)],
+        products=[(1, "CLEANING", 1, 0), (2, "CLEANING", 1, 0)],
+        oil_prices=[],
+        holiday_events=[],
+    )
+    rows = training.forecast_two_weeks(spark, folder, tmp_path).where("level = 'class_1-item_1'")
+    # The sales grow by one a day, so their mean over the last four weeks, 26.5, is far too low.
+    assert min(row.base for row in rows.collect()) > 38
+    unmodelled = spark.read.parquet(str(tmp_path / "unmodelled_levels"))
+    assert unmodelled.collect() == [("class_1-item_2",)]
+
+
 def test_tier_models_forecast_new_series_too(spark, folder, inflated_august, tmp_path):
     both = together(
         spark,
@@ -177,19 +234,79 @@ def test_tier_models_forecast_new_series_too(spark, folder, inflated_august, tmp
     rows["mean"] = rows.tier.map(panel[panel.split == "train"].groupby(tiers).unit_sales.mean())
     for tier, own in rows.groupby("tier"):
         assert rmse(own, "predictions") < 0.7 * rmse(own, "mean")
-        saved = GBTRegressionModel.load(str(tmp_path / "tier_models" / tier))
-        assert max((tree.numNodes + 1) // 2 for tree in saved.trees) <= 30
+    saved = load_tier_models(Outputs(spark, tmp_path))
+    assert len(saved) == 3
+    assert 16 < max(len(tree.leaves) for model in saved for tree in model.trees) <= 30
     assert_same_rows(*(f.where("date <= '2017-08-01'").drop("unit_sales") for f in both))
 
 
 def test_tuning_marks_the_best_settings_of_each_tier(spark, folder, tmp_path):
     scores = tier_models.tune_tier_models(spark, folder, tmp_path).toPandas()
     assert len(scores) == 12
+    saved = {model.tier: model.settings for model in load_tier_models(Outputs(spark, tmp_path))}
     for tier, own in scores.groupby("tier"):
         ranked = own.sort_values(["validation_rmse", "max_leaves", "learning_rate"])
         assert list(ranked.is_best) == [True, False, False, False]
         assert (own.validation_rmse < own.mean_rmse).all()
-        assert (tmp_path / "tier_models" / tier).is_dir()
+        best = ranked.iloc[0]
+        assert saved[tier].max_leaves == best.max_leaves
+        assert saved[tier].learning_rate == best.learning_rate
+
+
+@pytest.fixture(scope="module")
+def planted_rows(spark):
+    """Sales that follow three features with falling strength, and least of all a holiday code."""
+    random = np.random.default_rng(4)
+    rows = pd.DataFrame({name: random.random(6_000) for name in FEATURES})
+    rows["type"] = random.integers(0, 6, len(rows))
+    rows["unit_sales"] = rows.eval("9 * dcoilwtico + 6 * onpromotion + (type % 2) + 2 * perishable")
+    rows["unit_sales"] += random.normal(size=len(rows))
+    rows["split"] = np.where(rows.index < 4_000, "train", "validation")
+    return materialize(spark.createDataFrame(rows.assign(tier="item")))
+
+
+def test_pooled_gains_add_up_to_the_error_removed_on_any_partitioning(planted_rows):
+    train = planted_rows.where("split = 'train'")
+    settings = replace(POOLED_BOOSTING, rounds_without_validation=20)
+    one, four = (fit_tiers(materialize(train.repartition(n)), [settings])[0] for n in (1, 4))
+    assert one.to_json() == four.to_json() and len(one.trees) == 20
+
+    rows = one.predict(train).toPandas().assign(mean=one.train_mean)
+    removed = len(rows) * (rmse(rows, "mean") ** 2 - rmse(rows, "predictions") ** 2)
+    assert sum(one.gains) == approx(removed)
+    ranking = [feature for _, feature in sorted(zip(one.gains, one.features), reverse=True)]
+    assert ranking[:4] == ["dcoilwtico", "onpromotion", "perishable", "type"]
+
+    first = replace(one, trees=one.trees[:1]).predict(train).toPandas().groupby("predictions")
+    leaves = first.unit_sales.mean() - one.train_mean
+    assert list(leaves.index - one.train_mean) == approx(list(0.1 * leaves), abs=1e-6)
+
+
+def test_validation_chooses_the_best_round_of_a_pooled_model(planted_rows):
+    settings = replace(POOLED_BOOSTING, learning_rate=0.6, patience=4)
+    (chosen,) = fit_tiers(planted_rows, [settings])
+    longer = replace(settings, rounds_without_validation=len(chosen.trees) + 4)
+    (model,) = fit_tiers(planted_rows.where("split = 'train'"), [longer])
+    unseen = planted_rows.where("split = 'validation'").toArrow()
+    bins = model.bins([unseen[name].cast("float32") for name in FEATURES])
+    steps = [tree.value[tree.reached(bins)] for tree in model.trees]
+    forecasts = model.train_mean + np.cumsum(steps, axis=0)
+    assert ((forecasts - unseen["unit_sales"]) ** 2).sum(axis=1).argmin() + 1 == len(chosen.trees)
+
+
+def test_each_tier_learns_from_its_own_features_and_is_reconciled(spark, folder, tmp_path):
+    weekday_only = {"total_features": ["day_of_week"]}
+    rows = tier_models.forecast_with_tier_features(spark, folder, tmp_path, **weekday_only)
+    wide = rows.toPandas().pivot(index="level", columns="date")
+    base, summing = wide["base"], dense.summing_matrix(dense.label_parents(wide.index))
+    variance = ((wide["unit_sales"] - base) ** 2).mask(wide["is_filled"]).mean(axis=1)
+    assert wide["ols"].to_numpy() == approx(dense.projection(summing) @ base.to_numpy())
+    assert wide["wls"].to_numpy() == approx(dense.projection(summing, variance) @ base.to_numpy())
+    assert 2 <= base.loc["total"].nunique() <= 7
+    scores = keyed(spark.read.parquet(str(tmp_path / "tier_rmse")), "method", "total")
+    assert scores["WLS"] < scores["base"] == approx(np.sqrt(variance["total"]))
+    with pytest.raises(ConfigurationError, match="class tier cannot use price"):
+        tier_models.forecast_with_tier_features(spark, folder, class_features=["price"])
 
 
 def test_importance_goes_to_the_planted_features(spark, folder):
