@@ -4,13 +4,13 @@ Entries are rows of (tree keys, leaf_level, source_level, weight), and repeated
 `nodes` is a stored table of the connected series' labels with their `n_children`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.labels import TOTAL, label_position, parent_label
 from tallytree.functions.numbers import finite, or_zero
 from tallytree.functions.vectors import vector_sum, with_formulas
-from tallytree.operators.joins import stack
+from tallytree.operators.joins import lookup_join, stack
 from tallytree.operators.sweep import Rule, Tree, at_parent, children_sum, sweep
 from tallytree.reconcile.rules import bottom_up
 from tallytree.sources.scratch import checkpoint, materialize
@@ -53,6 +53,24 @@ def apply_mapping(vetted: DataFrame, grid: DataFrame, tree: Tree) -> DataFrame:
     return sweep(checkpoint(nodes), tree, bottom_up("reconciled", "mapped"))
 
 
+def mapped_variance(vetted: DataFrame, errors: DataFrame, tree: Tree) -> DataFrame:
+    """Add `mapped_var`, the error variance after the mapping, to stored series.
+
+    Their errors are independent with variance `own_var`, plus a part that is correlated as the
+    vectors `shared_error` are.
+    """
+    entries = _weights(vetted, tree).withColumn("level", F.explode(_lineage("leaf_level")))
+    weights = entries.groupBy(*tree.node_key, "source_level").agg(F.sum("weight").alias("weight"))
+    sources = errors.selectExpr(*tree.keys, "level AS source_level", "own_var", "shared_error")
+    parts = lookup_join(weights, sources, [*tree.keys, "source_level"], ["level"])
+    sums = with_formulas(parts, {"part": "weight * shared_error"}).groupBy(tree.node_key)
+    independent = F.expr("sum(weight * weight * own_var) AS own")
+    sums = sums.agg(independent, vector_sum("part").alias("part"))
+    variance = F.expr("aggregate(part, own, (total, e) -> total + e * e)")
+    joined = errors.join(sums, tree.node_key, "left")
+    return joined.select(*errors.columns, or_zero(variance).alias("mapped_var"))
+
+
 def mapping_bias(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
     """How much of itself, and at most of any other leaf, each leaf takes from coherent forecasts.
 
@@ -62,12 +80,10 @@ def mapping_bias(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
     off there receive; it has such leaves unless all its children are in the small tree too.
     """
     itself = _leaves(nodes, tree).selectExpr("*", "leaf_level AS source_level", "0D AS weight")
-    source = F.col("source_level")
-    lineage = F.array_distinct(F.array_compact(F.array(source, parent_label(source), F.lit(TOTAL))))
     small = tree.per("leaf_level")
     involved = (
         stack([_weights(vetted, tree), itself])
-        .withColumn("level", F.explode(lineage))
+        .withColumn("level", F.explode(_lineage("source_level")))
         .groupBy(*small.node_key)
         .agg(F.expr("sum(if(level = source_level, weight, 0)) AS weight"))
         .join(nodes.select(*tree.node_key, "n_children"), tree.node_key)
@@ -87,6 +103,11 @@ def mapping_bias(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
     return leaves.withColumnRenamed("leaf_level", "level")
 
 
+def _lineage(level: str) -> Column:
+    """A label and those above it."""
+    return F.array_distinct(F.array_compact(F.array(level, parent_label(level), F.lit(TOTAL))))
+
+
 def _leaves(nodes: DataFrame, tree: Tree) -> DataFrame:
     return nodes.where("n_children = 0").selectExpr(*tree.keys, "level AS leaf_level")
 

@@ -6,9 +6,11 @@ R = E - PE. By the Woodbury identity, the reconciled values of the bases B are
 
     PB - (PE)Z,  where  (Tλ/(1 - λ) I + R'D⁻¹R) Z = R'D⁻¹(B - PB).
 
-The system for Z has a row per date, whatever the number of series.
+The system for Z has a row per date, whatever the number of series. The same system gives the
+error variances that remain.
 """
 
+from collections.abc import Callable
 from datetime import date
 from math import isqrt
 
@@ -21,10 +23,10 @@ from tallytree.errors import ConfigurationError
 from tallytree.functions.numbers import as_variance, squared
 from tallytree.functions.vectors import vector_sum, with_formulas
 from tallytree.operators.grid import align
-from tallytree.operators.histories import history_sum, row_error
-from tallytree.operators.sweep import Tree, sweep
+from tallytree.operators.histories import history_sum, history_through, row_error
+from tallytree.operators.sweep import Rule, Tree, sweep
 from tallytree.reconcile.blocks import CELLS_PER_BLOCK, with_blocks
-from tallytree.reconcile.rules import least_squares
+from tallytree.reconcile.rules import least_squares, remaining_variance
 from tallytree.sources.scratch import checkpoint
 
 
@@ -37,26 +39,73 @@ def minimum_trace(
 ) -> DataFrame:
     """Connected packed series, aligned and with `reconciled`.
 
-    The covariance comes from the errors up to a date. A shrinkage of 1 ignores all correlation.
+    The covariance comes from the errors up to a date. A shrinkage of 1 ignores all correlation. A
+    series without any error until then has variance 1, as in WLS, and no correlation.
     """
+    solved = _weighted(series, tree, shrinkage, errors_through, cells_per_block)
+    mixes = _solved_systems(solved, tree, np.linalg.solve)
+
+    def subtract(block: pd.DataFrame, correction: np.ndarray) -> list:
+        return list(np.stack(block["wls"]) - correction)
+
+    # Day numbers cross into Python as one buffer, where dates would become an object each.
+    solved = with_formulas(solved, {"days": "unix_date(date)"})
+    kept = [*tree.node_key, "depth", "days", "unit_sales", "base", "is_filled", "wls"]
+    corrected = _with_mixed(solved, mixes, tree, kept, "wls AS reconciled", subtract)
+    return with_formulas(corrected, {"date": "date_from_unix_date(days)"}).drop("days")
+
+
+def minimum_trace_variance(series: DataFrame, tree: Tree, shrinkage: float = 0.5) -> DataFrame:
+    """Each connected series' error variance before and after: `base_var` and `mint_var`.
+
+    The covariance is the diagonal `own_var` plus the products of the vectors `shared_error`.
+    """
+    of_wls = remaining_variance("wls_var", "w", "w")
+    solved = _weighted(series, tree, shrinkage, date.max, CELLS_PER_BLOCK, of_wls)
+    inverses = _solved_systems(solved, tree, lambda system, _: np.linalg.inv(system))
+
+    def add_shared(block: pd.DataFrame, mixed: np.ndarray) -> pd.Series:
+        return block["wls_var"] + (mixed * np.stack(block["wls_error"])).sum(axis=1)
+
+    kept = [*tree.node_key, "w", "error", "wls_var"]
+    return _with_mixed(solved, inverses, tree, kept, "w AS remaining", add_shared).selectExpr(
+        *tree.node_key,
+        f"{shrinkage} * aggregate(error, w, (total, e) -> total + e * e) AS base_var",
+        f"least({shrinkage} * remaining, base_var) AS mint_var",
+        f"{shrinkage} * w AS own_var",
+        f"transform(error, e -> sqrt({shrinkage}) * e) AS shared_error",
+    )
+
+
+def _weighted(
+    series: DataFrame,
+    tree: Tree,
+    shrinkage: float,
+    errors_through: date,
+    cells_per_block: int,
+    further: Rule = Rule(),
+) -> DataFrame:
+    """Stored aligned series in blocks, with their scaled `error`, and with PB and PE."""
     if not 0 < shrinkage <= 1:
         raise ConfigurationError("The shrinkage must be above 0 and at most 1")
     loss = history_sum(lambda row: squared(row_error(row)), errors_through)
+    loss = F.when(F.size(history_through(errors_through)) > 0, loss)
     n_dates = F.greatest(F.size(F.filter("date", lambda day: day <= errors_through)), F.lit(1))
     # Scaling the errors makes the identity the first term of the system.
     scale = F.sqrt((1 - shrinkage) / (shrinkage * n_dates))
     grid = align(series.withColumn("loss", loss), tree)
     grid = checkpoint(grid.withColumns({"w": as_variance(F.col("loss") / n_dates), "scale": scale}))
     error = f"if(date <= DATE '{errors_through}', scale * (unit_sales - base), 0)"
-    solved = sweep(grid, tree, least_squares("wls", "w") + least_squares("wls_error", "w", error))
-    solved = with_formulas(solved, {"error": error})
+    rule = least_squares("wls", "w") + least_squares("wls_error", "w", error) + further
+    solved = with_formulas(sweep(grid, tree, rule), {"error": error})
     per_block = cells_per_block / F.size("date")
-    solved = checkpoint(with_blocks(solved, tree.keys, tree.node, per_block, counted=grid))
-    return _subtract_mix(solved, _error_mix(solved, tree), tree)
+    return checkpoint(with_blocks(solved, tree.keys, tree.node, per_block, counted=grid))
 
 
-def _error_mix(solved: DataFrame, tree: Tree) -> DataFrame:
-    """Z of each tree, flattened, once for each of its blocks."""
+def _solved_systems(
+    solved: DataFrame, tree: Tree, solver: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """What `solver` makes of both sides of each tree's system, flattened, once for each block."""
     keys, vectors = [*tree.keys, "n_blocks"], ["error", "wls_error", "base", "wls"]
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
@@ -67,7 +116,7 @@ def _error_mix(solved: DataFrame, tree: Tree) -> DataFrame:
 
     def solve(system: np.ndarray) -> np.ndarray:
         left, right = np.hsplit(system.reshape(isqrt(len(system) // 2), -1), 2)
-        return np.linalg.solve(np.eye(len(left)) + left, right).ravel()
+        return solver(np.eye(len(left)) + left, right).ravel()
 
     @F.pandas_udf("array<double>")
     def solve_each(systems: pd.Series) -> pd.Series:
@@ -80,21 +129,21 @@ def _error_mix(solved: DataFrame, tree: Tree) -> DataFrame:
     return mixes.selectExpr(*tree.keys, "explode(sequence(0, n_blocks - 1)) AS block", "mix")
 
 
-def _subtract_mix(solved: DataFrame, mixes: DataFrame, tree: Tree) -> DataFrame:
-    """PB - (PE)Z, one block of series at a time."""
-    block_key = [*tree.keys, "block"]
-    kept = [*tree.node_key, "depth", "days", "unit_sales", "base", "is_filled"]
+def _with_mixed(
+    solved: DataFrame, mixes: DataFrame, tree: Tree, kept: list[str], like: str, derive: Callable
+) -> DataFrame:
+    """The `kept` columns and one more, which `derive` makes from a block and PE times its mix.
 
-    def subtract(block: pd.DataFrame, mix: pd.DataFrame) -> pd.DataFrame:
+    The SQL expression `like` gives that column's type and name.
+    """
+    block_key, layout = [*tree.keys, "block"], solved.selectExpr(*kept, like).schema
+
+    def mix_block(block: pd.DataFrame, mix: pd.DataFrame) -> pd.DataFrame:
         if block.empty:
             return pd.DataFrame()
         errors = np.stack(block["wls_error"])
-        correction = errors @ mix["mix"].iloc[0].reshape(errors.shape[1], -1)
-        return block[kept].assign(reconciled=list(np.stack(block["wls"]) - correction))
+        mixed = errors @ mix["mix"].iloc[0].reshape(errors.shape[1], -1)
+        return block[kept].assign(**{layout.names[-1]: derive(block, mixed)})
 
-    # Day numbers cross into Python as one buffer, where dates would become an object each.
-    solved = with_formulas(solved, {"days": "unix_date(date)"})
-    schema = solved.selectExpr(*kept, "wls AS reconciled").schema
-    blocks = solved.select(*kept, "block", "wls", "wls_error").groupBy(*block_key)
-    corrected = blocks.cogroup(mixes.groupBy(*block_key)).applyInPandas(subtract, schema)
-    return with_formulas(corrected, {"date": "date_from_unix_date(days)"}).drop("days")
+    blocks = solved.select(*kept, "block", "wls_error").groupBy(*block_key)
+    return blocks.cogroup(mixes.groupBy(*block_key)).applyInPandas(mix_block, layout)

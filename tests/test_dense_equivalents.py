@@ -1,18 +1,22 @@
 """Reconciliation jobs that SQL cannot state, against dense linear algebra."""
 
+from collections import Counter
 from datetime import date
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tallytree.errors import ReconciliationError
 from tallytree.functions.vectors import to_cells
 from tallytree.operators.deliveries import CELL_KEY, PLAN_TREE
 from tallytree.parallel import together
-from tallytree.plans import assortment, comparison, network, reconciliation
+from tallytree.plans import assortment, comparison, diagnostics, network, reconciliation, segments
 from tallytree.plans.deliveries import HISTORY_END, read_nodes
 from tallytree.plans.deliveries_sql import FILLED_GRID
 from tallytree.plans.diagnostics_sql import ERROR_COVARIANCES
@@ -20,10 +24,10 @@ from tallytree.plans.network_sql import NODE_TABLE
 from tallytree.plans.panels_sql import MONTHLY_ASSORTMENT, STATE_FAMILY_SERIES
 from tallytree.plans.shared_sql import finite_sum
 from tallytree.reconcile.covariance import error_covariances
-from tallytree.reconcile.crossed import reconcile_crossed
+from tallytree.reconcile.crossed import Solver, reconcile_crossed
 from tallytree.reconcile.minimum_trace import minimum_trace
 from tests import dense
-from tests.support import assert_same_rows, keyed, run_sql
+from tests.support import assert_same_rows, keyed, run_sql, write_inputs
 
 MEDIANS = """
     median(unit_sales) AS base,
@@ -36,7 +40,8 @@ def plan_matrices(folder):
     for plan, cells in run_sql(FILLED_GRID, folder).to_pandas().groupby("plan_id"):
         wide = cells.pivot(index="level", columns="date")
         summing = dense.summing_matrix(dense.label_parents(wide.index))
-        yield plan, summing, wide["base"], wide["unit_sales"] - wide["base"]
+        error = (wide["unit_sales"] - wide["base"]).mask(wide["is_filled"])
+        yield plan, summing, wide["base"], error
 
 
 def as_cells(plan, like, values):
@@ -44,22 +49,31 @@ def as_cells(plan, like, values):
     return {(plan, day, level): value for (level, day), value in cells.items()}
 
 
+def shrunk_covariance(error, shrinkage):
+    """A series without any observed error has variance 1."""
+    past = error.fillna(0).to_numpy()
+    sample = past @ past.T / max(past.shape[1], 1)
+    variances = np.where(error.count(axis=1), np.maximum(np.diag(sample), 1e-9), 1)
+    return shrinkage * np.diag(variances) + (1 - shrinkage) * sample
+
+
 def dense_minimum_trace(folder, shrinkage, errors_through=date.max):
     expected = {}
     for plan, summing, base, error in plan_matrices(folder):
-        past = error.loc[:, :errors_through].to_numpy()
-        sample = past @ past.T / max(past.shape[1], 1)
-        diagonal = np.diag(np.maximum(np.diag(sample), 1e-9))
-        projection = dense.projection(summing, shrinkage * diagonal + (1 - shrinkage) * sample)
-        expected |= as_cells(plan, base, projection @ base.to_numpy())
+        covariance = shrunk_covariance(error.loc[:, :errors_through], shrinkage)
+        expected |= as_cells(plan, base, dense.projection(summing, covariance) @ base.to_numpy())
     return expected
 
 
+def lies_under(leaf, node):
+    return all(part in (None, own) for own, part in zip(leaf, node))
+
+
 def crossed_solution(nodes, groupings, variance):
     """The dense solution for rows of a crossed structure, keyed by their groupings."""
     ids = [tuple(node[name] for name in groupings) for node in nodes]
-    leaves = [pair for pair in ids if None not in pair]
-    summing = [[a in (None, x) and b in (None, y) for x, y in leaves] for a, b in ids]
+    leaves = [node for node in ids if None not in node]
+    summing = [[lies_under(leaf, node) for leaf in leaves] for node in ids]
     projection = dense.projection(np.array(summing, float), [n.get(variance, 1) for n in nodes])
     return dict(zip(ids, projection @ [node["base"] for node in nodes]))
 
@@ -77,15 +91,39 @@ def test_minimum_trace_in_many_blocks(spark, odd_folder):
     assert got == approx(dense_minimum_trace(odd_folder, 0.2), abs=1e-7)
 
 
-def test_minimum_trace_scored_on_later_dates(spark, odd_folder):
-    solved = dense_minimum_trace(odd_folder, 0.5, HISTORY_END)
+def test_minimum_trace_and_wls_scored_on_later_dates(spark, odd_folder, tmp_path):
+    newcomer = """SELECT plan_id, date, level || '-item_77', 1, 9 FROM team_forecasts
+        WHERE level = 'class_1' AND date > '2017-07-31'"""
+    forecasts = run_sql(f"FROM team_forecasts UNION ALL {newcomer}", odd_folder)
+    folder = write_inputs(tmp_path, team_forecasts=forecasts)
     later = f"FROM ({FILLED_GRID}) WHERE date > '{HISTORY_END}' AND NOT is_filled"
-    rows = run_sql(later, odd_folder).to_pandas()
-    loss = (rows.unit_sales - rows.set_index(list(CELL_KEY)).index.map(solved)) ** 2
+    rows, expected = run_sql(later, folder).to_pandas(), {}
     tier = rows.level.str.extract("([a-z]+)[_0-9]*$")[0]
-    expected = np.sqrt(loss.groupby([rows.plan_id, tier]).mean()).to_dict()
-    scores = comparison.compare_mint_holdout(spark, odd_folder).where("method = 'MinT'")
-    assert keyed(scores, ["plan_id", "tier"], "rmse") == approx(expected)
+    for method, shrinkage in [("MinT", 0.5), ("WLSV", 1)]:
+        solved = dense_minimum_trace(folder, shrinkage, HISTORY_END)
+        loss = (rows.unit_sales - rows.set_index(list(CELL_KEY)).index.map(solved)) ** 2
+        errors = np.sqrt(loss.groupby([rows.plan_id, tier]).mean())
+        expected |= {(method, *key): error for key, error in errors.items()}
+    scores = comparison.compare_mint_holdout(spark, folder).where("method != 'base'")
+    assert rows.level.str.endswith("_77").any()
+    assert keyed(scores, ["method", "plan_id", "tier"], "rmse") == approx(expected)
+
+
+@pytest.mark.parametrize("tables", ["odd_folder", "sample_folder"])
+def test_variances_under_the_full_covariance(spark, request, tables):
+    folder, expected = request.getfixturevalue(tables), {}
+    entries = run_sql("FROM leaf_mappings WHERE isfinite(weight)", folder).to_pandas()
+    for plan, summing, base, error in plan_matrices(folder):
+        leaves = base.index.difference(list(dense.label_parents(base.index).values()), sort=False)
+        own = entries[entries.plan_id == plan]
+        own = own.pivot_table("weight", "leaf_level", "source_level", "sum")
+        mapping = own.reindex(index=leaves, columns=base.index).fillna(0).to_numpy()
+        covariance = shrunk_covariance(error, 0.5)
+        maps = np.eye(len(base)), dense.projection(summing, covariance), summing @ mapping
+        for level, *variances in zip(base.index, *(np.diag(m @ covariance @ m.T) for m in maps)):
+            expected[plan, level] = approx(tuple(variances), rel=1e-7, abs=1e-7)
+    rows = diagnostics.full_covariance_variance(spark, folder)
+    assert keyed(rows, ["plan_id", "level"], ["base_var", "mint_var", "mapped_var"]) == expected
 
 
 def test_covariances_in_many_tiles(spark, sample_folder):
@@ -165,10 +203,52 @@ def test_stores_by_items(spark, request, tables):
     assert got == approx(crossed_solution(nodes.to_pylist(), groupings, None))
 
 
-def test_a_crossed_structure_beyond_the_direct_limit_is_solved_iteratively(spark):
+def test_pulls_too_many_for_the_driver_are_solved_in_tables(spark):
     ids = [(a, b) for a in (None, "a", "b") for b in (None, 1, 2) if (a, b) != ("b", 2)]
     rows = [(*node, 110.0 / (1 + i), 1.0 + i % 3) for i, node in enumerate(ids)]
     nodes = spark.createDataFrame(rows, "shop string, item long, base double, w double").coalesce(1)
-    solved = reconcile_crossed(nodes, [], ("shop", "item"), {"wls": F.col("w")}, direct_limit=1)
+    solver = Solver(max_shared=1)
+    solved = reconcile_crossed(nodes, [], ("shop", "item"), {"wls": F.col("w")}, solver)
     expected = crossed_solution([row.asDict() for row in nodes.collect()], ["shop", "item"], "w")
     assert keyed(solved, ["shop", "item"], "wls") == approx(expected)
+
+
+def test_a_large_sparse_grid_with_uneven_weights_meets_the_optimality_conditions(spark):
+    random, sides = np.random.default_rng(1), ["shop", "item"]
+    leaves = pd.DataFrame(random.integers(0, [800, 900], (15_000, 2)), columns=sides, dtype="Int64")
+    nodes = pd.concat([leaves, leaves[["shop"]], leaves[["item"]], leaves[[]]]).drop_duplicates()
+    nodes["base"] = random.normal(50, 30, len(nodes))
+    nodes["w"] = 10 ** random.uniform(-2, 2, len(nodes))
+    table = spark.createDataFrame(pa.Table.from_pandas(nodes, preserve_index=False))
+    solved = reconcile_crossed(table, [], sides, {"wls": F.col("w")}).toPandas().fillna(-1)
+    slope = solved.set_index(sides).eval("(wls - base) / w").to_dict()
+    gradients = [sum(map(slope.get, product((a, -1), (b, -1)))) for a, b in leaves.to_numpy()]
+    assert len(solved) == len(nodes) and np.abs(gradients).max() < 1e-3
+
+
+def test_three_groupings(spark, sample_folder, tmp_path):
+    usable = "isfinite(yhat) AND isfinite(error_var) AND error_var > 0"
+    columns = f"date, {', '.join(segments.GROUPINGS)}, sum(yhat) AS base, sum(error_var) AS w"
+    statement = f"SELECT {columns} FROM segment_forecasts WHERE {usable} GROUP BY ALL"
+    nodes = run_sql(statement, sample_folder)
+    solved = segments.reconcile_three_groupings(spark, sample_folder, tmp_path)
+    for method, variance in [("ols", None), ("wls", "w")]:
+        expected = Counter()
+        for week in set(nodes["date"].to_pylist()):
+            own = [node for node in nodes.to_pylist() if node["date"] == week]
+            for node, value in crossed_solution(own, segments.GROUPINGS, variance).items():
+                above = [] if None in node else product(*((part, None) for part in node))
+                expected.update({(week, *segment): value for segment in above})
+        got = keyed(solved, ["date", *segments.GROUPINGS], method)
+        assert got == approx(expected, rel=1e-7, abs=1e-7)
+    ignored, unforecast = (
+        spark.read.parquet(str(tmp_path / f"{name}_segments")).count()
+        for name in ("ignored", "unforecast")
+    )
+    assert unforecast and len(nodes) - ignored + unforecast == len(expected)
+    with pytest.raises(ReconciliationError, match="after 1 steps"):
+        segments.reconcile_three_groupings(spark, sample_folder, max_steps=1)
+
+
+def test_crossed_jobs_on_empty_tables(spark, empty_folder):
+    assert segments.reconcile_three_groupings(spark, empty_folder).isEmpty()
