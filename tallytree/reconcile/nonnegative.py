@@ -1,34 +1,61 @@
 """Least-squares reconciliation in which no value may be negative."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.vectors import with_formulas
+from tallytree.functions.vectors import names_in, vector_columns, with_formulas
+from tallytree.operators.joins import lookup_join, stack
 from tallytree.operators.sweep import Tree, sweep, with_child_count
 from tallytree.reconcile.rules import EQUAL, least_squares
-from tallytree.sources.scratch import checkpoint, iterate, measured
+from tallytree.sources.scratch import checkpoint, materialize, measured
 
 
 def nonnegative_least_squares(series: DataFrame, tree: Tree, variance: str = EQUAL) -> DataFrame:
     """Add `reconciled`, the closest coherent values that are at least 0, to stored aligned series.
 
-    Leaves that come out negative are pinned to 0, and the trees are solved again. On a tree,
-    raising one leaf only ever lowers the others, so a pinned leaf never needs releasing and the
-    result is the exact minimiser (Chandrasekaran, 1970). It takes a handful of steps.
+    Leaves that come out negative are pinned to 0, and their trees are solved again on those dates.
+    On a tree, raising one leaf only ever lowers the others, so a pinned leaf never needs releasing
+    and the result is the exact minimiser (Chandrasekaran, 1970). It takes a handful of rounds.
     """
     rule = least_squares("reconciled", f"if(is_free, {variance}, 0)", "if(is_free, base, 0)")
-    pinning = {
-        "is_free": "is_free AND (n_children > 0 OR reconciled >= 0)",
-        "reconciled": "greatest(reconciled, 0)",
-    }
     is_open = (F.col("n_children") == 0) & (F.array_min("reconciled") < 0)
+    needed = {*tree.node_key, "parent", "depth", "base", *names_in(variance)}
+    nodes = with_child_count(series.select([c for c in series.columns if c in needed]), tree)
+    nodes = nodes.selectExpr(
+        "*", "transform(base, (_, i) -> i) AS place", "array_repeat(true, size(base)) AS is_free"
+    )
+    rounds = []
+    while True:
+        solved = sweep(checkpoint(nodes), tree, rule)
+        solved, found = measured(checkpoint, solved, open=F.count_if(is_open))
+        values = F.struct(F.lit(len(rounds)), "place", "reconciled").alias("values")
+        rounds.append(solved.select(*tree.node_key, values))
+        if not found["open"]:
+            return series.join(_latest(stack(rounds), tree), tree.node_key)
+        nodes = _still_open(solved, solved.where(is_open), tree)
 
-    def solve_and_pin(nodes: DataFrame) -> tuple[DataFrame, bool]:
-        solved = sweep(nodes.drop("reconciled"), tree, rule).withColumn("is_open", is_open)
-        pinned = with_formulas(solved, pinning)
-        pinned, found = measured(checkpoint, pinned, open=F.count_if("is_open"))
-        return pinned, not found["open"]
 
-    all_free = F.expr("array_repeat(true, size(base))")
-    nodes = checkpoint(with_child_count(series, tree).withColumn("is_free", all_free))
-    return iterate(nodes, solve_and_pin).select(*series.columns, "reconciled")
+def _still_open(solved: DataFrame, open_leaves: DataFrame, tree: Tree) -> DataFrame:
+    """The trees that have a negative leaf, cut down to the dates on which they do."""
+    # The constant stands in for the keys of a table that holds only one tree.
+    keys, anchor = [*tree.keys, "_all"], F.lit(0).alias("_all")
+    cells = open_leaves.select(*tree.keys, anchor, F.posexplode("reconciled")).where("col < 0")
+    places = materialize(cells.groupBy(keys).agg(F.sort_array(F.collect_set("pos")).alias("_open")))
+    nodes = lookup_join(solved.select("*", anchor), places, keys, [tree.node])
+    vectors = vector_columns(solved)
+    shortened = {name: F.expr(f"transform(_open, i -> {name}[i])") for name in vectors}
+    pinning = {"is_free": "is_free AND (n_children > 0 OR reconciled >= 0)"}
+    return with_formulas(nodes.withColumns(shortened), pinning).drop("_all", "_open", "reconciled")
+
+
+def _latest(rounds: DataFrame, tree: Tree) -> DataFrame:
+    """For each series and date, the value of the last round that solved it."""
+
+    def overlay(values: Column, later: Column) -> Column:
+        newer = F.map_from_arrays(later["place"], later["reconciled"])
+        return F.map_zip_with(values, newer, lambda _, old, new: F.coalesce(new, old))
+
+    nothing = F.create_map().cast("map<int, double>")
+    latest = F.aggregate(F.sort_array(F.collect_list("values")), nothing, overlay)
+    solved = rounds.groupBy(tree.node_key).agg(F.map_values(latest).alias("reconciled"))
+    return with_formulas(solved, {"reconciled": "greatest(reconciled, 0)"})

@@ -140,6 +140,21 @@ def test_weighted_nonnegative_values_on_a_deep_tree_equal_exhaustive_search(spar
     assert np.array([got[node] for node in parents]) == approx(expected, abs=1e-9)
 
 
+def test_later_nonnegative_rounds_read_only_open_plans_and_dates(spark, monkeypatch):
+    def note_input(nodes, *arguments):
+        rounds.append({(row.plan, len(row.base)) for row in nodes.collect()})
+        return sweep(nodes, *arguments)
+
+    rounds, bases = [], {"fine": [1.0, 1.0, 1.0], "open": [1.0, -9.0, 1.0]}
+    monkeypatch.setattr("tallytree.reconcile.nonnegative.sweep", note_input)
+    positions = [("r", None, 0), ("a", "r", 1)]
+    rows = [(plan, *position, base) for plan, base in bases.items() for position in positions]
+    nodes = materialize(spark.createDataFrame(rows, ["plan", "level", "parent", "depth", "base"]))
+    solved = nonnegative_least_squares(nodes, Tree(("plan",), 1)).where("level = 'r'")
+    assert keyed(solved, "plan", "reconciled") == {"fine": [1, 1, 1], "open": [1, 0, 1]}
+    assert rounds == [{("fine", 3), ("open", 3)}, {("open", 1)}]
+
+
 def test_nodes_without_an_ancestor_are_not_connected(spark):
     rows = [("r", None, 0), ("a", "r", 1), ("a1", "a", 2), ("b1", "b", 2), ("b11", "b1", 3)]
     nodes = materialize(spark.createDataFrame(rows, ["level", "parent", "depth"]))
