@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import squared
-from tallytree.models.seasonal import Curve, moments
+from tallytree.models.seasonal import Curve, moments, residuals
+from tallytree.sources.scratch import materialize
 
 # 25 candidates over the first 80% of the history, so that the final slope rests on enough hours.
 BENDING_CURVE = Curve(changepoints=tuple(0.8 * (k + 1) / 25 for k in range(25)))
@@ -23,19 +24,31 @@ PRIOR_SCALE = 0.05
 
 
 def fit_bending_curves(
-    spanned: DataFrame, keys: Sequence[str], meters: Sequence[str], prior_scale: float = PRIOR_SCALE
+    spanned: DataFrame,
+    keys: Sequence[str],
+    meters: Sequence[str],
+    prior_scale: float = PRIOR_SCALE,
+    coverage: float = 0.8,
 ) -> DataFrame:
-    """The most probable `coefficients`, and the noise `sigma`, of each meter with enough hours."""
+    """The most probable `coefficients` of each meter with enough hours in a stored table.
 
-    @F.pandas_udf("coefficients array<double>, sigma double")
-    def solve(series: pd.DataFrame) -> pd.DataFrame:
+    `noise` holds three quantiles of its residuals: the median, and before and after it the ends
+    of their central `coverage`. Unlike a standard deviation, they are not inflated by spikes.
+    """
+
+    @F.pandas_udf("array<double>")
+    def solve(series: pd.DataFrame) -> pd.Series:
         grams = {n_hours: BENDING_CURVE.gram(n_hours) for n_hours in series["n_hours"].unique()}
-        fits = [_most_probable(row, grams[row.n_hours], prior_scale) for row in series.itertuples()]
-        return pd.DataFrame(fits, columns=["coefficients", "sigma"])
+        rows = series.itertuples()
+        return pd.Series([_most_probable(row, grams[row.n_hours], prior_scale) for row in rows])
 
-    fit = solve(F.struct("n_hours", "products", "squares", "peak"))
-    fitted = moments(spanned, keys, meters, BENDING_CURVE).withColumn("fit", fit)
-    return fitted.select(*keys, "node", "first_hour", "n_hours", "fit.*")
+    coefficients = solve(F.struct("n_hours", "products", "squares", "peak")).alias("coefficients")
+    summed = moments(spanned, keys, meters, BENDING_CURVE)
+    models = materialize(summed.select(*keys, "node", "first_hour", "n_hours", coefficients))
+    shares = [0.5 - coverage / 2, 0.5, 0.5 + coverage / 2]
+    errors = residuals(models, spanned.drop("first_hour", "n_hours"), keys, meters, BENDING_CURVE)
+    noise = errors.groupBy(*keys, "node").agg(F.percentile("residual", shares).alias("noise"))
+    return models.join(noise, [*keys, "node"])
 
 
 def slope_changes() -> Column:
@@ -53,30 +66,27 @@ def with_bands(rows: DataFrame, coverage: float) -> DataFrame:
     count = len(BENDING_CURVE.changepoints)
     ahead = F.expr("greatest((hour + 1 - first_hour) / n_hours - 1, 0)")
     drift = count * 2 * squared(sizes / count) * F.pow(ahead, 3) / 3
-    half_width = NormalDist().inv_cdf(0.5 + coverage / 2) * F.sqrt(squared("sigma") + drift)
+    widening = NormalDist().inv_cdf(0.5 + coverage / 2) ** 2 * drift
+    low, middle, high = (F.col("noise")[position] for position in range(3))
+    below, above = (F.sqrt(squared(end - middle) + widening) for end in (low, high))
     parts = BENDING_CURVE.parts()
     yhat = sum(F.col(name) for name in parts)
-    band = {"yhat": yhat, "lower": yhat - half_width, "upper": yhat + half_width}
+    band = {"yhat": yhat, "lower": yhat + middle - below, "upper": yhat + middle + above}
     return rows.withColumns(parts).withColumns(band)
 
 
-def _most_probable(series, gram: np.ndarray, prior_scale: float) -> tuple[np.ndarray, float]:
+def _most_probable(series, gram: np.ndarray, prior_scale: float) -> np.ndarray:
     products = series.products
-
-    def noise(coefficients: np.ndarray) -> float:
-        unexplained = series.squares - coefficients @ (2 * products - gram @ coefficients)
-        return max(unexplained, 0) / series.n_hours
-
     if not series.peak:
-        return np.zeros(len(gram)), 0.0
+        return np.zeros(len(gram))
     free = len(gram) - len(BENDING_CURVE.changepoints)
     # What the terms without a prior absorb, of the series and of each bend.
     absorbed = np.linalg.solve(gram[:free, :free], np.c_[products[:free], gram[:free, free:]])
     left = np.c_[products[free:], gram[free:, free:]] - gram[free:, :free] @ absorbed
-    variance = max(noise(np.linalg.solve(gram, products)), (1e-5 * series.peak) ** 2)
+    unexplained = series.squares - products @ np.linalg.solve(gram, products)
+    variance = max(unexplained / series.n_hours, (1e-5 * series.peak) ** 2)
     changes = _lasso(left[:, 1:], left[:, 0], variance / (prior_scale * series.peak))
-    coefficients = np.r_[absorbed[:, 0] - absorbed[:, 1:] @ changes, changes]
-    return coefficients, noise(coefficients) ** 0.5
+    return np.r_[absorbed[:, 0] - absorbed[:, 1:] @ changes, changes]
 
 
 def _lasso(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray:
@@ -88,7 +98,7 @@ def _lasso(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray
             pressure = np.where(signs, 0, products - gram @ solution)
             entering = np.abs(pressure).argmax()
             if abs(pressure[entering]) <= penalty:
-                break
+                return solution
             signs[entering] = np.sign(pressure[entering])
         active = np.flatnonzero(signs)
         now = solution[active]
@@ -100,4 +110,4 @@ def _lasso(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray
             goal = now + reach.min() * (goal - now)
             goal[crossing[reach.argmin()]] = 0
         solution[active] = goal
-    return solution
+    raise ArithmeticError("The search for changepoints did not settle; try another prior_scale")

@@ -122,10 +122,18 @@ def fit_errors(
     models: DataFrame, hours: DataFrame, keys: Sequence[str], meters: Sequence[str]
 ) -> DataFrame:
     """Each model's `rmse` over all hours. Summing real residuals stays exact for a close fit."""
+    errors = residuals(models, hours, keys, meters, Curve())
+    return errors.groupBy(*keys, "node").agg(root_mean_square("residual").alias("rmse"))
+
+
+def residuals(
+    models: DataFrame, hours: DataFrame, keys: Sequence[str], meters: Sequence[str], curve: Curve
+) -> DataFrame:
+    """The `residual` of each model in every hour that it was fitted on, empty ones included."""
     amounts = _per_meter(fill_periods(hours, keys, "hour"), meters)
     rows = amounts.select(*keys, "node", "hour", "amount").join(models, [*keys, "node"])
-    rows = rows.withColumn("residual", F.col("amount") - Curve().value())
-    return rows.groupBy(*keys, "node").agg(root_mean_square("residual").alias("rmse"))
+    fitted = rows.where("hour < first_hour + n_hours")
+    return fitted.select(*keys, "node", (F.col("amount") - curve.value()).alias("residual"))
 
 
 def hours_ahead(models: DataFrame, steps: int) -> DataFrame:

@@ -4,6 +4,8 @@ Every job takes an optional `tree_file` that maps each parent to its children. T
 column for every node of that tree.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from tallytree.operators.resampling import first_hours, hourly_series, hourly_su
 from tallytree.operators.reshaping import to_long
 from tallytree.operators.sweep import Rule, Tree, sweep
 from tallytree.reconcile.rules import bottom_up, least_squares
+from tallytree.reconcile.sites import METHODS, forecast_sites
 from tallytree.sources.configured import read_settings
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import materialize
@@ -36,6 +39,7 @@ __all__ = [
     "first_hours_preview",
     "fit_trend_seasonal",
     "forecast_hourly_tree",
+    "forecast_hourly_methods",
     "backtest_hourly_tree",
     "fit_changepoint_trends",
     "backtest_changepoint_trends",
@@ -127,12 +131,30 @@ def forecast_hourly_tree(
 
     Sites with less than two weeks of hours get no forecast and are listed in `short_sites`.
     """
+    rows = forecast_hourly_methods(spark, data_dir, output_dir, tree_file, steps, ["OLS"])
+    return rows.drop("method")
+
+
+def forecast_hourly_methods(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tree_file: str | None = None,
+    steps: int = STEPS_AHEAD,
+    methods: Sequence[str] = METHODS,
+) -> DataFrame:
+    """Forecast every meter for the coming hours and reconcile each site by the chosen methods.
+
+    Those are BU, TD, OLS, WLSV and MinT; the last two are weighted by the fit's own errors. Sites
+    with less than two weeks of hours get no forecast and are listed in `short_sites`.
+    """
     readings, tree = _read(spark, data_dir, tree_file)
     spanned = materialize(with_span(hourly_sums(readings, SITE, tree.nodes), SITE))
+    solved = forecast_sites(spanned, SITE, tree, methods, steps)
     short = spanned.where(F.col("n_hours") < FEWEST_HOURS).select(*SITE, "n_hours").distinct()
     Outputs(spark, output_dir).report("short_sites", short)
-    solved = _sweep_sites(_bases(spanned, tree, steps), tree, least_squares("reconciled"))
-    return solved.select(*SITE, "node", "hour_start", "base", "reconciled")
+    start = hour_start("hour").alias("hour_start")
+    return solved.select(*SITE, "node", start, "method", "base", "reconciled")
 
 
 def backtest_hourly_tree(
@@ -162,8 +184,8 @@ def fit_changepoint_trends(
     `prior_scale` lets trends bend more readily. The models are saved as `changepoint_models`.
     """
     readings, tree = _read(spark, data_dir, tree_file)
-    spanned = with_span(hourly_sums(readings, SITE, tree.nodes), SITE)
-    models = fit_bending_curves(spanned, SITE, tree.nodes, prior_scale)
+    spanned = materialize(with_span(hourly_sums(readings, SITE, tree.nodes), SITE))
+    models = fit_bending_curves(spanned, SITE, tree.nodes, prior_scale, coverage)
     models = Outputs(spark, output_dir).save("changepoint_models", models)
     bends = F.size(F.filter(slope_changes(), lambda change: change != 0))
     rows = with_bands(hours_ahead(models.withColumn("n_changepoints", bends), steps), coverage)
@@ -187,7 +209,7 @@ def backtest_changepoint_trends(
     """
     readings, tree = _read(spark, data_dir, tree_file)
     spanned = materialize(with_span(hourly_sums(readings, SITE, tree.nodes), SITE, held_out=steps))
-    models = fit_bending_curves(spanned, SITE, tree.nodes, prior_scale)
+    models = fit_bending_curves(spanned, SITE, tree.nodes, prior_scale, coverage)
     cells = _with_actuals(with_bands(hours_ahead(models, steps), coverage), spanned, tree)
     return cells.groupBy(*SITE, tree.position()["depth"].alias("depth")).agg(
         root_mean_square(error_of("yhat")).alias("rmse"),

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tallytree.errors import InputError
+from tallytree.errors import ConfigurationError, InputError
 from tallytree.operators.declared import DeclaredTree
 from tallytree.plans import meters
 from tallytree.plans.meters_sql import HOURLY_SERIES
@@ -64,6 +64,38 @@ def test_forecasts_of_the_coming_hours(spark, odd_folder, tmp_path):
     assert keyed(short, "site_id", "n_hours") == {4: 335, 5: 1}
 
 
+def test_every_method_of_the_hourly_job(spark, odd_folder):
+    expected = {}
+    for site, hours, coefficients in site_fits(odd_folder):
+        errors = hours.to_numpy() - design(np.arange(len(hours))) @ coefficients
+        sample, history = errors.T @ errors / len(hours), hours.sum().to_numpy()[-12:]
+        diagonal = np.diag(np.maximum(np.diag(sample), 1e-9))
+        (base,) = design(np.array([len(hours)])) @ coefficients
+        methods = {
+            "BU": SUMMING @ base[-12:],
+            "TD": SUMMING @ history * base[0] / history.sum(),
+            "OLS": dense.projection(SUMMING) @ base,
+            "WLSV": dense.projection(SUMMING, diagonal) @ base,
+            "MinT": dense.projection(SUMMING, diagonal + sample) @ base,
+        }
+        expected |= {(site, m, n): x for m, own in methods.items() for n, x in zip(TREE.nodes, own)}
+    rows = meters.forecast_hourly_methods(spark, odd_folder, steps=1)
+    assert keyed(rows, ["site_id", "method", "node"], "reconciled") == approx(expected, abs=1e-7)
+    with pytest.raises(ConfigurationError, match="Unknown method mean"):
+        meters.forecast_hourly_methods(spark, odd_folder, methods=["OLS", "mean"])
+
+
+def test_bands_keep_their_coverage_beside_spikes(spark, tmp_path):
+    random = np.random.default_rng(1)
+    seen = {n: 20 + random.normal(size=1_300) + 60 * (random.random(1_300) < 0.01) for n in "abc"}
+    times = [datetime(2019, 3, 1) + timedelta(hours=hour) for hour in range(1_300)]
+    readings = arrow_table("site_meters", zip([1] * 1_300, times, *seen.values()), seen)
+    folder, tree_file = write_inputs(tmp_path, site_meters=readings), tmp_path / "tree.json"
+    tree_file.write_text(json.dumps(dict.fromkeys(seen, [])))
+    (score,) = meters.backtest_changepoint_trends(spark, folder, tree_file, steps=100).collect()
+    assert 0.75 <= score.covered <= 0.87
+
+
 def test_backtest_scores(spark, odd_folder):
     rows = meters.backtest_hourly_tree(spark, odd_folder)
     expected = {}
