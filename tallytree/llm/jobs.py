@@ -16,6 +16,19 @@ from tallytree.llm.toxicity.classifier import ToxicityModel, fit_toxicity, score
 from tallytree.llm.urls import ALLOW, BLOCK, judge_urls
 from tallytree.sources.files import child
 
+__all__ = [
+    "toxicity_scores",
+    "page_texts",
+    "embedding_duplicates",
+    "benchmark_leaks",
+    "language_model_scores",
+    "simhash_duplicates",
+    "url_verdicts",
+    "deduplicated_lines",
+    "packed_pieces",
+    "repeated_bytes",
+]
+
 # Host, path and verdict of the URL rules.
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -28,9 +41,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that a folder holds as `NAME.parquet`."""
-    return spark.read.parquet(child(folder, f"{name}.parquet"))
+    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
 def is_held_out(folds: int) -> Column:
@@ -39,58 +52,58 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(checksum % folds == 0, F.lit(True))
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier that the folder's labelled documents give, a fifth of them held out."""
-    labels = read_table(spark, folder, "labels").where(~is_held_out(5))
-    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(5))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept from the classifier."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, toxicity_model(spark, folder))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).drop("html")
 
 
-def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group among the vectors of its label, at a cosine of 0.93."""
-    return embedding_groups(read_table(spark, folder, "embeddings"), min_cosine=0.93)
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds 80% of the five-word shingles of a benchmark item."""
-    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return flag_contamination(docs, items)
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a model that learned from nine tenths of them."""
-    return score_documents(read_table(spark, folder, "documents"), is_held_out(10))
+    return score_documents(read_table(spark, data_dir, "documents"), is_held_out(10))
 
 
-def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles, and its group within two bits."""
-    groups = simhash_groups(read_table(spark, folder, "documents"))
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, best rule and verdict. Pages that no rule fits are allowed."""
     listing = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     rules = spark.range(1).select(F.inline(listing).alias("host", "path", "verdict"))
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).drop("url")
 
 
-def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that stand earlier in the corpus in similar form."""
-    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
@@ -109,14 +122,14 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies, with a checksum in place of its token ids."""
-    return pack_documents(read_table(spark, folder, "documents")).drop("ids")
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeated 400-byte strings, and a digest of the rest."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return repeated_spans(docs, min_bytes=400).select(
         "doc_id",
