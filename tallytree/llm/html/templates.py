@@ -54,13 +54,12 @@ def deduce_templates(
     A class has its ordered `tokens`, and the `parent` class and `slot` that it nests in. On a host
     whose articles are mostly copies of one text, no text is the template's.
     """
-    sources = pages.select(
-        url_host(text_of(url_column)).alias("host"), text_of(html_column).alias("html")
-    ).where("host != '' AND html != ''")
+    sources = pages.select(text_of(url_column), text_of(html_column)).toDF("url", "html")
+    sources = sources.withColumn("host", url_host(sources.url)).where("host != '' AND html != ''")
     classes = store(_frequent_classes(sources, deduction))
     description = F.struct("id", "pages", "is_regular", "tokens", "texts")
     per_host = store(classes.groupBy("host").agg(F.collect_list(description).alias("classes")))
-    surveyed = skew_join(sources, per_host, ["host"], ["html"])
+    surveyed = skew_join(sources, per_host, ["host"], ["url", "html"])
     surveys = store(surveyed.select("host", _survey("host", "html", "classes").alias("survey")))
 
     placed = surveys.select("host", F.inline("survey.placed"))

@@ -26,6 +26,8 @@ from tallytree.llm.tokens import Vocabulary, token_ids
 
 # Quanta and deficits are whole multiples of one token over 2 ** FRACTION_BITS.
 FRACTION_BITS = 48
+# A queue has at most two to the power of this many blocks, since one task adds their sizes up.
+MAX_BLOCK_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -184,7 +186,8 @@ def _queued(encoded: DataFrame, tokens: dict[str | None, int], block_tokens: int
     queue = F.coalesce(F.nullifzero(F.array_position(names, F.col("source"))), F.size(names) + 1)
     ranked = encoded.withColumns({"queue": (queue - 1).cast("int"), "rank": F.xxhash64("id")})
     # A block is a range of ranks, so the order does not depend on how many blocks there are.
-    shifts = [min(63, 64 - (count // block_tokens).bit_length()) for count in tokens.values()]
+    bits = [(count // block_tokens).bit_length() or 1 for count in tokens.values()]
+    shifts = [64 - min(own, MAX_BLOCK_BITS) for own in bits]
     shift = F.lit(shifts).cast("array<int>")[F.col("queue")]
     blocked = ranked.withColumn("block", F.call_function("shiftright", F.col("rank"), shift))
 
