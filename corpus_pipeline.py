@@ -8,7 +8,7 @@ document, other columns pass through until packing, and an empty table stays emp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytree.llm.corpus import Corpus
+from tallytree.llm.corpus import Corpus, column
 from tallytree.llm.decontamination import drop_contaminated
 from tallytree.llm.jobs import pack_documents, read_table, toxicity_model
 from tallytree.llm.lines import drop_repeated_lines
@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that stand earlier in similar form, and update `n_chars`. No document goes."""
     corpus = Corpus(docs)
-    others = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"])
+    others = F.struct(*[column(name) for name in docs.columns if name != "text"])
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", others.alias("row")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return corpus.unboxed(cleaned, {k: v for k, v in changed.items() if k in docs.columns})
