@@ -8,6 +8,7 @@ from tallytree.operators.cycles import nodes_on_cycles
 from tallytree.operators.grid import fill_calendar
 from tallytree.operators.histories import pack
 from tallytree.operators.joins import named, stack
+from tallytree.operators.skew import skew_join
 from tallytree.operators.sweep import Tree
 from tallytree.sources.scratch import materialize, measured
 
@@ -44,7 +45,8 @@ def rooted_nodes(links: DataFrame, paths: bool = False) -> tuple[DataFrame, Tree
         handed = [f"{name} AS _{name}" for name in step]
         ancestors = stack([*rooted, state]).selectExpr("node AS ahead", *handed)
         rooted.append(state.where("ahead IS NULL"))
-        jumped = state.join(ancestors, "ahead").select("node", "parent", *named(step))
+        jumped = skew_join(state.where("ahead IS NOT NULL"), ancestors, ["ahead"], ["node"])
+        jumped = jumped.select("node", "parent", *named(step))
         state, found = measured(materialize, jumped, deepest=deepest)
         reach, height = reach * 2, found["deepest"] or height
     nodes = stack([*rooted, state.where("ahead IS NULL")]).drop("ahead")

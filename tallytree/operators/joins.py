@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytree.sources.scratch import materialize
+
 SALTS = 16
 
 
@@ -43,6 +45,9 @@ def aggregate_with_lookup(
     joined after the aggregation, which has by then shrunk a hot key to one row per grain.
     """
     attributes = [column for column in lookup.columns if column != key]
+    if not fits_broadcast(lookup):
+        # The estimate ignores filters, such as one for a family. A stored table has its true size.
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         groups = facts.join(F.broadcast(lookup), key).groupBy(*grain, *attributes)
         rows = groups.agg(*named(measures))

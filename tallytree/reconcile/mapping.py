@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallytree.functions.labels import TOTAL, label_position, parent_label
 from tallytree.functions.numbers import finite, or_zero
 from tallytree.functions.vectors import vector_sum, with_formulas
-from tallytree.operators.joins import lookup_join, stack
+from tallytree.operators.joins import stack
+from tallytree.operators.skew import skew_join
 from tallytree.operators.sweep import Rule, Tree, at_parent, children_sum, sweep
 from tallytree.reconcile.rules import bottom_up
 from tallytree.sources.scratch import checkpoint, materialize
@@ -24,7 +25,7 @@ def vet_entries(entries: DataFrame, nodes: DataFrame, tree: Tree) -> DataFrame:
     as_leaf = nodes.selectExpr(*tree.keys, "level AS leaf_level", "n_children = 0 AS is_leaf")
     as_source = nodes.selectExpr(*tree.keys, "level AS source_level", "true AS is_node")
     rows = entries.join(as_leaf, [*tree.keys, "leaf_level"], "left")
-    rows = rows.join(as_source, [*tree.keys, "source_level"], "left")
+    rows = skew_join(rows, as_source, [*tree.keys, "source_level"], ["leaf_level"], "left")
     problem = (
         F.when(finite("weight").isNull(), "no_weight")
         .when(F.expr("is_leaf IS NOT TRUE"), "not_a_leaf")
@@ -42,7 +43,8 @@ def unmapped_leaves(vetted: DataFrame, nodes: DataFrame, tree: Tree) -> DataFram
 def apply_mapping(vetted: DataFrame, grid: DataFrame, tree: Tree) -> DataFrame:
     """Add `reconciled` to stored aligned series: a weighted sum of bases per leaf, summed up."""
     sources = grid.selectExpr(*tree.keys, "level AS source_level", "base")
-    entries = materialize(_weights(vetted, tree)).join(sources, [*tree.keys, "source_level"])
+    weights = materialize(_weights(vetted, tree))
+    entries = skew_join(weights, sources, [*tree.keys, "source_level"], ["leaf_level"])
     mapped = (
         with_formulas(entries, {"part": "weight * base"})
         .groupBy(*tree.keys, F.col("leaf_level").alias("level"))
@@ -62,7 +64,7 @@ def mapped_variance(vetted: DataFrame, errors: DataFrame, tree: Tree) -> DataFra
     entries = _weights(vetted, tree).withColumn("level", F.explode(_lineage("leaf_level")))
     weights = entries.groupBy(*tree.node_key, "source_level").agg(F.sum("weight").alias("weight"))
     sources = errors.selectExpr(*tree.keys, "level AS source_level", "own_var", "shared_error")
-    parts = lookup_join(weights, sources, [*tree.keys, "source_level"], ["level"])
+    parts = skew_join(materialize(weights), sources, [*tree.keys, "source_level"], ["level"])
     sums = with_formulas(parts, {"part": "weight * shared_error"}).groupBy(tree.node_key)
     independent = F.expr("sum(weight * weight * own_var) AS own")
     sums = sums.agg(independent, vector_sum("part").alias("part"))

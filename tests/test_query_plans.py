@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytree.operators.joins import salted_join
+from tallytree.operators.skew import skew_join
 from tallytree.operators.sweep import Tree, sweep
 from tallytree.plans import features, panels, preparation, reconciliation
 from tallytree.plans.panels_sql import STATE_FAMILY_SERIES
@@ -89,3 +90,13 @@ def test_copies_of_one_booking_are_enriched_by_many_tasks(spark, odd_folder, set
     enriched = with_product_columns(materialize(copies), products)
     sizes = [row[1] for row in enriched.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8_000 and max(sizes) < 3_000
+
+
+@pytest.mark.parametrize(("how", "rows"), [("inner", 18_500), ("left", 20_000), ("semi", 18_500)])
+def test_a_counted_hot_key_is_spread_over_tasks(spark, settings, how, rows):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(20_000).withColumn("k", F.greatest(F.col("id") - 17_999, F.lit(0)))
+    joined = skew_join(facts, spark.range(501).toDF("k"), ["k"], ["id"], how)
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == joined.select("id").distinct().count() == rows
+    assert max(sizes) < 0.35 * rows
