@@ -1,43 +1,10 @@
-"""Joins that stay balanced when one key or bucket holds a large share of the rows."""
-
-import math
-from collections.abc import Sequence
+"""Matching within buckets, of which one may hold a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.llm.storage import store
-from tallytree.operators.joins import fits_broadcast
-
-# Keys are counted in this many hash slots, which bounds what reaches the driver.
-SLOTS = 1024
-SMALLEST_PART = 256
-
-
-def skew_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join rows to a lookup with few rows per key, splitting each hot key by `spread_by`.
-
-    A lookup within the broadcast limit needs no shuffle. Otherwise the keys are counted first, so
-    `rows` should be cheap to read twice, and only the lookup rows of hot keys are copied.
-    """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
-    sizes = dict(rows.groupBy(slot).count().collect())
-    part_rows = max(SMALLEST_PART, 2 * sum(sizes.values()) / SLOTS)
-    counts = [math.ceil(sizes.get(number, 1) / part_rows) for number in range(SLOTS)]
-    if max(counts) == 1:
-        return rows.join(lookup, list(keys), how)
-    parts = F.expr(f"array({','.join(map(str, counts))})")[slot]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+from tallytree.operators.skew import skew_join
 
 
 def matches_in_buckets(

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tallytree.errors import ConfigurationError
 from tallytree.llm.arrays import lists, offsets_of, ranges, split_words, text_slices
+from tallytree.llm.buckets import matches_in_buckets
 from tallytree.llm.components import component_roots
 from tallytree.llm.corpus import Corpus
-from tallytree.llm.skew import matches_in_buckets, skew_join
 from tallytree.llm.storage import store
+from tallytree.operators.skew import skew_join
 
 BITS = 64
 

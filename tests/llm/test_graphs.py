@@ -2,11 +2,10 @@
 
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
+from tallytree.llm.buckets import matches_in_buckets
 from tallytree.llm.components import component_roots
-from tallytree.llm.skew import matches_in_buckets, skew_join
 from tests.llm import brute_force
 from tests.support import keyed
 
@@ -25,15 +24,6 @@ def test_components_of_chains_stars_loops_and_repeated_links(spark):
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
-@pytest.mark.parametrize(("how", "rows"), [("inner", 18_500), ("left", 20_000), ("semi", 18_500)])
-def test_a_hot_key_spreads_over_tasks(spark, settings, no_broadcasts, how, rows):
-    settings({"spark.sql.adaptive.enabled": "false"})
-    facts = spark.range(20_000).withColumn("k", F.greatest(F.col("id") - 17_999, F.lit(0)))
-    joined = skew_join(facts, spark.range(501).toDF("k"), ["k"], ["id"], how)
-    assert joined.count() == joined.select("id").distinct().count() == rows
-    assert largest_share(joined) < 0.35
-
-
 def test_a_large_bucket_is_matched_in_tiles_without_losing_a_pair(spark, settings, no_broadcasts):
     settings({"spark.sql.adaptive.enabled": "false"})
     members = spark.range(600).withColumn("bucket", (F.col("id") >= 590).cast("long"))
