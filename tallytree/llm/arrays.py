@@ -53,7 +53,9 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `size` bytes, to bound working memory."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep the pages of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.llm.corpus import Corpus, text_of
+from tallytree.llm.corpus import Corpus, limit_batches, text_of
 from tallytree.llm.html.markup import Page, parse
 from tallytree.llm.html.nesting import place_classes
 from tallytree.llm.html.slots import Slots, Template
@@ -54,6 +54,7 @@ def deduce_templates(
     A class has its ordered `tokens`, and the `parent` class and `slot` that it nests in. On a host
     whose articles are mostly copies of one text, no text is the template's.
     """
+    limit_batches(pages.sparkSession)
     sources = pages.select(text_of(url_column), text_of(html_column)).toDF("url", "html")
     sources = sources.withColumn("host", url_host(sources.url)).where("host != '' AND html != ''")
     classes = store(_frequent_classes(sources, deduction))
@@ -102,6 +103,7 @@ def extract_main_text(
     small host, is judged by its own markup alone. Null html and pages without an article give an
     empty text, and repeated rows give equal results.
     """
+    limit_batches(pages.sparkSession)
     if templates is None:
         templates = deduce_templates(pages, url_column=url_column, html_column=html_column)
     corpus = Corpus(pages, url_column, html_column)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallytree.errors import ConfigurationError
 from tallytree.llm.arrays import binaries, lists, text_slices
-from tallytree.llm.corpus import column, text_of
+from tallytree.llm.corpus import column, limit_batches, text_of
 from tallytree.llm.storage import store
 from tallytree.llm.tokens import Vocabulary, token_ids
 
@@ -119,6 +119,7 @@ def pack_mixture(
     """
     if window < 1:
         raise ConfigurationError("The window must hold at least one token")
+    limit_batches(docs.sparkSession)
     id_type = vocabulary.id_type()
     encoded = docs.select(
         column(id_column).alias("id"),

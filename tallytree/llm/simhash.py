@@ -22,7 +22,7 @@ from tallytree.errors import ConfigurationError
 from tallytree.llm.arrays import lists, offsets_of, ranges, split_words, text_slices
 from tallytree.llm.buckets import matches_in_buckets
 from tallytree.llm.components import component_roots
-from tallytree.llm.corpus import Corpus
+from tallytree.llm.corpus import Corpus, limit_batches
 from tallytree.llm.storage import store
 from tallytree.operators.skew import skew_join
 
@@ -133,6 +133,7 @@ def drop_near_duplicates(
 
 def _groups(corpus: Corpus, shingle_words: int, ring: Ring) -> DataFrame:
     """Columns `key`, `fingerprint` and `root`. Equal fingerprints are searched only once."""
+    limit_batches(corpus.rows.sparkSession)
     prints = store(
         corpus.texts().select("key", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     )

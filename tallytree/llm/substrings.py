@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallytree.errors import ConfigurationError
 from tallytree.llm.arrays import lists, offsets_of, scramble
-from tallytree.llm.corpus import Corpus
+from tallytree.llm.corpus import Corpus, limit_batches
 from tallytree.llm.storage import store
 from tallytree.llm.suffix_array import permuted_lcp, suffix_array
 from tallytree.operators.skew import skew_join
@@ -65,6 +65,7 @@ def repeated_spans(
     """
     if min_bytes < 1:
         raise ConfigurationError("min_bytes must be positive")
+    limit_batches(docs.sparkSession)
     corpus = Corpus(docs, id_column, text_column)
     strings = corpus.texts().select(
         "key", F.col("text").cast("binary").alias("bytes"), F.lit(1).cast("long").alias("copies")

@@ -3,6 +3,7 @@
 import os
 import re
 import string
+from array import array
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -98,9 +99,9 @@ class _Encoder:
         new_words = words.distinct.filter(is_new).cast(pa.string())
         entries[is_new] = len(self._words) + np.arange(len(new_words))
         self._speller = self._speller or _Speller(self._tokenizer)
-        new_ids, new_lengths = [], []
+        new_ids, new_lengths = array("I"), array("I")
         for own in map(self._speller.ids, new_words.to_numpy(zero_copy_only=False)):
-            new_ids += own
+            new_ids.fromlist(own)
             new_lengths.append(len(own))
         ids = np.append(self._ids, np.array(new_ids, self._ids.dtype))
         lengths = np.append(self._lengths, np.array(new_lengths, np.int32))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.llm.arrays import lists
-from tallytree.llm.corpus import Corpus, column, text_of
+from tallytree.llm.corpus import Corpus, column, limit_batches, text_of
 from tallytree.llm.storage import store
 from tallytree.llm.toxicity.features import feature_matrix
 from tallytree.llm.toxicity.lexicon import Lexicon, learn_lexicons
@@ -57,6 +57,7 @@ def fit_toxicity(
     teach nothing. Copies of a text count once, as toxic if any is. Without examples of both
     labels, every text gets the share of toxic examples as its score, or 0 without any.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     label = column(label_column).cast("int")
     known = labels.where(label.isin(0, 1)).groupBy(column(id_column).alias("id"))
@@ -83,6 +84,7 @@ def score_toxicity(
     Only the text is used, and all of it. A null text scores as an empty one, repeated rows score
     alike, and columns of those two names are replaced.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
