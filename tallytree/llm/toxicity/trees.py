@@ -7,13 +7,17 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """`rounds` full trees of one `depth`, grown on features cut into `bins` quantiles."""
+    """`rounds` full trees of one `depth`, grown on features cut into `bins` quantiles.
+
+    A split must lower the deviance by `min_gain`, which keeps small samples from fitting noise.
+    """
 
     rounds: int = 60
     depth: int = 3
     rate: float = 0.2
     bins: int = 64
     ridge: float = 1.0
+    min_gain: float = 4.0
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,8 @@ def _grow(
         )
         gains = pull**2 / (weight + boosting.ridge)
         gains += (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + boosting.ridge)
+        # The last bin sends every row left, and so stands for not splitting.
+        gains[..., -1] += boosting.min_gain
         best = gains.transpose(1, 0, 2).reshape(1 << level, -1).argmax(axis=1)
         features, bins = np.divmod(best, boosting.bins)
         nodes = 2 * nodes + (binned[features[nodes], every] > bins[nodes])
