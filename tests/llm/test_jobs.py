@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 import zlib
 from html import unescape
 from pathlib import Path
@@ -122,7 +123,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, sample_folder):
     clean, line = prose(random, 300), prose(random, 12)
     # The insults are made up for the test.
     texts = [f"{clean}\n{line}", "you stupid worthless idiot " * 5, f"{prose(random, 50)}\n{line}"]
-    texts += [texts[0].replace(" ", "\n", 200), f"{prose(random, 80)} {item}", None, ""]
+    texts += [textwrap.fill(texts[0], 500), f"{prose(random, 80)} {item}", None, ""]
     rows = [(doc, text, None, None, -1) for doc, text in enumerate(texts)]
     schema = jobs.read_table(spark, sample_folder, "documents").schema
     docs = start = with_clashes(spark.createDataFrame([*rows, rows[0]], schema))
