@@ -34,17 +34,18 @@ def fit_bending_curves(
 
     `noise` holds three quantiles of its residuals: the median, and before and after it the ends
     of their central `coverage`. Unlike a standard deviation, they are not inflated by spikes.
+    `fit_variance` is how uncertain the curve itself is where the history ends.
     """
 
-    @F.pandas_udf("array<double>")
-    def solve(series: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf("coefficients array<double>, fit_variance double")
+    def solve(series: pd.DataFrame) -> pd.DataFrame:
         grams = {n_hours: BENDING_CURVE.gram(n_hours) for n_hours in series["n_hours"].unique()}
-        rows = series.itertuples()
-        return pd.Series([_most_probable(row, grams[row.n_hours], prior_scale) for row in rows])
+        fits = [_most_probable(row, grams[row.n_hours], prior_scale) for row in series.itertuples()]
+        return pd.DataFrame(fits, columns=["coefficients", "fit_variance"])
 
-    coefficients = solve(F.struct("n_hours", "products", "squares", "peak")).alias("coefficients")
-    summed = moments(spanned, keys, meters, BENDING_CURVE)
-    models = materialize(summed.select(*keys, "node", "first_hour", "n_hours", coefficients))
+    fit = solve(F.struct("n_hours", "products", "squares", "peak"))
+    fitted = moments(spanned, keys, meters, BENDING_CURVE).withColumn("fit", fit)
+    models = materialize(fitted.select(*keys, "node", "first_hour", "n_hours", "fit.*"))
     shares = [0.5 - coverage / 2, 0.5, 0.5 + coverage / 2]
     errors = residuals(models, spanned.drop("first_hour", "n_hours"), keys, meters, BENDING_CURVE)
     noise = errors.groupBy(*keys, "node").agg(F.percentile("residual", shares).alias("noise"))
@@ -60,13 +61,14 @@ def slope_changes() -> Column:
 def with_bands(rows: DataFrame, coverage: float) -> DataFrame:
     """Add the parts of the curve, their sum `yhat`, and its `lower` and `upper` band.
 
-    The band holds the noise and the bends to come, taken to be as frequent and large as past ones.
+    The band holds the noise, the fit's own uncertainty, and the bends to come, which are taken to
+    be as frequent and large as past ones.
     """
     sizes = F.aggregate(slope_changes(), F.lit(0.0), lambda total, change: total + F.abs(change))
     count = len(BENDING_CURVE.changepoints)
     ahead = F.expr("greatest((hour + 1 - first_hour) / n_hours - 1, 0)")
     drift = count * 2 * squared(sizes / count) * F.pow(ahead, 3) / 3
-    widening = NormalDist().inv_cdf(0.5 + coverage / 2) ** 2 * drift
+    widening = NormalDist().inv_cdf(0.5 + coverage / 2) ** 2 * (drift + F.col("fit_variance"))
     low, middle, high = (F.col("noise")[position] for position in range(3))
     below, above = (F.sqrt(squared(end - middle) + widening) for end in (low, high))
     parts = BENDING_CURVE.parts()
@@ -75,10 +77,10 @@ def with_bands(rows: DataFrame, coverage: float) -> DataFrame:
     return rows.withColumns(parts).withColumns(band)
 
 
-def _most_probable(series, gram: np.ndarray, prior_scale: float) -> np.ndarray:
+def _most_probable(series, gram: np.ndarray, prior_scale: float) -> tuple[np.ndarray, float]:
     products = series.products
     if not series.peak:
-        return np.zeros(len(gram))
+        return np.zeros(len(gram)), 0.0
     free = len(gram) - len(BENDING_CURVE.changepoints)
     # What the terms without a prior absorb, of the series and of each bend.
     absorbed = np.linalg.solve(gram[:free, :free], np.c_[products[:free], gram[:free, free:]])
@@ -86,7 +88,10 @@ def _most_probable(series, gram: np.ndarray, prior_scale: float) -> np.ndarray:
     unexplained = series.squares - products @ np.linalg.solve(gram, products)
     variance = max(unexplained / series.n_hours, (1e-5 * series.peak) ** 2)
     changes = _lasso(left[:, 1:], left[:, 0], variance / (prior_scale * series.peak))
-    return np.r_[absorbed[:, 0] - absorbed[:, 1:] @ changes, changes]
+    used = np.r_[np.arange(free), free + np.flatnonzero(changes)]
+    terms = np.array(BENDING_CURVE.terms(series.n_hours, series.n_hours, np))[used]
+    leverage = terms @ np.linalg.solve(gram[np.ix_(used, used)], terms)
+    return np.r_[absorbed[:, 0] - absorbed[:, 1:] @ changes, changes], variance * leverage
 
 
 def _lasso(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray:
