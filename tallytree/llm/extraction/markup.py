@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar""".split()
 )
+# Words that make a header the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class name that starts like this describes the page and not the element, as "has-sidebar" does.
 QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -51,7 +53,8 @@ class Element:
     """A block-level element. It holds the page's blocks from `start` to before `stop`.
 
     `role` is the token of its start tag. `hint` is what the markup says about it: "furniture",
-    "suspect" (likely furniture, though it may wrap the whole page), "header", "main", or nothing.
+    "suspect" (likely furniture, though it may wrap the whole page), "header", "title" (the
+    article's own header), "main", or nothing.
     """
 
     tag: str
@@ -174,6 +177,8 @@ class _Reader:
 
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """The names that set an element apart from others of its tag, without digits, and its hint."""
+    if not attributes:
+        return "", _hint(tag, {}, [])
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag in ("html", "body"):
         values = {}
@@ -181,17 +186,19 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         parts = [part.lower() for part in _NAME_PART.findall(name)]
         words += [] if parts and parts[0] in QUALIFIERS else parts
-    if tag in FURNITURE or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        hint = "furniture"
-    elif tag == "main" or values.get("role") == "main":
-        hint = "main"
-    elif tag == "header" or "header" in words:
-        hint = "header"
-    elif tag == "form" or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)):
-        hint = "suspect"
-    else:
-        hint = ""
-    return " ".join(words), hint
+    return " ".join(words), _hint(tag, values, words)
+
+
+def _hint(tag: str, values: dict[str, str], words: list[str]) -> str:
+    is_hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"])
+    if tag in FURNITURE or is_hidden:
+        return "furniture"
+    if tag == "main" or values.get("role") == "main":
+        return "main"
+    if tag == "header" or "header" in words:
+        return "header" if ARTICLE_WORDS.isdisjoint(words) else "title"
+    is_announced = tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
+    return "suspect" if tag == "form" or is_announced else ""
 
 
 def _token(text: str, context: int) -> int:

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
-from tallytree.llm.html.markup import HEADINGS, Block, Element, Page
+from tallytree.llm.extraction.markup import HEADINGS, Block, Element, Page
 
 # Elements that structure running text, as opposed to boxes of the layout.
 PROSE = HEADINGS | frozenset(
@@ -39,7 +39,11 @@ class Slots:
         root = page.elements[0]
         self._article: dict[Element, Element | None] = {root: None}
         self._box, self._holder = {root: root}, {root: root}
-        hints, declared = self._hints(), {root: False}
+        self._is_declared = {root: False}
+        for element in page.elements[1:]:
+            declares = element.tag == "article" or element.hint == "main"
+            self._is_declared[element] = declares or self._is_declared[element.parent]
+        hints = self._hints()
         for element in page.elements[1:]:
             parent, is_box = element.parent, element.tag not in PROSE
             is_article = element.tag == "article" and not hints[element]
@@ -50,13 +54,12 @@ class Slots:
             is_known = element.role in template.tokens
             holds = is_known or is_loose or self._holder[parent].role not in template.tokens
             self._holder[element] = element if is_box and holds else self._holder[parent]
-            declared[element] = declared[parent] or is_article or element.hint == "main"
 
         self._shown = [self._is_shown(block, hints[block.element]) for block in page.blocks]
         self._weights: Counter[Element] = Counter()
         for block, is_shown in zip(page.blocks, self._shown):
             if is_shown and block.token not in template.tokens:
-                bonus = DECLARED_BONUS if declared[block.element] else 1
+                bonus = DECLARED_BONUS if self._is_declared[block.element] else 1
                 self._weights[self._holder[block.element]] += bonus * block.unlinked + 1
 
     def fullest(self) -> tuple[int, int] | None:
@@ -104,8 +107,9 @@ class Slots:
             is_suspect = (element.hint == "suspect" or is_comment) and element not in wrappers
             if "furniture" in (around, element.hint) or is_suspect:
                 hints[element] = "furniture"
-            elif element.hint == "header":
-                hints[element] = "header" if in_article[element.parent] else "furniture"
+            elif element.hint in ("header", "title"):
+                is_own = element.hint == "title" or self._is_declared[element]
+                hints[element] = "header" if is_own else "furniture"
             else:
                 hints[element] = around
             in_article[element] = in_article[element.parent] or element.tag == "article"

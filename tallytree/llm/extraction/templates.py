@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.llm.corpus import Corpus, limit_batches, text_of
-from tallytree.llm.html.markup import Page, parse
-from tallytree.llm.html.nesting import place_classes
-from tallytree.llm.html.slots import Slots, Template
+from tallytree.llm.extraction.markup import Page, parse
+from tallytree.llm.extraction.nesting import place_classes
+from tallytree.llm.extraction.slots import Slots, Template
 from tallytree.llm.storage import store
 from tallytree.llm.urls import url_host
 from tallytree.operators.skew import skew_join

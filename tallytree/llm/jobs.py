@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallytree.llm.decontamination import flag_contamination
 from tallytree.llm.embeddings import embedding_groups
-from tallytree.llm.html.templates import extract_main_text
+from tallytree.llm.extraction.templates import extract_main_text
 from tallytree.llm.language.scoring import score_documents
 from tallytree.llm.lines import drop_repeated_lines
 from tallytree.llm.packing import pack_mixture

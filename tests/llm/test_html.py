@@ -4,10 +4,10 @@ from random import Random
 
 import pytest
 
-from tallytree.llm.html.markup import parse
-from tallytree.llm.html.nesting import Placement, place_classes
-from tallytree.llm.html.slots import Slots, Template
-from tallytree.llm.html.templates import deduce_templates, extract_main_text
+from tallytree.llm.extraction.markup import parse
+from tallytree.llm.extraction.nesting import Placement, place_classes
+from tallytree.llm.extraction.slots import Slots, Template
+from tallytree.llm.extraction.templates import deduce_templates, extract_main_text
 from tests.llm.made_up import prose, with_clashes, words
 from tests.support import keyed
 
@@ -26,6 +26,7 @@ LONE_PAGES = {
     "<body class=has-sidebar><form><div class=cookieNotice>ok?</div><h1>T</h1><div><p>one<p>two"
     "</div><div><a href=x>a far longer list of links</a></div></form>": "T one two",
     "<header><h1>Site</h1></header><main><section><p>a</section><section><p>b c</section>": "a b c",
+    "<header><h1>S</h1></header><div class=post-header><h1>T</h1>May</div><p>a b": "T a b",
     "<div>" * 20_000 + "deep": "deep",
 }
 
