@@ -1,4 +1,4 @@
-"""The joins and the connected components that the deduplicating operators share."""
+"""The bucket matching and the connected components that the deduplicating operators share."""
 
 from random import Random
 
