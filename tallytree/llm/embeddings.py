@@ -185,7 +185,7 @@ def _shared_counts(pivots: np.ndarray) -> np.ndarray:
 
 
 def _smallest_reachable(nodes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Contract the links of a tile to one per node, which keeps its components."""
+    """Reduce the links of a tile to one per node, which keeps its components."""
     by_node = nodes.argsort()
     ranks = by_node.argsort()
     parents, one, other = np.arange(len(nodes)), ranks[one], ranks[other]

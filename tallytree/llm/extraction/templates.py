@@ -24,7 +24,7 @@ from tallytree.llm.urls import url_host
 from tallytree.operators.skew import skew_join
 
 _PLACEMENT = "struct<id: long, tokens: array<long>, parent: long, slot: long>"
-_SURVEY = f"placed array<{_PLACEMENT}>, vote array<long>, fixed long, filled long"
+_FINDING = f"placed array<{_PLACEMENT}>, vote array<long>, fixed long, filled long"
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,10 @@ def deduce_templates(
     classes = store(_frequent_classes(sources, deduction))
     description = F.struct("id", "pages", "is_regular", "tokens", "texts")
     per_host = store(classes.groupBy("host").agg(F.collect_list(description).alias("classes")))
-    surveyed = skew_join(sources, per_host, ["host"], ["url", "html"])
-    surveys = store(surveyed.select("host", _survey("host", "html", "classes").alias("survey")))
+    hosted = skew_join(sources, per_host, ["host"], ["url", "html"])
+    findings = store(hosted.select("host", _finding("host", "html", "classes").alias("finding")))
 
-    placed = surveys.select("host", F.inline("survey.placed"))
+    placed = findings.select("host", F.inline("finding.placed"))
     orders = placed.groupBy("host", "id", "tokens").agg(
         F.count("*").alias("valid"), F.min(F.struct("parent", "slot")).alias("nest")
     )
@@ -80,7 +80,7 @@ def deduce_templates(
         "most.nest.parent",
         "most.nest.slot",
     )
-    templates = valid.join(_votes(surveys), "host").groupBy("host")
+    templates = valid.join(_votes(findings), "host").groupBy("host")
     return store(
         templates.agg(
             F.collect_list(nested).alias("classes"), F.any_value("main_slots").alias("main_slots")
@@ -141,11 +141,11 @@ def _frequent_classes(sources: DataFrame, deduction: Deduction) -> DataFrame:
     return classes.where(F.size("tokens") > F.size("texts"))
 
 
-def _votes(surveys: DataFrame) -> DataFrame:
+def _votes(findings: DataFrame) -> DataFrame:
     """Per host, the slots that its pages voted for, and whether its articles are mostly copies."""
-    tallies = surveys.groupBy("host", "survey.vote").agg(
+    tallies = findings.groupBy("host", "finding.vote").agg(
         F.count("*").alias("votes"),
-        F.sum(F.col("survey.fixed") - F.col("survey.filled")).alias("excess"),
+        F.sum(F.col("finding.fixed") - F.col("finding.filled")).alias("excess"),
     )
     ballots = F.collect_list(F.when(F.col("vote").isNotNull(), F.struct("votes", "vote")))
     return tallies.groupBy("host").agg(
@@ -168,7 +168,7 @@ def _token_counts(html: str) -> Column:
     return token_counts(html)
 
 
-def _survey(host: str, html: str, classes: str) -> Column:
+def _finding(host: str, html: str, classes: str) -> Column:
     """A page's valid classes, its fullest slot, and the fixed and filled-in text around that."""
     longs = pa.list_(pa.int64())
     placement = pa.struct({"id": "int64", "tokens": longs, "parent": "int64", "slot": "int64"})
@@ -190,12 +190,12 @@ def _survey(host: str, html: str, classes: str) -> Column:
         placements = [(class_id, p.tokens, p.parent, p.slot) for class_id, p in placed.items()]
         return placements, vote if vote and vote[0] in tokens else None, sizes[True], sizes[False]
 
-    @F.arrow_udf(_SURVEY)
-    def survey(hosts: pa.Array, pages: pa.Array, candidates: pa.Array) -> pa.Array:
+    @F.arrow_udf(_FINDING)
+    def finding(hosts: pa.Array, pages: pa.Array, candidates: pa.Array) -> pa.Array:
         indexes = _once_per_host(index, hosts, candidates)
         return pa.array([examine(page, *at) for page, at in zip(_parsed(pages), indexes)], result)
 
-    return survey(host, html, classes)
+    return finding(host, html, classes)
 
 
 def _main_text(host: str, html: Column, classes: str, main_slots: str) -> Column:

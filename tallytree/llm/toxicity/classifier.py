@@ -53,7 +53,7 @@ def fit_toxicity(
     """Learn from the documents whose id has a label of 0 or 1 in `labels`.
 
     At most `max_examples` ids are used, those with the smallest hashes, and only their features
-    reach the driver. The lexicon keeps about its `max_terms` strongest terms. Null ids and labels
+    are collected. The lexicon keeps about its `max_terms` strongest terms. Null ids and labels
     teach nothing. Copies of a text count once, as toxic if any is. Without examples of both
     labels, every text gets the share of toxic examples as its score, or 0 without any.
     """
