@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallytree.operators.joins import fits_broadcast
 
-# Keys are counted in this many hash slots, which bounds what reaches the driver.
+# Keys are counted in this many hash slots, which bounds what is collected.
 SLOTS = 1024
 SMALLEST_PART = 256
 

@@ -203,7 +203,7 @@ def test_stores_by_items(spark, request, tables):
     assert got == approx(crossed_solution(nodes.to_pylist(), groupings, None))
 
 
-def test_pulls_too_many_for_the_driver_are_solved_in_tables(spark):
+def test_pulls_too_many_to_collect_are_solved_in_tables(spark):
     ids = [(a, b) for a in (None, "a", "b") for b in (None, 1, 2) if (a, b) != ("b", 2)]
     rows = [(*node, 110.0 / (1 + i), 1.0 + i % 3) for i, node in enumerate(ids)]
     nodes = spark.createDataFrame(rows, "shop string, item long, base double, w double").coalesce(1)
