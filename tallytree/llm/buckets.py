@@ -26,15 +26,33 @@ def matches_in_buckets(
         )
     )
     shared = store(skew_join(members, grids, ["bucket"], ["id"]))
+    return _tile_matches(shared.where(seeks), shared, members.columns, condition)
 
+
+def matches_across(
+    left: DataFrame, right: DataFrame, condition: Column, tile_rows: int = 1024
+) -> DataFrame:
+    """Like `matches_in_buckets`, between two tables of members that have the same columns."""
+
+    def slices(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_slices"))
+
+    grids = store(slices(left, "left").join(slices(right, "right"), "bucket"))
+    sides = (skew_join(rows, grids, ["bucket"], ["id"]).hint("merge") for rows in (left, right))
+    return _tile_matches(*sides, left.columns, condition)
+
+
+def _tile_matches(
+    left: DataFrame, right: DataFrame, columns: list[str], condition: Column
+) -> DataFrame:
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         return rows.select(
-            F.struct(*members.columns).alias(side),
+            F.struct(*columns).alias(side),
             F.pmod(F.xxhash64("id"), F.col(f"{side}_slices")).alias(f"{side}_slice"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
             "bucket",
         )
 
-    left, right = tiled(shared.where(seeks), "left", "right"), tiled(shared, "right", "left")
+    left, right = tiled(left, "left", "right"), tiled(right, "right", "left")
     pairs = left.join(right, ["bucket", "left_slice", "right_slice"])
     return pairs.where(condition).select("left", "right")

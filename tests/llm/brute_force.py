@@ -109,7 +109,7 @@ def edit_distance(one: tuple, other: tuple) -> int:
 
 
 def deduplicated_lines(docs: dict[int, str]) -> dict[int, str]:
-    """Compare all pairs of lines under the default settings."""
+    """Compare all pairs of lines by their edit similarity alone."""
 
     def normalised(line: str) -> tuple:
         return tuple(re.sub(f"[{re.escape(string.punctuation)}]", " ", line.lower()).split())
@@ -119,13 +119,9 @@ def deduplicated_lines(docs: dict[int, str]) -> dict[int, str]:
         for number, line in enumerate(text.split("\n")):
             first.setdefault(normalised(line), (doc, number))
     first.pop((), None)
-    prints = {line: line_simhash(line) for line in first}
 
     def links(one: tuple, other: tuple) -> bool:
-        differing = prints[one] ^ prints[other]
-        agreeing = sum(differing >> start & 0xFFF == 0 for start in range(0, 60, 12))
-        is_candidate = agreeing >= 2 and differing.bit_count() <= 12
-        return is_candidate and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
     pairs = ((first[a], first[b]) for a, b in combinations(first, 2) if links(a, b))
     kept = set(roots(first.values(), pairs).values())
