@@ -6,12 +6,17 @@ carries the fraction over. A queue that runs dry drops out, and the others fill
 proportion. Since documents may be cut anywhere, the state before any round has a closed form.
 So each task picks up the deficits where the tasks before it leave them, without waiting for
 them, and the result is that of one sequential pass, however the data are partitioned.
+
+The closed form takes a step per queue. With many sources their turns are therefore listed in a
+table, and running totals over it give the same positions.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +28,27 @@ from tallytree.llm.arrays import binaries, lists, text_slices
 from tallytree.llm.corpus import column, limit_batches, text_of
 from tallytree.llm.storage import store
 from tallytree.llm.tokens import Vocabulary, token_ids
+from tallytree.operators.skew import skew_join
+from tallytree.sources.scratch import measured
 
 # Quanta and deficits are whole multiples of one token over 2 ** FRACTION_BITS.
 FRACTION_BITS = 48
 # A queue has at most two to the power of this many blocks, since one task adds their sizes up.
 MAX_BLOCK_BITS = 20
 
+Pieces = Iterator[tuple[int, int, int]]
+
 
 @dataclass(frozen=True)
 class Mixture:
     """The target proportions of the sources.
 
     By default a source's share is its token count to the power `exponent`: 1 keeps the corpus's
-    own mixture from the first window to the last, and 0 serves all alike. The `max_queues` largest
-    sources get a queue of their own. With `weights`, the named sources do, at those weights. All
-    other documents, those without a source too, share one more queue, then of `other_weight`.
+    own mixture from the first window to the last, and 0 serves all alike. Every source has a queue
+    of its own, and the documents without a source share one. With `weights`, the named sources
+    have one at those weights, and all other documents share one of `other_weight`.
+
+    `max_queues` affects only speed: beyond so many sources, the queues are kept in a table.
     """
 
     weights: Mapping[str, float] | None = None
@@ -68,10 +79,9 @@ class RoundRobin:
     def of(cls, tokens: list[int], weights: list[float], window: int) -> "RoundRobin":
         """Divide a window among the queues by weight."""
         total = sum(map(Fraction, weights))
-        quanta = [math.ceil(Fraction(w) / total * (window << FRACTION_BITS)) for w in weights]
-        return cls(tuple(tokens), tuple(quanta), window)
+        return cls(tuple(tokens), tuple(_quantum(w, total, window) for w in weights), window)
 
-    def pieces(self, queue: int, first: int, count: int) -> Iterator[tuple[int, int, int]]:
+    def pieces(self, queue: int, first: int, count: int) -> Pieces:
         """Cut `count` tokens from number `first` of a queue on: (start, length, position) each.
 
         `start` counts from `first`, and `position` counts through all windows. A piece ends where
@@ -129,10 +139,17 @@ def pack_mixture(
     size = (F.length("ids") / id_type.itemsize).cast("long")
     encoded = store(encoded.withColumn("doc_tokens", size))
 
-    tokens = _queue_tokens(encoded, mixture)
-    weights = [mixture.weight(source, count) for source, count in tokens.items()]
-    schedule = RoundRobin.of(list(tokens.values()), weights, window)
-    pieces = _cut(_queued(encoded, tokens, block_tokens), schedule, id_type)
+    totals = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    totals, seen = measured(store, totals, sources=F.count("source"), tokens=F.sum("tokens"))
+    if mixture.weights is None and seen["sources"] > mixture.max_queues:
+        placed = _with_runs(encoded, totals, _quanta_by_size(totals, mixture, window))
+        pieces = _cut(placed, ["runs"], partial(_run_pieces, window=window), id_type)
+    else:
+        tokens = _queue_tokens(totals, seen["tokens"] or 0, mixture)
+        weights = [mixture.weight(source, count) for source, count in tokens.items()]
+        schedule = RoundRobin.of(list(tokens.values()), weights, window)
+        placed = _queued(encoded, tokens, block_tokens)
+        pieces = _cut(placed, ["queue", "first", "doc_tokens"], schedule.pieces, id_type)
     return pieces.select(
         F.col("id").alias(id_column),
         "source",
@@ -169,15 +186,18 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
 
 
-def _queue_tokens(encoded: DataFrame, mixture: Mixture) -> dict[str | None, int]:
+def _quantum(weight: float, total: Fraction, window: int) -> int:
+    return math.ceil(Fraction(weight) / total * (window << FRACTION_BITS))
+
+
+def _queue_tokens(totals: DataFrame, all_tokens: int, mixture: Mixture) -> dict[str | None, int]:
     """The tokens of each queue that has any, in serving order; the shared one, `None`, is last."""
-    totals = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     if mixture.weights is None:
-        own = totals.dropna().orderBy(F.desc("tokens"), "source").limit(mixture.max_queues)
+        own = totals.dropna()
     else:
         own = totals.where(F.col("source").isin(list(mixture.weights)))
     tokens = dict(sorted(own.collect()))
-    others = (encoded.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(tokens.values())
+    others = all_tokens - sum(tokens.values())
     return tokens | {None: others} if others else tokens
 
 
@@ -204,10 +224,86 @@ def _queued(encoded: DataFrame, tokens: dict[str | None, int], block_tokens: int
     return placed.withColumn("first", F.col("base") + F.col("first"))
 
 
-def _cut(queued: DataFrame, schedule: RoundRobin, id_type: np.dtype) -> DataFrame:
+def _quanta_by_size(totals: DataFrame, mixture: Mixture, window: int) -> dict[int, int]:
+    """The quantum of a source by its tokens. Among n tokens there are under sqrt(2 n) sizes."""
+    sources = dict(totals.groupBy("tokens").count().collect())
+    weights = {size: mixture.weight(None, size) for size in sources}
+    total = sum(Fraction(weights[size]) * count for size, count in sources.items())
+    return {size: _quantum(weight, total, window) for size, weight in weights.items()}
+
+
+def _with_runs(encoded: DataFrame, totals: DataFrame, quanta: dict[int, int]) -> DataFrame:
+    """Add each document's `runs`: the `start`, `length` and `position` of its unbroken parts."""
+
+    def turns_of(docs: pa.RecordBatch) -> Iterator[tuple]:
+        for source, first, count, size in zip(*docs.to_pydict().values()):
+            start, quantum = 0, quanta[size]
+            while start < count:
+                turn = (((first + start + 1) << FRACTION_BITS) - 1) // quantum
+                stop = min(((turn + 1) * quantum >> FRACTION_BITS) - first, count)
+                # With a tiny quantum, the number of a turn outgrows one long.
+                yield source, first, start, stop - start, *divmod(turn, 1 << 63)
+                start = stop
+
+    def list_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched((turn for docs in batches for turn in turns_of(docs)), 1 << 16):
+            sources, *values = zip(*some)
+            arrays = [pa.array(sources, pa.string()), *map(pa.array, values)]
+            yield pa.record_batch(arrays, ["source", *numbers])
+
+    ranked = encoded.withColumns({"rank": F.xxhash64("id"), "queue": F.struct("source")})
+    queued = _running_total(ranked, "doc_tokens", "first", ["queue"], ["rank"], ["id", "ids"])
+    queued = store(queued)
+    sizes = totals.select(F.struct("source").alias("queue"), "tokens")
+    sized = skew_join(queued.drop("ids"), sizes, ["queue"], ["first"])
+    numbers = ["first", "start", "length", "era", "turn"]
+    schema = ", ".join(["source string", *(f"{name} long" for name in numbers)])
+    turns = sized.select("source", "first", "doc_tokens", "tokens").mapInArrow(list_turns, schema)
+    turns = store(turns.withColumn("unnamed", F.isnull("source")))
+    order = ["era", "turn", "unnamed", "source", "first"]
+    placed = _running_total(turns, "length", "position", [], order, [])
+
+    run = F.expr("struct(min(start) AS start, sum(length) AS length, min(position) AS position)")
+    runs = placed.groupBy("source", "first", F.expr("position - start")).agg(run.alias("run"))
+    by_document = runs.groupBy(F.struct("source").alias("queue"), "first")
+    gathered = by_document.agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    return queued.join(gathered.hint("merge"), ["queue", "first"])
+
+
+def _running_total(
+    rows: DataFrame, size: str, name: str, within: list[str], order: list[str], ties: list[str]
+) -> DataFrame:
+    """Add as `name` the `size` of the earlier rows of a group. Each task takes a range of them."""
+
+    def before(groups: list[str], by: list[str]) -> Column:
+        earlier = Window.partitionBy(groups).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(size).over(earlier))
+
+    ranges, keys = rows.repartitionByRange(*within, *order), [*within, "block"]
+    blocked = store(ranges.withColumn("block", F.spark_partition_id()))
+    blocks = blocked.groupBy(keys).agg(F.sum(size).alias(size))
+    bases = store(blocks.withColumn("base", before(within, ["block"])).drop(size))
+    placed = blocked.withColumn(name, before(keys, order + ties)).join(bases, keys)
+    return placed.withColumn(name, F.col("base") + F.col(name)).drop("base", "block")
+
+
+def _run_pieces(runs: list[dict[str, int]], window: int) -> Pieces:
+    """Cut runs where a window is full."""
+    for start, left, position in map(dict.values, runs):
+        while left:
+            length = min(left, window - position % window)
+            yield start, length, position
+            start, left, position = start + length, left - length, position + length
+
+
+def _cut(
+    placed: DataFrame, place: list[str], pieces_at: Callable[..., Pieces], id_type: np.dtype
+) -> DataFrame:
+    """Cut each document into the pieces that `pieces_at` gives for its `place` columns."""
+
     def cut_documents(docs: pa.RecordBatch) -> pa.RecordBatch:
-        places = zip(*(docs[name].to_pylist() for name in ("queue", "first", "doc_tokens")))
-        pieces = [(row, *piece) for row, at in enumerate(places) for piece in schedule.pieces(*at)]
+        places = zip(*(docs[name].to_pylist() for name in place))
+        pieces = [(row, *piece) for row, at in enumerate(places) for piece in pieces_at(*at)]
         owners, start, length, position = np.array(pieces, np.int64).T
         ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), id_type).astype("<u4")
         carried = {name: docs[name].take(owners) for name in ("id", "source", "doc_tokens")}
@@ -218,8 +314,8 @@ def _cut(queued: DataFrame, schedule: RoundRobin, id_type: np.dtype) -> DataFram
         for batch in batches:
             yield from (cut_documents(batch[part]) for part in text_slices(batch["ids"]))
 
-    schema = queued.select("id", "source", "doc_tokens").schema.toNullable()
+    schema = placed.select("id", "source", "doc_tokens").schema.toNullable()
     for name in ("start", "length", "position"):
         schema.add(name, "long")
-    documents = queued.select("id", "source", "doc_tokens", "queue", "first", "ids")
+    documents = placed.select(*dict.fromkeys(["id", "source", "doc_tokens", *place, "ids"]))
     return documents.mapInArrow(cut, schema.add("ids", "binary"))

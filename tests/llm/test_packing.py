@@ -106,6 +106,24 @@ def test_blocks_and_partitions_do_not_change_the_result(docs, vocabulary, no_bro
     assert whole.where("start = 0").count() == 309
 
 
+def test_each_of_many_sources_has_its_share_of_a_window(spark, vocabulary):
+    random = Random(27)
+    rows = [(doc, prose(random, 10 + doc % 7), f"site{doc % 80}") for doc in range(160)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    tokens = per_window(pack_mixture(docs, vocabulary, 160, Mixture(exponent=0)))
+    assert tokens[:10].to_numpy().tolist() == [[2] * 80] * 10
+
+
+@pytest.mark.parametrize("exponent", [1, 0.3])
+def test_queues_in_a_table_give_the_same_pieces(docs, vocabulary, no_broadcasts, exponent):
+    few = docs.where("doc_id < 9").selectExpr("doc_id", "text", "string(nullif(doc_id % 4, 0))")
+    closed_form, in_table = (
+        pack_mixture(docs.union(few).union(few).coalesce(2), vocabulary, 32, mixture)
+        for mixture in (Mixture(exponent=exponent), Mixture(exponent=exponent, max_queues=2))
+    )
+    assert sorted(closed_form.collect(), key=str) == sorted(in_table.collect(), key=str)
+
+
 def test_an_empty_table_and_a_faulty_weight(docs, vocabulary):
     assert pack_mixture(docs.limit(0), vocabulary).isEmpty()
     with pytest.raises(ConfigurationError):
