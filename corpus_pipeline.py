@@ -15,6 +15,7 @@ from tallytree.llm.lines import drop_repeated_lines
 from tallytree.llm.simhash import Ring, drop_near_duplicates
 from tallytree.llm.storage import store
 from tallytree.llm.toxicity.classifier import drop_toxic
+from tallytree.sources.scratch import iterate
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    Once a result is stored, the one before it and the stage's scratch tables are removed.
+    """
+    waiting = [stage for _, stage in STAGES]
+
+    def next_stage(docs: DataFrame) -> tuple[DataFrame, bool]:
+        return store(waiting.pop(0)(spark, docs, sf_dir)), not waiting
+
+    return iterate(read_table(spark, sf_dir, "documents"), next_stage)

@@ -68,3 +68,11 @@ def settings(spark):
 def only_patches(monkeypatch):
     """Store every change as a patch, as happens where tables are much larger than changes."""
     monkeypatch.setattr(stored_table, "PATCH_SHARE", 1e9)
+
+
+@pytest.fixture
+def new_scratch_tables(spark):
+    """Lists the scratch tables that the test has made and that still exist."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("table-*"))
+    return lambda: set(folder.glob("table-*")) - before
