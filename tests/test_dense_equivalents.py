@@ -24,6 +24,7 @@ from tallytree.plans.network_sql import NODE_TABLE
 from tallytree.plans.panels_sql import MONTHLY_ASSORTMENT, STATE_FAMILY_SERIES
 from tallytree.plans.shared_sql import finite_sum
 from tallytree.reconcile.covariance import error_covariances
+from tallytree.reconcile import crossed
 from tallytree.reconcile.crossed import Solver, reconcile_crossed
 from tallytree.reconcile.minimum_trace import minimum_trace
 from tests import dense
@@ -213,6 +214,21 @@ def test_pulls_too_many_to_collect_are_solved_in_tables(spark):
     assert keyed(solved, ["shop", "item"], "wls") == approx(expected)
 
 
+def test_structures_that_fit_one_by_one_are_solved_in_few_passes(spark, monkeypatch):
+    monkeypatch.delattr(crossed, "reconcile_leaves")
+    random, sides = np.random.default_rng(2), ["a", "b", "c"]
+    ids = list(product((1, 2), *[(None, *range(8))] * 3))
+    rows = [(*node, float(random.normal(50, 30))) for node in ids]
+    nodes = spark.createDataFrame(rows, "week int, a int, b int, c int, base double").coalesce(1)
+    solver = Solver(max_steps=20, max_shared=200)
+    solved = reconcile_crossed(nodes, ["week"], sides, {"ols": F.lit(1.0)}, solver)
+    slope = keyed(solved.withColumn("slope", F.expr("ols - base")), ["week", *sides], "slope")
+    assert len(slope) == len(ids)
+    for week, *leaf in (node for node in ids if None not in node):
+        above = product([week], *((part, None) for part in leaf))
+        assert sum(map(slope.get, above)) == approx(0, abs=1e-6)
+
+
 def test_a_large_sparse_grid_with_uneven_weights_meets_the_optimality_conditions(spark):
     random, sides = np.random.default_rng(1), ["shop", "item"]
     leaves = pd.DataFrame(random.integers(0, [800, 900], (15_000, 2)), columns=sides, dtype="Int64")
