@@ -1,17 +1,19 @@
 """A maximum-entropy model over hashed n-gram and skip features (after Mikolov et al., 2011).
 
 The softmax is factored: first a token's class, then its slot in that class. A class's frequent
-words have a slot each, and its rare words share the last one in proportion to their counts. Both
-factors start from the unigram probabilities, so a model without weights is the unigram model,
-and with any weights the probabilities of the vocabulary and one unknown token add up to one.
+words have a slot each. Below the last slot, a Huffman tree of further choices leads to each of its
+other words. All factors start from the unigram probabilities, so a model without weights is the
+unigram model, and with any weights the probabilities of all tokens add up to one.
 """
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from tallytree.llm.arrays import offsets_of
+from tallytree.llm.language.unigrams import CELLS
 
 # Each feature looks at the words, or at their classes, so many places back.
 FEATURES = (
@@ -22,10 +24,50 @@ FEATURES = (
     ("class", (4, 5, 6)),
 )
 HISTORY = max(max(distances) for _, distances in FEATURES)
+# Class and slot have a table of weights per feature. The choices below them use the first feature.
+TABLES = 2 * len(FEATURES) + 1
 BATCH_TOKENS = 2048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Branches:
+    """Trees that tell apart the tokens of each slot. The tokens are nodes, and after them forks.
+
+    A node has a fork as its parent, or -1, and is one of its outcomes. `shares` has a row per fork.
+    """
+
+    parents: np.ndarray
+    outcomes: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, probabilities: np.ndarray, slots: np.ndarray, width: int) -> "Branches":
+        """Within each slot, join the rarest nodes until one is left (Huffman, 1952)."""
+        tokens, shares = len(slots), []
+        parents, outcomes = np.full(2 * tokens, -1, np.int32), np.zeros(2 * tokens, np.uint16)
+        for own in (np.flatnonzero(slots == slot) for slot in np.unique(slots)):
+            waiting = sorted(zip(probabilities[own].tolist(), own.tolist()))
+            while len(waiting) > 1:
+                count = (len(waiting) - 2) % (width - 1) + 2
+                masses, nodes = map(list, zip(*(heapq.heappop(waiting) for _ in range(count))))
+                parents[nodes], outcomes[nodes] = len(shares), range(count)
+                heapq.heappush(waiting, (sum(masses), tokens + len(shares)))
+                shares.append(np.divide(masses + [0] * (width - count), sum(masses)))
+        return cls(parents, outcomes, np.array(shares, np.float32).reshape(-1, width))
+
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every choice that leads to one of the tokens: its index, the fork and the outcome."""
+        steps, owners, nodes = [], np.arange(len(tokens)), tokens
+        while len(nodes):
+            inner = np.flatnonzero(self.parents.take(nodes) >= 0)
+            owners, nodes = owners.take(inner), nodes.take(inner)
+            forks = self.parents.take(nodes)
+            steps.append((owners, forks, self.outcomes.take(nodes)))
+            nodes = forks + len(self.parents) // 2
+        return tuple(map(np.concatenate, zip(*steps)))
+
+
 @dataclass(frozen=True)
 class WordClasses:
     """The class and slot of each token number, and the unigram `mass` of every class and slot."""
@@ -33,6 +75,7 @@ class WordClasses:
     classes: np.ndarray
     slots: np.ndarray
     mass: np.ndarray
+    branches: Branches
 
     @classmethod
     def of(cls, probabilities: np.ndarray, neighbours: np.ndarray, width: int) -> "WordClasses":
@@ -52,7 +95,13 @@ class WordClasses:
         slots[by_class] = np.arange(len(classes)) - class_starts[classes[by_class]]
         slots = np.minimum(slots, width - 1)
         mass = np.bincount(classes * width + slots, probabilities, width**2).reshape(width, width)
-        return cls(classes.astype(np.uint16), slots.astype(np.uint16), mass)
+        branches = Branches.of(probabilities, classes * width + slots, width)
+        return cls(classes.astype(np.uint16), slots.astype(np.uint16), mass, branches)
+
+    def tokens(self, numbers: np.ndarray) -> np.ndarray:
+        """Numbers beyond the last token are hashes, and stand for their cell among the last."""
+        beyond = numbers - len(self.classes)
+        return np.where(beyond < 0, numbers, len(self.classes) - CELLS + (beyond & CELLS - 1))
 
 
 @dataclass(frozen=True)
@@ -75,7 +124,7 @@ class MaxEnt:
     @classmethod
     def untrained(cls, word_classes: WordClasses, hash_bits: int) -> "MaxEnt":
         """The model that equals the unigram model."""
-        rows = 2 * len(FEATURES) << hash_bits
+        rows = TABLES << hash_bits
         weights = np.zeros((rows, len(word_classes.mass)), np.float32)
         return cls(word_classes, weights, np.full(rows, 4.0))
 
@@ -85,20 +134,19 @@ class MaxEnt:
         for batch, choice in self._choices(numbers, lengths):
             factors = self._factors(choice)
             chosen = factors[np.arange(len(factors)), choice.outcomes]
-            gains[batch] += np.log10(chosen / np.einsum("ij,ij->i", factors, choice.prior))
+            gain = np.log10(chosen / np.einsum("ij,ij->i", factors, choice.prior))
+            np.add.at(gains, batch, gain.astype(np.float64))
         return gains
 
     def learn(self, numbers: np.ndarray, lengths: np.ndarray, rate: float) -> None:
         """Pass once over some texts in small batches, updating the weights in place by AdaGrad."""
         # Seen as complex numbers, the weights take two additions per scattered access.
         pairs, squares = self.weights.view(np.complex64), self.squares.view(np.float64)
-        columns = np.arange(pairs.shape[1])
         for _, choice in self._choices(numbers, lengths):
             errors = self._factors(choice) * choice.prior
             errors /= -np.einsum("ij->i", errors)[:, None]
             errors[np.arange(len(errors)), choice.outcomes] += 1
             sizes = np.einsum("ij,ij->i", errors, errors).astype(np.float64)
-            cells = np.tile(columns, len(errors))
             for rows in choice.rows:
                 before = squares.take(rows)
                 np.add.at(squares, rows, sizes)
@@ -106,8 +154,8 @@ class MaxEnt:
                 # The second term keeps a batch's many steps on one row from overshooting.
                 damping = np.sqrt(after) / rate + (after - before) * (len(FEATURES) / 2)
                 steps = errors / damping.astype(np.float32)[:, None]
-                targets = (rows * len(columns)).repeat(len(columns)) + cells
-                np.add.at(pairs.ravel(), targets, steps.view(np.complex64).ravel())
+                for column, step in zip(pairs.T, steps.view(np.complex64).T):
+                    np.add.at(column, rows, step)
 
     def _factors(self, choice: _Choice) -> np.ndarray:
         """By how much the features multiply the prior of each outcome, before normalising."""
@@ -116,8 +164,10 @@ class MaxEnt:
             logits += self.weights.take(rows, axis=0)
         return np.exp(logits.clip(-30, 30, out=logits), out=logits)
 
-    def _choices(self, numbers: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, _Choice]]:
-        """The choice of class and the choice of slot for each batch of tokens."""
+    def _choices(
+        self, numbers: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, _Choice]]:
+        """The choices of class, of slot and within the slot, each after its tokens' indexes."""
         layout = self.word_classes
         class_mass = layout.mass.sum(axis=1)
         slot_shares = (layout.mass / np.maximum(class_mass, 1e-300)[:, None]).astype(np.float32)
@@ -125,7 +175,8 @@ class MaxEnt:
         padding = np.repeat(HISTORY * (1 + np.arange(len(lengths))), lengths)
         places = np.arange(len(numbers)) + padding
         units = {unit: np.zeros(places[-1] + 1, np.uint64) for unit in ("word", "class")}
-        units["word"][places], units["class"][places] = numbers + 1, layout.classes[numbers] + 1
+        tokens = layout.tokens(numbers)
+        units["word"][places], units["class"][places] = numbers + 1, layout.classes[tokens] + 1
         for start in range(0, len(numbers), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
             hashes = np.zeros((len(FEATURES), len(places[batch])), np.uint64)
@@ -133,14 +184,18 @@ class MaxEnt:
                 for distance in distances:
                     feature += units[unit][places[batch] - distance]
                     feature *= _MULTIPLIER
-            classes, slots = layout.classes[numbers[batch]], layout.slots[numbers[batch]]
+            own, indexes = tokens[batch], np.arange(*batch.indices(len(numbers)))
+            classes, slots = layout.classes.take(own), layout.slots.take(own)
             prior = np.broadcast_to(class_mass.astype(np.float32), (len(classes), len(class_mass)))
-            yield batch, _Choice(self._rows(hashes, 0), prior, classes)
+            yield indexes, _Choice(self._rows(hashes, 0), prior, classes)
             rows = self._rows((hashes + classes) * _MULTIPLIER, 1)
-            yield batch, _Choice(rows, slot_shares.take(classes, axis=0), slots)
+            yield indexes, _Choice(rows, slot_shares.take(classes, axis=0), slots)
+            owners, forks, outcomes = layout.branches.paths(own)
+            rows = self._rows((hashes[:1].take(owners, 1) + forks.view(np.uint32)) * _MULTIPLIER, 2)
+            yield start + owners, _Choice(rows, layout.branches.shares.take(forks, 0), outcomes)
 
     def _rows(self, hashes: np.ndarray, factor: int) -> np.ndarray:
         """Each feature has its own rows, so that rare trigrams do not blur the dense features."""
-        size = len(self.weights) // (2 * len(FEATURES))
-        firsts = (factor * len(FEATURES) + np.arange(len(FEATURES))) * size
+        size = len(self.weights) // TABLES
+        firsts = (factor * len(FEATURES) + np.arange(len(hashes))) * size
         return (hashes >> np.uint64(65 - size.bit_length())).view(np.int64) + firsts[:, None]

@@ -23,7 +23,7 @@ from tallytree.llm.arrays import run_sums, text_slices
 from tallytree.llm.corpus import column, limit_batches, text_of
 from tallytree.llm.language.maxent import MaxEnt, WordClasses
 from tallytree.llm.language.summing import sum_arrays
-from tallytree.llm.language.unigrams import Unigrams
+from tallytree.llm.language.unigrams import CELLS, Unigrams
 
 # Words are clustered by how often each of the most frequent tokens stands within so many places.
 LANDMARKS = 32
@@ -34,9 +34,11 @@ NEIGHBOURHOOD = 2
 class Training:
     """The model's size and how it is trained.
 
-    The `shortlist` most frequent tokens are told apart as context. There are `width` classes of
-    `width` slots, and two to the `hash_bits` rows per feature. Each of the `rounds` has at least
-    `min_shards` shards, and as many more as keep a shard within `shard_tokens`.
+    Every word is a context and an outcome of its own, whatever these sizes. The `shortlist` most
+    frequent tokens are looked up inside the tasks, and all others in Spark tables. Each step of
+    the softmax has `width` outcomes, and each feature is hashed to two to the `hash_bits` rows.
+    Each of the `rounds` has at least `min_shards` shards, and as many more as keep a shard within
+    `shard_tokens`.
     """
 
     shortlist: int = 1 << 17
@@ -82,7 +84,7 @@ def score_documents(
     gain = _log_gain(encoded, model).alias("gain")
     gains = encoded.select("row", "id", "held_out", "n_tokens", gain)
     scored = gains.join(unigrams.score(encoded), "row")
-    score = F.col("base_score") + F.col("gain")
+    score = F.col("base_score") + F.col("gain") + F.col("pair_gain")
     return scored.select(
         F.col("id").alias(id_column),
         "held_out",
@@ -97,7 +99,10 @@ def score_documents(
 
 def train(encoded: DataFrame, unigrams: Unigrams, training: Training = Training()) -> MaxEnt:
     """Fit word classes and weights to texts that `unigrams` has encoded and that have an `id`."""
-    neighbours = _count_neighbours(encoded, len(unigrams.probabilities))
+    neighbours = _count_neighbours(encoded, len(unigrams.shortlist) + 1)
+    # The cells are random samples of the same rare words, so they belong in one class.
+    neighbours = np.pad(neighbours, ((0, CELLS - 1), (0, 0)), "edge")
+    neighbours[-CELLS:] /= CELLS
     word_classes = WordClasses.of(unigrams.probabilities, neighbours, training.width)
     model = MaxEnt.untrained(word_classes, training.hash_bits)
     needed = math.ceil(unigrams.tokens / training.rounds / training.shard_tokens)
@@ -143,7 +148,7 @@ def _count_neighbours(encoded: DataFrame, tokens: int) -> np.ndarray:
         for batch in batches:
             for numbers, lengths in _texts(batch["numbers"]):
                 gaps = np.repeat(np.cumsum(lengths), NEIGHBOURHOOD)
-                spaced = np.insert(numbers.astype(np.int64), gaps, -1)
+                spaced = np.insert(np.minimum(numbers, tokens - 1, dtype=np.int64), gaps, -1)
                 places = np.flatnonzero((spaced >= 0) & (spaced < LANDMARKS))
                 for distance in (*range(-NEIGHBOURHOOD, 0), *range(1, NEIGHBOURHOOD + 1)):
                     cells = spaced[places + distance] * LANDMARKS + spaced[places]

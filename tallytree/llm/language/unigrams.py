@@ -2,15 +2,19 @@
 
 The counts stay in a Spark table. Only the most frequent words are broadcast, and the rarer ones
 of each document are joined to the table, so the score is exact at any vocabulary size.
+
+A rare word is numbered by its hash, which also puts it in one of a few thousand cells. The larger
+model predicts the cell, and exact counts of word pairs predict the word within it.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytree.llm.arrays import Words, binaries, lists, positions_in, run_sums, text_slices
@@ -22,6 +26,9 @@ SMOOTHING = 0.1
 # The token that ends every text. No word can equal it, because it is white space.
 END = "\n"
 LONGEST_SHORTLISTED = 64
+CELLS = 4096
+# Each distinct word seen in a context lends the unigram shares the weight of so many pairs.
+PAIR_SMOOTHING = 8
 _FLOORS = [2 * 4**power for power in range(14)]
 
 
@@ -30,13 +37,15 @@ class Unigrams:
     """`counts` has `word` and `n` for all `tokens` training tokens, of which `distinct` differ.
 
     `shortlist` holds the most frequent rows, in order. A token's number is its place there, and
-    all other tokens share the next number.
+    that of any other token is its hash, counted on from the end of the list. `cell_masses` adds up
+    the smoothed counts of those others, and an equal part of the unknown token's, per cell.
     """
 
     counts: DataFrame
     tokens: int
     distinct: int
     shortlist: pa.RecordBatch
+    cell_masses: np.ndarray
 
     @classmethod
     def of(cls, texts: DataFrame, shortlist_size: int) -> "Unigrams":
@@ -52,7 +61,8 @@ class Unigrams:
         frequent = counts.where((F.col("n") >= max(safe, default=1)) & is_short)
         top = frequent.orderBy(F.desc("n"), "word").limit(shortlist_size).toArrow()
         shortlist = pa.record_batch({name: top[name].combine_chunks() for name in ("word", "n")})
-        return cls(counts, seen["tokens"] or 0, seen["distinct"], shortlist)
+        masses = _cell_masses(counts, shortlist)
+        return cls(counts, seen["tokens"] or 0, seen["distinct"], shortlist, masses)
 
     @property
     def total_mass(self) -> float:
@@ -61,15 +71,18 @@ class Unigrams:
 
     @property
     def probabilities(self) -> np.ndarray:
-        """The smoothed probability of each token number."""
+        """The smoothed probability of each shortlisted token, and then of each cell."""
         masses = self.shortlist["n"].to_numpy() + SMOOTHING
-        return np.append(masses, max(self.total_mass - masses.sum(), SMOOTHING)) / self.total_mass
+        return np.append(masses, self.cell_masses) / self.total_mass
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `numbers` (32-bit each), `n_tokens`, and what `score` needs."""
         shortlist = texts.sparkSession.sparkContext.broadcast(self.shortlist)
 
-        @F.arrow_udf("numbers binary, n_tokens long, listed_log double, rare array<string>")
+        @F.arrow_udf(
+            "numbers binary, n_tokens long, listed_log double,"
+            " rare array<string>, contexts array<long>"
+        )
         def encode(batch: pa.Array) -> pa.Array:
             parts = [_encode(batch[part], shortlist.value) for part in text_slices(batch)]
             return pa.concat_arrays(parts)
@@ -78,20 +91,61 @@ class Unigrams:
         return store(encoded.withColumn("row", F.monotonically_increasing_id()))
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        """`n_known` and `base_score`, the log10 unigram probability, for each encoded `row`."""
-        rare = encoded.select("row", F.posexplode("rare").alias("place", "word"))
-        counted = skew_join(rare, self.counts, ["word"], ["row", "place"], "left")
+        """`n_known`, `base_score` and `pair_gain` for each encoded `row`, `held_out` or not.
+
+        The score is the log10 unigram probability, and the gain what the pairs add to it.
+        """
+        places = F.posexplode(F.arrays_zip("rare", "contexts")).alias("place", "token")
+        rare = encoded.select("row", "held_out", places).selectExpr(
+            "row", "held_out", "place", "token.rare AS word", "token.contexts AS context"
+        )
+        counted = self._with_pair_gain(
+            skew_join(rare, self.counts, ["word"], ["row", "place"], "left")
+        )
         sums = counted.groupBy("row").agg(
             F.count_if(F.col("n").isNull()).alias("unknown"),
             F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("rare_log"),
+            F.sum("pair_gain").alias("pair_gain"),
         )
         log_masses = F.col("listed_log") + F.zeroifnull("rare_log")
         return encoded.join(store(sums), "row", "left").select(
             "row",
             (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
             (log_masses - F.col("n_tokens") * float(np.log10(self.total_mass))).alias("base_score"),
+            F.zeroifnull("pair_gain").alias("pair_gain"),
         )
 
+    def _with_pair_gain(self, rare: DataFrame) -> DataFrame:
+        """Add log10 of a word's share of its cell after the word before it, over its plain share.
+
+        A `context` is that word and the cell. The shares are smoothed after Witten and Bell (1991).
+        """
+        context, pair = Window.partitionBy("context"), Window.partitionBy("context", "word")
+        trains = (~F.col("held_out")).cast("int")
+        rows = rare.repartition("context").withColumn("pairs", F.sum(trains).over(pair))
+        prior = PAIR_SMOOTHING * F.sum(F.try_divide(trains, "pairs")).over(context)
+        masses = F.from_json(F.lit(str(self.cell_masses.tolist())), "array<double>")
+        share = (F.zeroifnull("n") + SMOOTHING) / masses[(F.col("context") % CELLS).cast("int")]
+        gain = F.try_divide(F.col("pairs") / share + prior, F.sum(trains).over(context) + prior)
+        return rows.withColumn("pair_gain", F.log10(gain))
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """The low 30 bits of each word's CRC-32, which Spark computes alike."""
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, encoded), np.int64, len(words)) % (1 << 30)
+
+
+def _cell_masses(counts: DataFrame, shortlist: pa.RecordBatch) -> np.ndarray:
+    cells = counts.groupBy(F.crc32(F.col("word").cast("binary")) % CELLS)
+    tokens, distinct = np.zeros((2, CELLS))
+    for cell, *sizes in cells.agg(F.sum("n"), F.count("*")).collect():
+        tokens[cell], distinct[cell] = sizes
+    listed = _hashes(shortlist["word"]) % CELLS
+    tokens -= np.bincount(listed, shortlist["n"].to_numpy(), CELLS)
+    distinct -= np.bincount(listed, minlength=CELLS)
+    return tokens + SMOOTHING * (distinct + 1 / CELLS)
+
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -106,14 +160,19 @@ def _encode(texts: pa.Array, shortlist: pa.RecordBatch) -> pa.StructArray:
     tokens = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
     codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
     lengths = words.counts + 1
-    numbers = positions_in(tokens, shortlist["word"]).astype(np.int32)[codes]
-    is_rare = numbers < 0
-    numbers[is_rare] = len(shortlist)
+    numbers = positions_in(tokens, shortlist["word"]).astype(np.int32)
+    numbers[numbers < 0] = len(shortlist) + _hashes(tokens.filter(numbers < 0))
+    numbers = numbers[codes]
+    is_rare = numbers >= len(shortlist)
+    before = np.roll(numbers, 1) + 1
+    before[np.cumsum(lengths) - lengths] = 0
+    cells, n_rare = (numbers[is_rare] - len(shortlist)) % CELLS, run_sums(is_rare, lengths)
     log_masses = np.append(np.log10(shortlist["n"].to_numpy() + SMOOTHING), 0)
     fields = {
         "numbers": binaries(numbers, lengths),
         "n_tokens": lengths,
-        "listed_log": run_sums(log_masses[numbers], lengths),
-        "rare": lists(tokens.take(codes[is_rare]), run_sums(is_rare, lengths)),
+        "listed_log": run_sums(log_masses.take(numbers, mode="clip"), lengths),
+        "rare": lists(tokens.take(codes[is_rare]), n_rare),
+        "contexts": lists(before[is_rare].astype(np.int64) * CELLS + cells, n_rare),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,6 +1,8 @@
 """Language-model scores: exact counts, a proper distribution, and gains on held-out text."""
 
+from itertools import count, islice
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pytest import approx
 
 from tallytree.llm.language.maxent import MaxEnt, WordClasses
 from tallytree.llm.language.scoring import Training, score_documents
+from tallytree.llm.language.unigrams import CELLS, Unigrams
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose, words
 from tests.support import assert_same_rows
@@ -71,6 +74,33 @@ def test_the_probabilities_of_the_next_token_add_up_to_one():
     assert following[6] > 5 * probabilities[6]
 
 
+def test_tokens_that_share_a_slot_are_told_apart_by_context():
+    classes = WordClasses.of(np.full(60, 1 / 60), np.ones((60, 8), np.float32), width=4)
+    model = MaxEnt.untrained(classes, hash_bits=10)
+    model.learn(np.tile(np.int32([1, 40, 2, 50]), 3_000), np.full(6_000, 2), rate=0.3)
+    seen, swapped = model.log_gains(np.int32([1, 40, 1, 50]), np.full(2, 2))[1::2]
+    assert seen > swapped + 0.5
+
+
+def test_words_beyond_the_shortlist_predict_and_are_predicted(spark):
+    texts = ["a b", "a d", "c b", "c d", *["a b", "c d"] * 3_000]
+    training = Training(shortlist=1, hash_bits=10, rounds=1, min_shards=1)
+    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") < 4, training)
+    ab, ad, cb, cd = (row.score for row in scored.where("held_out").orderBy("doc_id").collect())
+    assert min(ab, cd) > max(ad, cb) + 0.1
+
+
+def test_pairs_tell_apart_the_words_of_one_cell(spark):
+    numbered = (f"word{number}" for number in count())
+    one, other = islice((w for w in numbered if crc32(w.encode()) % CELLS == 0), 2)
+    rows = [(True, f"a {one}"), (True, f"a {other}")]
+    rows += [(False, f"a {one}"), (False, f"b {other}")] * 72
+    texts = spark.createDataFrame(rows, "held_out boolean, text string").coalesce(1)
+    unigrams = Unigrams.of(texts.where("NOT held_out"), 3)
+    scored = unigrams.score(unigrams.encode(texts)).orderBy("row").take(2)
+    assert [0.5 * 10**row.pair_gain for row in scored] == approx([0.95, 0.05], abs=1e-5)
+
+
 def test_no_training_rows_and_an_empty_table(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True), SMALL).collect()
     assert row[2:] == (3, 0, 0, approx(0), approx(0, abs=1e-6), approx(1))
