@@ -1,6 +1,8 @@
 """Regression trees that grow a level at a time from histograms, which tasks can add up."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from itertools import batched
 
 import numpy as np
 
@@ -32,23 +34,36 @@ class BinTree:
 
     def reached(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row; `bins` holds a line per feature."""
-        n_rows, width = bins.shape[1], self.goes_right.shape[1]
-        nodes, rows = np.zeros(n_rows, int), np.arange(n_rows)
-        for _ in range(self.depth):
-            asked = bins.take((self.feature * n_rows).take(nodes) + rows)
-            nodes = self.child.take(nodes) + self.goes_right.take(nodes * width + asked)
+        # Comparing all rows' bytes at every node is several times faster than looking rows up.
+        nodes = np.zeros(bins.shape[1], np.min_scalar_type(len(self.child)))
+        for node, feature, left, edges in self._splits:
+            is_right = reduce(np.bitwise_xor, (bins[feature] >= edge for edge in edges))
+            step = is_right.view(np.uint8) + nodes.dtype.type(left - node)
+            nodes += (nodes == node).view(np.uint8) * step
         return nodes
 
     def histograms(self, bins: np.ndarray, residual: np.ndarray, drawn: np.ndarray) -> np.ndarray:
         """The rows and their summed residual, by drawn feature, leaf and bin."""
         leaves, width = self.leaves, self.goes_right.shape[1]
-        first_cells = np.searchsorted(leaves, np.arange(len(self.child))) * width
-        cells = first_cells.take(self.reached(bins))
-        sums = np.empty((2, len(drawn), len(leaves) * width))
-        for line, feature in enumerate(drawn):
-            binned = cells + bins[feature]
-            sums[:, line] = [np.bincount(binned, x, sums.shape[2]) for x in (None, residual)]
-        return sums.reshape(2, len(drawn), len(leaves), width)
+        places = np.searchsorted(leaves, np.arange(len(self.child))).astype(np.int32)
+        places, sums = places.take(self.reached(bins)), []
+        # With many rows, it pays to count two features in one grid and add that up both ways.
+        for some in batched(drawn, 2 if len(residual) > 2 * len(leaves) * width**2 else 1):
+            cells = reduce(lambda cell, line: cell * width + bins[line], some, places).astype(int)
+            size = len(leaves) * width ** len(some)
+            grid = np.array([np.bincount(cells, x, size) for x in (None, residual)], float)
+            grid = grid.reshape(2, len(leaves), width, -1)
+            sums += [np.einsum(f"klab->kl{axis}", grid) for axis in "ab"[: len(some)]]
+        return np.stack(sums, axis=1)
+
+    @cached_property
+    def _splits(self) -> list[tuple[int, int, int, list[int]]]:
+        """Each inner node, parents first: its feature, left child, and where the side changes."""
+        nodes, bins = np.nonzero(np.diff(self.goes_right, prepend=False))
+        edges = {}
+        for node, edge in zip(nodes.tolist(), bins.tolist()):
+            edges.setdefault(node, []).append(edge)
+        return [(n, self.feature.item(n), self.child.item(n), own) for n, own in edges.items()]
 
     def grown(
         self, histograms: np.ndarray, drawn: np.ndarray, categorical: np.ndarray, settings: Boosting

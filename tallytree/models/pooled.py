@@ -10,6 +10,7 @@ leaf values thus fit exactly the residuals that the finished trees leave.
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -27,10 +28,9 @@ from tallytree.models.histograms import BinTree
 from tallytree.operators.accuracy import error_of
 from tallytree.operators.features import CATEGORIES, FEATURES
 from tallytree.operators.joins import stack
-from tallytree.operators.tallies import tally
-from tallytree.sources.csv_files import schema_text
+from tallytree.operators.tallies import array_row, row_arrays, tally
 from tallytree.sources.outputs import Outputs
-from tallytree.sources.scratch import iterate, materialize
+from tallytree.sources.scratch import checkpoint, iterate
 
 # Each round is a pass over all rows, so there is less patience than for a single series.
 POOLED_BOOSTING = Boosting(patience=10, rounds_without_validation=50)
@@ -38,6 +38,8 @@ TIER_FEATURES = dict.fromkeys(TIERS, FEATURES)
 
 # Residuals are stored anew after so many passes; between, tasks apply the newer trees themselves.
 _PASSES_PER_STORE = 16
+# Examples are stored in blocks of about this many, so that Spark does not handle them one by one.
+_BLOCK_ROWS = 1 << 17
 # Residuals are added up in units of the target's range over this number.
 _UNITS = 2**32
 # Cut points are chosen among this many cells per doubling of a feature's value.
@@ -74,7 +76,7 @@ class TierModel:
             if name in CATEGORIES:
                 bins[~np.isin(numbers, cuts)] = len(cuts)
             lines.append(np.where(np.isnan(numbers), self.width - 1, bins))
-        return np.array(lines, np.int16)
+        return np.array(lines, np.min_scalar_type(self.width))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows of this tier, with `predictions`."""
@@ -124,10 +126,10 @@ def fit_tiers(
             sums = tally(examples, orders, _count_all, np.zeros(bounds[-1], np.int64))
             for fit, own in zip(active, np.split(sums, bounds)):
                 fit.advance(own)
-        return materialize(_with_new_residuals(examples, [fit.catch_up() for fit in active])), False
+        return checkpoint(_with_new_residuals(examples, [fit.catch_up() for fit in active])), False
 
     if fits:
-        iterate(materialize(_examples(known, fits, len(candidates))), some_rounds)
+        iterate(checkpoint(_examples(known, fits, len(candidates))), some_rounds)
     return [fit.result() for fit in fits]
 
 
@@ -169,7 +171,7 @@ class _Order:
     """What one pass has to count for one model: its validation loss, then its trees' histograms."""
 
     tier: str
-    column: str
+    candidate: int
     unit: float
     unstored: list[BinTree]
     growing: list[tuple[BinTree, np.ndarray]]
@@ -182,14 +184,14 @@ class _Order:
     def size(self) -> int:
         return 1 + sum(map(math.prod, self.shapes))
 
-    def residual(self, own: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
-        return own[self.column].to_numpy() - _sum_of(self.unstored, bins)
+    def residual(self, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        return residuals[self.candidate] - _sum_of(self.unstored, bins)
 
-    def count(self, own: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
-        units = np.rint(self.residual(own, bins) / self.unit)
-        is_train = own["is_train"].to_numpy(zero_copy_only=False)
-        loss = np.rint(units[~is_train] ** 2 / _UNITS).sum()
-        bins, units = bins.compress(is_train, axis=1), units[is_train]
+    def count(self, is_train: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        units = np.rint(self.residual(bins, residuals) / self.unit)
+        n_train = np.count_nonzero(is_train)
+        loss = np.rint(units[n_train:] ** 2 / _UNITS).sum()
+        bins, units = bins[:, :n_train], units[:n_train]
         histograms = [tree.histograms(bins, units, drawn).ravel() for tree, drawn in self.growing]
         return np.concatenate([[loss], *histograms]).astype(np.int64)
 
@@ -199,7 +201,7 @@ class _Fit:
     """A model in training. `losses[k]` is the validation loss of its first k trees."""
 
     model: TierModel
-    column: str
+    candidate: int
     unit: float
     validates: bool
     trees: list[BinTree] = field(default_factory=list)
@@ -256,7 +258,7 @@ class _Fit:
 
     def _order(self) -> _Order:
         unstored = self.trees[self.stored :]
-        return _Order(self.model.tier, self.column, self.unit, unstored, self.growing)
+        return _Order(self.model.tier, self.candidate, self.unit, unstored, self.growing)
 
 
 def _new_fits(
@@ -274,7 +276,7 @@ def _new_fits(
             names, limit = list(features[tier]), settings.max_thresholds
             cuts = [_cuts(cells.get((tier, name), []), name in CATEGORIES, limit) for name in names]
             model = TierModel(tier, settings, names, cuts, train_mean)
-            fits.append(_Fit(model, f"residual{number}", (extent or 1) / _UNITS, validates))
+            fits.append(_Fit(model, number, (extent or 1) / _UNITS, validates))
     return fits
 
 
@@ -303,50 +305,56 @@ def _number(feature: str) -> Column:
 
 
 def _examples(known: DataFrame, fits: list[_Fit], n_candidates: int) -> DataFrame:
-    """Per row its `tier`, `is_train`, its `bins`, and its first residual under every candidate."""
+    """Blocks of one `tier`: whether each row trains, its bins, and its residual per candidate."""
     models = {fit.model.tier: fit.model for fit in fits}
     features = sorted({name for model in models.values() for name in model.features})
-    columns = [f"residual{number}" for number in range(n_candidates)]
+
+    def block(tier: str, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        own, model = pa.concat_batches(parts).sort_by([("is_train", "descending")]), models[tier]
+        bins = model.bins([own[name] for name in model.features])
+        residuals = np.tile(pc.subtract(own["unit_sales"], model.train_mean), (n_candidates, 1))
+        return array_row(own["is_train"].to_numpy(), bins, residuals, tier=tier)
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = defaultdict(list)
         for tier, own in (part for batch in batches for part in _by_tier(batch).items()):
-            bins = models[tier].bins([own[name] for name in models[tier].features])
-            packed = pa.ListArray.from_arrays(range(0, bins.size + 1, len(bins)), bins.T.ravel())
-            first = pc.subtract(own["unit_sales"], models[tier].train_mean)
-            residuals = dict.fromkeys(columns, first)
-            yield pa.record_batch({"tier": own[0], "is_train": own[1], "bins": packed} | residuals)
-
-    rows = known.where(F.col("tier").isin(list(models))).select(
-        "tier", F.col("split") == TRAIN, _number("unit_sales"), *map(_number, features)
-    )
-    types = {"tier": "string", "is_train": "boolean", "bins": "array<short>"}
-    schema = schema_text(types | dict.fromkeys(columns, "double"))
-    return rows.mapInArrow(binned, schema)
+            waiting[tier].append(own)
+            if sum(map(len, waiting[tier])) >= _BLOCK_ROWS:
+                yield block(tier, waiting.pop(tier))
+        yield from (block(tier, parts) for tier, parts in waiting.items())
+
+    is_train = (F.col("split") == TRAIN).cast("byte").alias("is_train")
+    rows = known.where(F.col("tier").isin(list(models)))
+    rows = rows.select("tier", is_train, _number("unit_sales"), *map(_number, features))
+    return rows.mapInArrow(binned, "tier string, arrays array<binary>")
 
 
 def _with_new_residuals(examples: DataFrame, orders: list[_Order]) -> DataFrame:
     def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tier, own in (part for batch in batches for part in _by_tier(batch).items()):
-            bins = _stored_bins(own)
-            new = {each.column: each.residual(own, bins) for each in orders if each.tier == tier}
-            yield pa.record_batch(dict(zip(own.schema.names, own.columns)) | new)
+        for tier, (is_train, bins, residuals) in (b for batch in batches for b in _blocks(batch)):
+            for order in (each for each in orders if each.tier == tier):
+                residuals[order.candidate] = order.residual(bins, residuals)
+            yield array_row(is_train, bins, residuals, tier=tier)
 
     unfinished = examples.where(F.col("tier").isin([order.tier for order in orders]))
     return unfinished.mapInArrow(updated, examples.schema)
 
 
 def _count_all(orders: list[_Order], batch: pa.RecordBatch) -> np.ndarray:
-    tiers = {tier: (own, _stored_bins(own)) for tier, own in _by_tier(batch).items()}
-    sums = [o.count(*tiers[o.tier]) if o.tier in tiers else np.zeros(o.size, int) for o in orders]
+    sums = [np.zeros(order.size, np.int64) for order in orders]
+    for tier, arrays in _blocks(batch):
+        for order, total in zip(orders, sums):
+            if order.tier == tier:
+                total += order.count(*arrays)
     return np.concatenate(sums)
 
 
-def _by_tier(batch: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
-    return {t: batch.filter(pc.equal(batch["tier"], t)) for t in batch["tier"].unique().to_pylist()}
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[np.ndarray]]]:
+    return zip(batch["tier"].to_pylist(), row_arrays(batch))
 
 
-def _stored_bins(own: pa.RecordBatch) -> np.ndarray:
-    return np.ascontiguousarray(own["bins"].flatten().to_numpy().reshape(len(own), -1).T)
+def _by_tier(batch: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
+    return {t: batch.filter(pc.equal(batch["tier"], t)) for t in batch["tier"].unique().to_pylist()}
 
 
 def _sum_of(trees: Sequence[BinTree], bins: np.ndarray) -> np.ndarray:
