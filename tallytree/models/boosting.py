@@ -7,7 +7,7 @@ once as a yes-or-no question, and one matrix product scores all questions for a
 import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -58,16 +58,20 @@ def fit(
     start = target[:n_train].mean()
     scale = np.ptp(target[:n_train]) or 1.0
     residual, nodes, roots, best_loss, best = (target - start) / scale, [], [0], np.inf, 1
+    sides = list(zip(~answers, answers))
+    says_yes = answers[:, :n_train].T.copy()
+    on_feature = model["feature"] == np.arange(features.shape[1])[:, None]
+    on_feature[:, 0] = True
 
     @cache
-    def questions_on(drawn: frozenset) -> tuple[np.ndarray, np.ndarray]:
-        asked = np.union1d(0, np.flatnonzero(np.isin(model["feature"], list(drawn))))
-        return asked, answers[asked, :n_train].T.astype(np.float32, order="C")
+    def questions_on(drawn: frozenset) -> tuple[list[int], np.ndarray]:
+        asked = np.flatnonzero(on_feature[list(drawn)].any(axis=0)).tolist() or [0]
+        return asked, says_yes.take(asked, axis=1).astype(np.float32)
 
     limit = settings.max_rounds if validates else settings.rounds_without_validation
     for grown in range(1, limit + 1):
         drawn = frozenset(random.permutation(usable)[:n_drawn].tolist())
-        _add_tree(nodes, residual, answers, *questions_on(drawn), settings)
+        _add_tree(nodes, residual, sides, *questions_on(drawn), settings)
         roots.append(len(nodes))
         loss = residual[n_train:] @ residual[n_train:]
         if loss < best_loss or not validates:
@@ -125,32 +129,43 @@ def _answers(model: Mapping, features: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), model["if_missing"], within)
 
 
+@lru_cache(maxsize=2048)
+def _balances(size: int, fewest: int) -> np.ndarray:
+    """By the rows that say yes, their number times that of the others; infinite if too few."""
+    yes = np.arange(size + 1, dtype=np.float32)
+    balance = yes * (size - yes)
+    balance[balance < fewest * (size - fewest)] = np.inf
+    return balance
+
+
 def _add_tree(
     nodes: list[tuple[int, int, float]],
     residual: np.ndarray,
-    answers: np.ndarray,
-    asked: np.ndarray,
+    sides: list[tuple[np.ndarray, np.ndarray]],
+    asked: list[int],
     says_yes: np.ndarray,
     settings: Boosting,
 ) -> None:
     """Grow a tree, best split first, append its nodes and take its values off the residual.
 
-    `says_yes` holds the training rows' answers to the `asked` questions. A leaf's tally is, for
-    each of those, how many of its training rows answer yes and what their residuals add up to.
+    `sides` marks the rows that answer each question with no and with yes, and `says_yes` holds the
+    training rows' answers to the `asked` ones. A leaf's tally is, for each of those, how many of
+    its training rows answer yes and what their residuals add up to.
     """
-    fewest, root, waiting, leaves = settings.min_leaf_rows, len(nodes), [], {}
+    fewest, rate, waiting, leaves = settings.min_leaf_rows, settings.learning_rate, [], {}
     weights = np.ones((2, len(says_yes)), np.float32)
     weights[1] = residual[: len(says_yes)]
+    # The arrays are short, so a step's cost is the calls it makes and the arrays it allocates.
+    root, mean, gains = len(nodes), np.zeros((), np.float32), np.empty(len(asked), np.float32)
 
     def add_leaf(rows: np.ndarray, size: int, total: float, tally: np.ndarray | None) -> None:
         node = len(nodes)
         leaves[node] = rows
-        nodes.append((0, node, settings.learning_rate * total / size if node > root else 0.0))
+        nodes.append((0, node, rate * total / size if node > root else 0.0))
         if size >= 2 * fewest:
-            balance, excess = tally[0] * (size - tally[0]), tally[1] - tally[0] * (total / size)
-            balance[balance < fewest * (size - fewest)] = np.inf
-            gains = excess * excess / balance
-            best = gains.argmax()
+            counts, mean[()] = tally[0], total / size
+            np.square(np.subtract(tally[1], np.multiply(counts, mean, gains), gains), gains)
+            best = np.divide(gains, _balances(size, fewest)[counts.astype(int)], gains).argmax()
             if gain := size * gains.item(best):
                 heapq.heappush(waiting, (-gain, node, best, size, total, tally))
 
@@ -158,16 +173,18 @@ def _add_tree(
     while waiting and len(leaves) < settings.max_leaves:
         _, node, best, size, total, tally = heapq.heappop(waiting)
         rows, nodes[node] = leaves.pop(node), (asked[best], len(nodes), 0.0)
-        is_yes = answers[asked[best]][rows]
+        is_no, is_yes = sides[asked[best]]
+        no, yes = rows[is_no[rows]], rows[is_yes[rows]]
         n_yes, yes_total = int(tally.item(0, best)), tally.item(1, best)
-        no, yes = (rows[~is_yes], size - n_yes, total - yes_total), (rows[is_yes], n_yes, yes_total)
         # Only the smaller side is tallied; the other has the rest. Training rows come first.
-        small = yes if 2 * n_yes < size else no
-        fitted, part = small[0][: small[1]], None
+        few_say_yes = 2 * n_yes < size
+        fitted, part = yes[:n_yes] if few_say_yes else no[: size - n_yes], None
         if size - len(fitted) >= 2 * fewest:
-            part = weights.take(fitted, axis=1) @ says_yes.take(fitted, axis=0)
+            part = weights.take(fitted, 1).dot(says_yes.take(fitted, 0))
             tally -= part
-        for side in (no, yes):
-            add_leaf(*side, part if side is small else tally)
+        add_leaf(no, size - n_yes, total - yes_total, tally if few_say_yes else part)
+        add_leaf(yes, n_yes, yes_total, part if few_say_yes else tally)
+    values = np.empty(len(residual))
     for node, rows in leaves.items():
-        residual[rows] -= nodes[node][2]
+        values[rows] = nodes[node][2]
+    residual -= values
