@@ -9,11 +9,12 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.numbers import squared
-from tallytree.models.seasonal import Curve, moments, residuals
+from tallytree.functions.numbers import quoted, squared
+from tallytree.models.seasonal import Curve, moments
 from tallytree.sources.scratch import materialize
 
 # 25 candidates over the first 80% of the history, so that the final slope rests on enough hours.
@@ -22,6 +23,9 @@ BENDING_CURVE = Curve(changepoints=tuple(0.8 * (k + 1) / 25 for k in range(25)))
 # Typical size of a change of slope, as a share of the series' peak per length of its history.
 PRIOR_SCALE = 0.05
 
+# The meters of a key share their terms, as many at a time as have this many hours together.
+_RESIDUALS_AT_ONCE = 1 << 22
+
 
 def fit_bending_curves(
     spanned: DataFrame,
@@ -39,17 +43,18 @@ def fit_bending_curves(
 
     @F.pandas_udf("coefficients array<double>, fit_variance double")
     def solve(series: pd.DataFrame) -> pd.DataFrame:
-        grams = {n_hours: BENDING_CURVE.gram(n_hours) for n_hours in series["n_hours"].unique()}
-        fits = [_most_probable(row, grams[row.n_hours], prior_scale) for row in series.itertuples()]
+        known = {
+            n: (BENDING_CURVE.gram(n), np.array(BENDING_CURVE.terms(n, n, np)))
+            for n in series["n_hours"].unique()
+        }
+        fits = [_most_probable(s, *known[s.n_hours], prior_scale) for s in series.itertuples()]
         return pd.DataFrame(fits, columns=["coefficients", "fit_variance"])
 
     fit = solve(F.struct("n_hours", "products", "squares", "peak"))
     fitted = moments(spanned, keys, meters, BENDING_CURVE).withColumn("fit", fit)
     models = materialize(fitted.select(*keys, "node", "first_hour", "n_hours", "fit.*"))
     shares = [0.5 - coverage / 2, 0.5, 0.5 + coverage / 2]
-    errors = residuals(models, spanned.drop("first_hour", "n_hours"), keys, meters, BENDING_CURVE)
-    noise = errors.groupBy(*keys, "node").agg(F.percentile("residual", shares).alias("noise"))
-    return models.join(noise, [*keys, "node"])
+    return _with_noise(models, spanned, keys, meters, shares)
 
 
 def slope_changes() -> Column:
@@ -77,7 +82,42 @@ def with_bands(rows: DataFrame, coverage: float) -> DataFrame:
     return rows.withColumns(parts).withColumns(band)
 
 
-def _most_probable(series, gram: np.ndarray, prior_scale: float) -> tuple[np.ndarray, float]:
+def _with_noise(
+    models: DataFrame,
+    spanned: DataFrame,
+    keys: Sequence[str],
+    meters: Sequence[str],
+    shares: Sequence[float],
+) -> DataFrame:
+    """Add exact quantiles of each model's residuals over its fitted hours, empty ones included.
+
+    A task holds one key at a time, which is at most one row per hour.
+    """
+    # Grouped functions cannot take columns whose names hold a dot.
+    names = {meter: f"_meter{number}" for number, meter in enumerate(meters)}
+
+    def quantiles(fits: pa.Table, hours: pa.Table) -> pa.Table:
+        noise = []
+        if len(fits):
+            n_hours = fits["n_hours"][0].as_py()
+            elapsed = hours["hour"].to_numpy() - fits["first_hour"][0].as_py()
+            for some in fits.to_batches(max(_RESIDUALS_AT_ONCE // n_hours, 1)):
+                coefficients = np.array(some["coefficients"].to_pylist())
+                errors = np.hstack([-coefficients @ x for x in BENDING_CURVE.designs(n_hours)])
+                errors[:, elapsed] += [hours[names[node.as_py()]].to_numpy() for node in some["node"]]
+                noise += np.quantile(errors, shares, axis=1, overwrite_input=True).T.tolist()
+        return fits.append_column("noise", pa.array(noise, pa.list_(pa.float64())))
+
+    fitted = spanned.where("hour < first_hour + n_hours")
+    amounts = (F.col(quoted(meter)).alias(name) for meter, name in names.items())
+    hours = fitted.select(*keys, "hour", *amounts).groupBy(*keys)
+    schema = models.withColumn("noise", F.array(F.lit(0.0))).schema.toNullable()
+    return models.groupBy(*keys).cogroup(hours).applyInArrow(quantiles, schema)
+
+
+def _most_probable(
+    series, gram: np.ndarray, last_terms: np.ndarray, prior_scale: float
+) -> tuple[np.ndarray, float]:
     products = series.products
     if not series.peak:
         return np.zeros(len(gram)), 0.0
@@ -89,7 +129,7 @@ def _most_probable(series, gram: np.ndarray, prior_scale: float) -> tuple[np.nda
     variance = max(unexplained / series.n_hours, (1e-5 * series.peak) ** 2)
     changes = _lasso(left[:, 1:], left[:, 0], variance / (prior_scale * series.peak))
     used = np.r_[np.arange(free), free + np.flatnonzero(changes)]
-    terms = np.array(BENDING_CURVE.terms(series.n_hours, series.n_hours, np))[used]
+    terms = last_terms[used]
     leverage = terms @ np.linalg.solve(gram[np.ix_(used, used)], terms)
     return np.r_[absorbed[:, 0] - absorbed[:, 1:] @ changes, changes], variance * leverage
 

@@ -5,7 +5,7 @@ system of equations per series, so no series is ever gathered.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,12 +48,13 @@ class Curve:
 
     def gram(self, n_hours: int) -> np.ndarray:
         """The products of all terms summed over a gapless series, which only its length decides."""
-        total = 0
+        return sum(design @ design.T for design in self.designs(n_hours))
+
+    def designs(self, n_hours: int) -> Iterator[np.ndarray]:
+        """The terms over a gapless series, a line per term, for a bounded run of hours at once."""
         for start in range(0, n_hours, _HOURS_PER_CHUNK):
             elapsed = np.arange(start, min(start + _HOURS_PER_CHUNK, n_hours))
-            design = np.array(self.terms(elapsed, n_hours, np))
-            total = total + design @ design.T
-        return total
+            yield np.array(self.terms(elapsed, n_hours, np))
 
     def parts(self) -> dict[str, Column]:
         """The `trend` and each season at the `hour` of rows that carry their model's columns."""
