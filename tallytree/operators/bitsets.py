@@ -6,7 +6,7 @@ Scattered numbers cost no more than a plain `distinct`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,16 @@ def count_members(bitsets: DataFrame, name: str) -> DataFrame:
     return bitsets.selectExpr(f"sum(bit_count(bits)) AS {name}")
 
 
+def nth_largest(bitsets: DataFrame, keys: Sequence[str], n: int, name: str) -> DataFrame:
+    """Per keys, the n-th largest member, or the smallest where there are fewer."""
+    larger = Window.partitionBy(*keys).orderBy(F.desc("word"))
+    size = F.bit_count("bits")
+    words = bitsets.withColumn("wanted", n + size - F.sum(size).over(larger)).where("wanted > 0")
+    falling = F.filter(F.sequence(F.lit(63), F.lit(0)), lambda bit: F.bit_get("bits", bit) == 1)
+    last = F.element_at(falling, F.least("wanted", size).cast("int"))
+    return words.groupBy(*keys).agg(F.min(F.col("word") * 64 + last).alias(name))
+
+
 def non_members(rows: DataFrame, bitsets: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The rows whose keys and value are in none of the bitsets."""
     word, bit = _place(number)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.labels import tier_name
 from tallytree.functions.numbers import finite, finite_sum
+from tallytree.operators.bitsets import nth_largest, to_bitsets
 from tallytree.operators.features import LAGS
 from tallytree.operators.joins import lookup_join, named
 from tallytree.operators.preparation import (
@@ -142,7 +143,8 @@ def stream_lag_state(
     """Keep each item's latest days in `lag_state`, and return the lags of its next forecast.
 
     A day that has dropped out of the longest lag can never come back, so the state stays that short
-    and is still exact when late rows arrive.
+    and is still exact when late rows arrive. For the same reason, only an item's latest days in
+    a batch have to be summed. Those are found first, from sets of dates that take a bit per day.
     """
     table = Outputs(spark, output_dir).table("lag_state", by_bucket(buckets, "item_nbr"))
     recency = F.row_number().over(Window.partitionBy("item_nbr").orderBy(F.desc("date")))
@@ -152,7 +154,11 @@ def stream_lag_state(
         return days.withColumn("lag", recency).where(F.col("lag") <= max(LAGS.values()))
 
     def apply(batch: Batch) -> None:
-        batch.fold(table, having(batch.rows, "date", "item_nbr"), ["item_nbr"], latest_days)
+        placed = having(batch.rows, "date", "item_nbr")
+        dates = to_bitsets(placed, ["item_nbr"], "unix_date(date)")
+        oldest = materialize(nth_largest(dates, ["item_nbr"], max(LAGS.values()), "oldest"))
+        dated = lookup_join(placed, oldest, ["item_nbr"], ["date", "store_nbr"])
+        batch.fold(table, dated.where("unix_date(date) >= oldest"), ["item_nbr"], latest_days)
 
     state = drain(Inputs(spark, data_dir).stream("daily_sales", files_per_batch), table, apply)
     lags = {name: F.max(F.when(F.col("lag") == k, F.col("unit_sales"))) for name, k in LAGS.items()}
