@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import finite
 from tallytree.operators.deliveries import CELL_KEY
+from tallytree.operators.joins import in_bounded_parts
 
 _VERSION = ("issued_at", "revision_id", "predictions")
 
@@ -12,7 +13,7 @@ _VERSION = ("issued_at", "revision_id", "predictions")
 def unrevised(forecasts: DataFrame) -> DataFrame:
     """Delivered forecasts as the table that revisions apply to."""
     values = [finite(name).alias(name) for name in ("unit_sales", "predictions")]
-    rows = forecasts.select(*CELL_KEY, *values).distinct()
+    rows = in_bounded_parts(forecasts.select(*CELL_KEY, *values), CELL_KEY).distinct()
     return rows.selectExpr(
         "*", "CAST(NULL AS bigint) AS revision_id", "CAST(NULL AS timestamp_ntz) AS issued_at"
     )
