@@ -104,7 +104,7 @@ def _with_noise(
             for some in fits.to_batches(max(_RESIDUALS_AT_ONCE // n_hours, 1)):
                 coefficients = np.array(some["coefficients"].to_pylist())
                 errors = np.hstack([-coefficients @ x for x in BENDING_CURVE.designs(n_hours)])
-                errors[:, elapsed] += [hours[names[node.as_py()]].to_numpy() for node in some["node"]]
+                errors[:, elapsed] += [hours[names[n.as_py()]].to_numpy() for n in some["node"]]
                 noise += np.quantile(errors, shares, axis=1, overwrite_input=True).T.tolist()
         return fits.append_column("noise", pa.array(noise, pa.list_(pa.float64())))
 
