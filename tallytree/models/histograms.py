@@ -42,16 +42,22 @@ class BinTree:
             nodes += (nodes == node).view(np.uint8) * step
         return nodes
 
-    def histograms(self, bins: np.ndarray, residual: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-        """The rows and their summed residual, by drawn feature, leaf and bin."""
+    def histograms(
+        self, bins: np.ndarray, residual: np.ndarray, drawn: np.ndarray, rows: np.ndarray | int = 1
+    ) -> np.ndarray:
+        """The rows and their summed residual, by drawn feature, leaf and bin.
+
+        An example may stand for several `rows`, and then has the sum of their residuals.
+        """
         leaves, width = self.leaves, self.goes_right.shape[1]
         places = np.searchsorted(leaves, np.arange(len(self.child))).astype(np.int32)
         places, sums = places.take(self.reached(bins)), []
         # With many rows, it pays to count two features in one grid and add that up both ways.
         for some in batched(drawn, 2 if len(residual) > 2 * len(leaves) * width**2 else 1):
             cells = reduce(lambda cell, line: cell * width + bins[line], some, places).astype(int)
-            size = len(leaves) * width ** len(some)
-            grid = np.array([np.bincount(cells, x, size) for x in (None, residual)], float)
+            grid = np.zeros((2, len(leaves) * width ** len(some)), residual.dtype)
+            np.add.at(grid[0], cells, rows)
+            np.add.at(grid[1], cells, residual)
             grid = grid.reshape(2, len(leaves), width, -1)
             sums += [np.einsum(f"klab->kl{axis}", grid) for axis in "ab"[: len(some)]]
         return np.stack(sums, axis=1)

@@ -6,6 +6,9 @@ The sums are whole numbers, so the model is the same however the rows are partit
 A pass over the rows is dear, so all tiers and settings share each one, and every model has one
 tree under way at each depth. A pass adds a level to all of those and completes the oldest, whose
 leaf values thus fit exactly the residuals that the finished trees leave.
+
+No tree can tell apart rows whose bins are all equal. In a large input, such rows become one example
+with their number and mean residual, so a pass grows only with the combinations of bins that occur.
 """
 
 import json
@@ -40,6 +43,8 @@ TIER_FEATURES = dict.fromkeys(TIERS, FEATURES)
 _PASSES_PER_STORE = 16
 # Examples are stored in blocks of about this many, so that Spark does not handle them one by one.
 _BLOCK_ROWS = 1 << 17
+# Rows with equal bins are merged above this many; a pass over fewer is mostly Spark's overhead.
+_MERGE_ROWS = 4 * _BLOCK_ROWS
 # Residuals are added up in units of the target's range over this number.
 _UNITS = 2**32
 # Cut points are chosen among this many cells per doubling of a feature's value.
@@ -187,13 +192,15 @@ class _Order:
     def residual(self, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         return residuals[self.candidate] - _sum_of(self.unstored, bins)
 
-    def count(self, is_train: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        units = np.rint(self.residual(bins, residuals) / self.unit)
-        n_train = np.count_nonzero(is_train)
-        loss = np.rint(units[n_train:] ** 2 / _UNITS).sum()
-        bins, units = bins[:, :n_train], units[:n_train]
-        histograms = [tree.histograms(bins, units, drawn).ravel() for tree, drawn in self.growing]
-        return np.concatenate([[loss], *histograms]).astype(np.int64)
+    def count(
+        self, is_train: np.ndarray, rows: np.ndarray, bins: np.ndarray, residuals: np.ndarray
+    ) -> np.ndarray:
+        units, n_train = self.residual(bins, residuals) / self.unit, np.count_nonzero(is_train)
+        losses = np.rint(rows[n_train:] * np.rint(units[n_train:]) ** 2 / _UNITS).astype(np.int64)
+        bins, rows = bins[:, :n_train], rows[:n_train].astype(np.int64)
+        sums = np.rint(rows * units[:n_train]).astype(np.int64)
+        histograms = [t.histograms(bins, sums, drawn, rows).ravel() for t, drawn in self.growing]
+        return np.concatenate([[losses.sum()], *histograms])
 
 
 @dataclass
@@ -204,6 +211,7 @@ class _Fit:
     candidate: int
     unit: float
     validates: bool
+    n_rows: int
     trees: list[BinTree] = field(default_factory=list)
     gains: list[np.ndarray] = field(default_factory=list)
     losses: list[int] = field(default_factory=list)
@@ -269,14 +277,15 @@ def _new_fits(
         F.avg(F.when(is_train, F.col("unit_sales"))).cast("float").alias("train_mean"),
         F.bool_or(~is_train).alias("validates"),
         (F.max("unit_sales") - F.min("unit_sales")).cast("float").alias("range"),
+        F.count("*").alias("n_rows"),
     )
     cells, fits = _value_cells(known.where(is_train), sorted(set().union(*features.values()))), []
-    for tier, train_mean, validates, extent in sorted(tiers.dropna().collect()):
+    for tier, train_mean, validates, extent, n_rows in sorted(tiers.dropna().collect()):
         for number, settings in enumerate(candidates):
             names, limit = list(features[tier]), settings.max_thresholds
             cuts = [_cuts(cells.get((tier, name), []), name in CATEGORIES, limit) for name in names]
             model = TierModel(tier, settings, names, cuts, train_mean)
-            fits.append(_Fit(model, number, (extent or 1) / _UNITS, validates))
+            fits.append(_Fit(model, number, (extent or 1) / _UNITS, validates, n_rows))
     return fits
 
 
@@ -305,17 +314,18 @@ def _number(feature: str) -> Column:
 
 
 def _examples(known: DataFrame, fits: list[_Fit], n_candidates: int) -> DataFrame:
-    """Blocks of one `tier`: whether each row trains, its bins, and its residual per candidate."""
-    models = {fit.model.tier: fit.model for fit in fits}
-    features = sorted({name for model in models.values() for name in model.features})
+    """Blocks of one `tier`: whether each example trains, its rows, bins and residuals."""
+    tiers = {fit.model.tier: fit for fit in fits}
+    kinds = {tier: np.min_scalar_type(fit.model.width) for tier, fit in tiers.items()}
 
     def block(tier: str, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        own, model = pa.concat_batches(parts).sort_by([("is_train", "descending")]), models[tier]
-        bins = model.bins([own[name] for name in model.features])
-        residuals = np.tile(pc.subtract(own["unit_sales"], model.train_mean), (n_candidates, 1))
-        return array_row(own["is_train"].to_numpy(), bins, residuals, tier=tier)
+        own = pa.concat_batches(parts).sort_by([("is_train", "descending")])
+        bins = np.frombuffer(b"".join(own["bins"].to_numpy(zero_copy_only=False)), kinds[tier])
+        rows, residuals = own["rows"].to_numpy(), np.tile(own["residual"], (n_candidates, 1))
+        rows, bins = rows.astype(np.min_scalar_type(rows.max())), bins.reshape(len(own), -1).T
+        return array_row(own["is_train"].to_numpy(), rows, bins, residuals, tier=tier)
 
-    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
         for tier, own in (part for batch in batches for part in _by_tier(batch).items()):
             waiting[tier].append(own)
@@ -323,18 +333,49 @@ def _examples(known: DataFrame, fits: list[_Fit], n_candidates: int) -> DataFram
                 yield block(tier, waiting.pop(tier))
         yield from (block(tier, parts) for tier, parts in waiting.items())
 
+    binned = _binned(known, {tier: fit.model for tier, fit in tiers.items()})
+    if sum(fit.n_rows for fit in tiers.values()) > _MERGE_ROWS:
+        examples = _merged(binned, {tier: fit.unit for tier, fit in tiers.items()})
+    else:
+        examples = binned.withColumn("rows", F.lit(1))
+    return examples.mapInArrow(in_blocks, "tier string, arrays array<binary>")
+
+
+def _binned(known: DataFrame, models: Mapping[str, TierModel]) -> DataFrame:
+    """Each row's `tier`, `is_train`, all its `bins` in one value, and its first `residual`."""
+    features = sorted({name for model in models.values() for name in model.features})
+
+    def with_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tier, own in (part for batch in batches for part in _by_tier(batch).items()):
+            bins = models[tier].bins([own[name] for name in models[tier].features]).T
+            buffers = [None, pa.py_buffer(bins.tobytes())]
+            packed = pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(bins), buffers)
+            residual = pc.subtract(own["unit_sales"], models[tier].train_mean)
+            kept = own.select(["tier", "is_train"]).append_column("bins", packed.cast(pa.binary()))
+            yield kept.append_column("residual", residual)
+
     is_train = (F.col("split") == TRAIN).cast("byte").alias("is_train")
     rows = known.where(F.col("tier").isin(list(models)))
     rows = rows.select("tier", is_train, _number("unit_sales"), *map(_number, features))
-    return rows.mapInArrow(binned, "tier string, arrays array<binary>")
+    return rows.mapInArrow(with_bins, "tier string, is_train byte, bins binary, residual double")
+
+
+def _merged(binned: DataFrame, units: Mapping[str, float]) -> DataFrame:
+    """The number of `rows` with equal bins, and their mean `residual` from whole units."""
+    unit = F.create_map(*(F.lit(each) for pair in units.items() for each in pair))[F.col("tier")]
+    sums = binned.groupBy("tier", "is_train", "bins").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.rint(F.col("residual") / unit).cast("long")).alias("residual"),
+    )
+    return sums.withColumn("residual", F.col("residual") / F.col("rows") * unit)
 
 
 def _with_new_residuals(examples: DataFrame, orders: list[_Order]) -> DataFrame:
     def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tier, (is_train, bins, residuals) in (b for batch in batches for b in _blocks(batch)):
+        for tier, (*fixed, bins, residuals) in (b for batch in batches for b in _blocks(batch)):
             for order in (each for each in orders if each.tier == tier):
                 residuals[order.candidate] = order.residual(bins, residuals)
-            yield array_row(is_train, bins, residuals, tier=tier)
+            yield array_row(*fixed, bins, residuals, tier=tier)
 
     unfinished = examples.where(F.col("tier").isin([order.tier for order in orders]))
     return unfinished.mapInArrow(updated, examples.schema)

@@ -1,6 +1,7 @@
 """Pooled training passes over blocks of examples, and counts in them what single rows give."""
 
 import numpy as np
+from pytest import approx
 
 from tallytree.models import pooled
 from tallytree.models.boosting import Boosting
@@ -23,6 +24,33 @@ def test_a_pass_hands_blocks_to_python_and_not_single_examples(spark, monkeypatc
     assert model.gains == [300_000 * 2**2]
 
 
+def test_rows_with_equal_bins_are_passed_over_once_and_give_the_same_model(spark, monkeypatch):
+    tally, passed = pooled.tally, []
+
+    def count_examples(rows, *arguments):
+        batches = rows.toArrow().to_batches()
+        passed.append(sum(len(own[0]) for batch in batches for _, own in pooled._blocks(batch)))
+        return tally(rows, *arguments)
+
+    monkeypatch.setattr(pooled, "tally", count_examples)
+    rows = spark.range(600_000, numPartitions=2).selectExpr(
+        "'item' AS tier",
+        "if(id % 11 < 7, 'train', 'validation') AS split",
+        "int(sqrt(id % 25)) AS class",
+        "id % 3 AS perishable",
+        "(class + 1D) * (perishable + 2) * if(split = 'train', 1, 0.9) + id % 13 AS unit_sales",
+    )
+    settings = [Boosting(max_leaves=4, learning_rate=0.5, patience=2, max_rounds=8)]
+    (merged,) = pooled.fit_tiers(rows, settings, {"item": ["class", "perishable"]})
+    assert set(passed) == {2 * 5 * 3}
+    monkeypatch.setattr(pooled, "_MERGE_ROWS", 600_000)
+    monkeypatch.setattr(pooled, "tally", tally)
+    (plain,) = pooled.fit_tiers(rows, settings, {"item": ["class", "perishable"]})
+    assert len(merged.trees) == len(plain.trees) > 1
+    bins = np.indices((5, 3), np.uint8).reshape(2, -1)
+    assert pooled._sum_of(merged.trees, bins) == approx(pooled._sum_of(plain.trees, bins), abs=1e-7)
+
+
 def test_histograms_equal_those_of_rows_walked_down_the_tree():
     random, width, drawn = np.random.default_rng(3), 6, np.arange(3)
     bins = random.integers(width, size=(3, 900), dtype=np.uint8)
