@@ -5,9 +5,9 @@ once as a yes-or-no question, and one matrix product scores all questions for a
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 
@@ -59,18 +59,11 @@ def fit(
     scale = np.ptp(target[:n_train]) or 1.0
     residual, nodes, roots, best_loss, best = (target - start) / scale, [], [0], np.inf, 1
     sides = list(zip(~answers, answers))
-    says_yes = answers[:, :n_train].T.copy()
-    on_feature = model["feature"] == np.arange(features.shape[1])[:, None]
-    on_feature[:, 0] = True
-
-    @cache
-    def questions_on(drawn: frozenset) -> tuple[list[int], np.ndarray]:
-        asked = np.flatnonzero(on_feature[list(drawn)].any(axis=0)).tolist() or [0]
-        return asked, says_yes.take(asked, axis=1).astype(np.float32)
+    questions_on = _question_picker(model["feature"], answers[:, :n_train].T)
 
     limit = settings.max_rounds if validates else settings.rounds_without_validation
     for grown in range(1, limit + 1):
-        drawn = frozenset(random.permutation(usable)[:n_drawn].tolist())
+        drawn = random.permutation(usable)[:n_drawn].tolist()
         _add_tree(nodes, residual, sides, *questions_on(drawn), settings)
         roots.append(len(nodes))
         loss = residual[n_train:] @ residual[n_train:]
@@ -129,6 +122,33 @@ def _answers(model: Mapping, features: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), model["if_missing"], within)
 
 
+def _question_picker(
+    feature: np.ndarray, says_yes: np.ndarray
+) -> Callable[[list[int]], tuple[list[int], np.ndarray]]:
+    """A function that gives the questions on some features, and the rows' answers to them.
+
+    A draw of features seldom comes twice, so each call overwrites the answers of the one before.
+    The questions on a feature are neighbours, and are copied as one run.
+    """
+    says_yes = np.ascontiguousarray(says_yes, np.float32)
+    space, rows = np.empty(says_yes.size, np.float32), len(says_yes)
+    starts = (np.searchsorted(feature[1:], np.arange(feature.max() + 2)) + 1).tolist()
+
+    def questions_on(drawn: list[int]) -> tuple[list[int], np.ndarray]:
+        runs, asked = [[0, 1]], [0]
+        for index in sorted(drawn):
+            start, stop = starts[index : index + 2]
+            asked += range(start, stop)
+            if start == runs[-1][1]:
+                runs[-1][1] = stop
+            else:
+                runs.append([start, stop])
+        picked = space[: rows * len(asked)].reshape(rows, -1)
+        return asked, np.concatenate([says_yes[:, a:b] for a, b in runs], axis=1, out=picked)
+
+    return questions_on
+
+
 @lru_cache(maxsize=2048)
 def _balances(size: int, fewest: int) -> np.ndarray:
     """By the rows that say yes, their number times that of the others; infinite if too few."""

@@ -1,5 +1,6 @@
 """The learner that runs inside each task."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -74,6 +75,17 @@ def test_trees_keep_to_the_limits_on_leaves_and_their_rows():
         assert rows_per_leaf.min() >= one_tree.min_leaf_rows
 
 
+def test_memory_does_not_grow_with_the_draws_of_features():
+    random, peaks = np.random.default_rng(1), []
+    features, target = random.normal(size=(400, 10)), random.normal(size=400)
+    for rounds in (1, 100):
+        tracemalloc.start()
+        fit(features, target, 400, [False] * 10, Boosting(rounds_without_validation=rounds))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+
+
 def test_a_single_row_gives_its_value_for_any_features():
     model = fitted(np.full((1, 3), np.nan), np.array([4.5]), 1)
     assert len(model["root"]) == 1_000
