@@ -5,17 +5,16 @@ leaves most of them at exactly 0, so the data decides where the trend bends.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.numbers import quoted, squared
-from tallytree.models.seasonal import Curve, moments
-from tallytree.sources.scratch import materialize
+from tallytree.models.seasonal import FEWEST_HOURS, Curve
 
 # 25 candidates over the first 80% of the history, so that the final slope rests on enough hours.
 BENDING_CURVE = Curve(changepoints=tuple(0.8 * (k + 1) / 25 for k in range(25)))
@@ -39,22 +38,31 @@ def fit_bending_curves(
     `noise` holds three quantiles of its residuals: the median, and before and after it the ends
     of their central `coverage`. Unlike a standard deviation, they are not inflated by spikes.
     `fit_variance` is how uncertain the curve itself is where the history ends.
-    """
-
-    @F.pandas_udf("coefficients array<double>, fit_variance double")
-    def solve(series: pd.DataFrame) -> pd.DataFrame:
-        known = {
-            n: (BENDING_CURVE.gram(n), np.array(BENDING_CURVE.terms(n, n, np)))
-            for n in series["n_hours"].unique()
-        }
-        fits = [_most_probable(s, *known[s.n_hours], prior_scale) for s in series.itertuples()]
-        return pd.DataFrame(fits, columns=["coefficients", "fit_variance"])
 
-    fit = solve(F.struct("n_hours", "products", "squares", "peak"))
-    fitted = moments(spanned, keys, meters, BENDING_CURVE).withColumn("fit", fit)
-    models = materialize(fitted.select(*keys, "node", "first_hour", "n_hours", "fit.*"))
-    shares = [0.5 - coverage / 2, 0.5, 0.5 + coverage / 2]
-    return _with_noise(models, spanned, keys, meters, shares)
+    A task holds one key at a time, which is at most one row per hour.
+    """
+    # Grouped functions cannot take columns whose names hold a dot.
+    names = {meter: f"_meter{number}" for number, meter in enumerate(meters)}
+    shares, span = [0.5 - coverage / 2, 0.5, 0.5 + coverage / 2], ["first_hour", "n_hours"]
+
+    def fit_key(hours: pa.Table) -> pa.Table:
+        first_hour, n_hours = (hours[name][0].as_py() for name in span)
+        elapsed, tables = hours["hour"].to_numpy() - first_hour, []
+        for some in batched(names, max(_RESIDUALS_AT_ONCE // n_hours, 1)):
+            amounts = np.zeros((len(some), n_hours))
+            amounts[:, elapsed] = [hours[names[meter]].to_numpy() for meter in some]
+            table = hours.select([*keys, *span]).take([0] * len(some))
+            for name, values in _fit(amounts, prior_scale, shares).items():
+                table = table.append_column(name, pa.array(list(values)))
+            tables.append(table.add_column(len(keys), "node", pa.array(some)))
+        return pa.concat_tables(tables)
+
+    fitted = spanned.where(f"n_hours >= {FEWEST_HOURS} AND hour < first_hour + n_hours")
+    results = "array(0D) AS coefficients", "0D AS fit_variance", "array(0D) AS noise"
+    schema = fitted.selectExpr(*keys, "'' AS node", *span, *results).schema.toNullable()
+    columns = (F.col(quoted(meter)).alias(name) for meter, name in names.items())
+    hours = fitted.select(*keys, *span, "hour", *columns)
+    return hours.groupBy(*keys).applyInArrow(fit_key, schema)
 
 
 def slope_changes() -> Column:
@@ -82,77 +90,68 @@ def with_bands(rows: DataFrame, coverage: float) -> DataFrame:
     return rows.withColumns(parts).withColumns(band)
 
 
-def _with_noise(
-    models: DataFrame,
-    spanned: DataFrame,
-    keys: Sequence[str],
-    meters: Sequence[str],
-    shares: Sequence[float],
-) -> DataFrame:
-    """Add exact quantiles of each model's residuals over its fitted hours, empty ones included.
-
-    A task holds one key at a time, which is at most one row per hour.
-    """
-    # Grouped functions cannot take columns whose names hold a dot.
-    names = {meter: f"_meter{number}" for number, meter in enumerate(meters)}
-
-    def quantiles(fits: pa.Table, hours: pa.Table) -> pa.Table:
-        noise = []
-        if len(fits):
-            n_hours = fits["n_hours"][0].as_py()
-            elapsed = hours["hour"].to_numpy() - fits["first_hour"][0].as_py()
-            for some in fits.to_batches(max(_RESIDUALS_AT_ONCE // n_hours, 1)):
-                coefficients = np.array(some["coefficients"].to_pylist())
-                errors = np.hstack([-coefficients @ x for x in BENDING_CURVE.designs(n_hours)])
-                errors[:, elapsed] += [hours[names[n.as_py()]].to_numpy() for n in some["node"]]
-                noise += np.quantile(errors, shares, axis=1, overwrite_input=True).T.tolist()
-        return fits.append_column("noise", pa.array(noise, pa.list_(pa.float64())))
-
-    fitted = spanned.where("hour < first_hour + n_hours")
-    amounts = (F.col(quoted(meter)).alias(name) for meter, name in names.items())
-    hours = fitted.select(*keys, "hour", *amounts).groupBy(*keys)
-    schema = models.withColumn("noise", F.array(F.lit(0.0))).schema.toNullable()
-    return models.groupBy(*keys).cogroup(hours).applyInArrow(quantiles, schema)
+def _fit(amounts: np.ndarray, prior_scale: float, shares: Sequence[float]) -> dict[str, np.ndarray]:
+    """The models of gapless series, a line each, with exact quantiles of their residuals."""
+    n_hours, gram, products, start = amounts.shape[1], 0, 0, 0
+    for design in BENDING_CURVE.designs(n_hours):
+        gram += design @ design.T
+        products += amounts[:, start : start + design.shape[1]] @ design.T
+        start += design.shape[1]
+    coefficients, variance = _most_probable(amounts, products, gram, prior_scale)
+    errors = amounts - np.hstack([coefficients @ x for x in BENDING_CURVE.designs(n_hours)])
+    noise = np.quantile(errors, shares, axis=1, overwrite_input=True).T
+    return {"coefficients": coefficients, "fit_variance": variance, "noise": noise}
 
 
 def _most_probable(
-    series, gram: np.ndarray, last_terms: np.ndarray, prior_scale: float
-) -> tuple[np.ndarray, float]:
-    products = series.products
-    if not series.peak:
-        return np.zeros(len(gram)), 0.0
+    amounts: np.ndarray, products: np.ndarray, gram: np.ndarray, prior_scale: float
+) -> tuple[np.ndarray, np.ndarray]:
+    n_hours, peak = amounts.shape[1], np.abs(amounts).max(axis=1)
     free = len(gram) - len(BENDING_CURVE.changepoints)
-    # What the terms without a prior absorb, of the series and of each bend.
-    absorbed = np.linalg.solve(gram[:free, :free], np.c_[products[:free], gram[:free, free:]])
-    left = np.c_[products[free:], gram[free:, free:]] - gram[free:, :free] @ absorbed
-    unexplained = series.squares - products @ np.linalg.solve(gram, products)
-    variance = max(unexplained / series.n_hours, (1e-5 * series.peak) ** 2)
-    changes = _lasso(left[:, 1:], left[:, 0], variance / (prior_scale * series.peak))
-    used = np.r_[np.arange(free), free + np.flatnonzero(changes)]
-    terms = last_terms[used]
-    leverage = terms @ np.linalg.solve(gram[np.ix_(used, used)], terms)
-    return np.r_[absorbed[:, 0] - absorbed[:, 1:] @ changes, changes], variance * leverage
-
-
-def _lasso(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray:
-    """Least squares with a penalty on absolute values, by an active-set search."""
-    solution, settled = np.zeros(len(products)), True
-    for _ in range(50 * len(products)):
+    # What the terms without a prior absorb, of each series and of each bend.
+    of_series = np.linalg.solve(gram[:free, :free], products[:, :free].T).T
+    of_bends = np.linalg.solve(gram[:free, :free], gram[:free, free:]).T
+    explained = (products * np.linalg.solve(gram, products.T).T).sum(axis=1)
+    variance = np.maximum(((amounts**2).sum(axis=1) - explained) / n_hours, (1e-5 * peak) ** 2)
+    changes = _lasso(
+        gram[free:, free:] - of_bends @ gram[:free, free:],
+        products[:, free:] - of_series @ gram[:free, free:],
+        variance / (prior_scale * np.where(peak, peak, 1)),
+    )
+    used = np.hstack([np.ones(of_series.shape, bool), changes != 0])
+    last_terms = np.array(BENDING_CURVE.terms(n_hours, n_hours, np))
+    leverage = _solve_within(gram, last_terms, used) @ last_terms
+    return np.hstack([of_series - changes @ of_bends, changes]), variance * leverage
+
+
+def _lasso(gram: np.ndarray, products: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Least squares with a penalty on absolute values, by an active-set search.
+
+    Each line of `products` is a problem of its own, and all take their steps together.
+    """
+    solution, settled = np.zeros(products.shape), np.ones(len(products), bool)
+    for _ in range(50 * len(gram)):
         signs = np.sign(solution)
-        if settled:
-            pressure = np.where(signs, 0, products - gram @ solution)
-            entering = np.abs(pressure).argmax()
-            if abs(pressure[entering]) <= penalty:
-                return solution
-            signs[entering] = np.sign(pressure[entering])
-        active = np.flatnonzero(signs)
-        now = solution[active]
-        goal = np.linalg.solve(gram[np.ix_(active, active)], (products - penalty * signs)[active])
-        crossing = np.flatnonzero(goal * signs[active] < 0)
-        settled = not len(crossing)
-        if not settled:
-            reach = now[crossing] / (now[crossing] - goal[crossing])
-            goal = now + reach.min() * (goal - now)
-            goal[crossing[reach.argmin()]] = 0
-        solution[active] = goal
+        pressure = np.where(signs, 0, products - solution @ gram.T)
+        enters = settled & (np.abs(pressure).max(axis=1) > penalty)
+        moving = np.flatnonzero(enters | ~settled)
+        if not len(moving):
+            return solution
+        entering = np.flatnonzero(enters), np.abs(pressure[enters]).argmax(axis=1)
+        signs[entering] = np.sign(pressure[entering])
+        now, signs = solution[moving], signs[moving]
+        goal = _solve_within(gram, products[moving] - penalty[moving, None] * signs, signs != 0)
+        crossing = goal * signs < 0
+        settled[moving] = ~crossing.any(axis=1)
+        if len(short := np.flatnonzero(~settled[moving])):
+            reach = np.divide(now, now - goal, np.full(now.shape, np.inf), where=crossing)[short]
+            goal[short] = now[short] + reach.min(axis=1, keepdims=True) * (goal - now)[short]
+            goal[short, reach.argmin(axis=1)] = 0
+        solution[moving] = goal
     raise ArithmeticError("The search for changepoints did not settle; try another prior_scale")
+
+
+def _solve_within(gram: np.ndarray, products: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Per line of `used`, the least-squares solution in which only those terms differ from 0."""
+    systems = np.where(used[:, :, None] & used[:, None, :], gram, np.eye(len(gram)))
+    return np.linalg.solve(systems, np.where(used, products, 0)[..., None])[..., 0]

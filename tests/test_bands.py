@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pytest import approx
 
+from tallytree.models import changepoints
 from tallytree.models.changepoints import BENDING_CURVE, fit_bending_curves
 from tallytree.models.seasonal import with_span
 from tests.support import keyed
@@ -22,3 +23,16 @@ def test_noise_is_exact_without_a_row_per_meter_and_hour(spark):
         errors = amounts[meter][:400] - coefficients @ design
         assert noise == approx(np.quantile(errors, [0.1, 0.5, 0.9]))
     assert "Generate" not in models._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_meters_of_a_site_are_solved_together_and_each_optimally(monkeypatch):
+    random, solve, calls = np.random.default_rng(5), np.linalg.solve, []
+    design = random.normal(size=(25, 60)).cumsum(axis=0)
+    gram, products = design @ design.T, random.normal(size=(200, 60)) @ design.T
+    penalty = random.uniform(1, 30, (200, 1))
+    monkeypatch.setattr(np.linalg, "solve", lambda *both: calls.append(1) or solve(*both))
+    solution = changepoints._lasso(gram, products, penalty[:, 0])
+    pressure = (products - solution @ gram) / penalty
+    assert pressure[solution != 0] == approx(np.sign(solution[solution != 0]))
+    assert np.abs(pressure[solution == 0]).max() <= 1
+    assert len(calls) < len(products)
