@@ -2,7 +2,7 @@
 
 import json
 import logging
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -38,26 +38,31 @@ def read_settings(spark: SparkSession, path: str) -> dict[str, Any]:
 
 @dataclass(frozen=True)
 class Destination:
-    """A path and any table format that the cluster provides."""
+    """A path and any table format that the cluster provides.
+
+    `compression` is a codec of that format, or `none`. By default CSV is written with gzip, as its
+    plain text is many times the size of the table, and other formats with the session's codec.
+    """
 
     output_format: str
     output_path: str
+    compression: str | None = None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Destination":
-        """Read both settings from a configuration file."""
+        """Read the settings from a configuration file."""
         settings = read_settings(spark, path)
-        names = [field.name for field in fields(cls)]
+        names = ["output_format", "output_path"]
         missing = [name for name in names if not settings.get(name)]
         if missing:
             raise ConfigurationError(f"{path} does not set {' or '.join(missing)}")
-        return cls(*(str(settings[name]) for name in names))
+        return cls(*(str(settings[name]) for name in names), settings.get("compression"))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace what the path holds by the rows, and return them read back."""
         log.info("Writing %s to %s", self.output_format, self.output_path)
         if self.output_format.lower() == "csv":
-            written = write_csv(rows, self.output_path)
+            written = write_csv(rows, self.output_path, self.compression or "gzip")
         else:
             self._save(rows)
             written = rows.sparkSession.read.load(self.output_path, self.output_format, rows.schema)
@@ -65,8 +70,9 @@ class Destination:
         return written
 
     def _save(self, rows: DataFrame) -> None:
+        options = {"compression": self.compression} if self.compression else {}
         try:
-            rows.write.save(self.output_path, self.output_format, mode="overwrite")
+            rows.write.save(self.output_path, self.output_format, mode="overwrite", **options)
         except (PySparkException, Py4JJavaError) as error:
             if any(sign in str(error) for sign in _UNKNOWN_FORMAT):
                 message = f"The format {self.output_format} is not available on this cluster"

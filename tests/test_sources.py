@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallytree.errors import ConfigurationError, InputError
 from tallytree.plans import comparison, deliveries, panels, preparation
 from tallytree.reconcile.daily import reconcile_each_date
+from tallytree.sources.configured import Destination
 from tallytree.sources.csv_files import read_csv, write_csv
 from tallytree.sources.outputs import Outputs
 from tallytree.sources.scratch import checkpoint, materialize, scratch_scope, shared_folder
@@ -159,6 +160,17 @@ def test_a_configured_write_replaces_the_path(spark, odd_folder, tmp_path, outpu
     assert_same_rows(written, Inputs(spark, odd_folder).read("daily_sales"), tolerance=0)
 
 
+def test_configured_csv_is_compressed_unless_the_file_says_otherwise(spark, tmp_path):
+    rows, sizes = spark.range(20_000, numPartitions=1).selectExpr("id", "date'2017-01-05' date"), []
+    for name, more in {"default": {}, "plain": {"compression": "none"}}.items():
+        target, conf_file = tmp_path / name, tmp_path / f"{name}.json"
+        conf = {"output_format": "csv", "output_path": str(target), **more}
+        conf_file.write_text(json.dumps(conf))
+        assert Destination.from_file(spark, conf_file).overwrite(rows).collect() == rows.collect()
+        sizes.append(sum(file.stat().st_size for file in target.glob("part-*")))
+    assert 3 * sizes[0] < sizes[1]
+
+
 @pytest.mark.parametrize(
     ("output_format", "message"), [(None, "does not set output_format"), ("slate", "not available")]
 )
