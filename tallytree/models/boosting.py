@@ -52,21 +52,21 @@ def fit(
     """Fit on the first `n_train` rows, and keep as many trees as do best on the others, if any."""
     model = _questions(features[:n_train], categorical, settings)
     answers = _answers(model, features).T.copy()
-    usable = np.unique(model["feature"][1:])
+    usable = np.unique(model["feature"][1:]).tolist()
     n_drawn = max(1, round(settings.feature_fraction * len(usable)))
     validates, random = len(target) > n_train, np.random.default_rng(settings.seed)
     start = target[:n_train].mean()
     scale = np.ptp(target[:n_train]) or 1.0
     residual, nodes, roots, best_loss, best = (target - start) / scale, [], [0], np.inf, 1
-    sides = list(zip(~answers, answers))
+    add_tree, held_out = _tree_grower(answers, residual, n_train, settings), residual[n_train:]
     questions_on = _question_picker(model["feature"], answers[:, :n_train].T)
 
     limit = settings.max_rounds if validates else settings.rounds_without_validation
     for grown in range(1, limit + 1):
-        drawn = random.permutation(usable)[:n_drawn].tolist()
-        _add_tree(nodes, residual, sides, *questions_on(drawn), settings)
+        random.shuffle(order := usable.copy())
+        add_tree(nodes, *questions_on(order[:n_drawn]))
         roots.append(len(nodes))
-        loss = residual[n_train:] @ residual[n_train:]
+        loss = held_out.dot(held_out)
         if loss < best_loss or not validates:
             best_loss, best = loss, grown
         elif grown - best >= settings.patience:
@@ -158,53 +158,55 @@ def _balances(size: int, fewest: int) -> np.ndarray:
     return balance
 
 
-def _add_tree(
-    nodes: list[tuple[int, int, float]],
-    residual: np.ndarray,
-    sides: list[tuple[np.ndarray, np.ndarray]],
-    asked: list[int],
-    says_yes: np.ndarray,
-    settings: Boosting,
-) -> None:
-    """Grow a tree, best split first, append its nodes and take its values off the residual.
+def _tree_grower(
+    answers: np.ndarray, residual: np.ndarray, n_train: int, settings: Boosting
+) -> Callable[[list[tuple[int, int, float]], list[int], np.ndarray], None]:
+    """A function that grows a tree, appends its nodes and takes its values off the residual.
 
-    `sides` marks the rows that answer each question with no and with yes, and `says_yes` holds the
-    training rows' answers to the `asked` ones. A leaf's tally is, for each of those, how many of
-    its training rows answer yes and what their residuals add up to.
+    `answers` marks the rows that say yes to each question, and `says_yes` holds the training rows'
+    answers to the `asked` ones. A leaf's tally is, for each of those, how many of its training rows
+    answer yes and what their residuals add up to. The best split is made first.
     """
-    fewest, rate, waiting, leaves = settings.min_leaf_rows, settings.learning_rate, [], {}
-    weights = np.ones((2, len(says_yes)), np.float32)
-    weights[1] = residual[: len(says_yes)]
+    fewest, rate = settings.min_leaf_rows, settings.learning_rate
     # The arrays are short, so a step's cost is the calls it makes and the arrays it allocates.
-    root, mean, gains = len(nodes), np.zeros((), np.float32), np.empty(len(asked), np.float32)
-
-    def add_leaf(rows: np.ndarray, size: int, total: float, tally: np.ndarray | None) -> None:
-        node = len(nodes)
-        leaves[node] = rows
-        nodes.append((0, node, rate * total / size if node > root else 0.0))
-        if size >= 2 * fewest:
-            counts, mean[()] = tally[0], total / size
-            np.square(np.subtract(tally[1], np.multiply(counts, mean, gains), gains), gains)
-            best = np.divide(gains, _balances(size, fewest)[counts.astype(int)], gains).argmax()
-            if gain := size * gains.item(best):
-                heapq.heappush(waiting, (-gain, node, best, size, total, tally))
-
-    add_leaf(np.arange(len(residual)), len(says_yes), float(weights[1].sum()), weights @ says_yes)
-    while waiting and len(leaves) < settings.max_leaves:
-        _, node, best, size, total, tally = heapq.heappop(waiting)
-        rows, nodes[node] = leaves.pop(node), (asked[best], len(nodes), 0.0)
-        is_no, is_yes = sides[asked[best]]
-        no, yes = rows[is_no[rows]], rows[is_yes[rows]]
-        n_yes, yes_total = int(tally.item(0, best)), tally.item(1, best)
-        # Only the smaller side is tallied; the other has the rest. Training rows come first.
-        few_say_yes = 2 * n_yes < size
-        fitted, part = yes[:n_yes] if few_say_yes else no[: size - n_yes], None
-        if size - len(fitted) >= 2 * fewest:
-            part = weights.take(fitted, 1).dot(says_yes.take(fitted, 0))
-            tally -= part
-        add_leaf(no, size - n_yes, total - yes_total, tally if few_say_yes else part)
-        add_leaf(yes, n_yes, yes_total, part if few_say_yes else tally)
-    values = np.empty(len(residual))
-    for node, rows in leaves.items():
-        values[rows] = nodes[node][2]
-    residual -= values
+    weights, mean = np.ones((2, n_train), np.float32), np.zeros((), np.float32)
+    inside = np.ones((2 * min(settings.max_leaves, n_train) - 1, len(residual)), bool)
+    masks, training, sides = list(inside), list(inside[:, :n_train]), list(answers)
+    amounts, unfitted = weights[1], residual[:n_train]
+    multiply, subtract, divide = np.multiply, np.subtract, np.divide
+
+    def add_tree(nodes: list, asked: list[int], says_yes: np.ndarray) -> None:
+        amounts[...] = unfitted
+        gains, counted = np.empty(len(asked), np.float32), np.empty(len(asked), np.intp)
+        root, waiting, values = len(nodes), [], []
+        new = [(n_train, float(np.add.reduce(amounts)), weights @ says_yes)]
+        while True:
+            for size, total, tally in new:
+                node = len(values)
+                values.append(value := rate * total / size if node else 0.0)
+                nodes.append((0, root + node, value))
+                if size >= 2 * fewest:
+                    counted[...] = counts = tally[0]
+                    mean[()] = total / size
+                    multiply(subtract(tally[1], multiply(counts, mean, gains), gains), gains, gains)
+                    best = int(divide(gains, _balances(size, fewest)[counted], gains).argmax())
+                    if gain := size * gains.item(best):
+                        heapq.heappush(waiting, (-gain, node, best, size, total, tally))
+            if not waiting or (no := len(values)) >= len(masks):
+                break
+            _, node, best, size, total, tally = heapq.heappop(waiting)
+            nodes[root + node], values[node], rows = (asked[best], root + no, 0.0), 0.0, masks[node]
+            np.not_equal(rows, np.logical_and(rows, sides[asked[best]], masks[no + 1]), masks[no])
+            n_yes, yes_total = int(tally.item(0, best)), tally.item(1, best)
+            # Only the smaller side is tallied; the other has the rest.
+            few_say_yes, part = 2 * n_yes < size, None
+            if (size - n_yes if few_say_yes else n_yes) >= 2 * fewest:
+                (fitted,) = training[no + few_say_yes].nonzero()
+                part = weights.take(fitted, 1).dot(says_yes.take(fitted, 0))
+                tally -= part
+            of_no, of_yes = (tally, part) if few_say_yes else (part, tally)
+            new = (size - n_yes, total - yes_total, of_no), (n_yes, yes_total, of_yes)
+        if len(values) > 1:
+            subtract(residual, np.array(values).dot(inside[: len(values)]), residual)
+
+    return add_tree

@@ -1,6 +1,7 @@
 """The learner that runs inside each task."""
 
 import tracemalloc
+from cProfile import Profile
 from dataclasses import replace
 
 import numpy as np
@@ -86,6 +87,18 @@ def test_memory_does_not_grow_with_the_draws_of_features():
     assert peaks[1] < 2 * peaks[0]
 
 
+def test_a_larger_tree_takes_no_more_calls_of_python_functions():
+    random, calls = np.random.default_rng(3), []
+    features, target = random.normal(size=(2_000, 3)), random.normal(size=2_000)
+    for leaves in (2, 30):
+        boosting = Boosting(max_leaves=leaves, rounds_without_validation=20)
+        fit(features, target, 2_000, [False] * 3, boosting)
+        with Profile() as profile:
+            fit(features, target, 2_000, [False] * 3, boosting)
+        calls.append(sum(x.callcount for x in profile.getstats() if not isinstance(x.code, str)))
+    assert calls[1] < 1.5 * calls[0]
+
+
 def test_a_single_row_gives_its_value_for_any_features():
     model = fitted(np.full((1, 3), np.nan), np.array([4.5]), 1)
     assert len(model["root"]) == 1_000
