@@ -83,12 +83,19 @@ def fit(
 
 
 def predict(model: Mapping, features: np.ndarray) -> np.ndarray:
-    """Send all rows down all trees at once."""
-    answers, rows = _answers(model, features), np.arange(len(features))[:, None]
-    node, before = np.tile(model["root"], (len(features), 1)), None
-    while not np.array_equal(node, before):
-        node, before = model["child"][node] + answers[rows, model["question"][node]], node
-    return model["start"] + model["value"][node].sum(axis=1)
+    """Send all rows down all trees at once, a level at a time, as a mask of rows per node."""
+    answers, child = _answers(model, features).T.copy(), model["child"]
+    node, tree = model["root"], np.arange(len(model["root"]))
+    inside, values = np.ones((len(tree), len(features)), bool), np.empty((len(features), len(tree)))
+    while len(node):
+        is_inner = child[node] != node
+        leaf, row = np.divmod(np.flatnonzero(inside[~is_inner]), len(features))
+        values[row, tree[~is_inner].take(leaf)] = model["value"][node[~is_inner]].take(leaf)
+        node, tree, inside = node[is_inner], tree[is_inner], inside[is_inner]
+        yes, no_child = inside & answers[model["question"][node]], child[node]
+        halves = (no_child, no_child + 1), (tree, tree), (inside ^ yes, yes)
+        node, tree, inside = map(np.concatenate, halves)
+    return model["start"] + values.sum(axis=1)
 
 
 def _questions(features: np.ndarray, categorical: Sequence[bool], settings: Boosting) -> dict:

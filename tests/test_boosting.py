@@ -99,6 +99,28 @@ def test_a_larger_tree_takes_no_more_calls_of_python_functions():
     assert calls[1] < 1.5 * calls[0]
 
 
+def test_forecasts_equal_a_walk_down_each_tree_and_look_up_no_node_per_row():
+    features, target = planted(500, noise=3)
+    model, looked_up = fitted(features, target, 500, Boosting(rounds_without_validation=8)), []
+
+    class Counting(np.ndarray):
+        def __getitem__(self, nodes):
+            looked_up.append(np.size(nodes))
+            return np.asarray(self)[nodes]
+
+    def walk(row, node):
+        while model["child"][node] != node:
+            asked = model["question"][node]
+            value, low, high = row[model["feature"][asked]], model["low"], model["high"]
+            is_yes = np.isnan(value) and model["if_missing"][asked]
+            node = model["child"][node] + (is_yes or low[asked] <= value <= high[asked])
+        return model["value"][node]
+
+    expected = [model["start"] + sum(walk(row, root) for root in model["root"]) for row in features]
+    assert predict(model | {"child": model["child"].view(Counting)}, features) == approx(expected)
+    assert sum(looked_up) <= 2 * len(model["child"])
+
+
 def test_a_single_row_gives_its_value_for_any_features():
     model = fitted(np.full((1, 3), np.nan), np.array([4.5]), 1)
     assert len(model["root"]) == 1_000
