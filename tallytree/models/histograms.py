@@ -1,13 +1,25 @@
 """Regression trees that grow a level at a time from histograms, which tasks can add up."""
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from itertools import batched
+from functools import cache, cached_property, reduce
+from math import prod
 
 import numpy as np
 
 from tallytree.models.boosting import Boosting
 
+# Several features are counted in one grid while it has this many examples for each cell.
+_EXAMPLES_PER_CELL = 4
+
+
+class Sides:
+    """On which side of a bin some rows lie, as a bit per row. Each comparison is made once."""
+
+    def __init__(self, bins: np.ndarray):
+        self.n_rows = bins.shape[1]
+        self.at_least = cache(lambda feature, edge: np.packbits(bins[feature] >= edge))
+
 
 @dataclass(frozen=True)
 class BinTree:
@@ -34,12 +46,21 @@ class BinTree:
 
     def reached(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row; `bins` holds a line per feature."""
-        # Comparing all rows' bytes at every node is several times faster than looking rows up.
-        nodes = np.zeros(bins.shape[1], np.min_scalar_type(len(self.child)))
+        return self.walked(Sides(bins))
+
+    def walked(self, sides: Sides) -> np.ndarray:
+        """Like `reached`, for rows whose comparisons several trees share."""
+        # The rows in a node are a set of bits, and so is each binary digit of the node numbers.
+        inside = {0: sides.at_least(0, 0)}
         for node, feature, left, edges in self._splits:
-            is_right = reduce(np.bitwise_xor, (bins[feature] >= edge for edge in edges))
-            step = is_right.view(np.uint8) + nodes.dtype.type(left - node)
-            nodes += (nodes == node).view(np.uint8) * step
+            is_right = reduce(np.bitwise_xor, (sides.at_least(feature, edge) for edge in edges))
+            inside[left + 1] = inside[node] & is_right
+            inside[left] = inside.pop(node) ^ inside[left + 1]
+        nodes = np.zeros(sides.n_rows, np.min_scalar_type(len(self.child)))
+        for digit in reversed(range(max(inside).bit_length())):
+            nodes += nodes
+            if ones := [rows for leaf, rows in inside.items() if leaf >> digit & 1]:
+                nodes += np.unpackbits(reduce(np.bitwise_or, ones), count=sides.n_rows)
         return nodes
 
     def histograms(
@@ -49,18 +70,7 @@ class BinTree:
 
         An example may stand for several `rows`, and then has the sum of their residuals.
         """
-        leaves, width = self.leaves, self.goes_right.shape[1]
-        places = np.searchsorted(leaves, np.arange(len(self.child))).astype(np.int32)
-        places, sums = places.take(self.reached(bins)), []
-        # With many rows, it pays to count two features in one grid and add that up both ways.
-        for some in batched(drawn, 2 if len(residual) > 2 * len(leaves) * width**2 else 1):
-            cells = reduce(lambda cell, line: cell * width + bins[line], some, places).astype(int)
-            grid = np.zeros((2, len(leaves) * width ** len(some)), residual.dtype)
-            np.add.at(grid[0], cells, rows)
-            np.add.at(grid[1], cells, residual)
-            grid = grid.reshape(2, len(leaves), width, -1)
-            sums += [np.einsum(f"klab->kl{axis}", grid) for axis in "ab"[: len(some)]]
-        return np.stack(sums, axis=1)
+        return joint_histograms([(self, drawn)], bins, residual, rows)[0]
 
     @cached_property
     def _splits(self) -> list[tuple[int, int, int, list[int]]]:
@@ -114,6 +124,78 @@ class BinTree:
         return np.bincount(self.feature[inner], gains, n_features)
 
 
+def joint_histograms(
+    growing: Sequence[tuple[BinTree, np.ndarray]],
+    bins: np.ndarray,
+    residual: np.ndarray,
+    rows: np.ndarray | int = 1,
+) -> list[np.ndarray]:
+    """The `histograms` of several trees, each with its drawn features, from one count of the rows.
+
+    Rows that share their leaf in every tree are one kind. Each feature is counted once by kind,
+    and a tree then adds up the kinds in each of its leaves.
+    """
+    trees, width = [tree for tree, _ in growing], growing[0][0].goes_right.shape[1]
+    kind, reached = _kinds(trees, bins)
+    n_kinds, lines = len(reached[0]), np.unique(np.concatenate([drawn for _, drawn in growing]))
+    sizes = {line: int(bins[line].max(initial=0)) + 1 for line in lines.tolist()}
+    by_kind = np.zeros((n_kinds, 2, len(bins), width), residual.dtype)
+    measures, unpacked = _packed(np.broadcast_to(rows, residual.shape), residual)
+    for some in _bundles(sizes, len(kind) // (_EXAMPLES_PER_CELL * max(n_kinds, 1))):
+        shape = [n_kinds, *(sizes[line] for line in some)]
+        cells = kind.astype(np.min_scalar_type(max(prod(shape), width)))
+        for line in some:
+            cells *= sizes[line]
+            cells += bins[line]
+        cells, grids = cells.astype(np.intp), np.zeros((len(measures), *shape), residual.dtype)
+        for grid, measure in zip(grids, measures):
+            np.add.at(grid.ravel(), cells, measure)
+        for axis, line in enumerate(some, 2):
+            sums = np.einsum(grids, range(grids.ndim), [0, 1, axis])
+            by_kind[:, :, line, : sizes[line]] = np.stack(unpacked(sums), axis=1)
+    return [
+        np.stack([by_kind[nodes == leaf].sum(axis=0)[:, drawn] for leaf in tree.leaves], axis=2)
+        for (tree, drawn), nodes in zip(growing, reached)
+    ]
+
+
+def _kinds(trees: Sequence[BinTree], bins: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Number the combinations of leaves that occur: each row's number, and per tree their leaf."""
+    kind, n_kinds, reached = np.zeros(bins.shape[1], np.intp), 1, []
+    for tree in trees:
+        earlier, nodes = np.arange(n_kinds), np.zeros(n_kinds, int)
+        if len(tree.child) > 1:
+            kind *= len(tree.child)
+            kind += tree.reached(bins)
+            occurs = np.zeros(n_kinds * len(tree.child), bool)
+            occurs[kind] = True
+            kind = (occurs.cumsum() - 1).take(kind)
+            earlier, nodes = np.divmod(np.flatnonzero(occurs), len(tree.child))
+        n_kinds, reached = len(nodes), [*(each[earlier] for each in reached), nodes]
+    return kind, reached
+
+
+def _bundles(sizes: dict[int, int], cells: int) -> Iterator[list[int]]:
+    """Group features of these numbers of bins, so that a group of several has at most `cells`."""
+    waiting = sorted(sizes, key=sizes.get)
+    while waiting:
+        bundle = [waiting.pop()]
+        while waiting and prod(max(sizes[line], 2) for line in (*bundle, waiting[0])) <= cells:
+            bundle.append(waiting.pop(0))
+        yield bundle
+
+
+def _packed(rows: np.ndarray, residual: np.ndarray) -> tuple[list[np.ndarray], Callable]:
+    """The arrays to add up, and how to read rows and residual from their sums.
+
+    Whole numbers share one array if no sum of them can overflow its part of the 64 bits.
+    """
+    bits = int(rows.sum()).bit_length()
+    if residual.dtype != np.int64 or int(np.abs(residual).sum()).bit_length() + bits > 63:
+        return [rows.astype(residual.dtype), residual], tuple
+    return [(residual << bits) + rows], lambda sums: (sums[0] & (1 << bits) - 1, sums[0] >> bits)
+
+
 def _bin_orders(counts: np.ndarray, sums: np.ndarray, is_categorical: np.ndarray) -> np.ndarray:
     """Two orders of each histogram's bins; a split sends the first bins of one to the left.
 

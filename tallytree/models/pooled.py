@@ -27,7 +27,7 @@ from tallytree.functions.labels import TIERS
 from tallytree.functions.numbers import root_mean_square
 from tallytree.functions.periods import TEST, TRAIN, VALIDATION
 from tallytree.models.boosting import Boosting
-from tallytree.models.histograms import BinTree
+from tallytree.models.histograms import BinTree, Sides, joint_histograms
 from tallytree.operators.accuracy import error_of
 from tallytree.operators.features import CATEGORIES, FEATURES
 from tallytree.operators.joins import stack
@@ -199,7 +199,7 @@ class _Order:
         losses = np.rint(rows[n_train:] * np.rint(units[n_train:]) ** 2 / _UNITS).astype(np.int64)
         bins, rows = bins[:, :n_train], rows[:n_train].astype(np.int64)
         sums = np.rint(rows * units[:n_train]).astype(np.int64)
-        histograms = [t.histograms(bins, sums, drawn, rows).ravel() for t, drawn in self.growing]
+        histograms = map(np.ravel, joint_histograms(self.growing, bins, sums, rows))
         return np.concatenate([[losses.sum()], *histograms])
 
 
@@ -399,7 +399,10 @@ def _by_tier(batch: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
 
 
 def _sum_of(trees: Sequence[BinTree], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.value.take(tree.reached(bins)) for tree in trees), np.zeros(bins.shape[1]))
+    sides, total = Sides(bins), np.zeros(bins.shape[1])
+    for tree in trees:
+        total += tree.value.take(tree.walked(sides))
+    return total
 
 
 def _description(settings: Boosting, train_mean: float) -> dict:

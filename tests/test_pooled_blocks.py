@@ -1,7 +1,9 @@
 """Pooled training passes over blocks of examples, and counts in them what single rows give."""
 
+from cProfile import Profile
+
 import numpy as np
-from pytest import approx
+from pytest import approx, mark
 
 from tallytree.models import pooled
 from tallytree.models.boosting import Boosting
@@ -65,3 +67,24 @@ def test_histograms_equal_those_of_rows_walked_down_the_tree():
         counted = tree.histograms(bins, residual, drawn)
         assert np.array_equal(counted, expected[:, :, tree.leaves])
         tree, _ = tree.grown(counted, drawn, drawn == 1, Boosting(min_leaf_rows=5))
+
+
+@mark.parametrize("largest, sweeps", [(99, 4), (2**49, 8)])
+def test_all_growing_trees_share_one_exact_count_of_each_feature(largest, sweeps):
+    random, width, trees = np.random.default_rng(4), 6, [BinTree.root(6)]
+    bins, rows = random.integers(width, size=(4, 900), dtype=np.uint8), random.integers(1, 4, 900)
+    residual, draws = random.integers(-largest, largest, 900), np.array([[0, 1, 2], [1, 2, 3]] * 3)
+    for drawn in draws[:4]:
+        counted = trees[-1].histograms(bins, random.normal(size=900), drawn)
+        trees.append(trees[-1].grown(counted, drawn, np.arange(4) == 1, Boosting())[0])
+    order = pooled._Order("item", 0, 1.0, [], list(zip(reversed(trees), draws)))
+    expected = [0]
+    for tree, drawn in order.growing:
+        grid = np.zeros((2, 3, len(tree.child), width), np.int64)
+        for row, node, count, value in zip(bins[drawn].T, tree.reached(bins), rows, residual):
+            grid[:, range(3), node, row] += [[count], [count * value]]
+        expected += grid[:, :, tree.leaves].ravel().tolist()
+    with Profile() as profile:
+        counted = order.count(np.ones(900, bool), rows, bins, residual[None].astype(float))
+    assert counted.tolist() == expected
+    assert 0 < sum(x.callcount for x in profile.getstats() if "'at'" in str(x.code)) <= sweeps
